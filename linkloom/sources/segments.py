@@ -1,0 +1,177 @@
+"""Result tables made of immutable folders, so that every write is all or nothing and can be retried.
+
+Each write goes to a new *segment* folder, which readers ignore until a marker file commits it. No write
+touches an earlier one. That gives plain Parquet and CSV the three things the jobs need: appends that
+happen once, replacement without a gap, and upserts.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
+
+from linkloom.sources import filesystem
+from linkloom.sources.tables import empty_frame
+
+COMMIT_MARKER = "_COMMITTED"
+SNAPSHOT = "snapshot"
+DELETED = "deleted"
+
+
+class Segment(NamedTuple):
+    """One committed write."""
+
+    number: int
+    name: str
+    path: str
+
+
+class Segments:
+    """The segments below one root, in the order they were written."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def committed(self) -> list[Segment]:
+        """Every complete segment, oldest first."""
+        segments = []
+        for path in filesystem.folders_holding(self.spark, self.root, COMMIT_MARKER):
+            number, _attempt, name = path.rsplit("/", 1)[1].split("-", 2)
+            segments.append(Segment(int(number), name, path))
+        return sorted(segments)
+
+    def find(self, name: str) -> str | None:
+        """The folder of the complete segment with this name, if there is one."""
+        return next((segment.path for segment in self.committed() if segment.name == name), None)
+
+    def latest(self) -> str | None:
+        """The folder of the newest complete segment, if there is one."""
+        segments = self.committed()
+        return segments[-1].path if segments else None
+
+    @contextmanager
+    def create(self, name: str = SNAPSHOT) -> Iterator[str]:
+        """Yield a new folder to write to, and commit it unless the block raises."""
+        number = max((segment.number for segment in self.committed()), default=0) + 1
+        path = filesystem.join(self.root, f"{number:08d}-{uuid4().hex[:8]}-{name}")
+        yield path
+        filesystem.touch(self.spark, filesystem.join(path, COMMIT_MARKER))
+
+
+def _read(spark: SparkSession, layout: StructType, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return empty_frame(spark, layout)
+    return spark.read.schema(layout).parquet(*map(filesystem.literal, paths))
+
+
+def publish(table: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` and return it as stored. Readers see the old one until the new is whole."""
+    with Segments(table.sparkSession, root).create() as path:
+        table.write.parquet(path)
+    return _read(table.sparkSession, table.schema, [path])
+
+
+def published_folder(spark: SparkSession, root: str) -> str:
+    """The folder that holds the current version of what is published at ``root``."""
+    path = Segments(spark, root).latest()
+    if path is None:
+        raise FileNotFoundError(f"nothing is published at {root}")
+    return path
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The table last written to ``root`` by :func:`publish`."""
+    return spark.read.parquet(filesystem.literal(published_folder(spark, root)))
+
+
+class AppendTable:
+    """A table that only grows. Appends are named, and a name that is already stored is not written again."""
+
+    def __init__(self, spark: SparkSession, root: str, layout: StructType):
+        self.spark = spark
+        self.layout = layout
+        self.segments = Segments(spark, root)
+
+    def has(self, name: str) -> bool:
+        """Whether the named append is stored."""
+        return self.segments.find(name) is not None
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add the rows, unless an earlier attempt did. Writers with different names may run at once."""
+        if not self.has(name):
+            with self.segments.create(name) as path:
+                rows.to(self.layout).write.parquet(path)
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """All rows, or those of one named append."""
+        paths = [segment.path for segment in self.segments.committed() if name in (None, segment.name)]
+        return _read(self.spark, self.layout, paths)
+
+
+class KeyedTable:
+    """A table with one row per key that takes inserts, updates and deletes from a single writer.
+
+    A merge writes only the changed rows, and reads lay them over the last snapshot. The whole table is
+    rewritten only once ``max_pending`` merges have gathered, so small batches stay cheap on a large table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: StructType, key: Sequence[str], max_pending: int = 16):
+        self.spark = spark
+        self.layout = layout
+        self.key = list(key)
+        self.max_pending = max_pending
+        self.segments = Segments(spark, root)
+        self._change_layout = StructType([*layout.fields, StructField(DELETED, BooleanType())])
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the whole table."""
+        with self.segments.create(SNAPSHOT) as path:
+            rows.to(self.layout).write.parquet(path)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Insert or update one row per key, and delete the keys whose optional ``deleted`` column is true."""
+        flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
+        if self.segments.latest() is None:
+            self.replace(flagged.filter(~F.col(DELETED)))
+            return
+        with self.segments.create("changes") as path:
+            flagged.to(self._change_layout).write.parquet(path)
+        if len(self._current()[1]) >= self.max_pending:
+            self.replace(self.read())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, pending = self._current()
+        rows = _read(self.spark, self.layout, snapshot)
+        if not pending:
+            return rows
+        changes = self._newest_changes(pending)
+        upserts = changes.filter(~F.col(DELETED)).drop(DELETED)
+        return rows.join(changes, self.key, "anti").unionByName(upserts).select(*self.layout.names)
+
+    def _current(self) -> tuple[list[str], list[str]]:
+        snapshot, pending = [], []
+        for segment in self.segments.committed():
+            if segment.name == SNAPSHOT:
+                snapshot, pending = [segment.path], []
+            else:
+                pending.append(segment.path)
+        return snapshot, pending
+
+    def _newest_changes(self, pending: Sequence[str]) -> DataFrame:
+        merges = [_read(self.spark, self._change_layout, [path]) for path in pending]
+        if len(merges) == 1:
+            return merges[0]
+        values = [name for name in self._change_layout.names if name not in self.key]
+        return (
+            reduce(DataFrame.unionByName, (rows.withColumn("order", F.lit(n)) for n, rows in enumerate(merges)))
+            .groupBy(*self.key)
+            .agg(F.max_by(F.struct(*values), "order").alias("newest"))
+            .select(*self.key, "newest.*")
+        )
