@@ -1,0 +1,181 @@
+"""Run a job on a bucket, or a query on a folder of tables. The exit status is 1 if a run failed."""
+
+import argparse
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.deliveries import STAGING_PREFIX
+from linkloom.operators.edges import dated_rows, derive_edges, settled_rows
+from linkloom.operators.store_quality import validation_counts
+from linkloom.plans import maintenance
+from linkloom.plans.catch_up import replay_backlog, run_deliveries
+from linkloom.plans.graph_load import LinkTable, export_graph, load_increment
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
+from linkloom.plans.refresh import refresh
+from linkloom.plans.table_export import REFRESH_PREFIX, export_tables
+from linkloom.queries.catalog import all_queries
+from linkloom.schema import EDGE_DATE, NODE_TYPE, PARTITION
+from linkloom.session import build_session
+from linkloom.sources.audit_trail import utc_now
+from linkloom.sources.edge_store import INCREMENTAL_FOLDER, TARGET_FILE_BYTES
+from linkloom.sources.feed_files import scan_feed
+from linkloom.sources.staging import StagingArea
+from linkloom.streaming.ingest import StreamingIngest
+
+MEBIBYTE = 1024 * 1024
+Options = argparse.Namespace
+
+
+def _nightly(job: NightlyJob, options: Options) -> int:
+    """ingest the staged files whose path lacks the run date"""
+    return _announce([(job.staging.folder, job.run(options.run_date))])
+
+
+def _deliveries(job: NightlyJob, options: Options) -> int:
+    """ingest each folder of staging as a run of its own"""
+    return _announce(run_deliveries(job, options.run_date).items())
+
+
+def _backlog(job: NightlyJob, options: Options) -> int:
+    """catch up on missed nights, each file in the run that was due for it"""
+    report = replay_backlog(job, until=utc_now())
+    for reason, paths in (("undated", report.undated), ("malformed", report.refused)):
+        for path in paths:
+            print(f"left staged ({reason}): {path}")
+    return _announce([(job.staging.folder, report.run)])
+
+
+def _stream(job: NightlyJob, options: Options) -> None:
+    """ingest what is staged as a stream that resumes from its checkpoint"""
+    StreamingIngest(job, options.state).drain()
+
+
+def _refresh(job: NightlyJob, options: Options) -> None:
+    """rebuild the full store from the newest snapshot below refresh/"""
+    rows = scan_feed(StagingArea(job.staging.spark, job.staging.root, REFRESH_PREFIX).listing()).all_rows()
+    refresh(rows, job.store.root.removesuffix(INCREMENTAL_FOLDER), job.trail, job.store.target_file_bytes)
+
+
+def _backfill(job: NightlyJob, options: Options) -> None:
+    """replace the store's partitions that the staged files cover"""
+    rows = scan_feed(dated_rows(settled_rows(job.staging.listing(), options.run_date))).all_rows()
+    _print(maintenance.backfill(job.store, derive_edges(rows), job.archive).filter("replaced").sort(*PARTITION))
+
+
+def _compact(job: NightlyJob, options: Options) -> None:
+    """remove repeated rows from the store and bring its files to the target size"""
+    _print(maintenance.compact(job.store, job.archive).sort(*PARTITION))
+
+
+def _erase(job: NightlyJob, options: Options) -> None:
+    """erase from the store the links that nodes had up to their last opt-out"""
+    _print(maintenance.erase_opted_out(job.store, options.output, job.archive).sort(EDGE_DATE))
+
+
+def _counts(job: NightlyJob, options: Options) -> None:
+    """count the store's records and nodes by date, action and node type"""
+    _print(validation_counts(_since(job, options)).sort(*PARTITION, NODE_TYPE))
+
+
+def _export_graph(job: NightlyJob, options: Options) -> None:
+    """export the live graph as vertex and relationship files"""
+    export_graph(job.store.read(), job.destination, options.output, job.trail)
+
+
+def _load_graph(job: NightlyJob, options: Options) -> None:
+    """apply the store's recent edges to a table of live links"""
+    load_increment(LinkTable(job.store.spark, options.state), _since(job, options), job.destination, job.trail)
+
+
+def _export_tables(job: NightlyJob, options: Options) -> None:
+    """write the bucket's state as the Parquet tables that queries read"""
+    export_tables(job, options.output)
+
+
+JOBS: dict[str, tuple[Callable[[NightlyJob, Options], int | None], list[str]]] = {
+    "nightly": (_nightly, ["--run-date"]),
+    "deliveries": (_deliveries, ["--run-date"]),
+    "backlog": (_backlog, []),
+    "stream": (_stream, ["--state"]),
+    "refresh": (_refresh, []),
+    "backfill": (_backfill, ["--run-date"]),
+    "compact": (_compact, []),
+    "erase": (_erase, ["--output"]),
+    "counts": (_counts, ["--since"]),
+    "export-graph": (_export_graph, ["--output"]),
+    "load-graph": (_load_graph, ["--state", "--since"]),
+    "export-tables": (_export_tables, ["--output"]),
+}
+
+
+def _since(job: NightlyJob, options: Options) -> DataFrame:
+    edges = job.store.read()
+    return edges.filter(F.col(EDGE_DATE) >= options.since) if options.since else edges
+
+
+def _print(daily: DataFrame) -> None:
+    print(daily.toPandas().to_string(index=False))
+
+
+def _announce(reports: Iterable[tuple[str, RunReport]]) -> int:
+    failed = False
+    for folder, report in reports:
+        edges = sum(part.edge_count for part in report.appended)
+        print(f"{folder}: {report.outcome}, {report.files_taken} files taken, {edges} edges appended")
+        failed |= report.outcome not in (Outcome.SUCCESS, Outcome.NOTHING_TO_DO)
+    return int(failed)
+
+
+def _parser() -> argparse.ArgumentParser:
+    bucket = argparse.ArgumentParser(add_help=False)
+    bucket.add_argument("root", help="the bucket or folder that the vendor delivers to")
+    bucket.add_argument("--staging", default=STAGING_PREFIX, help="where files wait, below the root")
+    bucket.add_argument("--destination", default="sor/", help="the store, absolute or below the root")
+    bucket.add_argument("--audit", default="audit/", help="the audit trail, absolute or below the root")
+    bucket.add_argument("--archive", default="archive/", help="where consumed and replaced files are kept")
+    bucket.add_argument("--target-file-mb", type=int, default=TARGET_FILE_BYTES // MEBIBYTE, help="size of store files")
+    extras = {
+        "--run-date": {"type": date.fromisoformat, "default": utc_now().date(), "help": "default: today in UTC"},
+        "--since": {"type": date.fromisoformat, "help": "the first edge date to read; default: all"},
+        "--state": {"required": True, "help": "the folder that the job keeps between runs"},
+        "--output": {"required": True, "help": "the folder for the job's result"},
+    }
+
+    parser = argparse.ArgumentParser(prog="linkloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, flags) in JOBS.items():
+        command = commands.add_parser(name, parents=[bucket], help=run.__doc__, description=run.__doc__)
+        for flag in flags:
+            command.add_argument(flag, **extras[flag])
+    commands.add_parser("queries", help="list the ready-made queries")
+    query = commands.add_parser("query", help="run a ready-made query on a folder of tables")
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("tables", help="the folder of Parquet tables")
+    query.add_argument("--output", help="a new folder for the result as Parquet; default: show its first rows")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("py4j").setLevel(logging.WARNING)
+    if options.command == "queries":
+        for name, query in all_queries().items():
+            print(f"{name}: {query.__doc__}")
+        return 0
+    spark = build_session()
+    if options.command == "query":
+        result = all_queries()[options.name](spark, options.tables)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=60)
+        return 0
+    folders = options.staging, options.destination, options.audit, options.archive
+    job = NightlyJob.at(spark, options.root, *folders, target_file_bytes=options.target_file_mb * MEBIBYTE)
+    return JOBS[options.command][0](job, options) or 0

@@ -59,3 +59,9 @@ def train_and_validate(rows: DataFrame, folder: str) -> DataFrame:
     classifier.save(rows.sparkSession, model, folder)
     scored = classifier.score(model, examples.filter(held_out))
     return classifier.report(scored.select(*PAIR, "survived", "score"), "survived", folder)
+
+
+def score_newest(rows: DataFrame, folder: str) -> DataFrame:
+    """The links of the newest snapshot with their chance of being in the next, by the model saved in the folder."""
+    (day,) = newest_dates(rows, 1)
+    return classifier.score(classifier.load(rows.sparkSession, folder), link_features(rows, day)).select(*PAIR, "score")

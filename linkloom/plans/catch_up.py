@@ -12,8 +12,9 @@ from linkloom.functions import paths
 from linkloom.functions.columns import instant
 from linkloom.operators.deliveries import with_due_run
 from linkloom.operators.edges import with_provenance
-from linkloom.plans.nightly import NightlyJob, Outcome, RunReport, file_paths
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
 from linkloom.sources.feed_files import FeedScan, scan_feed
+from linkloom.sources.staging import file_paths
 
 log = logging.getLogger(__name__)
 

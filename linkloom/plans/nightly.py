@@ -36,7 +36,7 @@ from linkloom.sources.archive import Archive, Retirement
 from linkloom.sources.audit_trail import AuditTrail, describe, utc_now
 from linkloom.sources.edge_store import INCREMENTAL_FOLDER, TARGET_FILE_BYTES, EdgeStore
 from linkloom.sources.feed_files import FeedScan, scan_feed
-from linkloom.sources.staging import StagingArea
+from linkloom.sources.staging import StagingArea, file_paths
 from linkloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -158,11 +158,6 @@ class NightlyJob:
         return tuple(sorted(Appended(*row) for row in edges.groupBy("run_date", *PARTITION).count().collect()))
 
 
-def file_paths(files: DataFrame) -> list[str]:
-    """The names in a listing, sorted."""
-    return sorted(path for (path,) in files.select("file_path").collect())
-
-
 def find_objection(scan: FeedScan) -> tuple[Outcome, str] | None:
     """Why the files must be rejected as a whole, if they must."""
     undated = scan.with_rows.filter(F.col("file_date").isNull())

@@ -36,9 +36,13 @@ def utc_now() -> datetime:
 
 
 def describe(error: BaseException) -> str:
-    """An error as a message for the trail. For an error from the JVM, that is its own text."""
+    """An error as a message for the trail. One from the JVM gives a line for itself and for each cause."""
+    causes = []
     cause = getattr(error, "java_exception", None)
-    return cause.toString() if cause is not None else f"{type(error).__name__}: {error}"
+    while cause is not None:
+        causes.append(cause.toString())
+        cause = cause.getCause()
+    return "\n".join(causes) or f"{type(error).__name__}: {error}"
 
 
 def single_input(spark: SparkSession, location: str, effective_date: date, started_at: datetime) -> DataFrame:

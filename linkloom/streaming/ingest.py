@@ -10,12 +10,13 @@ from linkloom.functions.columns import instant
 from linkloom.operators.edges import derive_edges, widen, with_provenance
 from linkloom.operators.skew import lookup
 from linkloom.plans.maintenance import append_missing
-from linkloom.plans.nightly import NightlyJob, file_paths
+from linkloom.plans.nightly import NightlyJob
 from linkloom.schema import FEED_FILE, ID_FIELDS, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import utc_now
 from linkloom.sources.feed_files import TSV_OPTIONS
 from linkloom.sources.segments import AppendTable
+from linkloom.sources.staging import file_paths
 from linkloom.sources.tables import pin
 from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob, file_stream
