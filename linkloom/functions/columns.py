@@ -1,5 +1,6 @@
 """Small general-purpose column expressions."""
 
+import string
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -14,6 +15,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast(TIME)
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def ceil_div(amount: Column, unit: int) -> Column:
     """How many units it takes to hold the amount, in exact integer arithmetic."""
     return F.call_function("div", amount, F.lit(unit)) + (amount % unit > 0).cast("long")

@@ -90,6 +90,21 @@ def individual_class(individual: Column) -> Column:
     return F.substring(individual, PROVIDER_LENGTH + 1, 2)
 
 
+def is_placeholder(node: Column) -> Column:
+    """Whether a stored node stands for no device at all: ``null``, or nothing but zeros and hyphens."""
+    return bare_id(node).rlike(rf"\A({MISSING_ID}|[0-]*)\z")
+
+
+def is_stray_household(node: Column) -> Column:
+    """Whether a stored node is really a damaged household id, or a misspelled marker for having none."""
+    return bare_id(node).rlike(rf"(?i)\A({HOUSEHOLD_PREFIX}|{NO_HOUSEHOLD})")
+
+
+def is_false_node(node: Column) -> Column:
+    """Whether a stored node is no cookie or device, for either of those reasons."""
+    return is_placeholder(node) | is_stray_household(node)
+
+
 def is_cookie(node: Column) -> Column:
     """Whether a stored node is a cookie; every other one counts as a device."""
     return node.startswith(COOKIE_PROVIDER)

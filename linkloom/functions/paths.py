@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 
 def _token(path: Column, from_end: int) -> Column:
-    return F.try_element_at(F.split(F.rtrim(path, F.lit("_")), "_"), F.lit(-from_end))
+    # This runs for every row of a table, and searching from the end is several times cheaper than splitting.
+    name = F.when(path.endswith("_"), F.rtrim(path, F.lit("_"))).otherwise(path)
+    exists = F.substring_index(name, "_", 1 - from_end) != name
+    return F.when(exists, F.substring_index(F.substring_index(name, "_", -from_end), "_", 1))
 
 
 def file_type(path: Column) -> Column:
@@ -31,7 +34,9 @@ def dataset_or_blank(path: Column) -> Column:
 
 def file_date(path: Column) -> Column:
     """The day the file describes; null unless the token is eight ASCII digits that form a real day."""
-    return F.try_to_date(F.regexp_substr(_token(path, 2), F.lit(r"\A(?!0000)[0-9]{8}\z")), "yyyyMMdd")
+    digits = F.regexp_extract(_token(path, 2), r"\A(?!0000)[0-9]{8}\z", 0)
+    dashed = F.overlay(F.overlay(digits, F.lit("-"), pos=7, len=0), F.lit("-"), pos=5, len=0)
+    return dashed.try_cast("date")
 
 
 def is_settled(path: Column, run_date: date) -> Column:

@@ -14,7 +14,7 @@ from linkloom.functions.columns import first_label
 from linkloom.operators.edges import merges
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, LINK, NODE
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize
 
 VERTEX = ["vertex_type", "vertex_id"]

@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.sources import filesystem
-from linkloom.sources.segments import Segments, publish, published_folder
+from linkloom.sources.result_tables import Commits, publish, published_folder
 from linkloom.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 FEATURE_SLOTS = 4096
 SCORE_DECIMALS = 6
+# Training stops once the loss improves by less than this share.
+TOLERANCE = 1e-4
 
 
 def is_held_out(key: Column) -> Column:
@@ -34,11 +36,12 @@ def fit(examples: DataFrame, features: Sequence[str], label: str, prior_strength
     keeps the model defined when the data shows only one outcome, or none.
     """
     counted = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), F.lit(0.5).alias("weight"))
+    neutral = examples.sparkSession.range(2, numPartitions=1).toDF("label").withColumn("weight", F.lit(0.5))
     training = materialize(counted.unionByName(neutral, allowMissingColumns=True).hint("rebalance"))
     (total,) = training.agg(F.sum("weight")).first()
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LogisticRegression(weightCol="weight", regParam=prior_strength / total, standardization=False)
+    penalty = prior_strength / total
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, tol=TOLERANCE)
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 
@@ -50,7 +53,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def save(spark: SparkSession, model: PipelineModel, folder: str) -> None:
     """Make the model the current one of the folder."""
-    with Segments(spark, filesystem.join(folder, "model")).create() as path:
+    with Commits(spark, filesystem.join(folder, "model")).create() as path:
         model.save(path)
 
 

@@ -8,8 +8,8 @@ from linkloom.functions.columns import magnitude
 from linkloom.models import classifier
 from linkloom.operators.skew import lookup
 from linkloom.sources import filesystem
-from linkloom.sources.segments import publish
-from linkloom.sources.workspace import materialize
+from linkloom.sources.result_tables import publish
+from linkloom.sources.workspace import materialize, scratch_scope
 
 FEATURES = ["length", "alphabet", "hyphens", "format"]
 CHARACTER_CLASSES = ["[0-9]", "[a-f]", "[A-F]", "[g-z]", "[G-Z]", ":", "[^0-9A-Za-z:-]"]
@@ -30,6 +30,7 @@ def text_features(devices: DataFrame) -> DataFrame:
     return described.withColumn("format", F.concat_ws("/", "length", "alphabet", "hyphens"))
 
 
+@scratch_scope()
 def train_and_validate(feed_rows: DataFrame, folder: str) -> DataFrame:
     """Learn from what the file names say, and return the held-out ids with their score and prediction.
 

@@ -10,7 +10,7 @@ from linkloom.functions.columns import magnitude
 from linkloom.models import classifier
 from linkloom.operators.skew import lookup
 from linkloom.operators.snapshots import newest_dates, snapshot_rows
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import materialize, scratch_scope
 
 PAIR = ["device_id", "individual_id"]
 FEATURES = ["dataset", "id_class", "housed", "sharing", "footprint", "dataset_sharing", "dataset_id_class"]
@@ -45,6 +45,7 @@ def link_features(rows: DataFrame, day: date | None) -> DataFrame:
     )
 
 
+@scratch_scope()
 def train_and_validate(rows: DataFrame, folder: str) -> DataFrame:
     """Learn from the two newest snapshots, save the model, and return the held-out links with their scores.
 

@@ -10,7 +10,7 @@ from linkloom.models import classifier
 from linkloom.operators.edges import detaches, merges, up_to
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, INDIVIDUAL, LINK, MAX_PRIVATE_HOLDERS, NODE
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import materialize, scratch_scope
 
 HORIZON = timedelta(days=14)
 FEATURES = ["kind", "id_class", "holder_opted_out", "holder_optout_share", "age", "silence"]
@@ -70,6 +70,7 @@ def _with_outcome(nodes: DataFrame, edges: DataFrame, cutoff: date) -> DataFrame
     return nodes.join(outcomes, NODE, "left").fillna(False, "opted_out")
 
 
+@scratch_scope()
 def train_and_validate(edges: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Score every candidate at the cutoff, beside whether it ``opted_out`` in the two weeks after.
 

@@ -1,5 +1,7 @@
 """Segments of individuals by their footprint: typical users, cookie churners, multi-device users and so on."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,7 +11,7 @@ from linkloom.functions import ids
 from linkloom.operators.edges import merges
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, INDIVIDUAL, NODE
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize
 
 MEASURES = ["cookies", "devices", "active_days"]
@@ -50,5 +52,6 @@ def _cluster(points: DataFrame, segments: int, restarts: int) -> DataFrame:
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(points)
     kmeans = KMeans(k=segments, weightCol="individuals", predictionCol="segment", maxIter=100, tol=1e-9)
-    best = min((kmeans.setSeed(seed).fit(vectors) for seed in range(restarts)), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(vectors).drop("features")
+    with ThreadPoolExecutor(restarts) as pool:
+        fits = list(pool.map(lambda seed: kmeans.fit(vectors, {kmeans.seed: seed}), range(restarts)))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).drop("features")

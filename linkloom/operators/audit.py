@@ -1,11 +1,13 @@
 """Reading the audit trail: current states, summaries and checks."""
 
-import string
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import ascii_lower
+from linkloom.operators.edges import dated_rows
+from linkloom.functions import paths
 from linkloom.functions.columns import each_label, first_label, instant
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, EDGE_KEY, LogType, Process, Status
@@ -80,6 +82,11 @@ def current_entries(entries: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_entries(entries: DataFrame, now: datetime) -> DataFrame:
+    """The entries that a killed run left in progress."""
+    return entries.filter(_has(Status.IN_PROGRESS) & _overdue(now))
+
+
 def summarize_runs(entries: DataFrame, now: datetime) -> DataFrame:
     """One row per run, that is per process and start time, with its entry counts, duration and outcome.
 
@@ -135,13 +142,34 @@ def file_attempts(entries: DataFrame, staged_files: DataFrame) -> DataFrame:
     return files.join(staged, "source_location", "left").fillna(False, "still_staged").withColumn("verdict", verdict)
 
 
+def ingest_delays(entries: DataFrame) -> DataFrame:
+    """Per dataset: how many files first succeeded how many days after their date, and the share up to then.
+
+    An opt-out takes effect only when its file is ingested, so this is also how long opt-outs wait.
+    """
+    dataset = Window.partitionBy("dataset")
+    ingested = (
+        _file_entries(entries)
+        .filter(_has(Status.SUCCESS))
+        .groupBy(F.col("source_location").alias("file_path"))
+        .agg(F.min(START).cast("date").alias("ingested_on"))
+    )
+    delay = F.datediff("ingested_on", "file_date")
+    so_far = F.sum("files").over(dataset.orderBy("delay_days"))
+    return (
+        dated_rows(ingested)
+        .groupBy(paths.dataset_or_blank(F.col("file_path")).alias("dataset"), delay.alias("delay_days"))
+        .agg(F.count("*").alias("files"))
+        .withColumn("cumulative_share", so_far / F.sum("files").over(dataset))
+    )
+
+
 def error_classes(entries: DataFrame, details: DataFrame) -> DataFrame:
     """Error messages grouped by cause: their first line, in lower case, with every number as ``#``."""
     first_line = F.substring_index(F.coalesce("log_description", F.lit("")), "\n", 1)
-    lowered = F.translate(first_line, string.ascii_uppercase, string.ascii_lowercase)
     causes = (
         _errors(details)
-        .groupBy(ENTRY, F.trim(F.regexp_replace(lowered, "[0-9]+", "#")).alias("error_class"))
+        .groupBy(ENTRY, F.trim(F.regexp_replace(ascii_lower(first_line), "[0-9]+", "#")).alias("error_class"))
         .agg(F.count("*").alias("messages"))
     )
     return (

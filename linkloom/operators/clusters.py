@@ -1,6 +1,6 @@
 """Identity resolution: groups of individuals that shared nodes or households tie together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
@@ -98,6 +98,35 @@ def cluster_changes(
     )
 
 
+def new_person_id(cluster_id: Column, edition: str) -> Column:
+    """An id for a cluster that inherits none. ``edition`` names the build, so a retired id is never issued again."""
+    return F.substring(F.sha2(F.concat_ws(":", F.lit(edition), cluster_id), 256), 1, 32)
+
+
+def carry_person_ids(previous: DataFrame, assignment: DataFrame, edition: str) -> DataFrame:
+    """Give each individual of a new assignment a ``person_id``, keeping the ``previous`` ids wherever possible.
+
+    A ``cluster_id`` changes whenever the smallest member does, which would break every table keyed by it.
+    Instead each previous id is offered to the cluster that holds most of its members, and a cluster takes
+    the offer that covers most of its own; the smallest id wins ties. So after a split the larger part
+    keeps the id, and after a join the larger part's id prevails.
+    """
+    before = previous.select(INDIVIDUAL, F.col("person_id").alias("previous_person_id"))
+    members = materialize(assignment.select(INDIVIDUAL, "cluster_id").join(before, INDIVIDUAL, "left"))
+    inherited = (
+        members.filter(F.col("previous_person_id").isNotNull())
+        .groupBy(F.col("previous_person_id").alias("offer"), "cluster_id")
+        .agg((-F.count("*")).alias("rank"))
+        .groupBy("offer")
+        .agg(F.min(F.struct("rank", "cluster_id")).alias("heir"))
+        .select("offer", "heir.*")
+        .groupBy("cluster_id")
+        .agg(F.min(F.struct("rank", "offer"))["offer"].alias("inherited"))
+    )
+    person_id = F.coalesce("inherited", new_person_id(F.col("cluster_id"), edition)).alias("person_id")
+    return lookup(members, inherited, "cluster_id").select(INDIVIDUAL, "cluster_id", person_id, "previous_person_id")
+
+
 def household_clusters(feed_rows: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:
     """One row per group of individuals joined by valid households or private devices, with its three sizes."""
     household, device = F.col("household_id"), F.col("device_id")
@@ -132,9 +161,8 @@ def dense_core(links: DataFrame, min_degree: int = 3) -> DataFrame:
     ends = ids.vertex("X", F.col(INDIVIDUAL)).alias("src"), ids.vertex("Y", F.col(NODE)).alias("dst")
     graph = materialize(links.select(*ends))
     core = degrees(core_edges(graph, min_degree)).withColumnRenamed("degree", "core_degree")
-    return core.join(degrees(graph), "vertex").select(
-        F.left("vertex", F.lit(1)).alias("side"), F.substr("vertex", F.lit(2)).alias("vertex_id"), "core_degree", "degree"
-    )
+    side, vertex_id = F.left("vertex", F.lit(1)).alias("side"), F.substr("vertex", F.lit(2)).alias("vertex_id")
+    return core.join(degrees(graph), "vertex").select(side, vertex_id, "core_degree", "degree")
 
 
 def split_oversized(links: DataFrame, max_individuals: int, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:

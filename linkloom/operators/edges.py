@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.schema import FEED_ROWS
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import first_label
 from linkloom.schema import (
@@ -121,21 +122,24 @@ def up_to(edges: DataFrame, last_day: date | None) -> DataFrame:
     return edges.filter(F.col(EDGE_DATE) <= F.lit(last_day))
 
 
-def clean_edges(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges without false nodes, and the rows that give no edge, each with its ``reason``.
+def clean_edges(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The distinct edges of the dated rows with provenance, without false nodes.
 
     Unlike :func:`derive_edges`, only the device field gives nodes, so a missing id or a malformed
     household never turns into a cookie or device.
     """
-    nodes = ids.device_nodes(F.col("device_id"))
+    usable = rows.filter(F.col("file_date").isNotNull() & (F.col("individual_id") != ""))
+    nodes = usable.withColumn("node", F.explode(ids.device_nodes(F.col("device_id"))))
+    return distinct_edges(classify_nodes(nodes), per)
+
+
+def unusable_rows(rows: DataFrame) -> DataFrame:
+    """The rows with provenance from which :func:`clean_edges` takes nothing, each with its ``reason``."""
     reason = first_label(
         {
             "undated_file": F.col("file_date").isNull(),
             "no_individual": ids.present(F.col("individual_id")).isNull(),
-            "no_node": F.get(nodes, 0).isNull(),
+            "no_node": F.get(ids.device_nodes(F.col("device_id")), 0).isNull(),
         }
     )
-    judged = with_provenance(rows).withColumn("reason", reason)
-    usable = dated_rows(rows).filter(F.col("individual_id") != "").withColumn("node", F.explode(nodes))
-    rejected = judged.filter(F.col("reason").isNotNull()).select(*rows.columns, "reason")
-    return distinct_edges(classify_nodes(usable)), rejected
+    return rows.select(*FEED_ROWS.names, reason.alias("reason")).filter(F.col("reason").isNotNull())

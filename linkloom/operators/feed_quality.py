@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.edges import device_links
+from linkloom.schema import DETACH, INDIVIDUAL
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import first_label
 from linkloom.operators.edges import dated_rows, derive_edges, merges
@@ -115,6 +117,26 @@ def redelivered_files(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def file_contribution(feed_rows: DataFrame) -> DataFrame:
+    """Each dated file's edges, and how many of its merges and detaches no other file gives.
+
+    Those are what the store loses if the file is withdrawn. The only list built is bounded by the files of a date.
+    """
+    sole, detach = F.size("files") == 1, ids.edge_type(F.col(INDIVIDUAL)) == DETACH
+    return (
+        device_links(dated_rows(feed_rows))
+        .groupBy(*LINK, "file_date")
+        .agg(F.collect_set("file_path").alias("files"))
+        .select(F.explode("files").alias("file_path"), sole.alias("sole"), detach.alias("detach"))
+        .groupBy("file_path")
+        .agg(
+            F.count("*").alias("edge_count"),
+            F.count_if(F.col("sole") & ~F.col("detach")).alias("sole_merges"),
+            F.count_if(F.col("sole") & F.col("detach")).alias("sole_detaches"),
+        )
+    )
+
+
 def novelty(feed_rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Per file date: how many merge edges the store knows, how many link a known node anew, and how many a new node."""
     waiting = merges(derive_edges(dated_rows(feed_rows)))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.schema import LINK
 from linkloom.functions import ids
 from linkloom.operators.calendar import every_day
 from linkloom.operators.edges import merges
@@ -87,6 +88,46 @@ def resend_gap_quantiles(edges: DataFrame, percentages: Sequence[int] = (50, 75,
     )
 
 
+def _last_day(edges: DataFrame) -> Column:
+    return edges.agg(F.max(EDGE_DATE)).scalar()
+
+
+def stale_links(edges: DataFrame, percentage: int) -> DataFrame:
+    """The live links that the vendor has probably dropped, which an incremental feed never says.
+
+    A link is stale if, on the store's last day, it has been silent for longer than ``percentage`` of the
+    gaps between confirmations last, for cookies and devices separately.
+    """
+    kind = ids.device_type(F.col(NODE))
+    limits = resend_gap_quantiles(edges.withColumn(NODE_TYPE, kind), [percentage])
+    links = live_links(edges).withColumns({NODE_TYPE: kind, "silent_days": F.datediff(_last_day(edges), "last_seen")})
+    # There are at most two limits: one for cookies and one for devices.
+    return (
+        links.join(F.broadcast(limits), NODE_TYPE)
+        .filter(F.col("silent_days") > F.col("gap_days"))
+        .select(*LINK, "last_seen", "silent_days", F.col("gap_days").alias("expiry_days"))
+    )
+
+
+def lifetime_curve(edges: DataFrame) -> DataFrame:
+    """The share of cookie and device links that no opt-out has cut at each age: the Kaplan-Meier estimate.
+
+    Each period of a link is ``at_risk`` until it is ``cut`` or the store ends, so young links count for
+    the days they were observed and don't pull the curve down. One row per type and age at which any ends.
+    """
+    age = F.datediff(F.coalesce("valid_to", _last_day(edges)), "valid_from")
+    kind = Window.partitionBy(NODE_TYPE)
+    return (
+        link_periods(edges)
+        .select(ids.device_type(F.col(NODE)).alias(NODE_TYPE), age.alias("age_days"), "valid_to")
+        .groupBy(NODE_TYPE, "age_days")
+        .agg(F.count("*").alias("periods"), F.count("valid_to").alias("cut"))
+        .withColumn("at_risk", F.sum("periods").over(kind.orderBy(F.desc("age_days"))))
+        .withColumn("survival", F.product(1 - F.col("cut") / F.col("at_risk")).over(kind.orderBy("age_days")))
+        .select(NODE_TYPE, "age_days", "at_risk", "cut", "survival")
+    )
+
+
 def vertices(links: DataFrame, edges: DataFrame) -> DataFrame:
     """Both ends of the links with their type and degree. A node's type is the smallest on any of its edges."""
     individuals = links.groupBy(INDIVIDUAL).agg(F.count("*").alias("degree"))

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.columns import ascii_lower
+from linkloom.operators.links import live_links
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import newest_first
 from linkloom.operators.edges import dated_rows, detaches, device_links, merges
@@ -27,6 +29,11 @@ from linkloom.schema import (
 from linkloom.sources.workspace import materialize
 
 
+def opted_out_nodes(edges: DataFrame) -> DataFrame:
+    """The distinct nodes with a detach of any date."""
+    return detaches(edges).select(NODE).distinct()
+
+
 def suppression_list(edges: DataFrame, feed_rows: DataFrame) -> DataFrame:
     """Every node that ever opted out, even if linked again; ``pending`` if only waiting files say so."""
     stored = detaches(edges).select(NODE, EDGE_DATE, F.lit(False).alias("waiting"))
@@ -97,8 +104,39 @@ def attribute_optouts(edges: DataFrame) -> DataFrame:
     )
 
 
-def screen_rows(feed_rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each feed row a ``verdict``: ``optout``, ``held`` if it would relink an opted-out node, or ``passed``."""
+def near_misses(edges: DataFrame) -> DataFrame:
+    """The live links that an opt-out would have cut, had it spelled the id the same way.
+
+    The store compares ids exactly, so an opt-out misses its node if it came in another case, with
+    padding (``other_spelling``), or in a file named for the wrong dataset (``other_provider``). Each link
+    is shown with the latest such opt-out.
+    """
+    node = F.col(NODE)
+    plain_id = ascii_lower(F.trim(ids.bare_id(node))).alias("plain_id")
+    optouts = (
+        detaches(edges)
+        .filter(~ids.is_false_node(node))
+        .groupBy(plain_id)
+        .agg(F.max(F.struct(F.col(EDGE_DATE).alias("optout_date"), node.alias("optout_node"))).alias("latest"))
+        .select("plain_id", "latest.*")
+    )
+    links = live_links(edges).select(*LINK, "last_seen", plain_id)
+    missed = lookup(links, optouts, "plain_id", "inner", where=F.col("optout_date") >= F.col("last_seen"))
+    same_provider = ids.provider_of(node) == ids.provider_of(F.col("optout_node"))
+    cause = F.when(same_provider, "other_spelling").otherwise("other_provider")
+    return missed.select(*LINK, "last_seen", "optout_node", "optout_date", cause.alias("cause"))
+
+
+def relinks(merge_rows: DataFrame, detach_rows: DataFrame, within_days: int) -> DataFrame:
+    """Each of the distinct merges with every distinct detach of its node from 1 to ``within_days`` days before."""
+    merged = merge_rows.select(*LINK, F.col(EDGE_DATE).alias("relinked_on"))
+    optouts = detach_rows.select(NODE, F.col(EDGE_DATE).alias("optout_date"))
+    gap = F.datediff("relinked_on", "optout_date")
+    return lookup(merged, optouts, NODE, "inner", where=gap.between(1, within_days)).withColumn("days_after", gap)
+
+
+def screen_rows(feed_rows: DataFrame, opted_out: DataFrame) -> DataFrame:
+    """Give each feed row a ``verdict``: ``optout``, ``held`` if it names an ``opted_out`` node, or ``passed``."""
     device = ["provider", "device_id"]
     rows = feed_rows.withColumn("provider", ids.dataset_provider(paths.dataset(F.col("file_path"))))
     pieces = (
@@ -106,7 +144,7 @@ def screen_rows(feed_rows: DataFrame, edges: DataFrame) -> DataFrame:
         .filter(F.col("piece") != "")
         .select(*device, F.concat("provider", "piece").alias(NODE))
     )
-    blocked = lookup(pieces, last_detaches(edges), NODE, "semi").select(*device, F.lit(True).alias("held")).distinct()
+    blocked = lookup(pieces, opted_out, NODE, "semi").select(*device, F.lit(True).alias("held")).distinct()
     verdict = F.when(F.col("individual_id") == OPTED_OUT, "optout").when(F.col("held"), "held").otherwise("passed")
     return lookup(rows, blocked, device).select(*feed_rows.columns, verdict.alias("verdict"))
 
@@ -120,7 +158,7 @@ def optout_reach(edges: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> Da
     A node with one holder can't pass anything on either, so the search covers only individuals and
     shared nodes, a small part of the graph. The other nodes take their answer from their holder.
     """
-    sources = materialize(detaches(edges).select(NODE).distinct())
+    sources = materialize(opted_out_nodes(edges))
     links = materialize(private_links(merges(edges).select(*LINK).distinct(), max_holders))
     holder, relay = ids.vertex("X", F.col(INDIVIDUAL)), ids.vertex("Y", F.col(NODE))
     seeds = links.join(sources, NODE, "semi").groupBy(holder.alias("vertex")).agg(F.min(NODE).alias("origin"))

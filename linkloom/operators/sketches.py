@@ -9,6 +9,7 @@ from linkloom.functions import ids, paths
 from linkloom.functions.columns import each_pair
 from linkloom.operators.calendar import every_day
 from linkloom.operators.edges import merges
+from linkloom.operators.skew import shuffle_partitions
 from linkloom.schema import EDGE_DATE, ID_FIELDS, INDIVIDUAL, NODE, NODE_TYPE
 from linkloom.sources.workspace import materialize
 
@@ -26,6 +27,11 @@ def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.xxhash64(column), LOG_REGISTERS)
 
 
+def _lane(rows: DataFrame) -> Column:
+    """A grouping key that shares the merging of all scan tasks' sketches among many tasks."""
+    return (F.spark_partition_id() % shuffle_partitions(rows.sparkSession)).alias("lane")
+
+
 def daily_reach_sketches(edges: DataFrame) -> DataFrame:
     """Per node type and day, HyperLogLog sketches of the merged ``individuals`` and ``nodes``."""
     return (
@@ -54,8 +60,10 @@ def dataset_overlap(feed_rows: DataFrame) -> DataFrame:
     """
     audiences = materialize(
         feed_rows.filter(ids.is_person(F.col("individual_id")))
-        .groupBy(paths.dataset_or_blank(F.col("file_path")).alias("dataset"))
+        .groupBy(paths.dataset_or_blank(F.col("file_path")).alias("dataset"), _lane(feed_rows))
         .agg(_distinct_sketch("individual_id").alias("sketch"))
+        .groupBy("dataset")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     names = audiences.agg(F.sort_array(F.collect_list("dataset")).alias("names"))
     pairs = names.select(each_pair(F.col("names"), "dataset_a", "dataset_b"))
@@ -77,17 +85,19 @@ def dataset_overlap(feed_rows: DataFrame) -> DataFrame:
 def hot_ids(feed_rows: DataFrame, share: float = 0.005) -> DataFrame:
     """The values that fill at least ``share`` of the rows of an id field; none under half of that is reported.
 
-    One pass with a frequent-items sketch per field. It tracks enough values to count within a twentieth
-    of ``share``, and the line is drawn midway, so neither promise depends on luck.
+    One pass with frequent-items sketches, whose counts are then added up. They track enough values to err
+    by less than a quarter of ``share``, and the line is drawn midway, so neither promise depends on luck.
     """
-    tracked, reported = math.ceil(80 / share), math.ceil(2 / share)
-    leaders = [F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked)) for name in ID_FIELDS]
+    tracked = F.lit(math.ceil(24 / share))
+    total_rows = feed_rows.agg(F.count("*")).scalar()
     return (
-        feed_rows.agg(F.count("*").alias("rows"), *[top.alias(name) for top, name in zip(leaders, ID_FIELDS)])
-        .unpivot("rows", ID_FIELDS, "field_name", "leaders")
-        .select("rows", "field_name", F.inline("leaders").alias("id_value", "row_estimate"))
-        .filter(F.col("id_value").isNotNull() & (F.col("row_estimate") >= F.col("rows") * share * 0.75))
-        .drop("rows")
+        feed_rows.groupBy(_lane(feed_rows))
+        .agg(*[F.call_function("approx_top_k", F.col(name), tracked, tracked).alias(name) for name in ID_FIELDS])
+        .unpivot([], ID_FIELDS, "field_name", "leaders")
+        .select("field_name", F.inline("leaders").alias("id_value", "rows"))
+        .groupBy("field_name", "id_value")
+        .agg(F.sum("rows").alias("row_estimate"))
+        .filter(F.col("id_value").isNotNull() & (F.col("row_estimate") >= total_rows * share * 0.75))
     )
 
 

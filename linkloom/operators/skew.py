@@ -32,6 +32,17 @@ def lookup(
     return left.join(right.withColumnsRenamed(twins), match, how).drop("_route", *twins.values())
 
 
+def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of the distinct ``rows`` whose key doesn't occur in ``history``, which may be far larger.
+
+    A plain anti join has to shuffle all of the history. Narrowing it to the keys of ``rows`` first lets
+    Spark broadcast those when they are under the threshold, and then the history is only scanned. Above
+    the threshold both joins share one shuffle of the history, with repeats removed on the map side.
+    """
+    keys = list(on)
+    return rows.join(history.select(*keys).distinct().join(rows, keys, "semi"), keys, "anti")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, for steps that expand their input and so must not be coalesced."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -65,8 +65,8 @@ def rule_violations(edges: DataFrame) -> DataFrame:
     bare = ids.bare_id(node)
     known_provider = ids.provider_of(node).isin(COOKIE_PROVIDER, DEVICE_PROVIDER)
     rules = {
-        "placeholder_node": (bare == MISSING_ID) | bare.rlike(r"\A[0-]*\z"),
-        "household_as_node": bare.rlike(rf"(?i)\A({HOUSEHOLD_PREFIX}|{NO_HOUSEHOLD})"),
+        "placeholder_node": ids.is_placeholder(node),
+        "household_as_node": ids.is_stray_household(node),
         "padded_id": (F.trim(bare) != bare) | (F.trim(individual) != individual),
         "wrong_prefix": ~individual.startswith(VENDOR_PROVIDER) | ~known_provider,
         "wrong_type": F.col(EDGE_TYPE) != ids.edge_type(individual),

@@ -1,15 +1,20 @@
-"""Folding status changes into the audit trail, so that it can be read without them."""
+"""Keeping the audit trail tidy: folding in its status changes, and closing what killed runs left open."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.audit import abandoned_entries
 from linkloom.operators.audit import ENTRY, STATUS, current_entries
 from linkloom.operators.skew import lookup
 from linkloom.schema import LogType, Status
 from linkloom.sources.audit_trail import AuditTrail
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize
 
+ABANDONED = "abandoned: the run never closed this entry"
+
 
 def consolidate(entries: DataFrame, updates: DataFrame, target: AuditTrail, unmatched: str) -> DataFrame:
     """Write the entries in their latest state to a new trail, and return them with what changed.
@@ -23,3 +28,10 @@ def consolidate(entries: DataFrame, updates: DataFrame, target: AuditTrail, unma
     target.add_messages(newly_failed.select(ENTRY, F.col("error_message").alias("log_description")), LogType.ERROR)
     publish(lookup(updates, entries.select(ENTRY), ENTRY, "anti"), unmatched)
     return current
+
+
+def close_abandoned(trail: AuditTrail, now: datetime) -> DataFrame:
+    """Fail every entry that has been in progress for over a day, with a message that says so, and return them."""
+    abandoned = materialize(abandoned_entries(trail.entries(), now))
+    trail.fail(abandoned, ABANDONED, now)
+    return abandoned

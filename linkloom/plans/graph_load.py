@@ -11,8 +11,8 @@ from linkloom.schema import DATE, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, l
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, single_input, utc_now
 from linkloom.sources.csv_files import csv_writer, read_csv
-from linkloom.sources.segments import DELETED, KeyedTable, Segments, publish
-from linkloom.sources.workspace import materialize
+from linkloom.sources.result_tables import DELETED, Commits, KeyedTable, publish
+from linkloom.sources.workspace import materialize, scratch_scope
 
 VERTICES = layout(side=TEXT, vertex_id=TEXT, vertex_type=TEXT, degree=LONG)
 LINKS = layout(node_x_id_val=TEXT, node_y_id_val=TEXT, last_seen=DATE)
@@ -25,6 +25,7 @@ def _load_of(spark: SparkSession, source: str) -> DataFrame:
     return single_input(spark, source, now.date(), now)
 
 
+@scratch_scope()
 def export_graph(edges: DataFrame, source: str, destination: str, trail: AuditTrail) -> DataFrame:
     """Export the live graph as ``vertices`` and ``relationships`` CSV folders, and return the vertices as stored.
 
@@ -34,7 +35,7 @@ def export_graph(edges: DataFrame, source: str, destination: str, trail: AuditTr
     spark = edges.sparkSession
     with (
         trail.logged(Process.FULL_GRAPH_LOAD, _load_of(spark, source), destination),
-        Segments(spark, destination).create() as folder,
+        Commits(spark, destination).create() as folder,
     ):
         links = materialize(live_links(edges).select(*LINKS.names))
         for name, rows in (("relationships", links), ("vertices", vertices(links, edges))):
@@ -101,11 +102,13 @@ class ClusterTable:
         self.graph = LinkTable(spark, root)
         self.assignment = KeyedTable(spark, filesystem.join(root, "clusters"), ASSIGNMENT, [INDIVIDUAL])
 
+    @scratch_scope()
     def rebuild(self, edges: DataFrame) -> None:
         """Start over from a whole history. This is also the way back after an update that was cut short."""
         self.graph.rebuild(edges)
         self.assignment.replace(assign_clusters(self.graph.links.read()))
 
+    @scratch_scope()
     def apply(self, edges: DataFrame) -> DataFrame:
         """Apply new edges, and publish and return the assignments that changed as clusters joined and split."""
         altered = self.graph.apply(edges)

@@ -9,22 +9,24 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions import ids
+from linkloom.schema import NODE
 from linkloom.operators.edges import merges, widen
 from linkloom.operators.optouts import mark_erased
+from linkloom.operators.skew import absent_from
 from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGES, LONG, MERGE, PARTITION, TEXT, layout
 from linkloom.sources.archive import Retirement
 from linkloom.sources.edge_store import MAX_DETACH_FILES, EdgeStore, Partition, measure, within
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import metadata_frame
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import materialize, scratch_scope
 
 ROW_COUNTS = layout(edge_date=DATE, edge_type=TEXT, rows_before=LONG, rows_after=LONG)
 
 
 def missing_edges(store: EdgeStore, edges: DataFrame) -> DataFrame:
     """Those of the distinct ``edges`` that the store lacks. Only the partitions they fall in are read."""
-    stored = store.read().filter(within(_row_counts(edges))).select(*EDGE_KEY).distinct()
-    return materialize(edges.join(stored, EDGE_KEY, "anti"))
+    return materialize(absent_from(edges, store.read().filter(within(_row_counts(edges))), EDGE_KEY))
 
 
 def append_missing(store: EdgeStore, edges: DataFrame) -> DataFrame:
@@ -34,6 +36,7 @@ def append_missing(store: EdgeStore, edges: DataFrame) -> DataFrame:
     return added
 
 
+@scratch_scope()
 def backfill(store: EdgeStore, edges: DataFrame, retirement: Retirement) -> DataFrame:
     """Replace every partition that the derived edges cover by those edges, leaving all other files alone.
 
@@ -46,6 +49,7 @@ def backfill(store: EdgeStore, edges: DataFrame, retirement: Retirement) -> Data
     return _compare(store, before).withColumn("replaced", within(covered))
 
 
+@scratch_scope()
 def compact(store: EdgeStore, retirement: Retirement) -> DataFrame:
     """Remove repeated rows and bring files to the store's target size. Compact partitions are left as they are.
 
@@ -63,6 +67,7 @@ def compact(store: EdgeStore, retirement: Retirement) -> DataFrame:
     return _compare(store, before).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
+@scratch_scope()
 def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) -> DataFrame:
     """Erase every merge dated on or before a detach of its node, and return the receipt of rows per date.
 
@@ -78,6 +83,20 @@ def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) ->
     return receipt
 
 
+def purge_false_nodes(store: EdgeStore, quarantine: str, retirement: Retirement) -> DataFrame:
+    """Take out the edges of placeholders and stray households, which tie unrelated individuals together.
+
+    They are published at ``quarantine`` before the store changes, and returned as stored there.
+    """
+    files = store.files()
+    edges = store.read()
+    false_node = ids.is_false_node(F.col(NODE))
+    purged = publish(edges.filter(false_node).hint("rebalance"), quarantine)
+    touched = _row_counts(purged)
+    _rewrite(store, files, touched, edges.filter(within(touched) & ~false_node), retirement)
+    return purged
+
+
 def _rewrite(
     store: EdgeStore,
     files: Mapping[Partition, list[str]],

@@ -26,6 +26,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.edges import clean_edges, unusable_rows
+from linkloom.schema import UNUSABLE_ROWS
+from linkloom.sources.result_tables import AppendTable
+from linkloom.sources.edge_store import MAX_DETACH_FILES
+from linkloom.sources.workspace import scratch_scope
 from linkloom.functions.columns import instant
 from linkloom.operators.deliveries import STAGING_PREFIX
 from linkloom.operators.edges import derive_edges, settled_rows, widen, with_provenance
@@ -75,13 +80,20 @@ class RunReport:
 
 @dataclass(frozen=True)
 class NightlyJob:
-    """The places that a nightly run works with. ``destination`` is how the trail names the store."""
+    """The places that a nightly run works with. ``destination`` is how the trail names the store.
+
+    With a ``quarantine`` table, missing ids and damaged households give no nodes, and the rows that are
+    left without any are added to that table. ``max_detach_files`` also bounds the tasks that write a
+    day's opt-outs, so a very large feed should raise it.
+    """
 
     staging: StagingArea
     store: EdgeStore
     trail: AuditTrail
     archive: Retirement
     destination: str
+    quarantine: AppendTable | None = None
+    max_detach_files: int = MAX_DETACH_FILES
 
     @classmethod
     def at(
@@ -92,7 +104,9 @@ class NightlyJob:
         destination: str = "sor/",
         audit: str = "audit/",
         archive: str = "archive/",
+        quarantine: str | None = None,
         target_file_bytes: int = TARGET_FILE_BYTES,
+        max_detach_files: int = MAX_DETACH_FILES,
     ) -> "NightlyJob":
         """The job for a bucket. ``staging`` lies below ``root``; so do the other folders, unless absolute."""
 
@@ -105,6 +119,8 @@ class NightlyJob:
             AuditTrail(spark, locate(audit)),
             Archive(spark, locate(archive)),
             destination,
+            AppendTable(spark, locate(quarantine), UNUSABLE_ROWS) if quarantine else None,
+            max_detach_files,
         )
 
     def run(self, run_date: date, started_at: datetime | None = None, files: DataFrame | None = None) -> RunReport:
@@ -138,6 +154,8 @@ class NightlyJob:
         entries = self.trail.open(Process.INCREMENTAL, scan.with_rows, self.destination)
         try:
             appended = self._append(scan, retrying)
+            if self.quarantine:
+                self.quarantine.append(unusable_rows(scan.rows).hint("rebalance"), entries.run_id)
             entries.succeed()
             self.staging.release(scan.files, self.archive)
         except Exception as error:
@@ -147,14 +165,17 @@ class NightlyJob:
             return RunReport(Outcome.FAILED, taken, entries.run_id, error=message)
         return RunReport(Outcome.SUCCESS, taken, entries.run_id, appended)
 
+    @scratch_scope()
     def _append(self, scan: FeedScan, retrying: bool) -> tuple[Appended, ...]:
         # A destination that can't be written should show before the expensive part.
         filesystem.make_folder(self.store.spark, self.store.root)
-        edges = materialize(derive_edges(scan.rows.withColumn("run_date", F.to_date("started_at")), ["run_date"]))
+        derive = clean_edges if self.quarantine else derive_edges
+        edges = materialize(derive(scan.rows.withColumn("run_date", F.to_date("started_at")), ["run_date"]))
         if retrying:
             edges = missing_edges(self.store, edges)
         taken_bytes = sum(size for (size,) in scan.files.select("size_bytes").collect())
-        self.store.append(widen(edges), max_merge_files=math.ceil(taken_bytes / self.store.target_file_bytes))
+        max_merge_files = math.ceil(taken_bytes / self.store.target_file_bytes)
+        self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
         return tuple(sorted(Appended(*row) for row in edges.groupBy("run_date", *PARTITION).count().collect()))
 
 

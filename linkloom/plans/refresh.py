@@ -10,11 +10,12 @@ from linkloom.schema import EDGES, Process
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, utc_now
 from linkloom.sources.edge_store import FULL_FOLDER, TARGET_FILE_BYTES, EdgeStore
-from linkloom.sources.segments import Segments
+from linkloom.sources.result_tables import Commits
 from linkloom.sources.tables import empty_frame
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import materialize, scratch_scope
 
 
+@scratch_scope()
 def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Replace the full store by the edges of the newest snapshot in ``rows``, logging each of its files.
 
@@ -27,7 +28,7 @@ def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_by
     if day is None:
         return
     files = snapshot_rows(rows.select("file_path").distinct(), day).withColumn("started_at", instant(utc_now()))
-    refreshes = Segments(spark, filesystem.join(destination, FULL_FOLDER))
+    refreshes = Commits(spark, filesystem.join(destination, FULL_FOLDER))
     with trail.logged(Process.FULL_REFRESH, files, destination), refreshes.create(f"{day:%Y%m%d}") as folder:
         edges = materialize(derive_edges(snapshot_rows(rows, day).withColumn("file_date", F.lit(day))))
         EdgeStore(spark, folder, target_file_bytes).append(widen(edges))
@@ -35,5 +36,5 @@ def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_by
 
 def refreshed_edges(spark: SparkSession, destination: str) -> DataFrame:
     """The edges of the refresh that is in force."""
-    folder = Segments(spark, filesystem.join(destination, FULL_FOLDER)).latest()
+    folder = Commits(spark, filesystem.join(destination, FULL_FOLDER)).latest()
     return EdgeStore(spark, folder).read() if folder else empty_frame(spark, EDGES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.edges import unusable_rows, with_provenance
 from linkloom.operators.deliveries import sort_lines
 from linkloom.operators.edges import clean_edges, dated_rows, widen
 from linkloom.operators.households import household_edges
@@ -10,8 +11,8 @@ from linkloom.schema import EDGE_DATE
 from linkloom.sources import filesystem
 from linkloom.sources.csv_files import csv_writer, read_csv
 from linkloom.sources.edge_store import EdgeStore
-from linkloom.sources.segments import Segments, publish
-from linkloom.sources.workspace import materialize
+from linkloom.sources.result_tables import Commits, publish
+from linkloom.sources.workspace import materialize, scratch_scope
 
 
 def quarantine_lines(raw_lines: DataFrame, accepted: str, quarantine: str) -> DataFrame:
@@ -21,11 +22,12 @@ def quarantine_lines(raw_lines: DataFrame, accepted: str, quarantine: str) -> Da
     return publish(malformed, quarantine)
 
 
+@scratch_scope()
 def ingest_clean(feed_rows: DataFrame, store: EdgeStore, quarantine: str) -> DataFrame:
     """Append the edges without false nodes to the store, and publish and return the rows that gave none."""
-    edges, rejected = clean_edges(feed_rows)
-    store.append(widen(materialize(edges)))
-    return publish(rejected, quarantine)
+    rows = with_provenance(feed_rows)
+    store.append(widen(materialize(clean_edges(rows))))
+    return publish(unusable_rows(rows).hint("rebalance"), quarantine)
 
 
 def store_households(feed_rows: DataFrame, folder: str) -> DataFrame:
@@ -43,6 +45,6 @@ def colocate(feed_rows: DataFrame, root: str, buckets: int) -> DataFrame:
     """
     bucket = F.pmod(F.xxhash64(F.coalesce("individual_id", F.lit(""))), F.lit(buckets)).cast("int")
     placed = feed_rows.withColumn("bucket", bucket)
-    with Segments(feed_rows.sparkSession, root).create() as folder:
+    with Commits(feed_rows.sparkSession, root).create() as folder:
         placed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
     return feed_rows.sparkSession.read.schema(placed.schema).parquet(filesystem.literal(folder))

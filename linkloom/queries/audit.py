@@ -3,8 +3,8 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from linkloom.plans.audit_upkeep import ABANDONED, close_abandoned
 from linkloom.functions.columns import instant
 from linkloom.operators import audit
 from linkloom.operators.deliveries import RUN_TIME, is_taken
@@ -82,6 +82,22 @@ FROM process_log a JOIN ({AUDIT_CURRENT_STATE_SQL}) b USING (process_log_id)
 """
 
 
+def audit_close_abandoned(spark: SparkSession, data_dir: str, now: datetime = RUN_START) -> DataFrame:
+    """On a working copy of the trail, fail the entries that killed runs left open, and show them as stored."""
+    trail = AuditTrail(spark, Workspace(spark, "audit").root)
+    trail.adopt(read_table(spark, data_dir, "process_log"), read_table(spark, data_dir, "status_updates"))
+    close_abandoned(trail, now)
+    closed = trail.entries().join(trail.details(), audit.ENTRY)
+    return closed.select(audit.ENTRY, "source_location", audit.START, audit.END, audit.STATUS, "log_description")
+
+
+AUDIT_CLOSE_ABANDONED_SQL = f"""
+SELECT process_log_id, source_location, start_time_utc, TIMESTAMP '{RUN_START}' AS end_time_utc,
+       3 AS process_status_id, '{ABANDONED}' AS log_description
+FROM ({AUDIT_CURRENT_STATE_SQL}) WHERE process_status_id = 1 AND {OVERDUE_SQL}
+"""
+
+
 def audit_run_summary(spark: SparkSession, data_dir: str, now: datetime = RUN_START) -> DataFrame:
     """One row per run with its entries, duration and outcome, flagging runs that never finished."""
     return audit.summarize_runs(read_table(spark, data_dir, "process_log"), now)
@@ -116,6 +132,22 @@ FROM process_log WHERE process_id = 2 AND source_location <> '' GROUP BY source_
 """
 
 
+def audit_ingest_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after their date files reach the store, per dataset: the time that opt-outs wait."""
+    return audit.ingest_delays(read_table(spark, data_dir, "process_log"))
+
+
+AUDIT_INGEST_DELAYS_SQL = f"""
+WITH files AS (SELECT source_location AS file_path, first_success_at FROM ({AUDIT_FILE_ATTEMPTS_SQL})),
+delays AS (
+    SELECT coalesce(dataset, '') AS dataset, CAST(CAST(first_success_at AS DATE) - file_date AS INTEGER) AS delay_days
+    FROM {provenance_sql("files")} WHERE delay_days IS NOT NULL)
+SELECT dataset, delay_days, count(*) AS files, cumulative_share
+FROM (SELECT *, cume_dist() OVER (PARTITION BY dataset ORDER BY delay_days) AS cumulative_share FROM delays)
+GROUP BY ALL
+"""
+
+
 def audit_error_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error messages grouped by cause, with how many entries and runs each cause hit."""
     entries, details = read_table(spark, data_dir, "process_log"), read_table(spark, data_dir, "process_detail_log")

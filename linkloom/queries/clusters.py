@@ -5,6 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators import links
+from linkloom.schema import LINK
+from linkloom.sources.workspace import materialize
 from linkloom.operators import clusters
 from linkloom.operators.edges import up_to
 from linkloom.plans.graph_load import ClusterTable
@@ -27,6 +30,17 @@ def identity_cluster_changes(spark: SparkSession, data_dir: str, last_loaded: da
     return table.apply(edges.filter(F.col(EDGE_DATE) > last_loaded))
 
 
+def stable_person_ids(spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED) -> DataFrame:
+    """Issue person ids for the clusters as of ``last_loaded``, and carry them over to today's clusters."""
+    edges = read_table(spark, data_dir, "stored_edges")
+    old, new = (
+        clusters.assign_clusters(materialize(links.live_links(history).select(*LINK)))
+        for history in (up_to(edges, last_loaded), edges)
+    )
+    issued = old.withColumn("person_id", clusters.new_person_id(F.col("cluster_id"), f"up to {last_loaded}"))
+    return clusters.carry_person_ids(issued, new, f"after {last_loaded}")
+
+
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wider groups that form when individuals are joined by both households and private devices."""
     return clusters.household_clusters(read_table(spark, data_dir, "feed_rows"))

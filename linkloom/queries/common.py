@@ -12,6 +12,9 @@ TAKEN_SQL = f"starts_with(file_path, 'staging/') AND {SETTLED_SQL}"
 PERSON_SQL = "individual_id NOT IN ('', '0')"
 HOUSED_SQL = "(length(household_id) = 49 AND starts_with(household_id, 'hY'))"
 EDGE_KEY_SQL = "node_x_id_val, node_y_id_val, edge_date, edge_type"
+FALSE_NODE_SQL = """(
+    substr(node_y_id_val, 3) = 'null' OR trim(substr(node_y_id_val, 3), '0-') = ''
+    OR substr(node_y_id_val, 3) ILIKE 'hy%' OR substr(node_y_id_val, 3) ILIKE 'unmatched%')"""
 
 
 def provenance_sql(table: str) -> str:

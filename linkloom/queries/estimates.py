@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import sketches
-from linkloom.operators.edges import detaches
 from linkloom.operators.graph_stats import resend_gap_quantiles
+from linkloom.operators.optouts import opted_out_nodes
 from linkloom.schema import NODE
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace, materialize
 
@@ -49,6 +49,6 @@ FROM ranked
 def approx_optout_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a compact filter that holds no ids and never misses an opt-out, and screen every node with it."""
     edges = read_table(spark, data_dir, "stored_edges")
-    opted_out = materialize(detaches(edges).select(NODE).distinct())
+    opted_out = materialize(opted_out_nodes(edges))
     stored = publish(sketches.build_filter(opted_out), Workspace(spark, "optout-filter").root)
     return sketches.probe_filter(stored, edges.select(NODE).distinct())

@@ -75,6 +75,21 @@ GROUP BY a.file_path, b.file_path, a.size, b.size HAVING count(*) = a.size
 """
 
 
+def file_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merges and opt-outs that each file alone gives: what is lost by withdrawing it."""
+    return feed_quality.file_contribution(read_table(spark, data_dir, "feed_rows"))
+
+
+FILE_CONTRIBUTION_SQL = f"""
+WITH edges AS (SELECT DISTINCT file_path, file_date, node_x_id_val, node_y_id_val FROM {nodes_sql("feed_rows")}
+               WHERE node_y_id_type <> 'HOUSEH' AND node_x_id_val IS NOT NULL AND file_date IS NOT NULL)
+SELECT file_path, count(*) AS edge_count, count(*) FILTER (files = 1 AND node_x_id_val <> 'LV0') AS sole_merges,
+       count(*) FILTER (files = 1 AND node_x_id_val = 'LV0') AS sole_detaches
+FROM (SELECT *, count(*) OVER (PARTITION BY file_date, node_x_id_val, node_y_id_val) AS files FROM edges)
+GROUP BY file_path
+"""
+
+
 def feed_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the waiting files add to the store per date: known links, new links of known nodes, and new nodes."""
     return feed_quality.novelty(read_table(spark, data_dir, "feed_rows"), read_table(spark, data_dir, "stored_edges"))

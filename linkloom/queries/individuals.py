@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import individuals
 from linkloom.queries.common import live_sql
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
 

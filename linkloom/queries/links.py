@@ -11,11 +11,12 @@ from linkloom.plans.graph_load import LinkTable, export_graph, load_increment
 from linkloom.queries.common import days_sql, live_sql
 from linkloom.schema import EDGE_DATE
 from linkloom.sources.audit_trail import AuditTrail
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
 
 LAST_LOADED = date(2024, 3, 3)
+LAST_DAY_SQL = "(SELECT max(edge_date) FROM stored_edges)"
 
 
 def live_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +160,38 @@ SELECT node_y_id_type, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) A
        count(*) AS active_nodes, cohort_nodes, count(*) / cohort_nodes AS retention
 FROM sized GROUP BY node_y_id_type, cohort_week, week, cohort_nodes
 """
+
+
+def stale_links(spark: SparkSession, data_dir: str, percentage: int = 99) -> DataFrame:
+    """The live links that have gone unconfirmed for longer than nearly any link that was sent again."""
+    return graph_stats.stale_links(read_table(spark, data_dir, "stored_edges"), percentage)
+
+
+STALE_LINKS_SQL = f"""
+WITH gaps AS (
+    SELECT starts_with(node_y_id_val, 'NM') AS cookie,
+           edge_date - lag(edge_date) OVER (PARTITION BY node_x_id_val, node_y_id_val ORDER BY edge_date) AS gap
+    FROM stored_edges WHERE edge_type = 'merge' QUALIFY gap > 0),
+limits AS (SELECT cookie, list(gap ORDER BY gap)[(count(*) * 99 + 99) // 100] AS days FROM gaps GROUP BY cookie)
+SELECT node_x_id_val, node_y_id_val, last_seen, CAST({LAST_DAY_SQL} - last_seen AS INTEGER) AS silent_days,
+       CAST(days AS INTEGER) AS expiry_days
+FROM {live_sql()} JOIN limits ON cookie = starts_with(node_y_id_val, 'NM') WHERE {LAST_DAY_SQL} - last_seen > days
+"""
+
+
+def link_lifetime_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long cookie and device links last before an opt-out cuts them, as a survival curve."""
+    return graph_stats.lifetime_curve(read_table(spark, data_dir, "stored_edges"))
+
+
+LINK_LIFETIME_CURVE_SQL = f"""
+WITH periods AS (
+    SELECT if(starts_with(node_y_id_val, 'NM'), 'COOKIE', 'DEVICE') AS node_y_id_type, is_current,
+           CAST(coalesce(valid_to, {LAST_DAY_SQL}) - valid_from AS INTEGER) AS reached
+    FROM ({LINK_HISTORY_SQL}))
+SELECT *, product(1 - cut / at_risk) OVER (PARTITION BY node_y_id_type ORDER BY age_days) AS survival
+FROM (SELECT node_y_id_type, age_days, count(*) AS at_risk,
+             count(*) FILTER (reached = age_days AND NOT is_current) AS cut
+      FROM (SELECT DISTINCT node_y_id_type, reached AS age_days FROM periods) JOIN periods USING (node_y_id_type)
+      WHERE reached >= age_days GROUP BY node_y_id_type, age_days)
+"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.queries.common import FALSE_NODE_SQL, live_sql
 from linkloom.operators import optouts
 from linkloom.queries.common import edges_sql
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
 
@@ -42,6 +43,26 @@ FROM paired GROUP BY node_y_id_val, optout_date
 """
 
 
+def optout_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that stay live only because their opt-out came with another spelling or in a misnamed file."""
+    return optouts.near_misses(read_table(spark, data_dir, "stored_edges"))
+
+
+OPTOUT_NEAR_MISSES_SQL = f"""
+WITH spellings AS (
+    SELECT DISTINCT node_y_id_val, translate(trim(substr(node_y_id_val, 3), ' '),
+                                             'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain_id
+    FROM stored_edges),
+optouts AS (
+    SELECT plain_id, node_y_id_val AS optout_node, edge_date AS optout_date
+    FROM stored_edges JOIN spellings USING (node_y_id_val) WHERE edge_type = 'detach' AND NOT {FALSE_NODE_SQL})
+SELECT node_x_id_val, node_y_id_val, last_seen, optout_node, optout_date,
+       if(left(node_y_id_val, 2) = left(optout_node, 2), 'other_spelling', 'other_provider') AS cause
+FROM {live_sql()} JOIN spellings USING (node_y_id_val) JOIN optouts USING (plain_id) WHERE optout_date >= last_seen
+QUALIFY row_number() OVER (PARTITION BY node_x_id_val, node_y_id_val ORDER BY optout_date DESC, optout_node DESC) = 1
+"""
+
+
 def optout_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far opt-outs would spread if they were honoured across linked cookies and devices."""
     return optouts.optout_reach(read_table(spark, data_dir, "stored_edges"))

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.queries.common import FALSE_NODE_SQL
 from linkloom.operators import store_quality
 from linkloom.operators.edges import dated_rows, derive_edges, settled_rows
 from linkloom.operators.optouts import retained_edges
@@ -93,6 +94,16 @@ WHERE rule_name IS NOT NULL
 """
 
 
+def sor_purge_false_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the edges of placeholders and stray households from the store to a quarantine; show the rows left."""
+    store, workspace = _working_copy(read_table(spark, data_dir, "stored_edges"))
+    maintenance.purge_false_nodes(store, workspace.path("quarantine"), workspace)
+    return store.read().select(*EDGE_KEY)
+
+
+SOR_PURGE_FALSE_NODES_SQL = f"SELECT {EDGE_KEY_SQL} FROM stored_edges WHERE NOT {FALSE_NODE_SQL}"
+
+
 def sor_append_idempotent(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge tonight's edges into the store without repeating any it has, and show those that were added."""
     store, _ = _working_copy(read_table(spark, data_dir, "stored_edges"))

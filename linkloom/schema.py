@@ -86,6 +86,7 @@ def layout(**columns: DataType) -> StructType:
 
 FEED_FILE = layout(device_id=TEXT, individual_id=TEXT, household_id=TEXT)
 FEED_ROWS = layout(file_path=TEXT, device_id=TEXT, individual_id=TEXT, household_id=TEXT)
+UNUSABLE_ROWS = layout(file_path=TEXT, device_id=TEXT, individual_id=TEXT, household_id=TEXT, reason=TEXT)
 RAW_LINES = layout(file_path=TEXT, line_no=LONG, line_text=TEXT)
 STAGED_FILES = layout(file_path=TEXT, size_bytes=LONG, modified_at=TIME)
 EDGES = layout(

@@ -24,7 +24,7 @@ from linkloom.schema import (
     layout,
 )
 from linkloom.sources import filesystem
-from linkloom.sources.segments import AppendTable
+from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.tables import metadata_frame
 
 RUN_INPUTS = layout(file_path=TEXT, file_date=DATE, started_at=TIME)
@@ -76,9 +76,27 @@ class AuditTrail:
         """All messages."""
         return self.messages.read()
 
-    def adopt(self, entries: DataFrame) -> None:
-        """Take over entries that were logged elsewhere, with their ids."""
-        self.opened.append(entries, f"adopted-{uuid4().hex}")
+    def adopt(self, entries: DataFrame, updates: DataFrame | None = None) -> None:
+        """Take over entries that were logged elsewhere, with their ids, and any status changes sent for them."""
+        name = f"adopted-{uuid4().hex}"
+        self.opened.append(entries, name)
+        if updates is not None:
+            self.updates.append(updates, name)
+
+    def close(self, entries: DataFrame, status: Status, now: datetime, message: str | None = None) -> None:
+        """Give the entries a final status. They end at ``now``, but never before they start."""
+        changes = entries.select(
+            "process_log_id",
+            F.lit(status).alias("process_status_id"),
+            F.greatest("start_time_utc", instant(now)).alias("end_time_utc"),
+            F.lit(message).cast(TEXT).alias("error_message"),
+        )
+        self.updates.append(changes, uuid4().hex)
+
+    def fail(self, entries: DataFrame, message: str, now: datetime) -> None:
+        """Close the entries as failures, even after a success, and record the error on each."""
+        self.close(entries, Status.FAILURE, now, message)
+        self.add_messages(entries.withColumn("log_description", F.lit(message)), LogType.ERROR)
 
     def add_messages(self, messages: DataFrame, log_type: LogType) -> None:
         """Store one detail for each ``process_log_id`` and ``log_description``."""
@@ -115,10 +133,12 @@ class AuditTrail:
     def reject(self, process: Process, run_date: date, started_at: datetime, message: str) -> "AuditedRun":
         """Log a run that failed as a whole, before it opened any file: one failed entry without locations."""
         run = self._enter(process, single_input(self.spark, "", run_date, started_at), "", Status.FAILURE, uuid4().hex)
-        run.note(message, LogType.ERROR)
+        self.add_messages(run.opened().withColumn("log_description", F.lit(message)), LogType.ERROR)
         return run
 
-    def _enter(self, process: Process, inputs: DataFrame, destination: str, status: Status, run_id: str) -> "AuditedRun":
+    def _enter(
+        self, process: Process, inputs: DataFrame, destination: str, status: Status, run_id: str
+    ) -> "AuditedRun":
         entries = inputs.select(
             _new_id(F.lit(run_id), F.col("file_path")).alias("process_log_id"),
             F.col("file_path").alias("source_location"),
@@ -144,25 +164,14 @@ class AuditedRun:
     trail: AuditTrail
     run_id: str
 
+    def opened(self) -> DataFrame:
+        """The entries as they were first stored."""
+        return self.trail.opened.read(self.run_id)
+
     def succeed(self) -> None:
         """Close every entry as a success."""
-        self._close(Status.SUCCESS, None)
+        self.trail.close(self.opened(), Status.SUCCESS, utc_now())
 
     def fail(self, message: str) -> None:
-        """Close every entry as a failure, even after a success, and record the error on each."""
-        self._close(Status.FAILURE, message)
-        self.note(message, LogType.ERROR)
-
-    def note(self, message: str, log_type: LogType = LogType.INFORMATION) -> None:
-        """Attach a message to every entry."""
-        entries = self.trail.opened.read(self.run_id)
-        self.trail.add_messages(entries.select("process_log_id", F.lit(message).alias("log_description")), log_type)
-
-    def _close(self, status: Status, message: str | None) -> None:
-        changes = self.trail.opened.read(self.run_id).select(
-            "process_log_id",
-            F.lit(status).alias("process_status_id"),
-            F.greatest("start_time_utc", instant(utc_now())).alias("end_time_utc"),
-            F.lit(message).cast(TEXT).alias("error_message"),
-        )
-        self.trail.updates.append(changes, uuid4().hex)
+        """Close every entry as a failure, with the error."""
+        self.trail.fail(self.opened(), message, utc_now())

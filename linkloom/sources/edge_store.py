@@ -11,7 +11,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.schema import DATE, DETACH, EDGE_DATE, EDGE_TYPE, EDGES, INT, LINK, LONG, PARTITION, TEXT, layout
+from linkloom.schema import DATE, DETACH, EDGE_DATE, EDGE_TYPE, EDGES, INT, LINK, PARTITION, TEXT, layout
 from linkloom.sources import filesystem
 from linkloom.sources.csv_files import csv_reader, csv_writer
 from linkloom.sources.tables import empty_frame, metadata_frame

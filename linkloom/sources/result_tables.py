@@ -1,8 +1,8 @@
 """Result tables made of immutable folders, so that every write is all or nothing and can be retried.
 
-Each write goes to a new *segment* folder, which readers ignore until a marker file commits it. No write
-touches an earlier one. That gives plain Parquet and CSV the three things the jobs need: appends that
-happen once, replacement without a gap, and upserts.
+Each write goes to a new folder, which readers ignore until a marker file commits it. No write touches an
+earlier one. That gives plain Parquet and CSV the three things the jobs need: appends that happen once,
+replacement without a gap, and upserts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,42 +23,38 @@ SNAPSHOT = "snapshot"
 DELETED = "deleted"
 
 
-class Segment(NamedTuple):
-    """One committed write."""
+class Commit(NamedTuple):
+    """One complete write."""
 
     number: int
     name: str
     path: str
 
 
-class Segments:
-    """The segments below one root, in the order they were written."""
+class Commits:
+    """The complete writes below one root, each a folder called ``<number>-<attempt>-<name>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def committed(self) -> list[Segment]:
-        """Every complete segment, oldest first."""
-        segments = []
+    def history(self) -> list[Commit]:
+        """Every commit, oldest first."""
+        commits = []
         for path in filesystem.folders_holding(self.spark, self.root, COMMIT_MARKER):
             number, _attempt, name = path.rsplit("/", 1)[1].split("-", 2)
-            segments.append(Segment(int(number), name, path))
-        return sorted(segments)
-
-    def find(self, name: str) -> str | None:
-        """The folder of the complete segment with this name, if there is one."""
-        return next((segment.path for segment in self.committed() if segment.name == name), None)
+            commits.append(Commit(int(number), name, path))
+        return sorted(commits)
 
     def latest(self) -> str | None:
-        """The folder of the newest complete segment, if there is one."""
-        segments = self.committed()
-        return segments[-1].path if segments else None
+        """The folder of the newest commit, if there is one."""
+        commits = self.history()
+        return commits[-1].path if commits else None
 
     @contextmanager
     def create(self, name: str = SNAPSHOT) -> Iterator[str]:
         """Yield a new folder to write to, and commit it unless the block raises."""
-        number = max((segment.number for segment in self.committed()), default=0) + 1
+        number = max((commit.number for commit in self.history()), default=0) + 1
         path = filesystem.join(self.root, f"{number:08d}-{uuid4().hex[:8]}-{name}")
         yield path
         filesystem.touch(self.spark, filesystem.join(path, COMMIT_MARKER))
@@ -72,14 +68,14 @@ def _read(spark: SparkSession, layout: StructType, paths: Sequence[str]) -> Data
 
 def publish(table: DataFrame, root: str) -> DataFrame:
     """Replace the table at ``root`` and return it as stored. Readers see the old one until the new is whole."""
-    with Segments(table.sparkSession, root).create() as path:
+    with Commits(table.sparkSession, root).create() as path:
         table.write.parquet(path)
     return _read(table.sparkSession, table.schema, [path])
 
 
 def published_folder(spark: SparkSession, root: str) -> str:
     """The folder that holds the current version of what is published at ``root``."""
-    path = Segments(spark, root).latest()
+    path = Commits(spark, root).latest()
     if path is None:
         raise FileNotFoundError(f"nothing is published at {root}")
     return path
@@ -96,21 +92,21 @@ class AppendTable:
     def __init__(self, spark: SparkSession, root: str, layout: StructType):
         self.spark = spark
         self.layout = layout
-        self.segments = Segments(spark, root)
+        self.commits = Commits(spark, root)
 
     def has(self, name: str) -> bool:
         """Whether the named append is stored."""
-        return self.segments.find(name) is not None
+        return any(commit.name == name for commit in self.commits.history())
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add the rows, unless an earlier attempt did. Writers with different names may run at once."""
         if not self.has(name):
-            with self.segments.create(name) as path:
+            with self.commits.create(name) as path:
                 rows.to(self.layout).write.parquet(path)
 
     def read(self, name: str | None = None) -> DataFrame:
         """All rows, or those of one named append."""
-        paths = [segment.path for segment in self.segments.committed() if name in (None, segment.name)]
+        paths = [commit.path for commit in self.commits.history() if name in (None, commit.name)]
         return _read(self.spark, self.layout, paths)
 
 
@@ -126,21 +122,21 @@ class KeyedTable:
         self.layout = layout
         self.key = list(key)
         self.max_pending = max_pending
-        self.segments = Segments(spark, root)
+        self.commits = Commits(spark, root)
         self._change_layout = StructType([*layout.fields, StructField(DELETED, BooleanType())])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        with self.segments.create(SNAPSHOT) as path:
+        with self.commits.create(SNAPSHOT) as path:
             rows.to(self.layout).write.parquet(path)
 
     def merge(self, changes: DataFrame) -> None:
         """Insert or update one row per key, and delete the keys whose optional ``deleted`` column is true."""
         flagged = changes if DELETED in changes.columns else changes.withColumn(DELETED, F.lit(False))
-        if self.segments.latest() is None:
+        if self.commits.latest() is None:
             self.replace(flagged.filter(~F.col(DELETED)))
             return
-        with self.segments.create("changes") as path:
+        with self.commits.create("changes") as path:
             flagged.to(self._change_layout).write.parquet(path)
         if len(self._current()[1]) >= self.max_pending:
             self.replace(self.read())
@@ -157,11 +153,11 @@ class KeyedTable:
 
     def _current(self) -> tuple[list[str], list[str]]:
         snapshot, pending = [], []
-        for segment in self.segments.committed():
-            if segment.name == SNAPSHOT:
-                snapshot, pending = [segment.path], []
+        for commit in self.commits.history():
+            if commit.name == SNAPSHOT:
+                snapshot, pending = [commit.path], []
             else:
-                pending.append(segment.path)
+                pending.append(commit.path)
         return snapshot, pending
 
     def _newest_changes(self, pending: Sequence[str]) -> DataFrame:

@@ -1,15 +1,22 @@
 """Scratch space on the storage that all executors share."""
 
+import logging
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session falls back on a temporary one."""
@@ -27,16 +34,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once, as a Parquet table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer a true
-    size to plan with. The table is removed when the application ends.
+    size to plan with. The table is removed when the enclosing :func:`scratch_scope` ends, or else when
+    the application does.
     """
     spark = frame.sparkSession
     path = filesystem.join(shared_folder(spark), f"step-{uuid4().hex}")
-    frame.write.parquet(path)
     storage, location = filesystem.resolve(spark, path)
-    storage.deleteOnExit(location)
+    frame.write.parquet(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(storage.delete, location, True)
+    else:
+        storage.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that a block or a decorated job materializes as soon as it ends.
+
+    Frames built on those tables must not be used afterwards, so this suits jobs that store their result.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 class Workspace:
     """A new folder in the shared folder, for working copies and trial outputs."""
 
@@ -44,6 +66,7 @@ class Workspace:
         self.spark = spark
         self.root = filesystem.qualified(spark, filesystem.join(shared_folder(spark), f"{purpose}-{uuid4().hex}"))
         filesystem.make_folder(spark, self.root)
+        log.info("working in %s", self.root)
 
     def path(self, *names: str) -> str:
         """A path inside the workspace."""

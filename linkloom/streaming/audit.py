@@ -5,7 +5,7 @@ from pyspark.sql.types import BooleanType
 
 from linkloom.operators.audit import ENTRY, newest_changes
 from linkloom.schema import INT, LONG, TEXT, TIME, layout
-from linkloom.sources.segments import KeyedTable
+from linkloom.sources.result_tables import KeyedTable
 from linkloom.streaming.job import StreamJob
 
 ENTRY_STATES = layout(

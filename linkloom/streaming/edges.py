@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import detaches, merges
-from linkloom.operators.skew import lookup
+from linkloom.operators.optouts import relinks
+from linkloom.operators.skew import absent_from
 from linkloom.plans.graph_load import LinkTable
-from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGE_TYPE, INDIVIDUAL, INT, LINK, MERGE, NODE, TEXT, layout
-from linkloom.sources.segments import AppendTable
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGE_TYPE, INDIVIDUAL, INT, MERGE, PARTITION, TEXT, layout
+from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob
 
@@ -37,7 +38,8 @@ class RelinkAlerts(StreamJob):
     """Append to ``alerts`` whenever a node is merged from 1 to ``within_days`` days after a detach.
 
     Either edge may come first, by any margin, so all distinct edges are remembered in a table ordered by
-    date. A batch reads just the days near its own, and raises the alerts of which it brought an edge.
+    date. A batch reads just the days near its own. Its new merges meet all detaches of those days, and
+    the remembered merges, which are the bulk, meet only its new detaches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
@@ -48,7 +50,7 @@ class RelinkAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The narrow edges. A detach concerns its node alone, so its individual is left out."""
-        individual = F.when(F.col(EDGE_TYPE) == MERGE, F.col(INDIVIDUAL))
+        individual = F.when(F.col(EDGE_TYPE) == MERGE, F.col(INDIVIDUAL)).otherwise("")
         return stream.withColumn(INDIVIDUAL, individual).select(*EDGE_KEY)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
@@ -56,16 +58,8 @@ class RelinkAlerts(StreamJob):
         days = [day for (day,) in batch.select(EDGE_DATE).distinct().collect()]
         near = {day + timedelta(offset) for day in days for offset in range(-self.within_days, self.within_days + 1)}
         earlier = self.seen.read().filter(F.col(EDGE_DATE).isin(sorted(near)))
-        edges = materialize(
-            batch.withColumn("fresh", F.lit(True))
-            .unionByName(earlier.withColumn("fresh", F.lit(False)))
-            .groupBy(*EDGE_KEY)
-            .agg(F.bool_and("fresh").alias("fresh"))
-        )
-        relinks = merges(edges).select(*LINK, F.col(EDGE_DATE).alias("relinked_on"), "fresh")
-        optouts = detaches(edges).select(NODE, F.col(EDGE_DATE).alias("optout_date"), F.col("fresh").alias("fresh_optout"))
-        days_after = F.datediff("relinked_on", "optout_date")
-        alarming = days_after.between(1, self.within_days) & (F.col("fresh") | F.col("fresh_optout"))
-        alerts = lookup(relinks, optouts, NODE, "inner", where=alarming).withColumn("days_after", days_after)
-        self.alerts.append(alerts, f"batch-{number}")
-        self.seen.append(edges.filter("fresh").sortWithinPartitions(EDGE_DATE), f"batch-{number}")
+        fresh = materialize(absent_from(batch.distinct(), earlier.filter(F.col(EDGE_DATE).isin(days)), EDGE_KEY))
+        by_merges = relinks(merges(fresh), detaches(earlier.unionByName(fresh)), self.within_days)
+        by_detaches = relinks(merges(earlier), detaches(fresh), self.within_days)
+        self.alerts.append(by_merges.unionByName(by_detaches), f"batch-{number}")
+        self.seen.append(fresh.sortWithinPartitions(*PARTITION), f"batch-{number}")

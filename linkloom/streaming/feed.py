@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from linkloom.functions import ids, paths
 from linkloom.operators.deliveries import run_start
 from linkloom.operators.edges import device_links, merges, with_provenance
-from linkloom.operators.optouts import screen_rows
+from linkloom.operators.optouts import opted_out_nodes, screen_rows
+from linkloom.operators.skew import absent_from
 from linkloom.schema import FEED_ROWS, ID_FIELDS, LINK, LONG, NODE, NODE_TYPE, OPTED_OUT, TEXT, TIME, layout
-from linkloom.sources.segments import AppendTable, KeyedTable
+from linkloom.sources.result_tables import AppendTable, KeyedTable
 from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob
 
@@ -36,26 +37,27 @@ class NewLinks(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Append the links that neither the store nor an earlier batch has."""
-        known = merges(self.stored_edges).select(*LINK).union(self.new_links.read().select(*LINK)).distinct()
-        fresh = batch.distinct().join(known, LINK, "anti")
+        known = merges(self.stored_edges).select(*LINK).union(self.new_links.read().select(*LINK))
+        fresh = absent_from(materialize(batch.distinct()), known, LINK)
         self.new_links.append(fresh.withColumn(NODE_TYPE, ids.device_type(F.col(NODE))), f"batch-{number}")
 
 
 class OptOutScreen(StreamJob):
     """Write rows that would link an opted-out node again to ``held``, and all others to ``released``.
 
-    Only the detaches in ``stored_edges`` hold rows back; opt-outs within the stream are passed on.
+    Only the detaches in ``stored_edges`` hold rows back; opt-outs within the stream are passed on. The
+    store is read once, when the job is created, and not again for each batch.
     """
 
     def __init__(self, folder: str, stored_edges: DataFrame):
         super().__init__(stored_edges.sparkSession, folder)
-        self.stored_edges = stored_edges
+        self.opted_out = materialize(opted_out_nodes(stored_edges))
         self.held = AppendTable(self.spark, self.path("held"), FEED_ROWS)
         self.released = AppendTable(self.spark, self.path("released"), FEED_ROWS)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Judge the batch once and write each row to one of the two outputs."""
-        judged = materialize(screen_rows(batch, self.stored_edges))
+        judged = materialize(screen_rows(batch, self.opted_out))
         is_held = F.col("verdict") == "held"
         self.held.append(judged.filter(is_held), f"batch-{number}")
         self.released.append(judged.filter(~is_held), f"batch-{number}")

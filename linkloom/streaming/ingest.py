@@ -15,7 +15,7 @@ from linkloom.schema import FEED_FILE, ID_FIELDS, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import utc_now
 from linkloom.sources.feed_files import TSV_OPTIONS
-from linkloom.sources.segments import AppendTable
+from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.staging import file_paths
 from linkloom.sources.tables import pin
 from linkloom.sources.workspace import materialize

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from linkloom.sources import filesystem
+from linkloom.sources.workspace import scratch_scope
 
 
 def file_stream(spark: SparkSession, layout: StructType, max_batch_bytes: int | None = None) -> DataStreamReader:
@@ -47,10 +48,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"5 minutes"``; without one, stop when nothing is waiting."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch)
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return paced.option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, process everything that has arrived, and stop."""
         self.start(stream).awaitTermination()
+
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            self.write_batch(batch, number)

@@ -13,7 +13,7 @@ from linkloom.operators.individuals import panel
 from linkloom.queries import estimates, feed, individuals
 from linkloom.queries.common import EDGE_KEY_SQL, PERSON_SQL, live_sql, provenance_sql
 from linkloom.schema import ID_FIELDS, INDIVIDUAL, NODE
-from linkloom.sources.segments import publish
+from linkloom.sources.result_tables import publish
 from tests.support import edge_frame, rows, sql_rows
 
 

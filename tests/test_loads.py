@@ -16,7 +16,7 @@ from linkloom.queries.individuals import CROSS_DEVICE_PAIRS_SQL
 from linkloom.schema import DATE, EDGE_DATE, FEED_ROWS, LINK, PROCESS_LOG, STATUS_UPDATES, TEXT, layout
 from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.edge_store import EdgeStore
-from linkloom.sources.segments import published_folder, read_published
+from linkloom.sources.result_tables import published_folder, read_published
 from linkloom.sources.tables import metadata_frame, read_table
 from tests.support import assert_matches_sql, day, edge_frame, feed_frame, rows
 

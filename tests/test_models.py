@@ -12,7 +12,7 @@ from linkloom.models import anomalies, classifier, dataset_type, link_survival,
 from linkloom.queries import models
 from linkloom.queries.common import PERSON_SQL, provenance_sql
 from linkloom.schema import EDGE_DATE, NODE
-from linkloom.sources.segments import read_published
+from linkloom.sources.result_tables import read_published
 from linkloom.sources.tables import read_table
 from tests.support import edge_frame, feed_frame, rows, sql_rows
 

@@ -4,7 +4,7 @@ import pytest
 
 from linkloom.schema import INT, TEXT, layout
 from linkloom.sources import filesystem
-from linkloom.sources.segments import AppendTable, KeyedTable, Segments, publish, read_published
+from linkloom.sources.result_tables import AppendTable, Commits, KeyedTable, publish, read_published
 from linkloom.sources.tables import metadata_frame
 from linkloom.sources.workspace import Workspace, materialize, shared_folder
 from tests.support import rows
@@ -21,7 +21,7 @@ def test_an_unfinished_write_is_never_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_published(spark, root)
     publish(pairs(spark, a=1), root)
-    with pytest.raises(OSError, match="stopped"), Segments(spark, root).create() as folder:
+    with pytest.raises(OSError, match="stopped"), Commits(spark, root).create() as folder:
         pairs(spark, half=2).write.parquet(folder)
         raise OSError("stopped")
     assert rows(read_published(spark, root)) == [("a", 1)]
@@ -45,7 +45,7 @@ def test_a_keyed_table_follows_a_dictionary_through_merges_and_rewrites(spark, t
         table.merge(pairs(spark, **changes).selectExpr("*", "value IS NULL AS deleted"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert rows(table.read()) == sorted(expected.items())
-    assert [segment.name for segment in table.segments.committed()].count("snapshot") == 2
+    assert [commit.name for commit in table.commits.history()].count("snapshot") == 2
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
