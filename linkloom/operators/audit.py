@@ -2,13 +2,12 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import ascii_lower
-from linkloom.operators.edges import dated_rows
 from linkloom.functions import paths
-from linkloom.functions.columns import each_label, first_label, instant
+from linkloom.functions.columns import ascii_lower, each_label, first_label, instant
+from linkloom.operators.edges import dated_rows
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, EDGE_KEY, LogType, Process, Status
 

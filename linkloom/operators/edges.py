@@ -10,7 +10,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.schema import FEED_ROWS
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import first_label
 from linkloom.schema import (
@@ -18,6 +17,7 @@ from linkloom.schema import (
     EDGE_DATE,
     EDGE_TYPE,
     EDGES,
+    FEED_ROWS,
     INDIVIDUAL,
     INDIVIDUAL_TYPE,
     LINK,

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import device_links
-from linkloom.schema import DETACH, INDIVIDUAL
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import first_label
-from linkloom.operators.edges import dated_rows, derive_edges, merges
+from linkloom.operators.edges import dated_rows, derive_edges, device_links, merges
 from linkloom.operators.skew import lookup
-from linkloom.schema import EDGE_DATE, ID_FIELDS, ID_SEPARATOR, LINK, NO_HOUSEHOLD, NODE, OPTED_OUT
+from linkloom.schema import DETACH, EDGE_DATE, ID_FIELDS, ID_SEPARATOR, INDIVIDUAL, LINK, NO_HOUSEHOLD, NODE, OPTED_OUT
 from linkloom.sources.workspace import materialize
 
 

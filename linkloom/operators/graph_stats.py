@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.schema import LINK
 from linkloom.functions import ids
 from linkloom.operators.calendar import every_day
 from linkloom.operators.edges import merges
 from linkloom.operators.links import link_days, link_periods, live_links
-from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, NODE, NODE_TYPE
+from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, LINK, NODE, NODE_TYPE
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:

@@ -5,14 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import ascii_lower
-from linkloom.operators.links import live_links
 from linkloom.functions import ids, paths
-from linkloom.functions.columns import newest_first
+from linkloom.functions.columns import ascii_lower, newest_first
 from linkloom.operators.edges import dated_rows, detaches, device_links, merges
 from linkloom.operators.graph import nearest_seeds
 from linkloom.operators.individuals import private_links
-from linkloom.operators.links import last_detaches, link_periods, outlives_detach
+from linkloom.operators.links import last_detaches, link_periods, live_links, outlives_detach
 from linkloom.operators.skew import lookup
 from linkloom.schema import (
     DETACH,

@@ -12,11 +12,8 @@ from linkloom.schema import (
     EDGE_DATE,
     EDGE_KEY,
     EDGE_TYPE,
-    HOUSEHOLD_PREFIX,
     INDIVIDUAL,
     LINK,
-    MISSING_ID,
-    NO_HOUSEHOLD,
     NODE,
     NODE_TYPE,
     PARTITION,

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.audit import abandoned_entries
-from linkloom.operators.audit import ENTRY, STATUS, current_entries
+from linkloom.operators.audit import ENTRY, STATUS, abandoned_entries, current_entries
 from linkloom.operators.skew import lookup
 from linkloom.schema import LogType, Status
 from linkloom.sources.audit_trail import AuditTrail

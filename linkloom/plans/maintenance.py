@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
-from linkloom.schema import NODE
 from linkloom.operators.edges import merges, widen
 from linkloom.operators.optouts import mark_erased
 from linkloom.operators.skew import absent_from
-from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGES, LONG, MERGE, PARTITION, TEXT, layout
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGES, LONG, MERGE, NODE, PARTITION, TEXT, layout
 from linkloom.sources.archive import Retirement
 from linkloom.sources.edge_store import MAX_DETACH_FILES, EdgeStore, Partition, measure, within
 from linkloom.sources.result_tables import publish

@@ -26,23 +26,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import clean_edges, unusable_rows
-from linkloom.schema import UNUSABLE_ROWS
-from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.edge_store import MAX_DETACH_FILES
-from linkloom.sources.workspace import scratch_scope
 from linkloom.functions.columns import instant
 from linkloom.operators.deliveries import STAGING_PREFIX
-from linkloom.operators.edges import derive_edges, settled_rows, widen, with_provenance
+from linkloom.operators.edges import clean_edges, derive_edges, settled_rows, unusable_rows, widen, with_provenance
 from linkloom.plans.maintenance import missing_edges
-from linkloom.schema import PARTITION, Process
+from linkloom.schema import PARTITION, UNUSABLE_ROWS, Process
 from linkloom.sources import filesystem
 from linkloom.sources.archive import Archive, Retirement
 from linkloom.sources.audit_trail import AuditTrail, describe, utc_now
-from linkloom.sources.edge_store import INCREMENTAL_FOLDER, TARGET_FILE_BYTES, EdgeStore
+from linkloom.sources.edge_store import INCREMENTAL_FOLDER, MAX_DETACH_FILES, TARGET_FILE_BYTES, EdgeStore
 from linkloom.sources.feed_files import FeedScan, scan_feed
+from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.staging import StagingArea, file_paths
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

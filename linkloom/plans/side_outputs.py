@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import unusable_rows, with_provenance
 from linkloom.operators.deliveries import sort_lines
-from linkloom.operators.edges import clean_edges, dated_rows, widen
+from linkloom.operators.edges import clean_edges, dated_rows, unusable_rows, widen, with_provenance
 from linkloom.operators.households import household_edges
 from linkloom.schema import EDGE_DATE
 from linkloom.sources import filesystem

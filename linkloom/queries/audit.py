@@ -4,13 +4,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.plans.audit_upkeep import ABANDONED, close_abandoned
 from linkloom.functions.columns import instant
 from linkloom.operators import audit
 from linkloom.operators.deliveries import RUN_TIME, is_taken
 from linkloom.operators.edges import dated_rows
 from linkloom.operators.lineage import trace_lineage
-from linkloom.plans.audit_upkeep import consolidate
+from linkloom.plans.audit_upkeep import ABANDONED, close_abandoned, consolidate
 from linkloom.queries.common import RUN_DATE, RUN_START, TAKEN_SQL, provenance_sql
 from linkloom.schema import PROCESS_LOG, Process
 from linkloom.sources.audit_trail import AuditTrail

@@ -5,16 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import links
-from linkloom.schema import LINK
-from linkloom.sources.workspace import materialize
-from linkloom.operators import clusters
+from linkloom.operators import clusters, links
 from linkloom.operators.edges import up_to
 from linkloom.plans.graph_load import ClusterTable
 from linkloom.queries.links import LAST_LOADED, live_links
-from linkloom.schema import EDGE_DATE
+from linkloom.schema import EDGE_DATE, LINK
 from linkloom.sources.tables import read_table
-from linkloom.sources.workspace import Workspace
+from linkloom.sources.workspace import Workspace, materialize
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

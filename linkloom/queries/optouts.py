@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.queries.common import FALSE_NODE_SQL, live_sql
 from linkloom.operators import optouts
-from linkloom.queries.common import edges_sql
+from linkloom.queries.common import FALSE_NODE_SQL, edges_sql, live_sql
 from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace

@@ -4,12 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.queries.common import FALSE_NODE_SQL
 from linkloom.operators import store_quality
 from linkloom.operators.edges import dated_rows, derive_edges, settled_rows
 from linkloom.operators.optouts import retained_edges
 from linkloom.plans import maintenance
-from linkloom.queries.common import EDGE_KEY_SQL, RUN_DATE, SETTLED_SQL, days_sql, edges_sql
+from linkloom.queries.common import EDGE_KEY_SQL, FALSE_NODE_SQL, RUN_DATE, SETTLED_SQL, days_sql, edges_sql
 from linkloom.schema import EDGE_KEY
 from linkloom.sources.edge_store import INCREMENTAL_FOLDER, TARGET_FILE_BYTES, EdgeStore
 from linkloom.sources.tables import read_table

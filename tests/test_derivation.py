@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from linkloom.operators.edges import clean_edges, dated_rows, derive_edges, widen, with_provenance
+from linkloom.operators.edges import clean_edges, dated_rows, derive_edges, unusable_rows, widen, with_provenance
 from linkloom.schema import EDGE_TYPE, LINK
 from tests.odd_tables import household
 from tests.support import day, feed_frame, rows
@@ -92,7 +92,8 @@ def test_clean_reading_has_no_false_nodes_and_explains_each_rejection(spark):
         (COOKIES, None, "XY1", HOME),
         (COOKIES, HOME, "XY1", HOME),
     ]
-    edges, rejected = clean_edges(feed_frame(spark, feed))
+    described = with_provenance(feed_frame(spark, feed))
+    edges, rejected = clean_edges(described), unusable_rows(described)
     assert rows(edges, *LINK) == [("LVXY1", "NMa"), ("LVXY1", "NMb")]
     reasons = [(None, "no_node"), ("c", "undated_file"), ("d", "no_individual"), (HOME, "no_node")]
     assert rows(rejected, "device_id", "reason") == reasons
