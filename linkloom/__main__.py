@@ -2,6 +2,6 @@
 
 import sys
 
-from linkloom.cli import main
+from linkloom.cli.main import main
 
 sys.exit(main())

@@ -20,6 +20,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def occurrences(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def ceil_div(amount: Column, unit: int) -> Column:
     """How many units it takes to hold the amount, in exact integer arithmetic."""
     return F.call_function("div", amount, F.lit(unit)) + (amount % unit > 0).cast("long")
@@ -31,8 +36,8 @@ def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
 
 
 def each_label(cases: Mapping[str, Column]) -> Column:
-    """A generator of one row for each label whose condition is true."""
-    return F.explode(F.array_compact(F.array(*[F.when(holds, label) for label, holds in cases.items()])))
+    """A generator of one row per case: its label if the condition is true, and null otherwise."""
+    return F.explode(F.array(*[F.when(holds, label) for label, holds in cases.items()]))
 
 
 def each_pair(members: Column, first: str, second: str) -> Column:

@@ -43,7 +43,7 @@ def joined_ids(device_id: Column, household_id: Column) -> Column:
     """A row's device and household as one ``::``-separated text; the device alone if no household matched.
 
     Beside another id, a missing one is spelled ``null``. Existing stores hold the placeholder nodes that
-    this gives (``NMnull``, ``MBnull``), so it is kept; :func:`device_nodes` is the reading without them.
+    this gives (``NMnull``, ``MBnull``), so it is kept; :func:`is_device` tells them from real ids.
     """
     spelled = [F.coalesce(present(value), F.lit(MISSING_ID)) for value in (device_id, household_id)]
     return F.when(household_id == NO_HOUSEHOLD, present(device_id)).otherwise(F.concat_ws(ID_SEPARATOR, *spelled))
@@ -55,14 +55,20 @@ def split_ids(value: Column) -> Column:
     return F.when(~value.contains(ID_SEPARATOR), F.array(value)).otherwise(F.split(value, ID_SEPARATOR))
 
 
+def _is_single_id(value: Column) -> Column:
+    return (value != "") & ~value.contains(ID_SEPARATOR[0])
+
+
 def row_nodes(device_id: Column, household_id: Column) -> Column:
     """Every node that a feed row names, households and placeholders included."""
-    return split_ids(joined_ids(device_id, household_id))
+    # The usual row holds one id in each field, and joining and splitting them would only give them back.
+    usual = (household_id != NO_HOUSEHOLD) & _is_single_id(device_id) & _is_single_id(household_id)
+    return F.when(usual, F.array(device_id, household_id)).otherwise(split_ids(joined_ids(device_id, household_id)))
 
 
-def device_nodes(device_id: Column) -> Column:
-    """Only the real cookies and devices of a row: no empty piece, no placeholder and no household."""
-    return F.filter(split_ids(device_id), lambda piece: ~piece.isin("", MISSING_ID) & ~is_household(piece))
+def is_device(piece: Column) -> Column:
+    """Whether a piece of the device field is a real cookie or device: not empty, not missing and no household."""
+    return ~piece.isin("", MISSING_ID) & ~is_household(piece)
 
 
 def dataset_provider(dataset: Column) -> Column:

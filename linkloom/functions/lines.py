@@ -1,8 +1,8 @@
 """The line format of a feed file: three fields separated by tabs, with quotes as plain text."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from linkloom.functions.columns import occurrences
 from linkloom.schema import ID_FIELDS
 
 SEPARATOR = "\t"
@@ -16,7 +16,7 @@ def is_blank(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in the line."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(SEPARATOR))) + 1
+    return occurrences(line, SEPARATOR) + 1
 
 
 def is_malformed(line: Column) -> Column:

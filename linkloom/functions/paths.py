@@ -39,9 +39,14 @@ def file_date(path: Column) -> Column:
     return dashed.try_cast("date")
 
 
+def mentions(path: Column, day: date) -> Column:
+    """Whether the path holds the day as ``yyyyMMdd`` anywhere."""
+    return path.contains(day.isoformat().replace("-", ""))
+
+
 def is_settled(path: Column, run_date: date) -> Column:
-    """Whether a run may take the file. A path that holds the run's date anywhere may still be uploading."""
-    return ~path.contains(f"{run_date:%Y%m%d}")
+    """Whether a run may take the file. One whose path mentions the run's date may still be uploading."""
+    return ~mentions(path, run_date)
 
 
 def top_folder(path: Column) -> Column:

@@ -45,7 +45,7 @@ def behaviour(edges: DataFrame) -> DataFrame:
         lookup(lookup(links, shared, NODE), sharers, INDIVIDUAL)
         .select(ends.alias(*VERTEX), "first_seen", "fleeting", (F.col("shared") & F.col("sharer")).alias("meshed"))
         .groupBy(*VERTEX, "first_seen")
-        .agg(F.count("*").alias("gained"), F.count_if("fleeting").alias("fleeting"), F.count_if("meshed").alias("meshed"))
+        .agg(F.count("*").alias("gained"), *[F.count_if(name).alias(name) for name in ("fleeting", "meshed")])
         .groupBy(*VERTEX)
         .agg(
             F.sum("gained").alias("partners"),

@@ -1,10 +1,12 @@
 """Telling cookies from device ids by their text, to catch files whose name gives the wrong dataset."""
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids, paths
-from linkloom.functions.columns import magnitude
+from linkloom.functions.columns import magnitude, occurrences
 from linkloom.models import classifier
 from linkloom.operators.skew import lookup
 from linkloom.sources import filesystem
@@ -12,22 +14,34 @@ from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize, scratch_scope
 
 FEATURES = ["length", "alphabet", "hyphens", "format"]
-CHARACTER_CLASSES = ["[0-9]", "[a-f]", "[A-F]", "[g-z]", "[G-Z]", ":", "[^0-9A-Za-z:-]"]
+# The kinds of character that tell id formats apart, by the symbol that stands for each.
+CHARACTER_KINDS = {
+    "0": string.digits,
+    "a": string.ascii_lowercase[:6],
+    "A": string.ascii_uppercase[:6],
+    "g": string.ascii_lowercase[6:],
+    "G": string.ascii_uppercase[6:],
+    ":": ":",
+}
 EXACT_LENGTHS = 80
 
 
 def text_features(devices: DataFrame) -> DataFrame:
     """Describe each whole ``device_id`` by its length, its kinds of characters, its hyphens, and all three together."""
-    text = F.col("device_id")
-    length = F.length(text)
-    described = devices.withColumns(
+    symbols = "".join(symbol * len(members) for symbol, members in CHARACTER_KINDS.items())
+    outlined = devices.withColumn("outline", F.translate("device_id", "".join(CHARACTER_KINDS.values()), symbols))
+    outline = F.col("outline")
+    length = F.length(outline)
+    kinds = [F.when(outline.contains(symbol), symbol) for symbol in CHARACTER_KINDS]
+    others = F.when(~outline.rlike(rf"\A[{''.join(CHARACTER_KINDS)}-]*+\z"), "?")
+    described = outlined.withColumns(
         {
             "length": F.when(length <= EXACT_LENGTHS, length).otherwise(-magnitude(length)).cast("string"),
-            "alphabet": F.concat_ws("", *[F.when(text.rlike(kind), kind) for kind in CHARACTER_CLASSES]),
-            "hyphens": magnitude(F.regexp_count(text, F.lit("-")) + 1).cast("string"),
+            "alphabet": F.concat_ws("", *kinds, others),
+            "hyphens": magnitude(occurrences(outline, "-") + 1).cast("string"),
         }
     )
-    return described.withColumn("format", F.concat_ws("/", "length", "alphabet", "hyphens"))
+    return described.withColumn("format", F.concat_ws("/", "length", "alphabet", "hyphens")).drop("outline")
 
 
 @scratch_scope()

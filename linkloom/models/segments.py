@@ -28,7 +28,8 @@ def footprints(edges: DataFrame) -> DataFrame:
         .groupBy(INDIVIDUAL)
         .agg(F.count_if(cookie).alias("cookies"), F.count_if(~cookie).alias("devices"))
     )
-    return nodes.join(merges(edges).groupBy(INDIVIDUAL).agg(F.count_distinct(EDGE_DATE).alias("active_days")), INDIVIDUAL)
+    days = merges(edges).groupBy(INDIVIDUAL).agg(F.count_distinct(EDGE_DATE).alias("active_days"))
+    return nodes.join(days, INDIVIDUAL)
 
 
 def segment_individuals(edges: DataFrame, centres: str, segments: int = 5, restarts: int = 3) -> DataFrame:
@@ -40,7 +41,8 @@ def segment_individuals(edges: DataFrame, centres: str, segments: int = 5, resta
     """
     people = materialize(footprints(edges))
     counted = people.groupBy(*MEASURES).agg(F.count("*").alias("individuals"))
-    points = materialize(counted.withColumns({axis: F.log1p(name) for axis, name in zip(AXES, MEASURES)}).sort(*MEASURES))
+    coordinates = {axis: F.log1p(name) for axis, name in zip(AXES, MEASURES)}
+    points = materialize(counted.withColumns(coordinates).sort(*MEASURES))
     placed = materialize(_cluster(points, segments, restarts))
     means = [(F.sum(F.col(axis) * F.col("individuals")) / F.sum("individuals")).alias(axis) for axis in AXES]
     publish(placed.groupBy("segment").agg(F.sum("individuals").alias("individuals"), *means), centres)

@@ -1,6 +1,6 @@
 """Reading the audit trail: current states, summaries and checks."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from linkloom.functions import paths
 from linkloom.functions.columns import ascii_lower, each_label, first_label, instant
 from linkloom.operators.edges import dated_rows
 from linkloom.operators.skew import lookup
-from linkloom.schema import EDGE_DATE, EDGE_KEY, LogType, Process, Status
+from linkloom.operators.store_quality import edge_copies
+from linkloom.schema import EDGE_DATE, LogType, Process, Status
 
 ENTRY = "process_log_id"
 STATUS = "process_status_id"
@@ -32,7 +33,8 @@ def _errors(details: DataFrame) -> DataFrame:
     return details.filter(F.col("log_type") == LogType.ERROR)
 
 
-def _file_entries(entries: DataFrame) -> DataFrame:
+def file_entries(entries: DataFrame) -> DataFrame:
+    """The entries that nightly runs opened for a file, without those of runs rejected as a whole."""
     return entries.filter((F.col("process_id") == Process.INCREMENTAL) & (F.col("source_location") != ""))
 
 
@@ -86,6 +88,18 @@ def abandoned_entries(entries: DataFrame, now: datetime) -> DataFrame:
     return entries.filter(_has(Status.IN_PROGRESS) & _overdue(now))
 
 
+def last_success(entries: DataFrame, process: Process, destination: str) -> datetime | None:
+    """When the process last started a run into the destination that went on to succeed."""
+    runs = entries.filter((F.col("process_id") == process) & (F.col("destination_location") == destination))
+    return runs.filter(_has(Status.SUCCESS)).agg(F.max(START)).first()[0]
+
+
+def dates_ingested_since(entries: DataFrame, moment: datetime) -> list[date]:
+    """The dates of the files whose ingestion succeeded at or after the moment."""
+    recent = file_entries(entries).filter(_has(Status.SUCCESS) & (F.col(END) >= instant(moment)))
+    return [day for (day,) in recent.select(F.col("effective_date_utc").cast("date")).dropna().distinct().collect()]
+
+
 def summarize_runs(entries: DataFrame, now: datetime) -> DataFrame:
     """One row per run, that is per process and start time, with its entry counts, duration and outcome.
 
@@ -118,7 +132,7 @@ def summarize_runs(entries: DataFrame, now: datetime) -> DataFrame:
 def file_attempts(entries: DataFrame, staged_files: DataFrame) -> DataFrame:
     """One row per file that a nightly run logged, to find those never ingested, retried or ingested twice."""
     files = (
-        _file_entries(entries)
+        file_entries(entries)
         .groupBy("source_location")
         .agg(
             F.count("*").alias("attempts"),
@@ -148,7 +162,7 @@ def ingest_delays(entries: DataFrame) -> DataFrame:
     """
     dataset = Window.partitionBy("dataset")
     ingested = (
-        _file_entries(entries)
+        file_entries(entries)
         .filter(_has(Status.SUCCESS))
         .groupBy(F.col("source_location").alias("file_path"))
         .agg(F.min(START).cast("date").alias("ingested_on"))
@@ -200,7 +214,7 @@ def trail_violations(entries: DataFrame, details: DataFrame, now: datetime) -> D
         "several_errors": known & (errors > 1),
         "unknown_entry": ~known,
     }
-    broken = entries.join(messages, ENTRY, "full").select(ENTRY, each_label(rules).alias("rule_name"))
+    broken = entries.join(messages, ENTRY, "full").select(ENTRY, each_label(rules).alias("rule_name")).dropna()
     children = entries.filter(F.col(parent) != 0).select(ENTRY, parent)
     orphans = lookup(children, entries.select(F.col(ENTRY).alias(parent)), parent, "anti")
     return broken.unionByName(orphans.select(ENTRY, F.lit("unknown_parent").alias("rule_name")))
@@ -209,7 +223,7 @@ def trail_violations(entries: DataFrame, details: DataFrame, now: datetime) -> D
 def reconcile_with_store(entries: DataFrame, edges: DataFrame) -> DataFrame:
     """Compare, date by date, what the nightly runs logged with what the store holds."""
     logged = (
-        _file_entries(entries)
+        file_entries(entries)
         .filter(F.col("effective_date_utc").isNotNull())
         .groupBy(F.col("effective_date_utc").cast("date").alias(EDGE_DATE))
         .agg(
@@ -218,8 +232,7 @@ def reconcile_with_store(entries: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     stored = (
-        edges.groupBy(*EDGE_KEY)
-        .agg(F.count("*").alias("copies"))
+        edge_copies(edges)
         .groupBy(EDGE_DATE)
         .agg(F.sum("copies").alias("stored_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import ids
 from linkloom.functions.columns import each_pair, first_label
 from linkloom.operators.graph import bounded_communities, connected_components, core_edges, degrees
-from linkloom.operators.individuals import private_links, with_holders
+from linkloom.operators.individuals import private_links
 from linkloom.operators.skew import lookup
 from linkloom.schema import INDIVIDUAL, LINK, MAX_PRIVATE_HOLDERS, NODE
 from linkloom.sources.workspace import materialize
@@ -75,9 +75,9 @@ def cluster_changes(
     """
     altered = link_changes.filter(F.col("action") != "update")
     gains = altered.groupBy(NODE).agg(F.sum(F.when(F.col("action") == "insert", 1).otherwise(-1)).alias("gain"))
-    counted = materialize(with_holders(links.select(*LINK)))
-    once_private = F.least(F.col("holders"), F.col("holders") - F.col("gain")) <= max_holders
-    neighbours = lookup(counted, gains, NODE, "semi", where=once_private)
+    public = materialize(links.groupBy(NODE).agg(F.count("*").alias("holders")).filter(F.col("holders") > max_holders))
+    once_private = lookup(gains, public, NODE, "anti", where=F.col("holders") - F.col("gain") > max_holders)
+    neighbours = lookup(links, once_private, NODE, "semi")
     touched = altered.select(INDIVIDUAL).union(neighbours.select(INDIVIDUAL)).distinct()
 
     old = assignment.select(INDIVIDUAL, F.col("cluster_id").alias("old_cluster_id"))
@@ -85,8 +85,9 @@ def cluster_changes(
     reopened = lookup(old, touched.select("old_cluster_id").distinct(), "old_cluster_id", "semi")
     scope = materialize(reopened.unionByName(touched.filter(F.col("old_cluster_id").isNull())))
 
-    held = materialize(lookup(counted, scope, INDIVIDUAL, "semi"))
-    ties = held.filter(F.col("holders").between(2, max_holders)).select(
+    held = materialize(lookup(links.select(*LINK), scope, INDIVIDUAL, "semi"))
+    # Without the public nodes, no window holds more than ``max_holders`` rows.
+    ties = lookup(held, public, NODE, "anti").select(
         F.col(INDIVIDUAL).alias("src"), F.min(INDIVIDUAL).over(Window.partitionBy(NODE)).alias("dst")
     )
     resolved = _assign(held.select(INDIVIDUAL).distinct(), INDIVIDUAL, ties).toDF(INDIVIDUAL, "new_cluster_id")

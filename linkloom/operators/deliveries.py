@@ -38,6 +38,12 @@ def describe_files(files: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def with_row_counts(files: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """Add to listed files their number of ``data_rows``, repeats included."""
+    counts = feed_rows.groupBy("file_path").agg(F.count("*").alias("data_rows"))
+    return files.join(counts, "file_path", "left").fillna(0, "data_rows")
+
+
 def plan_file_counts(files: DataFrame, run_date: date, target_file_bytes: int) -> DataFrame:
     """Per top folder: the files a run would take or skip, the bytes taken, and the output files those need."""
     eligible = paths.is_settled(F.col("file_path"), run_date)

@@ -39,7 +39,9 @@ def with_provenance(rows: DataFrame) -> DataFrame:
 
 def dated_rows(rows: DataFrame) -> DataFrame:
     """The rows of files with a valid date in their name, with their provenance."""
-    return with_provenance(rows).filter(F.col("file_date").isNotNull())
+    day = F.col("file_date")
+    # A generator drops the undated rows. A filter would be pushed down and parse every path a second time.
+    return with_provenance(rows).withColumn("file_date", F.explode(F.when(day.isNotNull(), F.array(day))))
 
 
 def settled_rows(rows: DataFrame, run_date: date) -> DataFrame:
@@ -123,23 +125,22 @@ def up_to(edges: DataFrame, last_day: date | None) -> DataFrame:
 
 
 def clean_edges(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The distinct edges of the dated rows with provenance, without false nodes.
+    """The distinct edges of dated rows with provenance, without false nodes.
 
     Unlike :func:`derive_edges`, only the device field gives nodes, so a missing id or a malformed
     household never turns into a cookie or device.
     """
-    usable = rows.filter(F.col("file_date").isNotNull() & (F.col("individual_id") != ""))
-    nodes = usable.withColumn("node", F.explode(ids.device_nodes(F.col("device_id"))))
-    return distinct_edges(classify_nodes(nodes), per)
+    pieces = rows.filter(F.col("individual_id") != "").withColumn("node", F.explode(ids.split_ids(F.col("device_id"))))
+    return distinct_edges(classify_nodes(pieces.filter(ids.is_device(F.col("node")))), per)
 
 
 def unusable_rows(rows: DataFrame) -> DataFrame:
-    """The rows with provenance from which :func:`clean_edges` takes nothing, each with its ``reason``."""
+    """The rows with provenance that are undated or give :func:`clean_edges` nothing, each with its ``reason``."""
     reason = first_label(
         {
             "undated_file": F.col("file_date").isNull(),
             "no_individual": ids.present(F.col("individual_id")).isNull(),
-            "no_node": F.get(ids.device_nodes(F.col("device_id")), 0).isNull(),
+            "no_node": F.col("device_id").isNull() | ~F.exists(ids.split_ids(F.col("device_id")), ids.is_device),
         }
     )
     return rows.select(*FEED_ROWS.names, reason.alias("reason")).filter(F.col("reason").isNotNull())

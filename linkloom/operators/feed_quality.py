@@ -52,7 +52,7 @@ def id_profile(feed_rows: DataFrame) -> DataFrame:
             "sentinel": value == sentinel,
             "joined": value.contains(ID_SEPARATOR),
             "household": ids.is_household(value),
-            "odd_characters": value.rlike("[^A-Za-z0-9_-]"),
+            "odd_characters": ~value.rlike(r"\A[\w-]*+\z"),
         },
         "plain",
     )

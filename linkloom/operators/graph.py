@@ -160,7 +160,8 @@ def bounded_communities(ties: DataFrame, max_size: int, block_edges: int = BLOCK
     found = []
     while True:
         blocks, ties = split_by_size(ties, block_edges)
-        found.append(blocks.applyInPandas(lambda block: cut_weakest(block, max_size), "vertex string, community string"))
+        cut = blocks.applyInPandas(lambda block: cut_weakest(block, max_size), "vertex string, community string")
+        found.append(cut)
         if ties is None:
             return reduce(DataFrame.unionByName, found)
         # The slight jitter lets a quantile fall inside a run of equally strong ties.

@@ -75,8 +75,8 @@ def infer_households(feed_rows: DataFrame, max_holders: int = MAX_PRIVATE_HOLDER
 
     Each such device votes once for every household it occurs with. The most votes win, then the smallest id.
     """
-    household = F.when(ids.is_household(F.col("household_id")), F.col("household_id"))
-    seen = materialize(_people(feed_rows).select("individual_id", "device_id", household.alias("household_id")).distinct())
+    household = F.when(ids.is_household(F.col("household_id")), F.col("household_id")).alias("household_id")
+    seen = materialize(_people(feed_rows).select("individual_id", "device_id", household).distinct())
     housed = seen.filter(F.col("household_id").isNotNull())
     uses = seen.filter(F.col("device_id") != "")
     crowds = uses.groupBy("device_id").agg(F.count_distinct("individual_id").alias("holders"))

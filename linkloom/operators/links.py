@@ -99,6 +99,12 @@ def link_changes(links: DataFrame, cutoffs: DataFrame, edges: DataFrame) -> Data
     )
 
 
+def with_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
+    """The links that are live once the result of :func:`link_changes` is applied."""
+    deleted, inserted = (changes.filter(F.col("action") == action).select(*LINK) for action in ("delete", "insert"))
+    return links.select(*LINK).join(deleted, LINK, "anti").unionByName(inserted)
+
+
 def current_owners(edges: DataFrame) -> DataFrame:
     """Resolve each node with a live link to one individual.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids, paths
-from linkloom.functions.columns import ascii_lower, newest_first
+from linkloom.functions.columns import ascii_lower, first_label, newest_first
 from linkloom.operators.edges import dated_rows, detaches, device_links, merges
 from linkloom.operators.graph import nearest_seeds
 from linkloom.operators.individuals import private_links
@@ -17,6 +17,7 @@ from linkloom.schema import (
     EDGE_DATE,
     EDGE_KEY,
     EDGE_TYPE,
+    ID_SEPARATOR,
     INDIVIDUAL,
     LINK,
     MAX_PRIVATE_HOLDERS,
@@ -48,9 +49,9 @@ def suppression_list(edges: DataFrame, feed_rows: DataFrame) -> DataFrame:
     )
 
 
-def mark_erased(merge_rows: DataFrame, edges: DataFrame) -> DataFrame:
-    """Flag as ``erased`` each merge row that is dated on or before a detach of its node in ``edges``."""
-    marked = lookup(merge_rows, last_detaches(edges), NODE)
+def mark_erased(merge_rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Flag as ``erased`` each merge row that is dated on or before its node's ``last_detach`` in ``cutoffs``."""
+    marked = lookup(merge_rows, cutoffs, NODE)
     return marked.select(*merge_rows.columns, (~outlives_detach(F.col(EDGE_DATE))).alias("erased"))
 
 
@@ -134,17 +135,29 @@ def relinks(merge_rows: DataFrame, detach_rows: DataFrame, within_days: int) ->
 
 
 def screen_rows(feed_rows: DataFrame, opted_out: DataFrame) -> DataFrame:
-    """Give each feed row a ``verdict``: ``optout``, ``held`` if it names an ``opted_out`` node, or ``passed``."""
-    device = ["provider", "device_id"]
-    rows = feed_rows.withColumn("provider", ids.dataset_provider(paths.dataset(F.col("file_path"))))
+    """Give each feed row a ``verdict``: ``optout``, ``held`` if it names an ``opted_out`` node, or ``passed``.
+
+    Behind its provider code, a device field with one id is a node already. Only the few distinct fields
+    that join several ids are split and judged beforehand, so the rows themselves are joined just once.
+    """
+    named = F.col("named")
+    provider = ids.dataset_provider(paths.dataset(F.col("file_path")))
+    rows = feed_rows.withColumn("named", F.concat(provider, ids.present(F.col("device_id"))))
     pieces = (
-        rows.select(*device, F.explode(ids.split_ids(F.col("device_id"))).alias("piece"))
-        .filter(F.col("piece") != "")
-        .select(*device, F.concat("provider", "piece").alias(NODE))
+        rows.filter(F.col("device_id").contains(ID_SEPARATOR))
+        .select(named)
+        .distinct()
+        .select(named, F.explode(F.array_remove(ids.split_ids(ids.bare_id(named)), "")).alias("piece"))
+        .select(named, F.concat(ids.provider_of(named), "piece").alias(NODE))
+    )
+    blocked = (
+        opted_out.select(F.col(NODE).alias("named"))
+        .filter(~named.contains(ID_SEPARATOR))
+        .union(lookup(pieces, opted_out, NODE, "semi").select(named).distinct())
+        .withColumn("held", F.lit(True))
     )
-    blocked = lookup(pieces, opted_out, NODE, "semi").select(*device, F.lit(True).alias("held")).distinct()
-    verdict = F.when(F.col("individual_id") == OPTED_OUT, "optout").when(F.col("held"), "held").otherwise("passed")
-    return lookup(rows, blocked, device).select(*feed_rows.columns, verdict.alias("verdict"))
+    verdict = first_label({"optout": F.col("individual_id") == OPTED_OUT, "held": F.col("held")}, "passed")
+    return lookup(rows, blocked, "named").select(*feed_rows.columns, verdict.alias("verdict"))
 
 
 def optout_reach(edges: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:

@@ -1,12 +1,15 @@
 """The vendor's full snapshots, compared with each other and with the incrementally built store."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions import paths
 from linkloom.functions.columns import first_label
-from linkloom.operators.edges import dated_rows, device_links, merges, up_to, with_provenance
+from linkloom.operators.edges import dated_rows, device_links, merges, up_to
 from linkloom.operators.links import last_detaches, outlives_detach
 from linkloom.operators.skew import lookup
 from linkloom.schema import EDGE_DATE, LINK, NODE, OPTED_OUT
@@ -21,7 +24,10 @@ def newest_dates(rows: DataFrame, number: int) -> list[date | None]:
 
 def snapshot_rows(rows: DataFrame, *days: date | None) -> DataFrame:
     """The rows of the snapshots of these days, with their provenance."""
-    return with_provenance(rows).filter(F.col("file_date").isin([day for day in days if day]))
+    wanted = [day for day in days if day]
+    # A search for the digits reaches the scan, which then skips other snapshots without parsing their paths.
+    named = reduce(or_, [paths.mentions(F.col("file_path"), day) for day in wanted], F.lit(False))
+    return dated_rows(rows.filter(named)).filter(F.col("file_date").isin(wanted))
 
 
 def snapshot_diff(rows: DataFrame) -> DataFrame:

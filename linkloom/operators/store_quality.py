@@ -56,6 +56,11 @@ def volume_anomalies(edges: DataFrame, factor: float = 2) -> DataFrame:
     )
 
 
+def edge_copies(edges: DataFrame) -> DataFrame:
+    """Each distinct edge with the number of its stored ``copies``."""
+    return edges.groupBy(*EDGE_KEY).agg(F.count("*").alias("copies"))
+
+
 def rule_violations(edges: DataFrame) -> DataFrame:
     """One row per distinct edge and rule it breaks, with the number of its stored ``copies``."""
     individual, node = F.col(INDIVIDUAL), F.col(NODE)
@@ -69,5 +74,5 @@ def rule_violations(edges: DataFrame) -> DataFrame:
         "wrong_type": F.col(EDGE_TYPE) != ids.edge_type(individual),
         "repeated": F.col("copies") > 1,
     }
-    counted = edges.groupBy(*EDGE_KEY).agg(F.count("*").alias("copies"))
-    return counted.select(*EDGE_KEY, each_label(rules).alias("rule_name"), "copies")
+    judged = edge_copies(edges).select(*EDGE_KEY, each_label(rules).alias("rule_name"), "copies")
+    return judged.dropna(subset="rule_name")

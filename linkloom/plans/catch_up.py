@@ -57,7 +57,7 @@ def run_deliveries(
     folder = paths.parent_folder(F.col("file_path"))
     folders = sorted({name for (name,) in listing.select(folder).collect()})
 
-    @inheritable_thread_target(job.staging.spark)
+    @inheritable_thread_target(job.spark)
     def run_folder(name: str) -> RunReport:
         return job.run(run_date, started_at, listing.filter(folder == name))
 

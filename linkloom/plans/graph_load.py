@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.audit import dates_ingested_since, last_success
 from linkloom.operators.clusters import assign_clusters, cluster_changes
 from linkloom.operators.graph_stats import vertices
-from linkloom.operators.links import last_detaches, link_changes, live_links
+from linkloom.operators.links import last_detaches, link_changes, live_links, with_changes
 from linkloom.operators.skew import lookup
-from linkloom.schema import DATE, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, layout
+from linkloom.schema import DATE, EDGE_DATE, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, single_input, utc_now
 from linkloom.sources.csv_files import csv_writer, read_csv
-from linkloom.sources.result_tables import DELETED, Commits, KeyedTable, publish
+from linkloom.sources.edge_store import EdgeStore
+from linkloom.sources.result_tables import DELETED, Commits, KeyedTable, record
 from linkloom.sources.workspace import materialize, scratch_scope
 
 VERTICES = layout(side=TEXT, vertex_id=TEXT, vertex_type=TEXT, degree=LONG)
@@ -77,23 +79,25 @@ class LinkTable:
 
         Applying the same edges again changes nothing, and completes an application that was cut short.
         """
+        changes = self.begin(edges)
+        self.finish(changes)
+        return changes
+
+    def begin(self, edges: DataFrame) -> DataFrame:
+        """Store the edges' detaches and work out the changes to the links, without making them yet."""
         self.cutoffs.merge(self._later_cutoffs(edges))
-        changes = materialize(link_changes(self.links.read(), self.cutoffs.read(), edges))
+        return materialize(link_changes(self.links.read(), self.cutoffs.read(), edges))
+
+    def finish(self, changes: DataFrame) -> None:
+        """Make the changes that :meth:`begin` returned."""
         last_seen = F.col("new_last_seen")
         self.links.merge(changes.withColumns({"last_seen": last_seen, DELETED: last_seen.isNull()}))
-        return changes
 
     def _later_cutoffs(self, edges: DataFrame) -> DataFrame:
         known = self.cutoffs.read().withColumnRenamed("last_detach", "known_detach")
         return lookup(last_detaches(edges), known, NODE, "anti", where=F.col("known_detach") >= F.col("last_detach"))
 
 
-def load_increment(table: LinkTable, edges: DataFrame, source: str, trail: AuditTrail) -> DataFrame:
-    """Apply new edges to the link table as an audited load, and return the changes."""
-    with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _load_of(edges.sparkSession, source), table.root):
-        return table.apply(edges)
-
-
 class ClusterTable:
     """Each individual's identity cluster, kept current without reading the history again."""
 
@@ -101,19 +105,47 @@ class ClusterTable:
         self.root = root
         self.graph = LinkTable(spark, root)
         self.assignment = KeyedTable(spark, filesystem.join(root, "clusters"), ASSIGNMENT, [INDIVIDUAL])
+        self.change_log = filesystem.join(root, "cluster_changes")
 
     @scratch_scope()
     def rebuild(self, edges: DataFrame) -> None:
-        """Start over from a whole history. This is also the way back after an update that was cut short."""
+        """Start over from a whole history."""
         self.graph.rebuild(edges)
         self.assignment.replace(assign_clusters(self.graph.links.read()))
 
     @scratch_scope()
     def apply(self, edges: DataFrame) -> DataFrame:
-        """Apply new edges, and publish and return the assignments that changed as clusters joined and split."""
-        altered = self.graph.apply(edges)
-        moves = cluster_changes(self.assignment.read(), self.graph.links.read(), altered)
-        changes = publish(moves, filesystem.join(self.root, "cluster_changes"))
+        """Apply new edges. The assignments that moved are added to the table at ``change_log`` and returned.
+
+        The links change last. So after a stop the same edges still look new, and applying them again finishes.
+        """
+        altered = self.graph.begin(edges)
+        links = with_changes(self.graph.links.read(), altered)
+        moves = record(cluster_changes(self.assignment.read(), links, altered), self.change_log)
         cluster = F.col("new_cluster_id")
-        self.assignment.merge(changes.withColumns({"cluster_id": cluster, DELETED: cluster.isNull()}))
-        return changes
+        self.assignment.merge(moves.withColumns({"cluster_id": cluster, DELETED: cluster.isNull()}))
+        self.graph.finish(altered)
+        return moves
+
+
+def load_increment(table: LinkTable | ClusterTable, edges: DataFrame, source: str, trail: AuditTrail) -> DataFrame:
+    """Apply new edges to the table as an audited load, and return the changes."""
+    with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _load_of(edges.sparkSession, source), table.root):
+        return table.apply(edges)
+
+
+@scratch_scope()
+def load_ingested(table: LinkTable | ClusterTable, store: EdgeStore, source: str, trail: AuditTrail) -> None:
+    """Apply what runs ingested since the table's last successful load; the first time, the whole store.
+
+    The trail names the dates to read, so a file that came weeks late is not missed. A backfill or a purge
+    takes edges away, which no increment can express: rebuild the table after those.
+    """
+    with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _load_of(store.spark, source), table.root):
+        entries = trail.entries()
+        loaded_at = last_success(entries, Process.INCREMENTAL_GRAPH_LOAD, table.root)
+        edges = store.read()
+        if loaded_at is None:
+            table.rebuild(edges)
+        else:
+            table.apply(edges.filter(F.col(EDGE_DATE).isin(dates_ingested_since(entries, loaded_at))))

@@ -5,18 +5,20 @@ at any point can leave repeated rows, but never loses an edge, and running the j
 """
 
 from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
 from linkloom.operators.edges import merges, widen
-from linkloom.operators.optouts import mark_erased
+from linkloom.operators.links import last_detaches
+from linkloom.operators.optouts import mark_erased, retained_edges
 from linkloom.operators.skew import absent_from
 from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGES, LONG, MERGE, NODE, PARTITION, TEXT, layout
 from linkloom.sources.archive import Retirement
 from linkloom.sources.edge_store import MAX_DETACH_FILES, EdgeStore, Partition, measure, within
-from linkloom.sources.result_tables import publish
+from linkloom.sources.result_tables import record
 from linkloom.sources.tables import metadata_frame
 from linkloom.sources.workspace import materialize, scratch_scope
 
@@ -45,7 +47,7 @@ def backfill(store: EdgeStore, edges: DataFrame, retirement: Retirement) -> Data
     covered = _row_counts(edges)
     before = _row_counts(store.read())
     _rewrite(store, store.files(), covered, widen(edges), retirement)
-    return _compare(store, before).withColumn("replaced", within(covered))
+    return _compare(store, before, _row_counts(store.read())).withColumn("replaced", within(covered))
 
 
 @scratch_scope()
@@ -63,34 +65,52 @@ def compact(store: EdgeStore, retirement: Retirement) -> DataFrame:
         if load.rows < before[partition] or load.files(store.target_file_bytes) != len(files[partition])
     ]
     _rewrite(store, files, untidy, unique.filter(within(untidy)), retirement, max_detach_files=None)
-    return _compare(store, before).withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+    counts = _compare(store, before, _row_counts(store.read()))
+    return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 @scratch_scope()
 def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) -> DataFrame:
     """Erase every merge dated on or before a detach of its node, and return the receipt of rows per date.
 
-    The receipt is published at ``receipts`` before the store changes, so no erasure goes unrecorded. The
-    old files leave the store even where nothing of a partition remains.
+    The receipt is added to the table at ``receipts`` before the store changes, so no erasure goes
+    unrecorded. The old files leave the store even where nothing of a partition remains. They still hold
+    the erased rows, so an archive that takes them must expire within the time allowed for an erasure.
     """
     files = store.files()
     edges = store.read()
-    marked = mark_erased(merges(edges), edges)
-    receipt = publish(marked.filter("erased").groupBy(EDGE_DATE).agg(F.count("*").alias("erased_rows")), receipts)
+    marked = mark_erased(merges(edges), materialize(last_detaches(edges)))
+    receipt = record(marked.filter("erased").groupBy(EDGE_DATE).agg(F.count("*").alias("erased_rows")), receipts)
     touched = [Partition(day, MERGE) for (day,) in receipt.select(EDGE_DATE).collect()]
     _rewrite(store, files, touched, materialize(marked.filter(within(touched) & ~F.col("erased"))), retirement)
     return receipt
 
 
+@scratch_scope()
+def apply_retention(store: EdgeStore, keep_from: date, retirement: Retirement) -> DataFrame:
+    """Cut the partitions before ``keep_from`` down to the edges that still decide something.
+
+    Later partitions aren't read, and old ones that lose nothing aren't rewritten. Returns each old
+    partition's rows before and after.
+    """
+    files = store.files()
+    old = store.read().filter(F.col(EDGE_DATE) < keep_from)
+    kept = materialize(retained_edges(old, keep_from))
+    before, after = _row_counts(old), _row_counts(kept)
+    thinned = [partition for partition, rows in before.items() if after.get(partition) != rows]
+    _rewrite(store, files, thinned, kept.filter(within(thinned)), retirement)
+    return _compare(store, before, after)
+
+
 def purge_false_nodes(store: EdgeStore, quarantine: str, retirement: Retirement) -> DataFrame:
     """Take out the edges of placeholders and stray households, which tie unrelated individuals together.
 
-    They are published at ``quarantine`` before the store changes, and returned as stored there.
+    They are added to the table at ``quarantine`` before the store changes, and returned as stored there.
     """
     files = store.files()
     edges = store.read()
     false_node = ids.is_false_node(F.col(NODE))
-    purged = publish(edges.filter(false_node).hint("rebalance"), quarantine)
+    purged = record(edges.filter(false_node).hint("rebalance"), quarantine)
     touched = _row_counts(purged)
     _rewrite(store, files, touched, edges.filter(within(touched) & ~false_node), retirement)
     return purged
@@ -112,6 +132,6 @@ def _row_counts(edges: DataFrame) -> dict[Partition, int]:
     return {Partition(*row[:2]): row[2] for row in edges.groupBy(*PARTITION).count().collect()}
 
 
-def _compare(store: EdgeStore, before: Mapping[Partition, int]) -> DataFrame:
-    after = _row_counts(store.read())
-    return metadata_frame(store.spark, [(*part, before.get(part, 0), rows) for part, rows in after.items()], ROW_COUNTS)
+def _compare(store: EdgeStore, before: Mapping[Partition, int], after: Mapping[Partition, int]) -> DataFrame:
+    counts = [(*partition, before.get(partition, 0), after.get(partition, 0)) for partition in {*before, *after}]
+    return metadata_frame(store.spark, sorted(counts), ROW_COUNTS)

@@ -37,7 +37,7 @@ from linkloom.sources.audit_trail import AuditTrail, describe, utc_now
 from linkloom.sources.edge_store import INCREMENTAL_FOLDER, MAX_DETACH_FILES, TARGET_FILE_BYTES, EdgeStore
 from linkloom.sources.feed_files import FeedScan, scan_feed
 from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.staging import StagingArea, file_paths
+from linkloom.sources.staging import StagingArea, file_paths, total_bytes
 from linkloom.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -119,6 +119,11 @@ class NightlyJob:
             max_detach_files,
         )
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the job runs on."""
+        return self.staging.spark
+
     def run(self, run_date: date, started_at: datetime | None = None, files: DataFrame | None = None) -> RunReport:
         """Ingest the staged files whose path lacks ``run_date``. Failures are logged and reported, not raised.
 
@@ -143,15 +148,15 @@ class NightlyJob:
         entry = self.trail.reject(Process.INCREMENTAL, run_date, started_at, message)
         return RunReport(outcome, taken, entry.run_id, error=message)
 
+    @scratch_scope()
     def ingest(self, scan: FeedScan) -> RunReport:
         """Log, append and archive sound files. Files with the same ``started_at`` count as one run."""
         taken = len(file_paths(scan.files))
         retrying = self.trail.has_attempted(scan.with_rows)
         entries = self.trail.open(Process.INCREMENTAL, scan.with_rows, self.destination)
         try:
-            appended = self._append(scan, retrying)
-            if self.quarantine:
-                self.quarantine.append(unusable_rows(scan.rows).hint("rebalance"), entries.run_id)
+            edges = self.append(scan.rows, total_bytes(scan.files), entries.run_id, retrying)
+            appended = sorted(Appended(*row) for row in edges.groupBy("run_date", *PARTITION).count().collect())
             entries.succeed()
             self.staging.release(scan.files, self.archive)
         except Exception as error:
@@ -159,20 +164,24 @@ class NightlyJob:
             log.error("run %s failed: %s", entries.run_id, message)
             entries.fail(message)
             return RunReport(Outcome.FAILED, taken, entries.run_id, error=message)
-        return RunReport(Outcome.SUCCESS, taken, entries.run_id, appended)
+        return RunReport(Outcome.SUCCESS, taken, entries.run_id, tuple(appended))
 
-    @scratch_scope()
-    def _append(self, scan: FeedScan, retrying: bool) -> tuple[Appended, ...]:
+    def append(self, rows: DataFrame, taken_bytes: int, run_id: str, retrying: bool) -> DataFrame:
+        """Append the edges of dated rows with provenance and ``started_at``, and return them with their ``run_date``.
+
+        When ``retrying``, edges that the store already holds are left out.
+        """
         # A destination that can't be written should show before the expensive part.
-        filesystem.make_folder(self.store.spark, self.store.root)
+        filesystem.make_folder(self.spark, self.store.root)
         derive = clean_edges if self.quarantine else derive_edges
-        edges = materialize(derive(scan.rows.withColumn("run_date", F.to_date("started_at")), ["run_date"]))
+        edges = materialize(derive(rows.withColumn("run_date", F.to_date("started_at")), ["run_date"]))
         if retrying:
             edges = missing_edges(self.store, edges)
-        taken_bytes = sum(size for (size,) in scan.files.select("size_bytes").collect())
         max_merge_files = math.ceil(taken_bytes / self.store.target_file_bytes)
         self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
-        return tuple(sorted(Appended(*row) for row in edges.groupBy("run_date", *PARTITION).count().collect()))
+        if self.quarantine:
+            self.quarantine.append(unusable_rows(rows).hint("rebalance"), run_id)
+        return edges
 
 
 def find_objection(scan: FeedScan) -> tuple[Outcome, str] | None:

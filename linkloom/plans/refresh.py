@@ -1,7 +1,6 @@
 """The full refresh: a complete edge set from the vendor's newest snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.functions.columns import instant
 from linkloom.operators.edges import derive_edges, widen
@@ -10,11 +9,19 @@ from linkloom.schema import EDGES, Process
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, utc_now
 from linkloom.sources.edge_store import FULL_FOLDER, TARGET_FILE_BYTES, EdgeStore
+from linkloom.sources.feed_files import scan_feed
 from linkloom.sources.result_tables import Commits
-from linkloom.sources.tables import empty_frame
+from linkloom.sources.staging import StagingArea
+from linkloom.sources.tables import empty_frame, pin
 from linkloom.sources.workspace import materialize, scratch_scope
 
 
+def read_newest_snapshot(snapshots: StagingArea) -> DataFrame:
+    """The rows of the delivered files with the latest date. Earlier snapshots aren't opened; a malformed row raises."""
+    listing = snapshots.listing()
+    return scan_feed(pin(snapshot_rows(listing, *newest_dates(listing, 1)))).all_rows()
+
+
 @scratch_scope()
 def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Replace the full store by the edges of the newest snapshot in ``rows``, logging each of its files.
@@ -29,8 +36,8 @@ def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_by
         return
     files = snapshot_rows(rows.select("file_path").distinct(), day).withColumn("started_at", instant(utc_now()))
     refreshes = Commits(spark, filesystem.join(destination, FULL_FOLDER))
-    with trail.logged(Process.FULL_REFRESH, files, destination), refreshes.create(f"{day:%Y%m%d}") as folder:
-        edges = materialize(derive_edges(snapshot_rows(rows, day).withColumn("file_date", F.lit(day))))
+    with trail.logged(Process.FULL_REFRESH, files, destination), refreshes.create() as folder:
+        edges = materialize(derive_edges(snapshot_rows(rows, day)))
         EdgeStore(spark, folder, target_file_bytes).append(widen(edges))
 
 

@@ -24,9 +24,8 @@ def quarantine_lines(raw_lines: DataFrame, accepted: str, quarantine: str) -> Da
 @scratch_scope()
 def ingest_clean(feed_rows: DataFrame, store: EdgeStore, quarantine: str) -> DataFrame:
     """Append the edges without false nodes to the store, and publish and return the rows that gave none."""
-    rows = with_provenance(feed_rows)
-    store.append(widen(materialize(clean_edges(rows))))
-    return publish(unusable_rows(rows).hint("rebalance"), quarantine)
+    store.append(widen(materialize(clean_edges(dated_rows(feed_rows)))))
+    return publish(unusable_rows(with_provenance(feed_rows)).hint("rebalance"), quarantine)
 
 
 def store_households(feed_rows: DataFrame, folder: str) -> DataFrame:

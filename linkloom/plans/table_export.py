@@ -15,7 +15,7 @@ def export_tables(job: NightlyJob, data_dir: str) -> None:
 
     Text is parsed once here, so that every query after it reads only the columns it needs.
     """
-    spark, root = job.staging.spark, job.staging.root
+    spark, root = job.spark, job.staging.root
     staged = job.staging.listing()
     snapshots, inbox = (StagingArea(spark, root, prefix).listing() for prefix in (REFRESH_PREFIX, INBOX_PREFIX))
     tables = {

@@ -173,7 +173,8 @@ def audit_store_validation(spark: SparkSession, data_dir: str, now: datetime = R
 AUDIT_STORE_VALIDATION_SQL = f"""
 WITH entries AS (
     SELECT *, parent_process_log_id IN (SELECT process_log_id FROM process_log) AS has_parent,
-           (SELECT count(*) FROM process_detail_log d WHERE d.process_log_id = e.process_log_id AND log_type = 3) AS errors
+           (SELECT count(*) FROM process_detail_log d
+            WHERE d.process_log_id = e.process_log_id AND log_type = 3) AS errors
     FROM process_log e),
 judged AS (
     SELECT process_log_id, unnest([
@@ -223,7 +224,8 @@ WITH RECURSIVE traced AS (
     SELECT process_log_id, process_log_id AS root_log_id, 0 AS depth, source_location AS root_source,
            0 AS failed_ancestors, process_status_id
     FROM process_log
-    WHERE coalesce(parent_process_log_id, 0) = 0 OR parent_process_log_id NOT IN (SELECT process_log_id FROM process_log)
+    WHERE coalesce(parent_process_log_id, 0) = 0
+       OR parent_process_log_id NOT IN (SELECT process_log_id FROM process_log)
     UNION ALL
     SELECT e.process_log_id, root_log_id, depth + 1, root_source,
            failed_ancestors + if(t.process_status_id = 3, 1, 0), e.process_status_id

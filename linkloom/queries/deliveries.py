@@ -31,11 +31,15 @@ FROM {provenance_sql("staged_files")}
 
 
 def eligible_files(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The staged files that tonight's run takes: those whose path lacks the run date."""
-    return read_table(spark, data_dir, "staged_files").filter(deliveries.is_taken(run_date))
+    """The staged files that tonight's run takes, those whose path lacks the run date, with their rows."""
+    taken = read_table(spark, data_dir, "staged_files").filter(deliveries.is_taken(run_date))
+    return deliveries.with_row_counts(taken, read_table(spark, data_dir, "feed_rows"))
 
 
-ELIGIBLE_FILES_SQL = f"SELECT file_path, size_bytes, modified_at FROM staged_files WHERE {TAKEN_SQL}"
+ELIGIBLE_FILES_SQL = f"""
+SELECT *, (SELECT count(*) FROM feed_rows r WHERE r.file_path = s.file_path) AS data_rows
+FROM staged_files s WHERE {TAKEN_SQL}
+"""
 
 
 def file_count_plan(

@@ -131,7 +131,8 @@ def daily_graph_size(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_GRAPH_SIZE_SQL = f"""
 WITH calendar AS (SELECT {days_sql("min(edge_date)", "max(edge_date)")} AS as_of_date FROM stored_edges),
 live AS (
-    SELECT DISTINCT as_of_date, node_x_id_val, node_y_id_val FROM calendar JOIN stored_edges m ON edge_date <= as_of_date
+    SELECT DISTINCT as_of_date, node_x_id_val, node_y_id_val
+    FROM calendar JOIN stored_edges m ON edge_date <= as_of_date
     WHERE edge_type = 'merge' AND NOT EXISTS (
         SELECT 1 FROM stored_edges d WHERE d.edge_type = 'detach' AND d.node_y_id_val = m.node_y_id_val
                                        AND d.edge_date BETWEEN m.edge_date AND as_of_date)),

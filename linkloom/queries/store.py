@@ -79,7 +79,8 @@ def sor_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SOR_RULE_VIOLATIONS_SQL = f"""
-WITH edges AS (SELECT {EDGE_KEY_SQL}, substr(node_y_id_val, 3) AS bare, count(*) AS copies FROM stored_edges GROUP BY ALL)
+WITH edges AS (SELECT {EDGE_KEY_SQL}, substr(node_y_id_val, 3) AS bare, count(*) AS copies
+               FROM stored_edges GROUP BY ALL)
 SELECT * FROM (
     SELECT {EDGE_KEY_SQL}, unnest([
         if(bare = 'null' OR trim(bare, '0-') = '', 'placeholder_node', NULL),
@@ -157,7 +158,8 @@ QUALIFY edge_date = max(edge_date) OVER (PARTITION BY node_y_id_val)
 UNION
 SELECT node_x_id_val, node_y_id_val, max(edge_date), 'merge' FROM old m
 WHERE edge_type = 'merge' AND NOT EXISTS (
-    SELECT 1 FROM old d WHERE d.edge_type = 'detach' AND d.node_y_id_val = m.node_y_id_val AND d.edge_date >= m.edge_date)
+    SELECT 1 FROM old d
+    WHERE d.edge_type = 'detach' AND d.node_y_id_val = m.node_y_id_val AND d.edge_date >= m.edge_date)
 GROUP BY node_x_id_val, node_y_id_val
 """
 

@@ -84,9 +84,14 @@ def layout(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(base: StructType, **columns: DataType) -> StructType:
+    """The schema with further nullable columns at its end."""
+    return StructType([*base, *layout(**columns)])
+
+
 FEED_FILE = layout(device_id=TEXT, individual_id=TEXT, household_id=TEXT)
 FEED_ROWS = layout(file_path=TEXT, device_id=TEXT, individual_id=TEXT, household_id=TEXT)
-UNUSABLE_ROWS = layout(file_path=TEXT, device_id=TEXT, individual_id=TEXT, household_id=TEXT, reason=TEXT)
+UNUSABLE_ROWS = extended(FEED_ROWS, reason=TEXT)
 RAW_LINES = layout(file_path=TEXT, line_no=LONG, line_text=TEXT)
 STAGED_FILES = layout(file_path=TEXT, size_bytes=LONG, modified_at=TIME)
 EDGES = layout(

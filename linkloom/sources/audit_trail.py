@@ -21,6 +21,7 @@ from linkloom.schema import (
     LogType,
     Process,
     Status,
+    extended,
     layout,
 )
 from linkloom.sources import filesystem
@@ -28,6 +29,7 @@ from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.tables import metadata_frame
 
 RUN_INPUTS = layout(file_path=TEXT, file_date=DATE, started_at=TIME)
+OPENED_ENTRIES = extended(PROCESS_LOG, run_id=TEXT)
 
 
 def utc_now() -> datetime:
@@ -64,7 +66,7 @@ class AuditTrail:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.opened = AppendTable(spark, filesystem.join(root, "process_log"), PROCESS_LOG)
+        self.opened = AppendTable(spark, filesystem.join(root, "process_log"), OPENED_ENTRIES)
         self.updates = AppendTable(spark, filesystem.join(root, "status_updates"), STATUS_UPDATES)
         self.messages = AppendTable(spark, filesystem.join(root, "process_detail_log"), PROCESS_DETAIL_LOG)
 
@@ -79,7 +81,7 @@ class AuditTrail:
     def adopt(self, entries: DataFrame, updates: DataFrame | None = None) -> None:
         """Take over entries that were logged elsewhere, with their ids, and any status changes sent for them."""
         name = f"adopted-{uuid4().hex}"
-        self.opened.append(entries, name)
+        self.opened.append(entries.withColumn("run_id", F.lit(name)), name)
         if updates is not None:
             self.updates.append(updates, name)
 
@@ -152,6 +154,7 @@ class AuditTrail:
             F.lit(status).alias("process_status_id"),
             F.lit(0).alias("parent_process_log_id"),
             F.lit(0).alias("process_instance_id"),
+            F.lit(run_id).alias("run_id"),
         )
         self.opened.append(entries.hint("rebalance"), run_id)
         return AuditedRun(self, run_id)

@@ -28,6 +28,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(location).toString()
 
 
+def without_scheme(spark: SparkSession, path: str) -> str:
+    """The path within its storage, without scheme and host or bucket."""
+    _, location = resolve(spark, path)
+    return location.toUri().getPath()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists at the path."""
     storage, location = resolve(spark, path)

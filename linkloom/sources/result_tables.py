@@ -13,9 +13,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
+from linkloom.schema import extended
 from linkloom.sources import filesystem
+from linkloom.sources.archive import Archive
 from linkloom.sources.tables import empty_frame
 
 COMMIT_MARKER = "_COMMITTED"
@@ -59,6 +61,16 @@ class Commits:
         yield path
         filesystem.touch(self.spark, filesystem.join(path, COMMIT_MARKER))
 
+    def in_force(self) -> list[Commit]:
+        """The newest snapshot and the commits after it; all commits if none is a snapshot."""
+        commits = self.history()
+        return commits[max((index for index, commit in enumerate(commits) if commit.name == SNAPSHOT), default=0) :]
+
+    def retire_superseded(self, archive: Archive) -> None:
+        """Archive the commits that a later snapshot replaced. Do so when no reader is still using them."""
+        history, needed = self.history(), set(self.in_force())
+        archive.retire(self.root, [commit.path.rsplit("/", 1)[1] for commit in history if commit not in needed])
+
 
 def _read(spark: SparkSession, layout: StructType, paths: Sequence[str]) -> DataFrame:
     if not paths:
@@ -110,6 +122,21 @@ class AppendTable:
         return _read(self.spark, self.layout, paths)
 
 
+def record(rows: DataFrame, root: str) -> DataFrame:
+    """Add the rows to the growing table at ``root``, and return just them as stored."""
+    table, name = AppendTable(rows.sparkSession, root, rows.schema), uuid4().hex
+    table.append(rows, name)
+    return table.read(name)
+
+
+def read_recorded(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that was added to the growing table at ``root``."""
+    paths = [filesystem.literal(commit.path) for commit in Commits(spark, root).history()]
+    if not paths:
+        raise FileNotFoundError(f"nothing is recorded at {root}")
+    return spark.read.parquet(*paths)
+
+
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes from a single writer.
 
@@ -123,7 +150,7 @@ class KeyedTable:
         self.key = list(key)
         self.max_pending = max_pending
         self.commits = Commits(spark, root)
-        self._change_layout = StructType([*layout.fields, StructField(DELETED, BooleanType())])
+        self._change_layout = extended(layout, deleted=BooleanType())
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -138,28 +165,19 @@ class KeyedTable:
             return
         with self.commits.create("changes") as path:
             flagged.to(self._change_layout).write.parquet(path)
-        if len(self._current()[1]) >= self.max_pending:
+        if len(self.commits.in_force()) > self.max_pending:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, pending = self._current()
-        rows = _read(self.spark, self.layout, snapshot)
+        paths = [commit.path for commit in self.commits.in_force()]
+        rows, pending = _read(self.spark, self.layout, paths[:1]), paths[1:]
         if not pending:
             return rows
         changes = self._newest_changes(pending)
         upserts = changes.filter(~F.col(DELETED)).drop(DELETED)
         return rows.join(changes, self.key, "anti").unionByName(upserts).select(*self.layout.names)
 
-    def _current(self) -> tuple[list[str], list[str]]:
-        snapshot, pending = [], []
-        for commit in self.commits.history():
-            if commit.name == SNAPSHOT:
-                snapshot, pending = [commit.path], []
-            else:
-                pending.append(commit.path)
-        return snapshot, pending
-
     def _newest_changes(self, pending: Sequence[str]) -> DataFrame:
         merges = [_read(self.spark, self._change_layout, [path]) for path in pending]
         if len(merges) == 1:

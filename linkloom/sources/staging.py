@@ -1,19 +1,39 @@
 """The folder where the vendor's files wait, listed as a table."""
 
-from datetime import date
+import re
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from linkloom.functions import paths
-from linkloom.schema import LONG, TEXT, TIME, layout
+from linkloom.schema import STAGED_FILES, TEXT, extended
 from linkloom.sources import filesystem
 from linkloom.sources.archive import Retirement
-from linkloom.sources.tables import empty_frame, metadata_frame, pin
+from linkloom.sources.tables import metadata_frame
 
-PART_SUFFIX = r"\.part-[0-9]{5,}\z"
-OBJECTS = layout(uri=TEXT, size_bytes=LONG, modified_millis=LONG)
+PART_SUFFIX = re.compile(r"\.part-[0-9]{5,}\Z")
+LISTING = extended(STAGED_FILES, uris=ArrayType(TEXT))
+EPOCH = datetime(1970, 1, 1)
+
+
+class StoredObject(NamedTuple):
+    """A delivered file, or one part of it, as the storage reports it."""
+
+    uri: str
+    size_bytes: int
+    modified_millis: int
+
+
+def object_columns() -> list[Column]:
+    """The fields of :class:`StoredObject` for each row of a file scan or file stream."""
+    source = F.col("_metadata")
+    fields = source.file_path, source.file_size, F.unix_millis(source.file_modification_time)
+    return [field.alias(name) for field, name in zip(fields, StoredObject._fields)]
 
 
 def file_paths(files: DataFrame) -> list[str]:
@@ -21,6 +41,16 @@ def file_paths(files: DataFrame) -> list[str]:
     return sorted(path for (path,) in files.select("file_path").collect())
 
 
+def object_uris(files: DataFrame) -> list[str]:
+    """Where the files of a listing are stored, part by part."""
+    return [uri for (uris,) in files.select("uris").collect() for uri in uris]
+
+
+def total_bytes(files: DataFrame) -> int:
+    """The size of all files in a listing."""
+    return sum(size for (size,) in files.select("size_bytes").collect())
+
+
 class StagingArea:
     """The files at any depth below ``root/prefix``, named by their path relative to ``root``.
 
@@ -34,53 +64,47 @@ class StagingArea:
         self.spark = spark
         self.root = filesystem.qualified(spark, root).rstrip("/")
         self.folder = filesystem.join(self.root, prefix)
+        self._root_path = filesystem.without_scheme(spark, self.root + "/").rstrip("/") + "/"
 
     def listing(self) -> DataFrame:
-        """One row per file as of now: ``file_path``, ``size_bytes``, ``modified_at`` (UTC) and ``uris``."""
-        landed = F.timestamp_add("MILLISECOND", F.max("modified_millis"), F.lit("1970-01-01").cast(TIME))
-        return pin(
-            self._objects()
-            .groupBy(self.file_path(F.col("uri")).alias("file_path"))
-            .agg(
-                F.sum("size_bytes").alias("size_bytes"),
-                landed.alias("modified_at"),
-                F.collect_list("uri").alias("uris"),
-            )
-        )
+        """One row per file as of now: ``file_path``, ``size_bytes``, ``modified_at`` (UTC) and ``uris``.
+
+        Like the file index of any Spark scan it is held in memory, and stays the same while files come and go.
+        """
+        return self.listing_of(self._objects())
+
+    def listing_of(self, objects: Iterable[StoredObject]) -> DataFrame:
+        """The listing of the files that these objects make up."""
+        parts_by_path: dict[str, list[StoredObject]] = {}
+        for stored in objects:
+            parts_by_path.setdefault(PART_SUFFIX.sub("", self._relative(stored.uri)), []).append(stored)
+        files = []
+        for path, parts in parts_by_path.items():
+            uris, sizes, times = zip(*parts)
+            files.append((path, sum(sizes), EPOCH + timedelta(milliseconds=max(times)), sorted(uris)))
+        return metadata_frame(self.spark, files, LISTING)
 
     def manifest(self, run_date: date) -> DataFrame:
         """Each file's path and size, and whether the run of ``run_date`` may take it."""
         eligible = paths.is_settled(F.col("file_path"), run_date)
         return self.listing().select("file_path", "size_bytes", eligible.alias("eligible"))
 
-    def file_path(self, uri: Column) -> Column:
-        """The name of the file that a URI from Spark's ``_metadata.file_path`` belongs to."""
-        return F.regexp_replace(self._relative(uri), PART_SUFFIX, "")
-
     def release(self, files: DataFrame, retirement: Retirement) -> None:
         """Take these rows of the listing out of staging."""
-        names = files.select(F.explode("uris").alias("uri")).select(self._relative(F.col("uri")))
-        retirement.retire(self.root, [name for (name,) in names.collect()])
+        retirement.retire(self.root, [self._relative(uri) for uri in object_uris(files)])
 
-    def _relative(self, uri: Column) -> Column:
-        _, root = filesystem.resolve(self.spark, self.root + "/")
-        depth = len(root.toUri().getPath().rstrip("/")) + 1
-        encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(depth + 1))
+    def _relative(self, uri: str) -> str:
+        return unquote(urlsplit(uri).path).removeprefix(self._root_path)
 
-    def _objects(self) -> DataFrame:
+    def _objects(self) -> list[StoredObject]:
         if not filesystem.is_folder(self.spark, self.folder):
-            return empty_frame(self.spark, OBJECTS)
+            return []
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         found = reader.load(filesystem.literal(self.folder))
         # No content is read, so a few tasks do, however many bytes the files hold.
-        sized = (
-            found.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
-            .coalesce(self.spark.sparkContext.defaultParallelism)
-            .collect()
-        )
+        described = found.select(*object_columns()).coalesce(self.spark.sparkContext.defaultParallelism)
+        objects = [StoredObject(*row) for row in described.collect()]
         # A scan skips files of zero bytes, but they are in its index and must leave staging too.
-        scanned = {urlsplit(uri).path for uri, _, _ in sized}
+        scanned = {urlsplit(stored.uri).path for stored in objects}
         empty = [uri for uri in found.inputFiles() if urlsplit(uri).path not in scanned]
-        unsized = [(uri, 0, filesystem.modified_millis(self.spark, unquote(uri))) for uri in empty]
-        return metadata_frame(self.spark, [*sized, *unsized], OBJECTS)
+        return objects + [StoredObject(uri, 0, filesystem.modified_millis(self.spark, unquote(uri))) for uri in empty]

@@ -40,8 +40,5 @@ def empty_frame(spark: SparkSession, layout: StructType) -> DataFrame:
 
 
 def pin(files: DataFrame) -> DataFrame:
-    """Evaluate a frame of one row per file now, so that it stays the same while files arrive and leave.
-
-    The rows are kept in memory, like the file index of any Spark scan. Never use this for data rows.
-    """
-    return files.sparkSession.createDataFrame(files.toArrow(), files.schema)
+    """Evaluate a frame of one row per file now, and keep it in memory. Never use this for data rows."""
+    return metadata_frame(files.sparkSession, files.collect(), files.schema)

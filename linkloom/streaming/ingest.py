@@ -7,18 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.columns import instant
-from linkloom.operators.edges import derive_edges, widen, with_provenance
-from linkloom.operators.skew import lookup
-from linkloom.plans.maintenance import append_missing
+from linkloom.operators.edges import with_provenance
 from linkloom.plans.nightly import NightlyJob
 from linkloom.schema import FEED_FILE, ID_FIELDS, TEXT, Process, layout
 from linkloom.sources import filesystem
-from linkloom.sources.audit_trail import utc_now
-from linkloom.sources.feed_files import TSV_OPTIONS
+from linkloom.sources.audit_trail import describe, utc_now
+from linkloom.sources.feed_files import TSV_OPTIONS, scan_feed, with_origin
 from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.staging import file_paths
+from linkloom.sources.staging import StoredObject, file_paths, object_columns, total_bytes
 from linkloom.sources.tables import pin
-from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob, file_stream
 
 log = logging.getLogger(__name__)
@@ -27,22 +24,23 @@ log = logging.getLogger(__name__)
 class StreamingIngest(StreamJob):
     """Ingest each staged file once, as it arrives, into the store and trail of a nightly job.
 
-    A file is known by its path, so a corrected delivery needs a new name. Undated files give no edges;
-    they are listed in ``undated_files`` and stay staged. A malformed row stops the stream before its batch
-    writes anything, as it stops a nightly run, and the stream resumes once the file is repaired.
+    Spark knows a file by its path, so the stream can't take a second delivery under a used name. Such a
+    file stays staged for a nightly run. So do undated files, which are listed in ``undated_files``. A
+    malformed row stops the stream before its batch writes any edge, and is logged as it is by a nightly
+    run; the stream resumes once the file is repaired.
     """
 
     def __init__(self, nightly: NightlyJob, folder: str):
-        super().__init__(nightly.staging.spark, folder)
+        super().__init__(nightly.spark, folder)
         self.nightly = nightly
         self.undated_files = AppendTable(self.spark, self.path("undated_files"), layout(file_path=TEXT))
-        self._name = hashlib.sha256(filesystem.qualified(self.spark, folder).encode()).hexdigest()[:16]
+        digest = hashlib.sha256(filesystem.qualified(self.spark, folder).encode()).hexdigest()
+        self._run_prefix = f"stream-{digest[:16]}-"
 
     def staged_rows(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """The rows of the staged files as a stream, each with the ``uri`` of its file."""
+        """The rows of the staged files as a stream, each with the object it was read from."""
         reader = file_stream(self.spark, FEED_FILE, max_batch_bytes).options(header=True, **TSV_OPTIONS)
-        rows = reader.csv(filesystem.literal(self.nightly.staging.folder))
-        return rows.select(F.col("_metadata.file_path").alias("uri"), *ID_FIELDS)
+        return reader.csv(filesystem.literal(self.nightly.staging.folder)).select(*object_columns(), *ID_FIELDS)
 
     def drain(self, max_batch_bytes: int | None = None) -> None:
         """Ingest whatever is staged, stop, and archive the consumed files.
@@ -50,27 +48,40 @@ class StreamingIngest(StreamJob):
         Files leave staging only once the checkpoint holds their batch, because Spark reads them again to
         repeat an unfinished one.
         """
-        staging = self.nightly.staging
-        waiting = staging.listing()
+        waiting = self.nightly.staging.listing()
         if file_paths(waiting):
             self.catch_up(self.staged_rows(max_batch_bytes))
-            staging.release(waiting.join(self.undated_files.read(), "file_path", "anti"), self.nightly.archive)
+            self._archive_consumed(waiting)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        """Log the batch's files and append their edges. A repeated batch adds only what the store lacks."""
-        job, run_id = self.nightly, f"stream-{self._name}-{number}"
-        named = batch.select("uri").distinct().withColumn("file_path", job.staging.file_path(F.col("uri")))
-        origins = pin(with_provenance(named))
-        dated, undated = origins.filter(F.col("file_date").isNotNull()), origins.filter(F.col("file_date").isNull())
+        """Log the batch's files and append their edges. A file tried before adds only what the store lacks."""
+        job, run_id = self.nightly, f"{self._run_prefix}{number}"
+        files = self._checked_files(batch)
+        dated, undated = files.filter(F.col("file_date").isNotNull()), files.filter(F.col("file_date").isNull())
         if names := file_paths(undated):
             log.warning("no valid date in the name of %s", ", ".join(names))
-            self.undated_files.append(undated.select("file_path").distinct(), run_id)
+            self.undated_files.append(undated, run_id)
 
-        repeated = job.trail.opened.has(run_id)
-        files = dated.select("file_path", "file_date", instant(utc_now()).alias("started_at")).distinct()
-        edges = derive_edges(lookup(batch, dated, "uri", "inner"))
-        with job.trail.logged(Process.INCREMENTAL, files, job.destination, run_id):
-            if repeated:
-                append_missing(job.store, edges)
-            else:
-                job.store.append(widen(materialize(edges)))
+        retrying = job.trail.has_attempted(dated)
+        with job.trail.logged(Process.INCREMENTAL, dated, job.destination, run_id):
+            job.append(with_origin(batch.select("uri", *ID_FIELDS), dated), total_bytes(dated), run_id, retrying)
+
+    def _checked_files(self, batch: DataFrame) -> DataFrame:
+        """The listing of the batch's files with rows. Finding them parses every row, and so checks it."""
+        now = utc_now()
+        try:
+            objects = [StoredObject(*row) for row in batch.select(*StoredObject._fields).distinct().collect()]
+        except Exception as error:
+            self.nightly.trail.reject(Process.INCREMENTAL, now.date(), now, describe(error))
+            raise
+        return with_provenance(self.nightly.staging.listing_of(objects)).withColumn("started_at", instant(now))
+
+    def _archive_consumed(self, waiting: DataFrame) -> None:
+        """Archive the files that the stream logged after they landed, and those that hold no row to log."""
+        job = self.nightly
+        logged = job.trail.opened.read().filter(F.col("run_id").startswith(self._run_prefix))
+        seen = (F.col("file_path") == F.col("source_location")) & (F.col("modified_at") <= F.col("start_time_utc"))
+        job.staging.release(waiting.join(logged, seen, "semi"), job.archive)
+        unlogged = pin(waiting.join(logged, seen, "anti").join(self.undated_files.read(), "file_path", "anti"))
+        if file_paths(unlogged):
+            job.staging.release(scan_feed(unlogged).files.filter(F.col("data_rows") == 0), job.archive)

@@ -21,13 +21,14 @@ def household(name: str) -> str:
 
 
 HOUSEHOLDS = [household(str(n)) for n in range(25)] + [household("📱")]
-ODD_DEVICES = [None, "", " ", "null", "a::b", "::", ":::", "d1:", ":d2", "d1::d1", 'q"uo,te', '"', "back\\", "#1", "1e3"]
-ODD_DEVICES += ["0000-00", " pad ", "gerät", "📱", "\uffee", "x" * 5000, household("0"), "d3::" + household("1")]
+ODD_DEVICES = [None, "", " ", "null", "a::b", "::", ":::", "d1:", ":d2", "d1::d1", 'q"uo,te', '"', "back\\", "#1"]
+ODD_DEVICES += ["1e3", "0000-00", " pad ", "gerät", "📱", "\uffee", "x" * 5000, household("0"), "d3::" + household("1")]
 ODD_INDIVIDUALS = [None, "", "0", "0", "0", "00", "0 ", "X", "é", "📱📱📱", "\uffee", "null", 'a,"b"']
 ODD_HOUSEHOLDS = [None, "", "unmatched", "UNMATCHED ", "hYshort", household("2") + "=", "a::" + household("3"), ":h"]
 
+DATASETS = ["Cookie", "Mobile"]
 FEED_PATHS = [
-    *(f"staging/m_Incr_{dataset}_202403{day}_1.tsv" for dataset in ("Cookie", "Mobile") for day in (10, 11, 14)),
+    *(f"staging/m_Incr_{dataset}_202403{day}_1.tsv" for dataset in DATASETS for day in (10, 11, 14)),
     "staging/m_Incr_Cookie_20240311_copy (1)+%41[a]{b}*.tsv",
     "staging/m_Incr_cookie_20240229_1.tsv__",
     "staging/m_Incr__20240312_1.tsv",
@@ -39,6 +40,7 @@ FEED_PATHS = [
     "elsewhere/m_Incr_Cookie_20240309_1.tsv",
     "20240308_1.tsv",
 ]
+BLANK_ROW_PATH = "staging/m_Incr_Cookie_20240312_blank.tsv"
 ROWLESS_PATHS = [
     "staging/delivery.done",
     "staging/m_Incr_Cookie_20240230_1.tsv",
@@ -52,7 +54,7 @@ ROWLESS_PATHS = [
     "",
 ]
 REFRESH_PATHS = [
-    *(f"refresh/m_Full_{dataset}_2024{day}_1.tsv" for dataset in ("Cookie", "Mobile") for day in ("0120", "0211", "0305")),
+    *(f"refresh/m_Full_{dataset}_2024{day}_1.tsv" for dataset in DATASETS for day in ("0120", "0211", "0305")),
     "20240305_1.tsv",
     "refresh/undated.tsv",
 ]
@@ -64,12 +66,11 @@ def _feed_row(rng: random.Random) -> tuple:
 
     person = rng.randrange(150)
     home = HOUSEHOLDS[person % len(HOUSEHOLDS)] if person < 40 else "UNMATCHED"
-    row = (
+    return (
         pick([f"d{person}", f"d{person // 2}", "kiosk"], ODD_DEVICES),
         pick([f"XY{person}"], ODD_INDIVIDUALS),
         pick([home], ODD_HOUSEHOLDS + HOUSEHOLDS[:2]),
     )
-    return row if "".join(filter(None, row)).strip() else _feed_row(rng)
 
 
 def _feed_rows(rng: random.Random) -> list[tuple]:
@@ -77,13 +78,14 @@ def _feed_rows(rng: random.Random) -> list[tuple]:
     first = [row[1:] for row in rows if row[0] == FEED_PATHS[0]]
     for name, copied in (("again", first * 2), ("thrice", first), ("half", first[::2]), ("one", first[:1])):
         rows += [(f"staging/m_Incr_Cookie_20240310_{name}.tsv", *ids) for ids in copied]
-    return rows + rows[:50]
+    blanks = [(FEED_PATHS[1], None, " ", ""), (FEED_PATHS[1], " ", " ", " "), (BLANK_ROW_PATH, None, None, None)]
+    return rows + rows[:50] + blanks
 
 
 def _staged_files(rng: random.Random) -> list[tuple]:
     start = datetime(2024, 3, 15, 2)
     offsets = [timedelta(0), timedelta(microseconds=1), timedelta(hours=-2), timedelta(hours=4), timedelta(days=-3)]
-    paths = [*FEED_PATHS, *ROWLESS_PATHS, *REFRESH_PATHS, "staging/m_Incr_Cookie_20240310_half.tsv"]
+    paths = [*FEED_PATHS, *ROWLESS_PATHS, *REFRESH_PATHS, BLANK_ROW_PATH, "staging/m_Incr_Cookie_20240310_half.tsv"]
     return [(path, rng.choice([0, 1, 2**27, 2**27 + 1, 2**40]), start + rng.choice(offsets)) for path in paths]
 
 
@@ -121,7 +123,8 @@ def stored_edge(individual: str, node: str, day: date, action: str | None = None
 def _stored_edges(rng: random.Random) -> list[tuple]:
     days = [date(2024, 2, 5) + timedelta(n) for n in (0, 1, 2, 6, 9, 10, 11, 15, 20, 21, 26, 27, 28, 29, 34, 35)]
     odd_people = ["", "LV", "LV0 ", " LVXY1", "LV📱", "LV\uffee", "NMd1", 'LVa,"b"', "LVtwo\nlines"]
-    odd_nodes = ["", "NM", "MBnull", "MB00-0", "NMHYx", "NMUnMatched", "NM pad", "LVXY1", "NM📱", "NM\uffee", "MB\\", "NMa\r"]
+    odd_nodes = ["", "NM", "MBnull", "MB00-0", "NMHYx", "NMUnMatched", "NM pad", "LVXY1"]
+    odd_nodes += ["NM📱", "NM\uffee", "MB\\", "NMa\r"]
     links = [(f"LVXY{n}", f"{provider}d{rng.choice([n, n, n // 2])}") for n in range(150) for provider in ("NM", "MB")]
     links += [(f"LVXY{n}", f"NMkiosk{size}") for size in (9, 10, 11, 12, 40) for n in rng.sample(range(150), size)]
     links += [(f"LVchain{n + step}", f"MBchain{n}") for n in range(45) for step in (0, 1)]
@@ -133,26 +136,29 @@ def _stored_edges(rng: random.Random) -> list[tuple]:
     rows += [stored_edge("LV0", "NMnever", days[0])]
     for row in rng.sample(rows, 40):
         custom, kind = rng.choice([None, "", row[5]]), rng.choice(["COOKIE", "DEVICE", ""])
-        rows.append((*row[:5], custom, *row[6:8], kind, row[9], rng.choice([row[10], "merge", "detach", "Merge/1", ""])))
+        action = rng.choice([row[10], "merge", "detach", "Merge/1", ""])
+        rows.append((*row[:5], custom, *row[6:8], kind, row[9], action))
     return rows
 
 
 def _audit_tables(rng: random.Random) -> dict[str, list[tuple]]:
-    starts = [datetime(2024, 3, day, 2) + timedelta(microseconds=shift) for day in (10, 24) for shift in (-1, 0, 700_000)]
+    shifts = [timedelta(microseconds=shift) for shift in (-1, 0, 700_000)]
+    starts = [datetime(2024, 3, day, 2) + shift for day in (10, 24) for shift in shifts]
     times = [*starts, datetime(2024, 3, 24, 3, 0, 0, 500_000), datetime(2024, 2, 5)]
+    sources = [None, "", *FEED_PATHS, *REFRESH_PATHS[:2], "gone/m_Incr_TV_20240301_1"]
     entries = []
     for entry in range(-2, 160):
         parent = entry - 1 if 100 < entry < 140 else rng.choice([None, 0, 0, 999, entry, rng.randrange(160)])
         parent = {150: 151, 151: 152, 152: 150, 153: 152}.get(entry, parent)
-        places = rng.choice([None, "", *FEED_PATHS, *REFRESH_PATHS[:2], "gone/m_Incr_TV_20240301_1"]), rng.choice([None, "", "sor/"])
+        places = rng.choice(sources), rng.choice([None, "", "sor/"])
         clock = rng.choice([None, *times]), rng.choice(starts), rng.choice([None, *times])
-        entries.append((entry, *places, 0, None, *clock, rng.choice([0, 1, 2, 2, 2, 3, 4, 5]), rng.choice([1, 2, 2, 2, 3, 3, 4]), parent, 0))
+        process, status = rng.choice([0, 1, 2, 2, 2, 3, 4, 5]), rng.choice([1, 2, 2, 2, 3, 3, 4])
+        entries.append((entry, *places, 0, None, *clock, process, status, parent, 0))
     messages = [None, "", " Disk 12 full ", "DISK 7 FULL\nat line 3", "Ärger ٣\t", "\nlate", "📱", "\uffee"]
-    return {
-        "process_log": entries,
-        "process_detail_log": [(n, rng.randrange(170), rng.choice([1, 2, 3, 3]), rng.choice(messages)) for n in range(200)],
-        "status_updates": [(rng.randrange(170), rng.choice([1, 2, 3, 3]), rng.choice(times), rng.choice(messages)) for _ in range(400)],
-    }
+    codes = [1, 2, 3, 3]
+    details = [(n, rng.randrange(170), rng.choice(codes), rng.choice(messages)) for n in range(200)]
+    updates = [(rng.randrange(170), rng.choice(codes), rng.choice(times), rng.choice(messages)) for _ in range(400)]
+    return {"process_log": entries, "process_detail_log": details, "status_updates": updates}
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:

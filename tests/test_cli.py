@@ -1,23 +1,35 @@
 """A bucket's life through the command line. The delivered files are made up."""
 
-from linkloom.cli import main
-from linkloom.plans.graph_load import LinkTable
+import pytest
+
+from linkloom.cli.main import main
+from linkloom.plans.graph_load import ClusterTable, LinkTable
 from linkloom.plans.refresh import refreshed_edges
-from linkloom.schema import LINK
+from linkloom.schema import LINK, NODE
 from linkloom.sources.edge_store import EdgeStore
+from linkloom.sources.result_tables import read_published
 from tests.support import deliver, rows, visible_files
 
 
-def test_ingest_maintain_export_and_query(spark, tmp_path, capsys):
-    bucket = tmp_path / "bucket"
-
-    def run(command: str, *options: str) -> str:
-        assert main([command, str(bucket), *options]) == 0
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    def run_command(command: str, *options: str) -> str:
+        assert main([command, str(tmp_path / "bucket"), *options]) == 0
         return capsys.readouterr().out
 
-    def stage(dated: int, *lines: str) -> None:
-        deliver(bucket / f"staging/m_Incr_Cookie_2024030{dated}_1.tsv", *lines)
+    return run_command
+
+
+@pytest.fixture
+def stage(tmp_path):
+    def stage_file(dated: int, *lines: str) -> None:
+        deliver(tmp_path / f"bucket/staging/m_Incr_Cookie_2024030{dated}_1.tsv", *lines)
+
+    return stage_file
+
 
+def test_ingest_maintain_export_and_query(spark, tmp_path, run, stage):
+    bucket = tmp_path / "bucket"
     stage(1, "a\tXY1\tUNMATCHED", "b\tXY1\tUNMATCHED")
     assert "success, 1 files taken, 2 edges appended" in run("nightly", "--run-date", "2024-03-02")
     stage(2, "a\t0\tUNMATCHED")
@@ -33,6 +45,7 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, capsys):
     live = [("LVXY1", "NMb"), ("LVXY2", "NMc")]
     assert rows(EdgeStore(spark, str(bucket / "sor/LV/incr")).read(), *LINK) == [("LV0", "NMa"), *live]
 
+    deliver(bucket / "refresh/m_Full_Cookie_20240204_1.tsv", "an older snapshot is never opened")
     deliver(bucket / "refresh/m_Full_Cookie_20240304_1.tsv", "b\tXY1\tUNMATCHED")
     run("refresh")
     assert rows(refreshed_edges(spark, str(bucket / "sor")), *LINK) == live[:1]
@@ -46,9 +59,39 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(str(tmp_path / "drift"))) == [(*live[1], "stale_in_store")]
 
 
-def test_a_rejected_run_ends_with_status_one(spark, tmp_path):
-    deliver(tmp_path / "staging/m_Incr_Cookie_20240301_1.tsv", "cut")
-    assert main(["nightly", str(tmp_path)]) == 1
+def test_inspect_repair_and_publish(spark, tmp_path, run, stage):
+    stage(1, "a\tXY1\t", "a\tXY2\tUNMATCHED")
+    stage(2, "a\tXY1\tUNMATCHED")
+    assert run("manifest", "--run-date", "2024-03-02").split()[5::3] == ["True", "False"]
+    run("nightly")
+    assert run("runs").endswith("success\n")
+    assert len(run("close-abandoned").splitlines()) == 1
+    assert run("purge", "--output", str(tmp_path / "purged")) == "1 edges purged\n"
+    assert "2024-03-01\tmerge\t2\t1" in run("retain", "--keep-from", "2024-03-03")
+    run("load-clusters", "--state", str(tmp_path / "clusters"))
+    assert rows(ClusterTable(spark, str(tmp_path / "clusters")).assignment.read(), "cluster_id") == [("LVXY1",)] * 2
+
+    published = str(tmp_path / "suppressed")
+    run("suppress", "--output", published)
+    stage(3, "a\t0\tUNMATCHED")
+    run("suppress", "--output", published)
+    run("shelve", "--table", published)
+    assert rows(read_published(spark, published), NODE, "pending") == [("NMa", True)]
+    assert len(list((tmp_path / "suppressed").iterdir())) == 1
+
+
+def test_a_rejected_run_ends_with_status_one_and_can_be_explained(tmp_path, run, stage):
+    stage(1, "a\tXY1\tUNMATCHED", "cut")
+    assert main(["nightly", str(tmp_path / "bucket")]) == 1
+    assert "1 file(s) with rows without exactly three fields" in run("failures")
+    assert dict(zip(*map(str.split, run("validate").splitlines())))["first_malformed_line"] == "3"
+
+
+def test_a_query_takes_its_parameters_from_options_or_a_file(spark, odd_dir, tmp_path):
+    (tmp_path / "options").write_text("--run-date=2024-03-11\n")
+    assert main(["query", "eligible_files", odd_dir, f"@{tmp_path / 'options'}", f"--output={tmp_path / 'out'}"]) == 0
+    taken = "".join(path for (path,) in rows(spark.read.parquet(str(tmp_path / "out")), "file_path"))
+    assert "20240325" in taken and "20240311" not in taken
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

@@ -1,13 +1,19 @@
 """The cluster and reach queries against brute force."""
 
 from collections import Counter, defaultdict
+from itertools import chain
+from operator import attrgetter
 
-from linkloom.operators.clusters import split_oversized
+import pytest
+
+from linkloom.operators.clusters import carry_person_ids, split_oversized
 from linkloom.operators.links import live_links
-from linkloom.plans.graph_load import ClusterTable
+from linkloom.plans.graph_load import ASSIGNMENT, ClusterTable
 from linkloom.queries import clusters, optouts
 from linkloom.queries.common import HOUSED_SQL, PERSON_SQL, live_sql
 from linkloom.queries.links import LAST_LOADED
+from linkloom.schema import INDIVIDUAL, LINK, TEXT, layout
+from linkloom.sources.tables import metadata_frame
 from tests import brute_force
 from tests.support import edge_frame, rows, sql_rows
 
@@ -28,8 +34,9 @@ def test_identity_clusters(spark, data_dir):
 def test_identity_cluster_changes(spark, data_dir):
     old = brute_force.identity_clusters(live(data_dir, f"edge_date <= DATE '{LAST_LOADED}'"))
     new = brute_force.identity_clusters(live(data_dir))
+    kinds = {(False, True): "entered", (True, False): "left", (True, True): "moved"}
     expected = [
-        (person, old.get(person), new.get(person), "entered" if person not in old else "moved" if person in new else "left")
+        (person, old.get(person), new.get(person), kinds[person in old, person in new])
         for person in sorted(old | new)
         if old.get(person) != new.get(person)
     ]
@@ -50,10 +57,53 @@ def test_updated_clusters_equal_a_rebuild_as_a_node_turns_public_and_private_aga
     assert rows(table.assignment.read()) == [("LVb", "LVb"), ("LVj", "LVb"), ("LVz", "LVb")]
 
 
+@pytest.mark.parametrize("stopped_at", ["assignment", "graph.links"])
+def test_an_update_that_was_cut_short_is_finished_by_repeating_it(spark, tmp_path, monkeypatch, stopped_at):
+    def stop(_):
+        raise OSError("stopped")
+
+    table = ClusterTable(spark, str(tmp_path))
+    table.rebuild(edge_frame(spark, [("LVa", "NMab", 1), ("LVb", "NMab", 1), ("LVc", "NMc", 1)]))
+    arriving = edge_frame(spark, [("LV0", "NMab", 2), ("LVb", "NMc", 2)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(attrgetter(stopped_at)(table), "merge", stop)
+        table.apply(arriving)
+    table.apply(arriving)
+    assert rows(table.assignment.read()) == [("LVb", "LVb"), ("LVc", "LVb")]
+    assert rows(table.graph.links.read(), *LINK) == [("LVb", "NMc"), ("LVc", "NMc")]
+
+
+def test_the_larger_part_keeps_the_person_id_through_a_split_or_a_join(spark):
+    before = dict(a="split", b="split", c="split", d="small", e="large", f="large", gone="gone")
+    after = dict(a="a", b="b", c="b", d="d", e="d", f="d", new="new")
+    previous = metadata_frame(spark, before.items(), layout(node_x_id_val=TEXT, person_id=TEXT))
+    carried = carry_person_ids(previous, metadata_frame(spark, after.items(), ASSIGNMENT), "second")
+    person = dict(rows(carried, INDIVIDUAL, "person_id"))
+    assert [person[name] for name in "bcdef"] == ["split", "split", "large", "large", "large"]
+    assert len({person["a"], person["new"]} - set(before.values())) == 2
+
+
+def test_person_ids_match_clusters_one_to_one_and_go_to_the_main_heir(spark, data_dir):
+    old = brute_force.identity_clusters(live(data_dir, f"edge_date <= DATE '{LAST_LOADED}'"))
+    new = brute_force.identity_clusters(live(data_dir))
+    result = rows(clusters.stable_person_ids(spark, data_dir))
+    assert [row[:2] for row in result] == sorted(new.items())
+    old_ids = {(old[person], previous) for person, _, _, previous in result if person in old}
+    new_ids = {(cluster, current) for _, cluster, current, _ in result}
+    for ids in (old_ids, new_ids):
+        assert len(ids) == len(dict(ids)) == len(set(dict(ids).values()))
+
+    overlaps = Counter((previous, cluster) for _, cluster, _, previous in result if previous)
+    heirs, inherited = {}, {}
+    for previous, cluster in sorted(overlaps, key=lambda pair: (-overlaps[pair], pair)):
+        if heirs.setdefault(previous, cluster) == cluster:
+            inherited.setdefault(cluster, previous)
+    assert {cluster: current for cluster, current in new_ids if current in heirs} == inherited
+
+
 def test_household_clusters(spark, data_dir):
-    seen = sql_rows(
-        data_dir, f"SELECT individual_id, device_id, if({HOUSED_SQL}, household_id, NULL) FROM feed_rows WHERE {PERSON_SQL}"
-    )
+    sql = f"SELECT individual_id, device_id, if({HOUSED_SQL}, household_id, NULL) FROM feed_rows WHERE {PERSON_SQL}"
+    seen = sql_rows(data_dir, sql)
     devices = brute_force.private_holders((person, device) for person, device, _ in seen if device)
     homes = defaultdict(set)
     for person, _, home in seen:
@@ -67,13 +117,13 @@ def test_household_clusters(spark, data_dir):
 
 def test_dense_identity_core(spark, data_dir):
     edges = [(("X", individual), ("Y", node)) for individual, node in live(data_dir)]
-    degree, core_degree = (Counter(end for edge in kept for end in edge) for kept in (edges, brute_force.core(edges, 3)))
+    degree, core_degree = Counter(chain(*edges)), Counter(chain(*brute_force.core(edges, 3)))
     expected = sorted((*vertex, inside, degree[vertex]) for vertex, inside in core_degree.items())
     assert rows(clusters.dense_identity_core(spark, data_dir)) == expected
 
 
 def test_optout_reach(spark, data_dir):
-    links = sql_rows(data_dir, "SELECT DISTINCT node_x_id_val, node_y_id_val FROM stored_edges WHERE edge_type = 'merge'")
+    links = sql_rows(data_dir, "SELECT node_x_id_val, node_y_id_val FROM stored_edges WHERE edge_type = 'merge'")
     sources = sql_rows(data_dir, "SELECT node_y_id_val FROM stored_edges WHERE edge_type = 'detach'")
     holders = brute_force.private_holders(links)
     held = defaultdict(set)
@@ -90,7 +140,8 @@ def test_every_oversized_cluster_is_split_into_small_connected_communities(spark
     cluster = brute_force.identity_clusters(links)
     size = Counter(cluster.values())
     result = rows(clusters.oversized_cluster_split(spark, data_dir))
-    assert [row[:3] for row in result] == sorted((x, name, size[name]) for x, name in cluster.items() if size[name] > 10)
+    oversized = [(person, name, size[name]) for person, name in cluster.items() if size[name] > 10]
+    assert [row[:3] for row in result] == sorted(oversized)
 
     communities = defaultdict(set)
     for person, _, _, name, members in result:

@@ -92,8 +92,8 @@ def test_clean_reading_has_no_false_nodes_and_explains_each_rejection(spark):
         (COOKIES, None, "XY1", HOME),
         (COOKIES, HOME, "XY1", HOME),
     ]
-    described = with_provenance(feed_frame(spark, feed))
-    edges, rejected = clean_edges(described), unusable_rows(described)
+    frame = feed_frame(spark, feed)
+    edges, rejected = clean_edges(dated_rows(frame)), unusable_rows(with_provenance(frame))
     assert rows(edges, *LINK) == [("LVXY1", "NMa"), ("LVXY1", "NMb")]
     reasons = [(None, "no_node"), ("c", "undated_file"), ("d", "no_individual"), (HOME, "no_node")]
     assert rows(rejected, "device_id", "reason") == reasons

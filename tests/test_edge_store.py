@@ -10,6 +10,7 @@ from linkloom.plans import maintenance
 from linkloom.schema import EDGE_KEY, EDGES, LINK
 from linkloom.sources.archive import Archive
 from linkloom.sources.edge_store import EdgeStore
+from linkloom.sources.result_tables import read_recorded
 from linkloom.sources.tables import metadata_frame, read_table
 from tests.odd_tables import stored_edge
 from tests.support import day, edge_frame, rows, visible_files
@@ -33,7 +34,8 @@ def archive(spark, tmp_path) -> Archive:
 def test_files_are_headed_csv_of_nine_columns_in_date_and_type_folders(spark, store, tmp_path):
     store.append(edge_frame(spark, [("LVXY1", 'NMa,"b"', 1), ("LV0", "MBc", 2)]))
     merge_file, detach_file = visible_files(tmp_path / "store")
-    assert merge_file.startswith("date=2024-03-01/type=merge/") and detach_file.startswith("date=2024-03-02/type=detach/")
+    assert merge_file.startswith("date=2024-03-01/type=merge/")
+    assert detach_file.startswith("date=2024-03-02/type=detach/")
     assert (tmp_path / "store" / merge_file).read_text() == f'{HEADER}\nLV,LVXY1,INDL,LV,DT,XY,NM,"NMa,""b""",COOKIE\n'
 
 
@@ -111,6 +113,7 @@ def test_erasure_leaves_no_erased_row_in_any_file_of_the_store(spark, store, arc
     assert not any("LVgone" in (tmp_path / "store" / name).read_text() for name in files)
     assert rows(maintenance.erase_opted_out(store, receipts, archive)) == []
     assert visible_files(tmp_path / "store") == files
+    assert rows(read_recorded(spark, receipts)) == [(day(1), 2), (day(2), 1)]
 
 
 def test_retention_keeps_the_live_links_and_a_second_pass_changes_nothing(spark, data_dir):
@@ -118,3 +121,26 @@ def test_retention_keeps_the_live_links_and_a_second_pass_changes_nothing(spark,
     kept = retained_edges(edges, day(-5))
     assert rows(live_links(kept), *LINK, "last_seen") == rows(live_links(edges), *LINK, "last_seen")
     assert rows(retained_edges(kept, day(-5))) == rows(kept)
+
+
+def test_retention_in_place_rewrites_only_the_partitions_that_shrink(spark, store, archive):
+    kept = [("LVa", "NMa", 2), ("LV0", "NMb", 3), ("LVc", "NMc", 1), ("LVa", "NMa", 5), ("LVa", "NMa", 5)]
+    store.append(edge_frame(spark, [("LVa", "NMa", 1), ("LVb", "NMb", 1), ("LV0", "NMb", 2), *kept]))
+    untouched = {part: names for part, names in store.files().items() if part >= (day(2), "merge")}
+    assert rows(maintenance.apply_retention(store, day(4), archive)) == [
+        (day(1), "merge", 3, 1),
+        (day(2), "detach", 1, 0),
+        (day(2), "merge", 1, 1),
+        (day(3), "detach", 1, 1),
+    ]
+    assert rows(store.read()) == rows(edge_frame(spark, kept))
+    assert untouched.items() <= store.files().items()
+
+
+def test_purged_edges_gather_in_the_quarantine(spark, store, archive, tmp_path):
+    false_edges, quarantine = [("LVa", "NMnull", 1), ("LVa", "MBhYshort", 2)], str(tmp_path / "quarantine")
+    for edge in false_edges:
+        store.append(edge_frame(spark, [edge, ("LVa", "NMreal", 1)]))
+        assert rows(maintenance.purge_false_nodes(store, quarantine, archive)) == rows(edge_frame(spark, [edge]))
+    assert rows(store.read(), *LINK) == [("LVa", "NMreal")] * 2
+    assert rows(read_recorded(spark, quarantine)) == rows(edge_frame(spark, false_edges))

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ def test_rolling_reach(spark, tables):
     calendar = [days[0] + timedelta(n) for n in range((days[-1] - days[0]).days + 1)] if days else []
 
     result = rows(estimates.approx_rolling_reach(spark, tables))
-    assert [row[:2] for row in result] == [(kind, day) for kind in sorted({row[0] for row in merged}) for day in calendar]
+    assert [row[:2] for row in result] == list(product(sorted({row[0] for row in merged}), calendar))
     for kind, day, people, nodes in result:
         week = weeks[kind, day]
         assert near(people, len({x for x, _ in week})) and near(nodes, len({y for _, y in week}))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from linkloom.operators.individuals import cross_device_pairs
 from linkloom.operators.links import resolve_events
 from linkloom.plans.audit_upkeep import consolidate
-from linkloom.plans.graph_load import LinkTable, check_ends, export_graph, load_increment
+from linkloom.plans.graph_load import LinkTable, check_ends, export_graph, load_increment, load_ingested
+from linkloom.plans.nightly import NightlyJob
 from linkloom.plans.refresh import refresh, refreshed_edges
 from linkloom.plans.side_outputs import colocate, quarantine_lines
 from linkloom.queries.deliveries import JUDGED_LINES_SQL
@@ -18,7 +19,7 @@ from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.result_tables import published_folder, read_published
 from linkloom.sources.tables import metadata_frame, read_table
-from tests.support import assert_matches_sql, day, edge_frame, feed_frame, rows
+from tests.support import assert_matches_sql, day, deliver, edge_frame, feed_frame, rows
 
 OLD, NEW = "refresh/m_Full_Cookie_20240301_1.tsv", "refresh/m_Full_Cookie_20240308_1.tsv"
 
@@ -75,6 +76,21 @@ def test_increments_in_any_order_equal_a_rebuild_and_apply_once(spark, odd_dir,
     assert logged(trail) == [("sor/", 4, 2)] * 2
 
 
+def test_a_load_finds_a_late_file_through_the_trail_and_reads_no_other_date(spark, tmp_path):
+    job, table = NightlyJob.at(spark, str(tmp_path)), LinkTable(spark, str(tmp_path / "links"))
+
+    def ingest_and_load(dated: str, line: str) -> None:
+        deliver(tmp_path / f"staging/m_Incr_Cookie_{dated}_1.tsv", line)
+        job.run(day(25))
+        load_ingested(table, job.store, job.destination, job.trail)
+
+    ingest_and_load("20240320", "new\tXY1\tUNMATCHED")
+    # A made-up damaged file, on which any reading of this date would fail.
+    deliver(tmp_path / "sor/LV/incr/date=2024-03-20/type=merge/damaged.csv.gz")
+    ingest_and_load("20240301", "late\tXY1\tUNMATCHED")
+    assert rows(table.links.read()) == [("LVXY1", "NMlate", day(1)), ("LVXY1", "NMnew", day(20))]
+
+
 def test_consolidation_details_new_failures_and_sets_unknown_changes_aside(spark, tmp_path, trail):
     start, end = datetime(2024, 3, 1, 2), datetime(2024, 3, 1, 3)
     entries = [(entry, "in", "out", 7, 8, start, start, start, 2, status, 0, 9) for entry, status in ((1, 1), (2, 3))]
@@ -110,7 +126,8 @@ def test_tiling_does_not_change_the_match_table(spark, data_dir):
 
 
 def test_events_get_the_owner_of_their_own_day(spark):
-    history = [("LVb", "NMa", 2), ("LVa", "NMa", 2), ("LVc", "NMa", 4), ("LVc", "NMa", 6), ("LV0", "NMa", 6), ("LVd", "NMa", 8)]
+    holders = [("LVb", 2), ("LVa", 2), ("LVc", 4), ("LVc", 6), ("LV0", 6), ("LVd", 8)]
+    history = [(individual, "NMa", number) for individual, number in holders]
     expected = [
         ("NMa", None, None, "unknown"),
         ("NMa", day(1), None, "unknown"),

@@ -5,7 +5,9 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from linkloom.plans import run_reports
 from linkloom.plans.catch_up import replay_backlog, run_deliveries
 from linkloom.plans.nightly import NightlyJob, Outcome, run_nightly
 from linkloom.schema import DETACH, EDGE_KEY, LogType, Status
@@ -45,7 +47,8 @@ def test_a_successful_run_appends_logs_and_archives(job, tmp_path):
 
     entries = job.trail.entries()
     assert rows(entries.drop("process_log_id", "end_time_utc")) == [
-        (path, "sor/", 0, 0, datetime(2024, 3, dated), START, 2, 2, 0, 0) for path, dated in ((COOKIES, 23), (PHONES, 24))
+        (path, "sor/", 0, 0, datetime(2024, 3, dated), START, 2, 2, 0, 0)
+        for path, dated in ((COOKIES, 23), (PHONES, 24))
     ]
     assert len(set(rows(entries, "process_log_id"))) == 2
     assert all(end >= START for (end,) in rows(entries, "end_time_utc"))
@@ -144,8 +147,11 @@ def test_one_delivery_failing_does_not_stop_the_others(spark, tmp_path):
     for folder, line in (("a", "cut"), ("b", "c1\tXY1\tUNMATCHED"), ("b/inner", "c2\tXY1\tUNMATCHED")):
         deliver(tmp_path / "inbox" / folder / "m_Incr_Cookie_20240323_1.tsv", line)
     job = NightlyJob.at(spark, str(tmp_path), staging="inbox")
-    outcomes = {folder: report.outcome for folder, report in run_deliveries(job, RUN_DATE).items()}
-    assert outcomes == {"inbox/a": "malformed_row", "inbox/b": "success", "inbox/b/inner": "success"}
+    assert rows(run_reports.delivery_outcomes(job, run_deliveries(job, RUN_DATE))) == [
+        ("inbox/a", "malformed_row", 1, 1, 1, 1),
+        ("inbox/b", "success", 1, 1, 0, 0),
+        ("inbox/b/inner", "success", 1, 1, 0, 0),
+    ]
     assert rows(job.store.read(), "node_y_id_val") == [("NMc1",), ("NMc2",)]
     assert visible_files(tmp_path / "inbox") == ["a/m_Incr_Cookie_20240323_1.tsv"]
 
@@ -170,7 +176,27 @@ def test_a_backlog_goes_to_the_runs_that_were_due(spark, tmp_path):
     assert report.run.appended == ((day(11), day(10), "merge", 1), (day(12), day(10), "merge", 1))
     assert job.store.read().count() == 2
     starts = rows(job.trail.entries(), "source_location", "start_time_utc")
-    assert {path.rpartition("_")[2]: start.day for path, start in starts} == {"on-time": 11, "same-night": 11, "just-late": 12}
+    nights = {path.rpartition("_")[2]: start.day for path, start in starts}
+    assert nights == {"on-time": 11, "same-night": 11, "just-late": 12}
     assert report.undated == ["staging/m_Incr_Cookie_undated_1"]
     assert report.refused == ["staging/m_Incr_Cookie_20240310_cut"]
     assert len(visible_files(tmp_path / "staging")) == 3
+
+
+def test_with_a_quarantine_false_nodes_stay_out_and_unusable_rows_are_kept(spark, tmp_path):
+    deliver(tmp_path / COOKIES, "c1\tXY1\t", "\tXY2\thYshort", "c3\t\tUNMATCHED")
+    job = NightlyJob.at(spark, str(tmp_path), quarantine="quarantine/")
+    assert job.run(RUN_DATE).outcome == Outcome.SUCCESS
+    assert rows(job.store.read(), *EDGE_KEY) == [("LVXY1", "NMc1", day(23), "merge")]
+    assert rows(job.quarantine.read(), "device_id", "reason") == [(None, "no_node"), ("c3", "no_individual")]
+
+
+def test_reports_show_what_a_failure_and_its_retry_left(job, tmp_path):
+    files = job.staging.listing().select("file_path").filter(F.col("file_path").isin(COOKIES, TODAY))
+    (tmp_path / "blocked").touch()
+    error = NightlyJob.at(job.spark, str(tmp_path), destination="blocked/").run(RUN_DATE, START).error
+    assert rows(run_reports.failed_files(job))[0] == (COOKIES, datetime(2024, 3, 23), 3, 1, 3, error, True)
+    assert rows(run_reports.rejections(job)) == []
+    job.run(RUN_DATE)
+    assert rows(run_reports.failed_files(job), "still_staged") == [(False,)] * 2
+    assert rows(run_reports.consumption(job, files)) == [(COOKIES, False, 2), (TODAY, True, 0)]

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linkloom.plans.nightly import NightlyJob
-from linkloom.schema import EDGE_KEY, STAGED_FILES, STATUS_UPDATES
+from linkloom.plans.run_reports import rejections
+from linkloom.schema import EDGE_KEY, NODE, STAGED_FILES, STATUS_UPDATES
 from linkloom.sources.tables import metadata_frame
 from linkloom.streaming.audit import AuditState
 from linkloom.streaming.edges import LiveLinks, RelinkAlerts
@@ -70,16 +71,33 @@ def test_a_malformed_row_stops_the_ingest_until_its_file_is_repaired(spark, tmp_
     with pytest.raises(StreamingQueryException):
         job.drain()
     assert rows(job.nightly.store.read()) == []
+    ((message,),) = rows(rejections(job.nightly), "log_description")
+    assert COOKIES in message
     deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\tXY1\tUNMATCHED")
     job.drain()
     assert job.nightly.store.read().count() == 2
 
 
+def test_a_second_delivery_under_a_used_name_is_left_for_a_nightly_run(spark, tmp_path):
+    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"))
+    deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED")
+    deliver(tmp_path / PHONES)
+    job.drain()
+    assert visible_files(tmp_path / "staging") == []
+    deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\tXY1\tUNMATCHED")
+    deliver(tmp_path / PHONES, "p1\tXY1\tUNMATCHED")
+    job.drain()
+    assert len(visible_files(tmp_path / "staging")) == 2
+    job.nightly.run(day(25))
+    assert rows(job.nightly.store.read(), NODE) == [("MBp1",), ("NMc1",), ("NMc2",)]
+
+
 def test_new_links_are_emitted_once(spark, tmp_path):
     stored = edge_frame(spark, [("LVXY1", "NMknown", 1), ("LV0", "NMnew", 1)])
     first = [(COOKIES, "known::new", "XY1", "UNMATCHED"), (COOKIES, "gone", "0", "UNMATCHED")]
     second = [*first, ("undated", "new", "XY1", "UNMATCHED")]
-    job = run_with_stops(tmp_path, lambda folder: NewLinks(folder, stored), feed_frame(spark, first), feed_frame(spark, second))
+    arrivals = feed_frame(spark, first), feed_frame(spark, second)
+    job = run_with_stops(tmp_path, lambda folder: NewLinks(folder, stored), *arrivals)
     assert rows(job.new_links.read()) == [("LVXY1", "MBnew", "DEVICE"), ("LVXY1", "NMnew", "COOKIE")]
 
 
@@ -89,7 +107,8 @@ def test_live_links_go_by_dates_not_by_arrival(spark, tmp_path):
         [("LVa", "NMa", 5), ("LV0", "NMb", 6), ("LVc", "NMc", 3), ("LV0", "NMd", 1)],
         [("LV0", "NMb", 2), ("LVc", "NMc", 2), ("LVe", "NMd", 2), ("LVd", "NMd", 1)],
     )
-    job = run_with_stops(tmp_path, lambda folder: LiveLinks(spark, folder), *(edge_frame(spark, a) for a in arrivals))
+    frames = (edge_frame(spark, arrival) for arrival in arrivals)
+    job = run_with_stops(tmp_path, lambda folder: LiveLinks(spark, folder), *frames)
     expected = [("LVb", "NMb", day(7), day(6)), ("LVc", "NMc", day(3), None), ("LVe", "NMd", day(2), day(1))]
     assert rows(job.table.read()) == expected
 
@@ -111,7 +130,8 @@ def test_an_alert_is_raised_once_whichever_edge_comes_first(spark, tmp_path):
         [("LVa", "NMa", 8), ("LV0", "NMa", 1)],
         [("LV0", "NMb", 2), ("LV0", "NMb", 8), ("LVa", "NMa", 8)],
     )
-    job = run_with_stops(tmp_path, lambda folder: RelinkAlerts(spark, folder), *(edge_frame(spark, a) for a in arrivals))
+    frames = (edge_frame(spark, arrival) for arrival in arrivals)
+    job = run_with_stops(tmp_path, lambda folder: RelinkAlerts(spark, folder), *frames)
     assert rows(job.alerts.read()) == [
         ("NMa", day(1), "LVa", day(8), 7),
         ("NMb", day(2), "LVb", day(9), 7),
@@ -132,7 +152,10 @@ def test_the_monitor_counts_no_row_twice(spark, tmp_path):
 
 def test_a_late_older_status_never_replaces_a_newer_one(spark, tmp_path):
     early, late = datetime(2024, 3, 1, 2), datetime(2024, 3, 1, 3)
-    arrivals = [(1, 3, late, "disk"), (2, 3, early, "net")], [(1, 2, early, None), (2, 2, late, None), (1, 3, late, None)]
+    arrivals = (
+        [(1, 3, late, "disk"), (2, 3, early, "net")],
+        [(1, 2, early, None), (2, 2, late, None), (1, 3, late, None)],
+    )
     frames = (metadata_frame(spark, arrival, STATUS_UPDATES) for arrival in arrivals)
     job = run_with_stops(tmp_path, lambda folder: AuditState(spark, folder), *frames)
     assert rows(job.states.read()) == [(1, 3, late, "disk", True), (2, 2, late, None, False)]

@@ -1,12 +1,15 @@
 """Result tables and scratch space."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from linkloom.schema import INT, TEXT, layout
 from linkloom.sources import filesystem
+from linkloom.sources.archive import Archive
 from linkloom.sources.result_tables import AppendTable, Commits, KeyedTable, publish, read_published
 from linkloom.sources.tables import metadata_frame
-from linkloom.sources.workspace import Workspace, materialize, shared_folder
+from linkloom.sources.workspace import Workspace, materialize, scratch_scope, shared_folder
 from tests.support import rows
 
 PAIRS = layout(key=TEXT, value=INT)
@@ -38,7 +41,7 @@ def test_a_named_append_happens_once(spark, tmp_path):
     assert rows(table.read("batch-1")) == [("a", 1)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges_and_rewrites(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_through_merges_and_rewrites(spark, tmp_path, tmp_path_factory):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_pending=3)
     expected = {}
     for changes in ({"a": 1, "x": None}, {"a": 2, "b": 1}, {"a": None}, {"a": 3, "c": 1}, {}, {"b": None, "c": 2}):
@@ -47,12 +50,33 @@ def test_a_keyed_table_follows_a_dictionary_through_merges_and_rewrites(spark, t
         assert rows(table.read()) == sorted(expected.items())
     assert [commit.name for commit in table.commits.history()].count("snapshot") == 2
 
+    table.commits.retire_superseded(Archive(spark, str(tmp_path_factory.mktemp("archive"))))
+    assert [commit.name for commit in table.commits.history()] == ["snapshot", "changes", "changes"]
+    assert rows(table.read()) == sorted(expected.items())
+
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     (file, *_) = materialize(pairs(spark, a=1)).inputFiles()
     assert filesystem.qualified(spark, file).startswith(filesystem.qualified(spark, shared_folder(spark)))
 
 
+def test_a_scope_removes_the_tables_made_in_it_and_no_other(spark):
+    outer = materialize(pairs(spark, a=1))
+    with scratch_scope():
+        files = materialize(outer).inputFiles()
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert rows(outer) == [("a", 1)]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(conf: dict[str, str]) -> SimpleNamespace:
+        return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///checkpoints"})) == "hdfs:///checkpoints"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster({}))
+
+
 def test_a_workspace_deletes_only_its_own_files(spark):
     mine, other = Workspace(spark, "test"), Workspace(spark, "test")
     for workspace in (mine, other):
