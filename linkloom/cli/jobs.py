@@ -4,11 +4,10 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.operators.audit import START, summarize_runs
 from linkloom.operators.deliveries import validate_files
-from linkloom.operators.edges import dated_rows, derive_edges, settled_rows
+from linkloom.operators.edges import from_day
 from linkloom.operators.optouts import suppression_list
 from linkloom.operators.store_quality import validation_counts
 from linkloom.plans import audit_upkeep, catch_up, graph_load, maintenance, run_reports, table_export
@@ -21,7 +20,10 @@ from linkloom.sources.feed_files import number_lines, scan_feed
 from linkloom.sources.result_tables import Commits, publish
 from linkloom.sources.staging import StagingArea
 from linkloom.sources.workspace import scratch_scope
+from linkloom.streaming.edges import RelinkAlerts
+from linkloom.streaming.feed import NewLinks, OptOutScreen
 from linkloom.streaming.ingest import StreamingIngest
+from linkloom.streaming.inputs import appended_edges, staged_rows
 
 
 def _or_today(run_date: date | None) -> date:
@@ -85,8 +87,7 @@ def validate(job: NightlyJob) -> None:
 
 def counts(job: NightlyJob, since: date | None = None) -> None:
     """Count the store's records and nodes by date, action and node type."""
-    edges = job.store.read()
-    recent = edges.filter(F.col(EDGE_DATE) >= since) if since else edges
+    recent = from_day(job.store.read(), since)
     _print(validation_counts(recent).sort(*PARTITION, NODE_TYPE))
 
 
@@ -107,14 +108,13 @@ def close_abandoned(job: NightlyJob) -> None:
 
 
 def backfill(job: NightlyJob, run_date: date | None = None) -> None:
-    """Replace the store's partitions that the staged files cover."""
-    rows = scan_feed(dated_rows(settled_rows(job.staging.listing(), _or_today(run_date)))).all_rows()
-    _print(maintenance.backfill(job.store, derive_edges(rows), job.archive).filter("replaced"))
+    """Ingest the staged files as corrections that replace the partitions they cover."""
+    _print(catch_up.backfill_staged(job, _or_today(run_date)))
 
 
-def compact(job: NightlyJob) -> None:
+def compact(job: NightlyJob, since: date | None = None) -> None:
     """Remove repeated rows from the store and bring its files to the target size."""
-    _print(maintenance.compact(job.store, job.archive))
+    _print(maintenance.compact(job.store, job.archive, since))
 
 
 def retain(job: NightlyJob, keep_from: date) -> None:
@@ -157,6 +157,23 @@ def export_tables(job: NightlyJob, output: str) -> None:
     table_export.export_tables(job, output)
 
 
+def new_links(job: NightlyJob, state: str) -> None:
+    """Add to the state folder the links in staged files that neither the store nor an earlier file had."""
+    NewLinks(state, job.store.read()).catch_up(staged_rows(job.staging))
+
+
+def screen(job: NightlyJob, state: str) -> None:
+    """Sort the rows of staged files into those that would link an opted-out node again, and all others."""
+    screening = OptOutScreen(state, job.store.read())
+    screening.catch_up(staged_rows(job.staging))
+    _print(screening.file_counts().sort("file_path"))
+
+
+def relink_alerts(job: NightlyJob, state: str, within_days: int = 7) -> None:
+    """Add an alert to the state folder for each node that the store links again soon after an opt-out."""
+    RelinkAlerts(job.spark, state, within_days).catch_up(appended_edges(job.store))
+
+
 def shelve(job: NightlyJob, table: str) -> None:
     """Move the superseded versions of a result table to the archive."""
     Commits(job.spark, table).retire_superseded(job.archive)
@@ -166,4 +183,5 @@ INGESTION = [nightly, deliveries, backlog, stream, refresh]
 INSPECTION = [manifest, validate, counts, runs, failures]
 UPKEEP = [close_abandoned, backfill, compact, retain, erase, purge, shelve]
 PUBLICATION = [suppress, export_graph, load_graph, load_clusters, export_tables]
-COMMANDS = [*INGESTION, *INSPECTION, *UPKEEP, *PUBLICATION]
+MONITORING = [new_links, screen, relink_alerts]
+COMMANDS = [*INGESTION, *INSPECTION, *UPKEEP, *PUBLICATION, *MONITORING]

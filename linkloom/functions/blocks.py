@@ -96,19 +96,28 @@ def cut_weakest(ties: pd.DataFrame, max_size: int) -> pd.DataFrame:
 
     Worked from the other end: ties join groups, strongest first. A tie that would make a group too large
     is one that gets cut, and so is every weaker tie leaving either of its groups, which are then closed.
+    A vertex that this leaves alone gets back its strongest tie to a group that has room.
     """
     src, dst, names = _numbered(ties.sort_values(["strength", "tie_break"], ascending=False))
+    strongest_first = list(zip(src.tolist(), dst.tolist()))
     group = list(range(len(names)))
     members = [[vertex] for vertex in group]
     closed: set[int] = set()
-    for one, other in zip(src.tolist(), dst.tolist()):
+
+    def join(a: int, b: int) -> bool:
+        fits = len(members[a]) + len(members[b]) <= max_size
+        if fits:
+            for vertex in members[b]:
+                group[vertex] = a
+            members[a] += members[b]
+        return fits
+
+    for one, other in strongest_first:
         a, b = group[one], group[other]
-        if a == b:
-            continue
-        if a in closed or b in closed or len(members[a]) + len(members[b]) > max_size:
+        if a != b and (a in closed or b in closed or not join(a, b)):
             closed.update((a, b))
-            continue
-        for vertex in members[b]:
-            group[vertex] = a
-        members[a] += members[b]
+    for one, other in strongest_first:
+        a, b = group[one], group[other]
+        if a != b and 1 in (len(members[a]), len(members[b])):
+            join(a, b)
     return pd.DataFrame({"vertex": names, "community": names[group]})

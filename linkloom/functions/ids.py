@@ -111,6 +111,11 @@ def is_false_node(node: Column) -> Column:
     return is_placeholder(node) | is_stray_household(node)
 
 
+def is_misspelled_optout(individual: Column) -> Column:
+    """Whether a stored individual is the opt-out marker in a wrong form: padded, doubled or with a decimal point."""
+    return bare_id(individual).rlike(r"\A *0+(\.0*)? *\z") & (bare_id(individual) != OPTED_OUT)
+
+
 def is_cookie(node: Column) -> Column:
     """Whether a stored node is a cookie; every other one counts as a device."""
     return node.startswith(COOKIE_PROVIDER)

@@ -6,28 +6,30 @@ negative log tail shares (Li et al., "ECOD: Unsupervised Outlier Detection Using
 Distribution Functions", 2022). Nothing is assumed about their shape, and every score can be explained.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
 from linkloom.functions.columns import first_label
 from linkloom.operators.edges import merges
 from linkloom.operators.skew import lookup
-from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, LINK, NODE
+from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, LINK, MAX_PRIVATE_HOLDERS, NODE
 from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize
 
 VERTEX = ["vertex_type", "vertex_id"]
 MEASURES = ["partners", "fleeting_partners", "meshed_partners", "peak_new_partners"]
 MESH_DEGREE = 3
+# One person can well hold this many cookies and devices, however few others do.
+MAX_PERSONAL_NODES = 10
 
 
 def behaviour(edges: DataFrame) -> DataFrame:
     """Measure how each individual and node links, over all merges.
 
     ``partners`` counts its links; ``fleeting_partners`` those seen on one day only; ``peak_new_partners``
-    those it gained on its busiest day; and ``meshed_partners`` those between a node that three or more
-    individuals share and an individual who holds three or more such nodes.
+    those it gained on its busiest day; and ``meshed_partners`` those between a real node that three or
+    more individuals share and an individual who holds three or more such nodes.
     """
     links = materialize(
         merges(edges)
@@ -38,7 +40,7 @@ def behaviour(edges: DataFrame) -> DataFrame:
     def busy(rows: DataFrame, end: str, flag: str) -> DataFrame:
         return rows.groupBy(end).agg((F.count("*") >= MESH_DEGREE).alias(flag)).filter(flag)
 
-    shared = materialize(busy(links, NODE, "shared"))
+    shared = materialize(busy(links, NODE, "shared")).filter(~ids.is_false_node(F.col(NODE)))
     sharers = busy(lookup(links, shared, NODE, "semi"), INDIVIDUAL, "sharer")
     ends = F.stack(F.lit(2), F.lit(INDIVIDUAL_TYPE), INDIVIDUAL, ids.device_type(F.col(NODE)), NODE)
     return (
@@ -72,11 +74,10 @@ def learn_tails(vertices: DataFrame) -> DataFrame:
 
 
 def score_vertices(edges: DataFrame, model: str, rarity: float = 0.01) -> DataFrame:
-    """Every vertex with its measures and ``score``; the learned tails are published at ``model``.
+    """Every vertex with its measures, its ``score`` and what it is ``suspected`` of being, if anything.
 
-    A vertex with more partners than all but ``rarity`` of its type is ``suspected`` of being a
-    ``device_farm`` if most of its links are meshed, and otherwise a ``bot`` (individuals) or a
-    ``public_terminal`` (nodes, placeholders among them). For all others that column is null.
+    The learned tails are published at ``model``. A measure is rare if at most ``rarity`` of the vertices
+    of the same type reach it.
     """
     vertices = materialize(behaviour(edges))
     tails = publish(learn_tails(vertices), model)
@@ -84,11 +85,20 @@ def score_vertices(edges: DataFrame, model: str, rarity: float = 0.01) -> DataFr
     for measure in MEASURES:
         shares = tails.filter(F.col("measure") == measure).select("vertex_type", "value", "tail_share")
         rated = lookup(rated, shares.toDF("vertex_type", measure, f"{measure}_tail"), ["vertex_type", measure])
-    rare = F.col("partners_tail") <= rarity
-    suspicion = {
-        "device_farm": rare & (F.col("meshed_partners") * 2 > F.col("partners")),
-        "bot": rare & (F.col("vertex_type") == INDIVIDUAL_TYPE),
-        "public_terminal": rare,
-    }
     surprise = sum(F.log10(1 / F.col(f"{measure}_tail")) for measure in MEASURES)
-    return rated.select(*vertices.columns, surprise.alias("score"), first_label(suspicion).alias("suspected"))
+    return rated.select(*vertices.columns, surprise.alias("score"), _suspicion(rarity).alias("suspected"))
+
+
+def _suspicion(rarity: float) -> Column:
+    """The likeliest explanation of a vertex's measures. Being rare isn't enough: a family's laptop is rare too."""
+    partners, meshed = F.col("partners"), F.col("meshed_partners")
+    individual = F.col("vertex_type") == INDIVIDUAL_TYPE
+    rare = {measure: F.col(f"{measure}_tail") <= rarity for measure in MEASURES}
+    return first_label(
+        {
+            "placeholder": ~individual & ids.is_false_node(F.col("vertex_id")),
+            "device_farm": (meshed > MESH_DEGREE) & (meshed * 2 > partners),
+            "bot": individual & rare["partners"] & rare["fleeting_partners"] & (partners > MAX_PERSONAL_NODES),
+            "public_terminal": ~individual & rare["partners"] & (partners > MAX_PRIVATE_HOLDERS),
+        }
+    )

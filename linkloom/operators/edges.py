@@ -7,7 +7,7 @@ the store follow from those, so :func:`widen` adds them only when edges are writ
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids, paths
@@ -83,10 +83,18 @@ def device_links(rows: DataFrame) -> DataFrame:
     return classify_nodes(drop_households(expand_nodes(rows.filter(F.col("individual_id") != ""))))
 
 
+def as_edges(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each mention of a link as an edge with its file's date and its action, and the columns in ``per``."""
+    return links.select(*LINK, F.col("file_date").alias(EDGE_DATE), *per, _action())
+
+
 def distinct_edges(links: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """One edge for each link and file date, with its action; separately for each value of ``per``."""
-    edges = links.select(*LINK, F.col("file_date").alias(EDGE_DATE), *per).distinct()
-    return edges.withColumn(EDGE_TYPE, ids.edge_type(F.col(INDIVIDUAL)))
+    """One edge for each link and file date; separately for each value of ``per``."""
+    return as_edges(links, per).drop(EDGE_TYPE).distinct().select("*", _action())
+
+
+def _action() -> Column:
+    return ids.edge_type(F.col(INDIVIDUAL)).alias(EDGE_TYPE)
 
 
 def derive_edges(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -124,6 +132,11 @@ def up_to(edges: DataFrame, last_day: date | None) -> DataFrame:
     return edges.filter(F.col(EDGE_DATE) <= F.lit(last_day))
 
 
+def from_day(edges: DataFrame, first_day: date | None) -> DataFrame:
+    """The edges dated on or after ``first_day``; all of them if no day is given."""
+    return edges.filter(F.col(EDGE_DATE) >= first_day) if first_day else edges
+
+
 def clean_edges(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The distinct edges of dated rows with provenance, without false nodes.
 

@@ -19,6 +19,8 @@ def with_holders(links: DataFrame) -> DataFrame:
 
     Most nodes have one holder, so only the counts of the shared ones take part in the join.
     """
+    # The join adds this filter to one side. With it on both, they share whatever shuffle made the links.
+    links = links.filter(F.col(NODE).isNotNull())
     shared = links.groupBy(NODE).agg(F.count("*").alias("holders")).filter(F.col("holders") > 1)
     return lookup(links, shared, NODE).fillna(1, "holders")
 

@@ -76,9 +76,10 @@ def retained_edges(edges: DataFrame, keep_from: date) -> DataFrame:
 
 def attribute_optouts(edges: DataFrame) -> DataFrame:
     """For each node and detach day: the links it cut, the last individual among them, and the next merge."""
+    concerned = lookup(merges(edges).select(*EDGE_KEY), opted_out_nodes(edges), NODE, "semi")
     last_link = F.min(F.struct(newest_first(F.col("last_seen")), INDIVIDUAL))
     endings = (
-        lookup(link_periods(edges), last_detaches(edges), NODE, "semi")
+        link_periods(concerned.unionByName(detaches(edges).select(*EDGE_KEY)))
         .groupBy(NODE, F.col("valid_to").alias("optout_date"))
         .agg(
             F.count("*").alias("links_cut"),
@@ -126,10 +127,23 @@ def near_misses(edges: DataFrame) -> DataFrame:
     return missed.select(*LINK, "last_seen", "optout_node", "optout_date", cause.alias("cause"))
 
 
+def misspelled_markers(edges: DataFrame) -> DataFrame:
+    """The nodes whose opt-out was stored as a merge, because its marker read ``00``, ``0.0`` or the like.
+
+    Each is shown with its latest such day, and with the ``exposed_links`` to real individuals that are
+    live now although a detach on that day would have cut them.
+    """
+    misspelled = ids.is_misspelled_optout(F.col(INDIVIDUAL))
+    meant = materialize(merges(edges).filter(misspelled).groupBy(NODE).agg(F.max(EDGE_DATE).alias("optout_date")))
+    links = live_links(lookup(edges.select(*EDGE_KEY), meant, NODE, "semi")).filter(~misspelled)
+    exposed = lookup(links, meant, NODE, "semi", where=F.col("last_seen") <= F.col("optout_date"))
+    return meant.join(exposed.groupBy(NODE).agg(F.count("*").alias("exposed_links")), NODE, "left").fillna(0)
+
+
 def relinks(merge_rows: DataFrame, detach_rows: DataFrame, within_days: int) -> DataFrame:
-    """Each of the distinct merges with every distinct detach of its node from 1 to ``within_days`` days before."""
+    """Each merge row with every day, from 1 to ``within_days`` days before, on which its node was detached."""
     merged = merge_rows.select(*LINK, F.col(EDGE_DATE).alias("relinked_on"))
-    optouts = detach_rows.select(NODE, F.col(EDGE_DATE).alias("optout_date"))
+    optouts = detach_rows.select(NODE, F.col(EDGE_DATE).alias("optout_date")).distinct()
     gap = F.datediff("relinked_on", "optout_date")
     return lookup(merged, optouts, NODE, "inner", where=gap.between(1, within_days)).withColumn("days_after", gap)
 

@@ -1,4 +1,4 @@
-"""Running the nightly job for more than one night or delivery at a time."""
+"""The nightly job beyond one ordinary night: backlogs, separate deliveries and redelivered dates."""
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
@@ -6,15 +6,20 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import paths
 from linkloom.functions.columns import instant
 from linkloom.operators.deliveries import with_due_run
-from linkloom.operators.edges import with_provenance
+from linkloom.operators.edges import dated_rows, settled_rows, with_provenance
+from linkloom.plans.maintenance import backfill
 from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
+from linkloom.schema import Process
+from linkloom.sources.audit_trail import utc_now
 from linkloom.sources.feed_files import FeedScan, scan_feed
 from linkloom.sources.staging import file_paths
+from linkloom.sources.tables import pin
 
 log = logging.getLogger(__name__)
 
@@ -63,3 +68,18 @@ def run_deliveries(
 
     with ThreadPoolExecutor(concurrency) as pool:
         return dict(zip(folders, pool.map(run_folder, folders)))
+
+
+def backfill_staged(job: NightlyJob, run_date: date) -> DataFrame:
+    """Take the dated, eligible files as corrections: their edges replace the partitions that they cover.
+
+    The files are logged and archived as by a nightly run, so no later run adds them again. A malformed row
+    raises before anything changes. Returns the replaced partitions with their rows before and after.
+    """
+    files = pin(dated_rows(settled_rows(job.staging.listing(), run_date)))
+    scan = scan_feed(files.withColumn("started_at", instant(utc_now())))
+    rows = scan.all_rows()
+    with job.trail.logged(Process.INCREMENTAL, scan.with_rows, job.destination) as run:
+        replaced = backfill(job.store, job.derive(rows, run.run_id), job.archive)
+    job.staging.release(scan.files, job.archive)
+    return replaced

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
-from linkloom.operators.edges import merges, widen
+from linkloom.operators.edges import from_day, merges, widen
 from linkloom.operators.links import last_detaches
 from linkloom.operators.optouts import mark_erased, retained_edges
 from linkloom.operators.skew import absent_from
-from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGES, LONG, MERGE, NODE, PARTITION, TEXT, layout
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, LONG, MERGE, NODE, PARTITION, TEXT, layout
 from linkloom.sources.archive import Retirement
-from linkloom.sources.edge_store import MAX_DETACH_FILES, EdgeStore, Partition, measure, within
+from linkloom.sources.edge_store import FILE_HEADER, EdgeStore, Load, Partition, load_columns, within
 from linkloom.sources.result_tables import record
 from linkloom.sources.tables import metadata_frame
 from linkloom.sources.workspace import materialize, scratch_scope
@@ -39,33 +39,48 @@ def append_missing(store: EdgeStore, edges: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def backfill(store: EdgeStore, edges: DataFrame, retirement: Retirement) -> DataFrame:
-    """Replace every partition that the derived edges cover by those edges, leaving all other files alone.
+    """Replace every partition that the derived edges cover by those edges. No other file is opened or changed.
 
-    Returns each partition's rows before and after, and whether it was ``replaced``.
+    Returns the covered partitions with their rows before and after.
     """
     edges = materialize(edges)
     covered = _row_counts(edges)
-    before = _row_counts(store.read())
+    before = _row_counts(store.read().filter(within(covered)))
     _rewrite(store, store.files(), covered, widen(edges), retirement)
-    return _compare(store, before, _row_counts(store.read())).withColumn("replaced", within(covered))
+    return _compare(store, before, covered)
+
+
+def partition_report(store: EdgeStore, replaced: DataFrame) -> DataFrame:
+    """Every partition as counted in the store now, with its rows before the backfill that ``replaced`` some."""
+    counted = store.read().groupBy(*PARTITION).agg(F.count("*").alias("rows_after"))
+    return counted.join(replaced.drop("rows_after"), PARTITION, "left").select(
+        *PARTITION,
+        F.coalesce("rows_before", "rows_after").alias("rows_before"),
+        "rows_after",
+        F.col("rows_before").isNotNull().alias("replaced"),
+    )
 
 
 @scratch_scope()
-def compact(store: EdgeStore, retirement: Retirement) -> DataFrame:
-    """Remove repeated rows and bring files to the store's target size. Compact partitions are left as they are.
+def compact(store: EdgeStore, retirement: Retirement, since: date | None = None) -> DataFrame:
+    """Remove repeated rows and bring files to the store's target size, in the partitions from ``since`` on.
+
+    A first pass shuffles only a hash of each row to find the partitions that need work, so the others are
+    neither copied nor rewritten. Hashes that collide merely cause a rewrite that removes nothing.
 
     Returns each partition's rows before and after, and their difference.
     """
     files = store.files()
-    unique = materialize(store.read().groupBy(*EDGES.names).agg(F.count("*").alias("copies")))
-    before = {Partition(*row[:2]): row[2] for row in unique.groupBy(*PARTITION).sum("copies").collect()}
-    untidy = [
-        partition
-        for partition, load in measure(unique).items()
-        if load.rows < before[partition] or load.files(store.target_file_bytes) != len(files[partition])
-    ]
-    _rewrite(store, files, untidy, unique.filter(within(untidy)), retirement, max_detach_files=None)
-    counts = _compare(store, before, _row_counts(store.read()))
+    edges = from_day(store.read(), since)
+    before, untidy = {}, []
+    for row in edges.groupBy(*PARTITION).agg(*load_columns(), F.count_distinct(F.xxhash64(*FILE_HEADER))).collect():
+        partition, load, distinct_hashes = Partition(*row[:2]), Load(*row[2:-1]), row[-1]
+        before[partition] = load.rows
+        if distinct_hashes < load.rows or load.files(store.target_file_bytes) != len(files[partition]):
+            untidy.append(partition)
+    unique = materialize(edges.filter(within(untidy)).distinct())
+    _rewrite(store, files, untidy, unique, retirement)
+    counts = _compare(store, before, before | _row_counts(store.read().filter(within(untidy))))
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
@@ -122,9 +137,8 @@ def _rewrite(
     partitions: Collection[Partition],
     edges: DataFrame,
     retirement: Retirement,
-    max_detach_files: int | None = MAX_DETACH_FILES,
 ) -> None:
-    store.append(edges, max_detach_files=max_detach_files)
+    store.append(edges, by_size_alone=True)
     retirement.retire(store.root, [name for partition in partitions for name in files.get(partition, [])])
 
 

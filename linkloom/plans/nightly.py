@@ -79,8 +79,7 @@ class NightlyJob:
     """The places that a nightly run works with. ``destination`` is how the trail names the store.
 
     With a ``quarantine`` table, missing ids and damaged households give no nodes, and the rows that are
-    left without any are added to that table. ``max_detach_files`` also bounds the tasks that write a
-    day's opt-outs, so a very large feed should raise it.
+    left without any are added to that table.
     """
 
     staging: StagingArea
@@ -89,7 +88,6 @@ class NightlyJob:
     archive: Retirement
     destination: str
     quarantine: AppendTable | None = None
-    max_detach_files: int = MAX_DETACH_FILES
 
     @classmethod
     def at(
@@ -109,14 +107,14 @@ class NightlyJob:
         def locate(folder: str) -> str:
             return folder if folder.startswith("/") or ":/" in folder else filesystem.join(root, folder)
 
+        store = filesystem.join(locate(destination), INCREMENTAL_FOLDER)
         return cls(
             StagingArea(spark, root, staging),
-            EdgeStore(spark, filesystem.join(locate(destination), INCREMENTAL_FOLDER), target_file_bytes),
+            EdgeStore(spark, store, target_file_bytes, max_detach_files),
             AuditTrail(spark, locate(audit)),
             Archive(spark, locate(archive)),
             destination,
             AppendTable(spark, locate(quarantine), UNUSABLE_ROWS) if quarantine else None,
-            max_detach_files,
         )
 
     @property
@@ -173,16 +171,20 @@ class NightlyJob:
         """
         # A destination that can't be written should show before the expensive part.
         filesystem.make_folder(self.spark, self.store.root)
-        derive = clean_edges if self.quarantine else derive_edges
-        edges = materialize(derive(rows.withColumn("run_date", F.to_date("started_at")), ["run_date"]))
+        edges = materialize(self.derive(rows, run_id))
         if retrying:
             edges = missing_edges(self.store, edges)
-        max_merge_files = math.ceil(taken_bytes / self.store.target_file_bytes)
-        self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
-        if self.quarantine:
-            self.quarantine.append(unusable_rows(rows).hint("rebalance"), run_id)
+        self.store.append(widen(edges), max_merge_files=math.ceil(taken_bytes / self.store.target_file_bytes))
         return edges
 
+    def derive(self, rows: DataFrame, run_id: str) -> DataFrame:
+        """The distinct edges of each run in the rows. With a quarantine, the unusable rows are stored there now."""
+        rows = rows.withColumn("run_date", F.to_date("started_at"))
+        if self.quarantine is None:
+            return derive_edges(rows, ["run_date"])
+        self.quarantine.append(unusable_rows(rows).hint("rebalance"), run_id)
+        return clean_edges(rows, ["run_date"])
+
 
 def find_objection(scan: FeedScan) -> tuple[Outcome, str] | None:
     """Why the files must be rejected as a whole, if they must."""

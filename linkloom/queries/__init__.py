@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-None of them changes the tables. A query whose job writes something does so in a new workspace in the
-shared checkpoint folder. Beside most queries stands the same result stated plainly in DuckDB's SQL,
-which the tests compare it with.
+None of them changes the tables. A query that produces a table, an export or a model stores it in ``folder``.
+Without one, and for working copies, it uses a new workspace in the shared checkpoint folder. Beside most
+queries stands the same result stated plainly in DuckDB's SQL, which the tests compare it with.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.operators import deliveries
 from linkloom.plans.side_outputs import quarantine_lines
 from linkloom.queries.common import RUN_DATE, SETTLED_SQL, TAKEN_SQL, days_sql, provenance_sql
+from linkloom.sources import filesystem
 from linkloom.sources.edge_store import TARGET_FILE_BYTES
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
@@ -58,11 +59,11 @@ FROM staged_files GROUP BY 1
 """
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the deliveries' sound rows, set their malformed lines aside with a reason, and show those."""
-    workspace = Workspace(spark, "quarantine")
+    folder = folder or Workspace(spark, "quarantine").root
     lines = read_table(spark, data_dir, "raw_lines")
-    return quarantine_lines(lines, workspace.path("accepted"), workspace.path("quarantine"))
+    return quarantine_lines(lines, filesystem.join(folder, "accepted"), filesystem.join(folder, "quarantine"))
 
 
 FEED_QUARANTINE_SQL = f"""

@@ -11,10 +11,11 @@ from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace, materialize
 
 
-def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_reach(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store a sketch per day and node type, and estimate each trailing week's individuals and nodes from those."""
+    folder = folder or Workspace(spark, "daily-reach").root
     daily = sketches.daily_reach_sketches(read_table(spark, data_dir, "stored_edges"))
-    return sketches.rolling_reach(publish(daily, Workspace(spark, "daily-reach").root))
+    return sketches.rolling_reach(publish(daily, folder))
 
 
 def approx_dataset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +47,10 @@ FROM ranked
 """
 
 
-def approx_optout_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_optout_filter(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish a compact filter that holds no ids and never misses an opt-out, and screen every node with it."""
+    folder = folder or Workspace(spark, "optout-filter").root
     edges = read_table(spark, data_dir, "stored_edges")
     opted_out = materialize(opted_out_nodes(edges))
-    stored = publish(sketches.build_filter(opted_out), Workspace(spark, "optout-filter").root)
+    stored = publish(sketches.build_filter(opted_out), folder)
     return sketches.probe_filter(stored, edges.select(NODE).distinct())

@@ -10,6 +10,7 @@ from linkloom.operators.edges import settled_rows
 from linkloom.plans.side_outputs import colocate, ingest_clean
 from linkloom.queries.common import RUN_DATE, SETTLED_SQL, edges_sql, nodes_sql, provenance_sql
 from linkloom.schema import EDGE_KEY
+from linkloom.sources import filesystem
 from linkloom.sources.edge_store import INCREMENTAL_FOLDER, EdgeStore
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
@@ -108,11 +109,14 @@ FROM judged GROUP BY edge_date
 """
 
 
-def sor_incremental_clean(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sor_incremental_clean(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Store tonight's edges without the false nodes of missing ids and bad households; quarantine unusable rows."""
-    workspace = Workspace(spark, "clean-ingest")
-    store = EdgeStore(spark, workspace.path(INCREMENTAL_FOLDER))
-    ingest_clean(settled_rows(read_table(spark, data_dir, "feed_rows"), run_date), store, workspace.path("quarantine"))
+    folder = folder or Workspace(spark, "clean-ingest").root
+    store = EdgeStore(spark, filesystem.join(folder, INCREMENTAL_FOLDER))
+    rows = settled_rows(read_table(spark, data_dir, "feed_rows"), run_date)
+    ingest_clean(rows, store, filesystem.join(folder, "quarantine"))
     return store.read().select(*EDGE_KEY)
 
 
@@ -125,7 +129,10 @@ WHERE {SETTLED_SQL} AND file_date IS NOT NULL AND individual_id <> '' AND node N
 """
 
 
-def individual_colocation(spark: SparkSession, data_dir: str, buckets: int = 100) -> DataFrame:
+def individual_colocation(
+    spark: SparkSession, data_dir: str, buckets: int = 100, folder: str | None = None
+) -> DataFrame:
     """Store the feed so that all rows of an individual share a bucket, and count them from the stored buckets."""
-    stored = colocate(read_table(spark, data_dir, "feed_rows"), Workspace(spark, "buckets").root, buckets)
+    folder = folder or Workspace(spark, "buckets").root
+    stored = colocate(read_table(spark, data_dir, "feed_rows"), folder, buckets)
     return stored.fillna("", "individual_id").groupBy("individual_id", "bucket").agg(F.count("*").alias("row_count"))

@@ -12,10 +12,13 @@ from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
 
 
-def household_edges(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def household_edges(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
     """Store the individual-to-household edges that the nightly job drops, apart from the device store."""
+    folder = folder or Workspace(spark, "households").root
     rows = settled_rows(read_table(spark, data_dir, "feed_rows"), run_date)
-    return store_households(rows, Workspace(spark, "households").root)
+    return store_households(rows, folder)
 
 
 HOUSEHOLD_EDGES_SQL = f"""

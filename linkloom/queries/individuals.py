@@ -27,10 +27,11 @@ def individual_profile_pages(spark: SparkSession, data_dir: str, page_nodes: int
     return individuals.profile_pages(read_table(spark, data_dir, "stored_edges"), page_nodes)
 
 
-def cross_device_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_device_pairs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the match table from cookies to the devices of the same individual."""
+    folder = folder or Workspace(spark, "match-table").root
     pairs = individuals.cross_device_pairs(read_table(spark, data_dir, "stored_edges"))
-    return publish(pairs, Workspace(spark, "match-table").root)
+    return publish(pairs, folder)
 
 
 CROSS_DEVICE_PAIRS_SQL = f"""

@@ -10,6 +10,7 @@ from linkloom.operators.edges import up_to
 from linkloom.plans.graph_load import LinkTable, export_graph, load_increment
 from linkloom.queries.common import days_sql, live_sql
 from linkloom.schema import EDGE_DATE
+from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.result_tables import publish
 from linkloom.sources.tables import read_table
@@ -43,9 +44,10 @@ GROUP BY node_x_id_val, node_y_id_val, valid_to
 """
 
 
-def node_current_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_current_owner(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write the lookup table that resolves each cookie or device to one individual."""
-    return publish(links.current_owners(read_table(spark, data_dir, "stored_edges")), Workspace(spark, "owners").root)
+    folder = folder or Workspace(spark, "owners").root
+    return publish(links.current_owners(read_table(spark, data_dir, "stored_edges")), folder)
 
 
 NODE_CURRENT_OWNER_SQL = f"""
@@ -72,11 +74,12 @@ FROM paired WHERE NOT list_has_any(owners, previous_owners)
 """
 
 
-def graph_full_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_full_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the live graph as vertex and relationship files, as an audited load, and show the vertices."""
-    workspace = Workspace(spark, "graph-export")
-    trail = AuditTrail(spark, workspace.path("audit"))
-    return export_graph(read_table(spark, data_dir, "stored_edges"), data_dir, workspace.path("graph"), trail)
+    folder = folder or Workspace(spark, "graph-export").root
+    trail = AuditTrail(spark, filesystem.join(folder, "audit"))
+    edges = read_table(spark, data_dir, "stored_edges")
+    return export_graph(edges, data_dir, filesystem.join(folder, "graph"), trail)
 
 
 GRAPH_FULL_EXPORT_SQL = f"""

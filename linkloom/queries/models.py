@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.models import anomalies, dataset_type, link_survival, optout_risk, segments
-from linkloom.operators.edges import dated_rows, derive_edges
+from linkloom.operators.edges import as_edges, dated_rows, device_links
 from linkloom.schema import EDGE_KEY
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
@@ -13,31 +13,38 @@ from linkloom.sources.workspace import Workspace
 RISK_CUTOFF = date(2024, 2, 25)
 
 
-def link_survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_survival_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn which links the vendor's next snapshot still reports, and score the held-out links."""
+    folder = folder or Workspace(spark, "link-survival").root
     rows = read_table(spark, data_dir, "refresh_rows")
-    return link_survival.train_and_validate(rows, Workspace(spark, "link-survival").root)
+    return link_survival.train_and_validate(rows, folder)
 
 
-def optout_risk_model(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
+def optout_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF, folder: str | None = None
+) -> DataFrame:
     """Predict which of the nodes linked at the cutoff opt out in the two weeks after it."""
+    folder = folder or Workspace(spark, "optout-risk").root
     edges = read_table(spark, data_dir, "stored_edges")
-    return optout_risk.train_and_validate(edges, cutoff, Workspace(spark, "optout-risk").root)
+    return optout_risk.train_and_validate(edges, cutoff, folder)
 
 
-def dataset_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_type_model(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Learn to tell cookies from device ids by their text, list misnamed files, and score the held-out ids."""
+    folder = folder or Workspace(spark, "dataset-type").root
     rows = read_table(spark, data_dir, "feed_rows")
-    return dataset_type.train_and_validate(rows, Workspace(spark, "dataset-type").root)
+    return dataset_type.train_and_validate(rows, folder)
 
 
-def individual_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def individual_segments(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Segment individuals by their cookies, devices and active days."""
-    return segments.segment_individuals(read_table(spark, data_dir, "stored_edges"), Workspace(spark, "segments").root)
+    folder = folder or Workspace(spark, "segments").root
+    return segments.segment_individuals(read_table(spark, data_dir, "stored_edges"), folder)
 
 
-def abnormal_identity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_identity_scores(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Score how unusually each individual and node links, over the store and the waiting files together."""
+    folder = folder or Workspace(spark, "normal-linking").root
     stored = read_table(spark, data_dir, "stored_edges").select(*EDGE_KEY)
-    waiting = derive_edges(dated_rows(read_table(spark, data_dir, "feed_rows")))
-    return anomalies.score_vertices(stored.unionByName(waiting), Workspace(spark, "normal-linking").root)
+    waiting = as_edges(device_links(dated_rows(read_table(spark, data_dir, "feed_rows"))))
+    return anomalies.score_vertices(stored.unionByName(waiting), folder)

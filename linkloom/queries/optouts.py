@@ -9,10 +9,11 @@ from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
 
 
-def optout_suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def optout_suppression_list(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish every cookie and device that ever opted out, including opt-outs still waiting in staging."""
+    folder = folder or Workspace(spark, "suppression-list").root
     edges, rows = read_table(spark, data_dir, "stored_edges"), read_table(spark, data_dir, "feed_rows")
-    return publish(optouts.suppression_list(edges, rows), Workspace(spark, "suppression-list").root)
+    return publish(optouts.suppression_list(edges, rows), folder)
 
 
 OPTOUT_SUPPRESSION_LIST_SQL = f"""
@@ -62,6 +63,23 @@ QUALIFY row_number() OVER (PARTITION BY node_x_id_val, node_y_id_val ORDER BY op
 """
 
 
+def optout_misspelled_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opt-outs that were stored as links because their marker was misspelled, and the links they left live."""
+    return optouts.misspelled_markers(read_table(spark, data_dir, "stored_edges"))
+
+
+OPTOUT_MISSPELLED_MARKERS_SQL = f"""
+WITH markers AS (
+    SELECT node_x_id_val FROM stored_edges
+    WHERE regexp_full_match(trim(substr(node_x_id_val, 3), ' '), '0+[.]?0*') AND substr(node_x_id_val, 3) <> '0'),
+meant AS (SELECT node_y_id_val, max(edge_date) AS optout_date FROM stored_edges
+          WHERE edge_type = 'merge' AND node_x_id_val IN (FROM markers) GROUP BY ALL)
+SELECT node_y_id_val, optout_date,
+       count(*) FILTER (last_seen <= optout_date AND node_x_id_val NOT IN (FROM markers)) AS exposed_links
+FROM meant LEFT JOIN {live_sql()} USING (node_y_id_val) GROUP BY node_y_id_val, optout_date
+"""
+
+
 def optout_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far opt-outs would spread if they were honoured across linked cookies and devices."""
     return optouts.optout_reach(read_table(spark, data_dir, "stored_edges"))

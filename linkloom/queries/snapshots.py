@@ -6,6 +6,7 @@ from linkloom.operators import snapshots
 from linkloom.plans.refresh import refresh, refreshed_edges
 from linkloom.queries.common import edges_sql, live_sql, provenance_sql
 from linkloom.schema import LINK, NODE_TYPE, PARTITION
+from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace
@@ -13,11 +14,12 @@ from linkloom.sources.workspace import Workspace
 NEWEST_DATE_SQL = f"(SELECT max(file_date) FROM {provenance_sql('refresh_rows')})"
 
 
-def sor_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def sor_full_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rebuild the complete edge set from the newest snapshot, as an audited run, and read it back."""
-    workspace = Workspace(spark, "refresh")
-    destination = workspace.path("sor")
-    refresh(read_table(spark, data_dir, "refresh_rows"), destination, AuditTrail(spark, workspace.path("audit")))
+    folder = folder or Workspace(spark, "refresh").root
+    destination = filesystem.join(folder, "sor")
+    trail = AuditTrail(spark, filesystem.join(folder, "audit"))
+    refresh(read_table(spark, data_dir, "refresh_rows"), destination, trail)
     return refreshed_edges(spark, destination).select(*LINK, NODE_TYPE, *PARTITION)
 
 

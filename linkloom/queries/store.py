@@ -118,7 +118,8 @@ SELECT {EDGE_KEY_SQL} FROM {edges_sql("feed_rows", SETTLED_SQL)} EXCEPT SELECT {
 def sor_backfill_partitions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Replace just the partitions that the waiting files cover, and show every partition before and after."""
     store, workspace = _working_copy(read_table(spark, data_dir, "stored_edges"))
-    return maintenance.backfill(store, _tonights_edges(spark, data_dir, run_date), workspace)
+    replaced = maintenance.backfill(store, _tonights_edges(spark, data_dir, run_date), workspace)
+    return maintenance.partition_report(store, replaced)
 
 
 SOR_BACKFILL_PARTITIONS_SQL = f"""

@@ -1,6 +1,7 @@
 """The CSV dialect of every file the library writes: a header, doubled quotes and no trimming."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from linkloom.sources import filesystem
@@ -20,11 +21,14 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("csv").options(**DIALECT)
 
 
-def csv_reader(spark: SparkSession, layout: StructType, whole_files: bool) -> DataFrameReader:
-    """The matching reader. ``whole_files`` allows line breaks in values, at the price of one task per file."""
-    return spark.read.format("csv").schema(layout).options(mode="FAILFAST", multiLine=whole_files, **DIALECT)
+def load_csv(
+    reader: DataFrameReader | DataStreamReader, folder: str, layout: StructType, whole_files: bool
+) -> DataFrame:
+    """Read such files strictly. ``whole_files`` allows line breaks in values, at the price of one task per file."""
+    strict = reader.format("csv").schema(layout).options(mode="FAILFAST", multiLine=whole_files, **DIALECT)
+    return strict.load(filesystem.literal(folder))
 
 
 def read_csv(spark: SparkSession, folder: str, layout: StructType) -> DataFrame:
     """Read a folder of evenly sized files whose text columns are never null, so an empty field is empty text."""
-    return csv_reader(spark, layout, whole_files=True).load(filesystem.literal(folder)).fillna("")
+    return load_csv(spark.read, folder, layout, whole_files=True).fillna("")

@@ -8,12 +8,13 @@ from itertools import accumulate
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from linkloom.schema import DATE, DETACH, EDGE_DATE, EDGE_TYPE, EDGES, INT, LINK, PARTITION, TEXT, layout
 from linkloom.sources import filesystem
-from linkloom.sources.csv_files import csv_reader, csv_writer
+from linkloom.sources.csv_files import csv_writer, load_csv
 from linkloom.sources.tables import empty_frame, metadata_frame
 
 # Where the two kinds of store lie below a destination.
@@ -62,13 +63,15 @@ class Load(NamedTuple):
         return needed if at_most is None else min(needed, at_most)
 
 
+def load_columns() -> list[Column]:
+    """The aggregates of edges that make up a :class:`Load`."""
+    line = F.concat_ws(",", *FILE_HEADER)
+    return [F.count("*"), F.sum(F.octet_length(line) + 1), F.bool_or(line.contains("\n") | line.contains("\r"))]
+
+
 def measure(edges: DataFrame) -> dict[Partition, Load]:
     """The rows and CSV bytes per partition: two entries for each day that the edges cover."""
-    line = F.concat_ws(",", *FILE_HEADER)
-    totals = edges.groupBy(*PARTITION).agg(
-        F.count("*"), F.sum(F.octet_length(line) + 1), F.bool_or(line.contains("\n") | line.contains("\r"))
-    )
-    return {Partition(*row[:2]): Load(*row[2:]) for row in totals.collect()}
+    return {Partition(*row[:2]): Load(*row[2:]) for row in edges.groupBy(*PARTITION).agg(*load_columns()).collect()}
 
 
 def within(partitions: Iterable[Partition]) -> Column:
@@ -83,24 +86,38 @@ def within(partitions: Iterable[Partition]) -> Column:
 
 
 class EdgeStore:
-    """A tree of edge files. One application writes to it at a time; threads of that application take turns."""
-
-    def __init__(self, spark: SparkSession, root: str, target_file_bytes: int = TARGET_FILE_BYTES):
-        if target_file_bytes <= 0:
-            raise ValueError("the target file size must be positive")
+    """A tree of edge files. One application writes to it at a time; threads of that application take turns.
+
+    ``max_detach_files`` bounds the files that one append adds to a detach folder. It also bounds the tasks
+    that write a day's opt-outs, so a very large feed should raise it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        target_file_bytes: int = TARGET_FILE_BYTES,
+        max_detach_files: int = MAX_DETACH_FILES,
+    ):
+        if min(target_file_bytes, max_detach_files) <= 0:
+            raise ValueError("the target file size and the number of detach files must be positive")
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.target_file_bytes = target_file_bytes
+        self.max_detach_files = max_detach_files
         self._turn = threading.Lock()
 
     def read(self) -> DataFrame:
         """All eleven columns of the edges stored now; later appends don't show in the returned frame."""
         if not filesystem.is_folder(self.spark, self.root):
             return empty_frame(self.spark, EDGES)
+        return self.read_with(self.spark.read)
+
+    def read_with(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The edges through a batch or a stream reader."""
         # Files are cut into splits at line ends, unless some stored value holds a line break itself.
         whole_files = filesystem.exists(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER))
-        stored = csv_reader(self.spark, STORED_LAYOUT, whole_files).load(filesystem.literal(self.root))
-        return stored.toDF(*STORED_NAMES).fillna("", REQUIRED_TEXT)
+        return load_csv(reader, self.root, STORED_LAYOUT, whole_files).toDF(*STORED_NAMES).fillna("", REQUIRED_TEXT)
 
     def files(self) -> dict[Partition, list[str]]:
         """The data files of each partition, relative to the root."""
@@ -112,23 +129,21 @@ class EdgeStore:
             found.setdefault(partition, []).append("/".join(names))
         return found
 
-    def append(
-        self, edges: DataFrame, max_merge_files: int | None = None, max_detach_files: int | None = MAX_DETACH_FILES
-    ) -> dict[Partition, Load]:
-        """Add edges, merges first and detaches second, and return what went into each partition.
+    def append(self, edges: DataFrame, max_merge_files: int | None = None, by_size_alone: bool = False) -> None:
+        """Add edges, merges first and detaches second. A branch without rows is skipped.
 
-        Each partition gets as many files as its bytes need at the target size, up to the given limits.
-        A branch without rows is skipped. ``edges`` is read several times, so pass a stored or cached frame.
+        Each partition gets as many files as its bytes need at the target size, up to the limit for its branch;
+        ``by_size_alone`` lifts that of detaches. ``edges`` is read several times, so pass a stored frame.
         """
         filesystem.make_folder(self.spark, self.root)
         loads = measure(edges)
         if any(load.has_line_breaks for load in loads.values()):
             filesystem.touch(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER))
+        max_detach_files = None if by_size_alone else self.max_detach_files
         for detaching, max_files in ((False, max_merge_files), (True, max_detach_files)):
             branch = {part: load for part, load in loads.items() if (part.edge_type == DETACH) == detaching}
             if branch:
                 self.write_branch(edges.filter((F.col(EDGE_TYPE) == DETACH) == detaching), branch, max_files)
-        return loads
 
     def write_branch(self, edges: DataFrame, loads: dict[Partition, Load], max_files: int | None) -> None:
         """Write one branch with a single shuffle that deals each partition's rows evenly over its files."""

@@ -89,6 +89,12 @@ class StagingArea:
         eligible = paths.is_settled(F.col("file_path"), run_date)
         return self.listing().select("file_path", "size_bytes", eligible.alias("eligible"))
 
+    def file_path(self, uri: Column) -> Column:
+        """The name that the listing gives the file at a URI, for the rows of a stream, which has no listing."""
+        encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.regexp_replace(F.substr(decoded, F.lit(len(self._root_path) + 1)), PART_SUFFIX.pattern, "")
+
     def release(self, files: DataFrame, retirement: Retirement) -> None:
         """Take these rows of the listing out of staging."""
         retirement.retire(self.root, [self._relative(uri) for uri in object_uris(files)])

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import detaches, merges
 from linkloom.operators.optouts import relinks
-from linkloom.operators.skew import absent_from
 from linkloom.plans.graph_load import LinkTable
-from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, EDGE_TYPE, INDIVIDUAL, INT, MERGE, PARTITION, TEXT, layout
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, INT, PARTITION, TEXT, layout
 from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob
 
 SEEN_EDGES = layout(node_x_id_val=TEXT, node_y_id_val=TEXT, edge_date=DATE, edge_type=TEXT)
@@ -37,9 +35,10 @@ class LiveLinks(StreamJob):
 class RelinkAlerts(StreamJob):
     """Append to ``alerts`` whenever a node is merged from 1 to ``within_days`` days after a detach.
 
-    Either edge may come first, by any margin, so all distinct edges are remembered in a table ordered by
-    date. A batch reads just the days near its own. Its new merges meet all detaches of those days, and
-    the remembered merges, which are the bulk, meet only its new detaches.
+    Either edge may come first, by any margin, so all edges are remembered in a table ordered by date. A
+    batch reads just the days near its own. Its merges meet all detaches of those days, and the remembered
+    merges, which are the bulk, meet only its detaches. Repeats are removed from the few alerts, which is
+    far cheaper than removing them from the edges.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
@@ -49,17 +48,18 @@ class RelinkAlerts(StreamJob):
         self.seen = AppendTable(spark, self.path("seen_edges"), SEEN_EDGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The narrow edges. A detach concerns its node alone, so its individual is left out."""
-        individual = F.when(F.col(EDGE_TYPE) == MERGE, F.col(INDIVIDUAL)).otherwise("")
-        return stream.withColumn(INDIVIDUAL, individual).select(*EDGE_KEY)
+        """Only the four columns that decide an alert are read."""
+        return stream.select(*EDGE_KEY)
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        """Alert first and remember second, so that a repeated batch still finds its own edges new."""
+        """Append the alerts that the batch completes, then remember its edges."""
         days = [day for (day,) in batch.select(EDGE_DATE).distinct().collect()]
-        near = {day + timedelta(offset) for day in days for offset in range(-self.within_days, self.within_days + 1)}
-        earlier = self.seen.read().filter(F.col(EDGE_DATE).isin(sorted(near)))
-        fresh = materialize(absent_from(batch.distinct(), earlier.filter(F.col(EDGE_DATE).isin(days)), EDGE_KEY))
-        by_merges = relinks(merges(fresh), detaches(earlier.unionByName(fresh)), self.within_days)
-        by_detaches = relinks(merges(earlier), detaches(fresh), self.within_days)
-        self.alerts.append(by_merges.unionByName(by_detaches), f"batch-{number}")
-        self.seen.append(fresh.sortWithinPartitions(*PARTITION), f"batch-{number}")
+        offsets = range(-self.within_days, self.within_days + 1)
+        near = sorted({day + timedelta(offset) for day in days for offset in offsets})
+        earlier = self.seen.read().filter(F.col(EDGE_DATE).isin(near))
+        by_merges = relinks(merges(batch), detaches(earlier.unionByName(batch)), self.within_days)
+        by_detaches = relinks(merges(earlier), detaches(batch), self.within_days)
+        raised = self.alerts.read().filter(F.col("relinked_on").isin(near))
+        fresh = by_merges.unionByName(by_detaches).distinct().join(raised, ALERTS.names, "anti")
+        self.alerts.append(fresh, f"batch-{number}")
+        self.seen.append(batch.sortWithinPartitions(*PARTITION), f"batch-{number}")

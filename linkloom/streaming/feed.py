@@ -55,6 +55,10 @@ class OptOutScreen(StreamJob):
         self.held = AppendTable(self.spark, self.path("held"), FEED_ROWS)
         self.released = AppendTable(self.spark, self.path("released"), FEED_ROWS)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Just the columns that are written."""
+        return stream.select(*FEED_ROWS.names)
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Judge the batch once and write each row to one of the two outputs."""
         judged = materialize(screen_rows(batch, self.opted_out))

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from linkloom.functions.columns import instant
 from linkloom.operators.edges import with_provenance
 from linkloom.plans.nightly import NightlyJob
-from linkloom.schema import FEED_FILE, ID_FIELDS, TEXT, Process, layout
+from linkloom.schema import ID_FIELDS, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import describe, utc_now
-from linkloom.sources.feed_files import TSV_OPTIONS, scan_feed, with_origin
+from linkloom.sources.feed_files import scan_feed, with_origin
 from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.staging import StoredObject, file_paths, object_columns, total_bytes
+from linkloom.sources.staging import StoredObject, file_paths, total_bytes
 from linkloom.sources.tables import pin
-from linkloom.streaming.job import StreamJob, file_stream
+from linkloom.streaming.inputs import staged_rows
+from linkloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +38,6 @@ class StreamingIngest(StreamJob):
         digest = hashlib.sha256(filesystem.qualified(self.spark, folder).encode()).hexdigest()
         self._run_prefix = f"stream-{digest[:16]}-"
 
-    def staged_rows(self, max_batch_bytes: int | None = None) -> DataFrame:
-        """The rows of the staged files as a stream, each with the object it was read from."""
-        reader = file_stream(self.spark, FEED_FILE, max_batch_bytes).options(header=True, **TSV_OPTIONS)
-        return reader.csv(filesystem.literal(self.nightly.staging.folder)).select(*object_columns(), *ID_FIELDS)
-
     def drain(self, max_batch_bytes: int | None = None) -> None:
         """Ingest whatever is staged, stop, and archive the consumed files.
 
@@ -50,9 +46,13 @@ class StreamingIngest(StreamJob):
         """
         waiting = self.nightly.staging.listing()
         if file_paths(waiting):
-            self.catch_up(self.staged_rows(max_batch_bytes))
+            self.catch_up(staged_rows(self.nightly.staging, max_batch_bytes))
             self._archive_consumed(waiting)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Paths are read once per file in each batch, so the rows don't need theirs."""
+        return stream.drop("file_path")
+
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Log the batch's files and append their edges. A file tried before adds only what the store lacks."""
         job, run_id = self.nightly, f"{self._run_prefix}{number}"

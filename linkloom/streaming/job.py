@@ -3,23 +3,12 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.sources import filesystem
 from linkloom.sources.workspace import scratch_scope
 
 
-def file_stream(spark: SparkSession, layout: StructType, max_batch_bytes: int | None = None) -> DataStreamReader:
-    """A reader of the files that arrive at any depth of a folder.
-
-    Spark by default skips files a week older than the newest it has seen. Deliveries can be weeks late,
-    so no file is ever too old here.
-    """
-    reader = spark.readStream.schema(layout).options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader if max_batch_bytes is None else reader.option("maxBytesPerTrigger", max_batch_bytes)
-
-
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie in one folder.
 

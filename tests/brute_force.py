@@ -59,12 +59,17 @@ def core(edges: list[tuple], min_degree: int) -> list[tuple]:
 
 
 def cut_until_small(ties: list[tuple[str, str, float]], max_size: int) -> set[frozenset]:
-    """The groups left by cutting the weakest tie of an oversized group until none is oversized."""
-    vertices = {vertex for a, b, _ in ties for vertex in (a, b)}
-    ties = sorted(ties, key=lambda tie: tie[2])
-    while True:
-        groups = components(vertices, [(a, b) for a, b, _ in ties])
-        oversized = next((group for group in groups if len(group) > max_size), None)
-        if oversized is None:
-            return set(map(frozenset, groups))
-        ties.remove(next(tie for tie in ties if tie[0] in oversized))
+    """Cut the weakest tie of an oversized group until there is none, then take back what fits of lone vertices."""
+    weakest_first = [(a, b) for a, b, _ in sorted(ties, key=lambda tie: tie[2])]
+    vertices = {vertex for tie in weakest_first for vertex in tie}
+
+    def oversized(kept: list[tuple]) -> set | None:
+        return next((group for group in components(vertices, kept) if len(group) > max_size), None)
+
+    kept = list(weakest_first)
+    while group := oversized(kept):
+        kept.remove(next(tie for tie in kept if tie[0] in group))
+    for tie in reversed(weakest_first):
+        if set(tie).difference(*kept) and not oversized([*kept, tie]):
+            kept.append(tie)
+    return set(map(frozenset, components(vertices, kept)))

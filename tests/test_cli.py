@@ -5,10 +5,11 @@ import pytest
 from linkloom.cli.main import main
 from linkloom.plans.graph_load import ClusterTable, LinkTable
 from linkloom.plans.refresh import refreshed_edges
+from linkloom.queries.links import NODE_CURRENT_OWNER_SQL
 from linkloom.schema import LINK, NODE
 from linkloom.sources.edge_store import EdgeStore
-from linkloom.sources.result_tables import read_published
-from tests.support import deliver, rows, visible_files
+from linkloom.sources.result_tables import read_published, read_recorded
+from tests.support import assert_matches_sql, day, deliver, rows, visible_files
 
 
 @pytest.fixture
@@ -38,6 +39,7 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, run, stage):
     assert "staging: success" in run("deliveries")
     stage(3, "c\tXY2\tUNMATCHED")
     assert "2024-03-03" in run("backfill")
+    assert visible_files(bucket / "staging") == []
     assert "nothing_to_do" in run("backlog")
     run("compact")
     assert "2024-03-01" in run("erase", "--output", str(tmp_path / "receipts"))
@@ -80,6 +82,26 @@ def test_inspect_repair_and_publish(spark, tmp_path, run, stage):
     assert len(list((tmp_path / "suppressed").iterdir())) == 1
 
 
+def test_streams_follow_staging_and_the_store(spark, tmp_path, run, stage):
+    run("relink-alerts", "--state", str(tmp_path / "relinks"))
+    stage(1, "gone\t0\tUNMATCHED", "known\tXY1\tUNMATCHED")
+    run("nightly")
+    name = "staging/m_Incr_Cookie_20240302_a b+%41é.tsv"
+    deliver(tmp_path / f"bucket/{name}.part-00000", "gone\tXY2\tUNMATCHED", "known\tXY1\tUNMATCHED")
+    assert run("screen", "--state", str(tmp_path / "screen")).endswith(f"\n{name}\t0\t1\t1\n")
+    run("new-links", "--state", str(tmp_path / "new"))
+    assert rows(read_recorded(spark, str(tmp_path / "new/new_links"))) == [("LVXY2", "NMgone", "COOKIE")]
+    run("nightly")
+    run("relink-alerts", "--state", str(tmp_path / "relinks"))
+    assert rows(read_recorded(spark, str(tmp_path / "relinks/alerts"))) == [("NMgone", day(1), "LVXY2", day(2), 1)]
+
+
+def test_a_query_publishes_into_the_folder_it_is_given(spark, odd_dir, tmp_path):
+    for _ in range(2):
+        assert main(["query", "node_current_owner", odd_dir, "--folder", str(tmp_path)]) == 0
+    assert_matches_sql(read_published(spark, str(tmp_path)), odd_dir, NODE_CURRENT_OWNER_SQL)
+
+
 def test_a_rejected_run_ends_with_status_one_and_can_be_explained(tmp_path, run, stage):
     stage(1, "a\tXY1\tUNMATCHED", "cut")
     assert main(["nightly", str(tmp_path / "bucket")]) == 1

@@ -62,7 +62,9 @@ def test_a_backfill_replaces_covered_partitions_and_touches_no_other_file(spark,
     store.append(edge_frame(spark, [("LVa", "NMold", 1), ("LV0", "NMa", 1), ("LVa", "NMa", 2), ("LVa", "NMa", 2)]))
     untouched = {part: names for part, names in store.files().items() if part != (day(1), "merge")}
     redelivered = edge_frame(spark, [("LVa", "NMnew", 1), ("LVb", "NMnew", 1), ("LVa", "NMa", 3)]).select(*EDGE_KEY)
-    assert rows(maintenance.backfill(store, redelivered, archive)) == [
+    replaced = maintenance.backfill(store, redelivered, archive)
+    assert rows(replaced) == [(day(1), "merge", 1, 2), (day(3), "merge", 0, 1)]
+    assert rows(maintenance.partition_report(store, replaced)) == [
         (day(1), "detach", 1, 1, False),
         (day(1), "merge", 1, 2, True),
         (day(2), "merge", 2, 2, False),
@@ -88,6 +90,12 @@ def test_compaction_removes_repeats_sizes_files_and_then_has_nothing_to_do(spark
     assert store.files() == files
 
 
+def test_compaction_can_be_confined_to_recent_dates(spark, store, archive):
+    store.append(edge_frame(spark, [("LVa", "NMa", 1), ("LVa", "NMa", 2)] * 2))
+    assert rows(maintenance.compact(store, archive, since=day(2))) == [(day(2), "merge", 2, 1, 1)]
+    assert store.read().count() == 3
+
+
 def test_a_compaction_that_stops_midway_loses_nothing_and_can_be_finished(spark, store, archive):
     class StopsAfterOneFile:
         def retire(self, folder, names):

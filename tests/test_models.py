@@ -126,8 +126,8 @@ def test_segments_are_tight_and_their_centres_saved(spark, large_dir, tmp_path):
 
 
 def test_planted_bots_terminals_and_farms_outscore_ordinary_users(spark, tmp_path):
-    people = range(3000)
-    edges = [(f"LV{n}x", f"{kind}{n}", day) for n in people for kind in ("NM", "MB")[: 1 + n % 2] for day in {1, n % 4}]
+    ordinary = [(n, f"{kind}own{n}") for n in range(3000) for kind in ("NM", "MB")[: 1 + n % 2]]
+    edges = [(f"LV{n}x", node, day) for n, node in ordinary for day in {1, n % 4}]
     edges += [("LVbot", f"NMbot{n}", 2) for n in range(80)]
     edges += [(f"LV{n}x", "NMlibrary", n % 9) for n in range(60)]
     edges += [(f"LVfarm{a}", f"MBfarm{b}", day) for a in range(6) for b in range(6) for day in (1, 2)]
@@ -139,6 +139,13 @@ def test_planted_bots_terminals_and_farms_outscore_ordinary_users(spark, tmp_pat
     assert set(scored.score.nlargest(len(planted)).index) == planted.keys()
 
 
+def test_a_family_that_shares_its_devices_is_not_suspected_but_a_placeholder_is(spark, tmp_path):
+    edges = [(f"LV{n}x", f"NMown{n}", 1) for n in range(1000)]
+    edges += [(f"LV{n}x", node, 2) for n in range(3) for node in ("NMlaptop", "NMtablet", "NMtelevision", "NMnull")]
+    scored = anomalies.score_vertices(edge_frame(spark, edges), str(tmp_path))
+    assert rows(scored.dropna(), "vertex_id", "suspected") == [("NMnull", "placeholder")]
+
+
 def test_abnormal_scores_are_defined_for_every_vertex(spark, data_dir):
     scored = models.abnormal_identity_scores(spark, data_dir).toPandas()
     stored = sql_rows(data_dir, "SELECT node_x_id_val, node_y_id_val FROM stored_edges WHERE edge_type = 'merge'")
