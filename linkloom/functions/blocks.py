@@ -4,8 +4,8 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 BLOCK_BYTES = 128 * 1024 * 1024
@@ -41,64 +41,82 @@ def block_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:
-    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
-    codes = ends.indices.to_numpy()
-    rank = np.empty(len(ends.dictionary), np.int64)
-    rank[codes] = np.concatenate([edges["src_rank"], edges["dst_rank"]])
+    src, dst, names = _numbered(edges)
+    rank = np.empty(len(names), np.int64)
+    rank[src], rank[dst] = edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()
     by_rank = np.argsort(rank, kind="stable")
-    src, dst = np.split(np.argsort(by_rank)[codes], 2)
-    names = ends.dictionary.take(by_rank)
-    return pa.record_batch({"vertex": names, "root": names.take(smallest_connected(src, dst, len(names)))})
+    place, names = np.argsort(by_rank), names.take(by_rank)
+    roots = smallest_connected(place[src], place[dst], len(names))
+    return pa.record_batch({"vertex": names, "root": names.take(roots)})
+
+
+def _numbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Both ends of the edges as positions in an array of the distinct vertices, and that array."""
+    ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
+    return *np.split(ends.indices.to_numpy(), 2), ends.dictionary
+
 
+class _Neighbours:
+    """An index of undirected edges, so that a step costs only as much as the vertices it starts from."""
 
-def _numbered(edges: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    codes, names = pd.factorize(np.concatenate([edges["src"], edges["dst"]]))
-    return *np.split(codes, 2), names
+    def __init__(self, src: np.ndarray, dst: np.ndarray):
+        tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
+        self.degree = np.bincount(tails)
+        self._heads = heads[np.argsort(tails)]
+        self._past_last = np.cumsum(self.degree)
 
+    def of(self, vertices: np.ndarray) -> np.ndarray:
+        """The neighbours of the first vertex, then those of the second, and so on."""
+        fanout = self.degree[vertices]
+        shift = (self._past_last[vertices] - fanout.cumsum()).repeat(fanout)
+        return self._heads[shift + np.arange(len(shift))]
 
-def spread_origins(arcs: pd.DataFrame) -> pd.DataFrame:
-    """Search breadth first from the ``src`` vertices that have an ``origin``; the smallest origin wins a tie."""
-    src, dst, names = _numbered(arcs)
-    seeded, origins = pd.factorize(arcs["origin"], sort=True)
-    best = np.full(len(names), len(origins))
-    best[src[seeded >= 0]] = seeded[seeded >= 0]
-    distance = np.where(best < len(origins), 0, -1)
-    targets = dst[np.argsort(src)]
-    degree = np.bincount(src, minlength=len(names))
-    past_last = np.cumsum(degree)
+
+def spread_origins(edges: pa.Table) -> pa.Table:
+    """Search breadth first from the ends with a ``src_origin`` or ``dst_origin``; the smallest origin wins a tie."""
+    src, dst, names = _numbered(edges)
+    neighbours = _Neighbours(src, dst)
+    given = pa.concat_arrays(edges["src_origin"].chunks + edges["dst_origin"].chunks)
+    origins = given.drop_null().unique().sort()
+    best = np.empty(len(names), np.int64)
+    best[np.concatenate([src, dst])] = pc.index_in(given, origins).fill_null(len(origins)).to_numpy()
+    distance = np.where(best < len(origins), 0, -1).astype(np.int32)
 
     frontier, step = np.flatnonzero(distance == 0), 0
     while len(frontier):
         step += 1
-        fanout = degree[frontier]
-        heads = targets[np.repeat(past_last[frontier] - np.cumsum(fanout), fanout) + np.arange(fanout.sum())]
+        heads, offers = neighbours.of(frontier), best[frontier].repeat(neighbours.degree[frontier])
         fresh = distance[heads] < 0
-        np.minimum.at(best, heads[fresh], np.repeat(best[frontier], fanout)[fresh])
+        np.minimum.at(best, heads[fresh], offers[fresh])
         frontier = np.unique(heads[fresh])
         distance[frontier] = step
-    found = distance > 0
-    return pd.DataFrame({"vertex": names[found], "origin": origins[best[found]], "distance": distance[found]})
+    found = np.flatnonzero(distance > 0)
+    return pa.table({"vertex": names.take(found), "origin": origins.take(best[found]), "distance": distance[found]})
 
 
-def peel_edges(edges: pd.DataFrame, min_degree: int) -> pd.DataFrame:
+def peel_edges(edges: pa.Table, min_degree: int) -> pa.Table:
     """Drop the edges of vertices with fewer than ``min_degree`` edges, until none is left to drop."""
-    src, dst, names = _numbered(edges)
-    while True:
-        degree = np.bincount(np.concatenate([src, dst]), minlength=len(names))
-        kept = np.minimum(degree[src], degree[dst]) >= min_degree
-        if kept.all():
-            return pd.DataFrame({"src": names[src], "dst": names[dst]})
-        src, dst = src[kept], dst[kept]
-
-
-def cut_weakest(ties: pd.DataFrame, max_size: int) -> pd.DataFrame:
+    src, dst, _ = _numbered(edges)
+    neighbours = _Neighbours(src, dst)
+    degree = neighbours.degree.copy()
+    kept = degree >= min_degree
+    dropped = np.flatnonzero(~kept)
+    while len(dropped):
+        losers = neighbours.of(dropped)
+        np.subtract.at(degree, losers, 1)
+        dropped = np.unique(losers[kept[losers] & (degree[losers] < min_degree)])
+        kept[dropped] = False
+    return edges.select(["src", "dst"]).filter(kept[src] & kept[dst])
+
+
+def cut_weakest(ties: pa.Table, max_size: int) -> pa.Table:
     """The groups left by cutting the weakest tie of any group above ``max_size``, again and again.
 
     Worked from the other end: ties join groups, strongest first. A tie that would make a group too large
     is one that gets cut, and so is every weaker tie leaving either of its groups, which are then closed.
     A vertex that this leaves alone gets back its strongest tie to a group that has room.
     """
-    src, dst, names = _numbered(ties.sort_values(["strength", "tie_break"], ascending=False))
+    src, dst, names = _numbered(ties.sort_by([("strength", "descending"), ("tie_break", "descending")]))
     strongest_first = list(zip(src.tolist(), dst.tolist()))
     group = list(range(len(names)))
     members = [[vertex] for vertex in group]
@@ -120,4 +138,4 @@ def cut_weakest(ties: pd.DataFrame, max_size: int) -> pd.DataFrame:
         a, b = group[one], group[other]
         if a != b and 1 in (len(members[a]), len(members[b])):
             join(a, b)
-    return pd.DataFrame({"vertex": names, "community": names[group]})
+    return pa.table({"vertex": names, "community": names.take(group)})

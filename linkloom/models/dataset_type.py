@@ -2,13 +2,13 @@
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import magnitude, occurrences
 from linkloom.models import classifier
-from linkloom.operators.skew import lookup
 from linkloom.sources import filesystem
 from linkloom.sources.result_tables import publish
 from linkloom.sources.workspace import materialize, scratch_scope
@@ -44,37 +44,42 @@ def text_features(devices: DataFrame) -> DataFrame:
     return described.withColumn("format", F.concat_ws("/", "length", "alphabet", "hyphens")).drop("outline")
 
 
+def misnamed_files(model: PipelineModel, mentions: DataFrame) -> DataFrame:
+    """The files in which most ids look like the other kind, from one row per ``file_path`` and ``device_id``."""
+    formats = text_features(mentions).groupBy("file_path", *FEATURES).agg(F.count("*").alias("ids"))
+    contradicting = F.when(_looks_like_cookie() != _in_cookie_file(), F.col("ids"))
+    return (
+        classifier.score(model, formats)
+        .groupBy("file_path")
+        .agg(F.sum("ids").alias("ids"), F.sum(contradicting).alias("contradicting_ids"))
+        .filter(F.col("contradicting_ids") * 2 > F.col("ids"))
+    )
+
+
 @scratch_scope()
 def train_and_validate(feed_rows: DataFrame, folder: str) -> DataFrame:
     """Learn from what the file names say, and return the held-out ids with their score and prediction.
 
     An id is a ``named_cookie`` if most of its rows are in cookie files. The model is saved in the folder,
-    beside ``misnamed_files``: the files in which most distinct ids look like the other kind.
+    beside the list of ``misnamed_files``.
     """
-    in_cookie_file = paths.dataset_or_blank(F.col("file_path")) == ids.COOKIE_DATASET
-    mentions = materialize(
-        feed_rows.filter(F.col("device_id") != "")
-        .groupBy("file_path", "device_id")
-        .agg(F.count("*").alias("rows"))
-        .withColumn("cookie_file", in_cookie_file)
-    )
-    lead = F.sum(F.when(F.col("cookie_file"), F.col("rows")).otherwise(-F.col("rows")))
-    devices = materialize(text_features(mentions.groupBy("device_id").agg((lead > 0).alias("named_cookie"))))
+    named = feed_rows.filter(F.col("device_id") != "")
+    mentions = materialize(named.groupBy("file_path", "device_id").agg(F.count("*").alias("rows")))
+    lead = F.sum(F.when(_in_cookie_file(), F.col("rows")).otherwise(-F.col("rows")))
+    devices = materialize(mentions.groupBy("device_id").agg((lead > 0).alias("named_cookie")))
     held_out = classifier.is_held_out(F.col("device_id"))
-    model = classifier.fit(devices.filter(~held_out), FEATURES, "named_cookie")
+    model = classifier.fit(text_features(devices.filter(~held_out)), FEATURES, "named_cookie")
     classifier.save(feed_rows.sparkSession, model, folder)
 
-    formats = materialize(classifier.score(model, devices.select(*FEATURES).distinct()).select("format", "score"))
-    scored = lookup(devices, formats, "format", "inner").select(
-        "device_id", "named_cookie", "score", (F.col("score") >= 0.5).alias("predicted_cookie")
-    )
-    files = (
-        lookup(mentions, scored, "device_id", "inner")
-        .groupBy("file_path")
-        .agg(
-            F.count("*").alias("ids"),
-            F.count_if(F.col("predicted_cookie") != F.col("cookie_file")).alias("contradicting_ids"),
-        )
-    )
-    publish(files.filter(F.col("contradicting_ids") * 2 > F.col("ids")), filesystem.join(folder, "misnamed_files"))
-    return classifier.report(scored.filter(held_out), "named_cookie", folder)
+    publish(misnamed_files(model, mentions), filesystem.join(folder, "misnamed_files"))
+    scored = classifier.score(model, text_features(devices.filter(held_out)))
+    predictions = scored.select(*devices.columns, "score", _looks_like_cookie().alias("predicted_cookie"))
+    return classifier.report(predictions, "named_cookie", folder)
+
+
+def _in_cookie_file() -> Column:
+    return paths.dataset_or_blank(F.col("file_path")) == ids.COOKIE_DATASET
+
+
+def _looks_like_cookie() -> Column:
+    return F.col("score") >= 0.5

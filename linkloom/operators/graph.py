@@ -3,7 +3,7 @@
 An identity graph is a very large number of tiny components, some of them long chains, and perhaps one
 giant. Stepping through it one hop per shuffle would take as many passes as the longest chain is long.
 So components of bounded size are packed into blocks and finished inside tasks, and only components
-above that bound are worked on with joins, until they too fall apart. Both ways give exact results.
+above that bound are worked on with joins, until they too fall apart.
 Every pass is written to the shared folder, so losing an executor costs at most part of one pass.
 """
 
@@ -19,7 +19,20 @@ from linkloom.functions.blocks import block_roots, cut_weakest, peel_edges, spre
 from linkloom.operators.skew import lookup, shuffle_partitions
 from linkloom.sources.workspace import materialize
 
-BLOCK_EDGES = 250_000
+
+class BlockSize(NamedTuple):
+    """The edges that one task takes: as a rule, and at most, for a component that joins didn't break up."""
+
+    usual: int
+    largest: int
+
+    def at(self, attempt: int) -> int:
+        """The limit after that many attempts."""
+        return self.largest if attempt else self.usual
+
+
+# With ids of 50 characters, these are about 30 MB and 250 MB.
+BLOCK_SIZE = BlockSize(usual=250_000, largest=2_000_000)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -86,38 +99,37 @@ def split_by_size(edges: DataFrame, block_edges: int) -> Pieces:
     return Pieces(packed.groupBy("block"), oversized)
 
 
-def nearest_seeds(edges: DataFrame, seeds: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def nearest_seeds(edges: DataFrame, seeds: DataFrame, size: BlockSize = BLOCK_SIZE) -> DataFrame:
     """Each reachable ``vertex`` with its ``distance`` from the seeds and the smallest ``origin`` that near.
 
-    ``seeds`` has one row per ``vertex`` with its ``origin``. Arcs into reached vertices are dropped as
-    the search goes, so a giant component shrinks and breaks up; each time it is found still too large,
-    twice as many steps are taken before looking again.
+    ``seeds`` has one row per ``vertex`` with its ``origin``. Edges are dropped once they are crossed, so a
+    giant component shrinks and breaks up; each time it is found still too large, twice as many steps are
+    taken before looking again.
     """
     frontier = materialize(seeds.select("vertex", "origin"))
     found = [frontier.withColumn("distance", F.lit(0))]
-    arcs = edges.select("src", "dst").union(edges.select("dst", "src"))
-    distance = 0
-
-    def open_arcs(arcs: DataFrame, frontier: DataFrame) -> DataFrame:
-        ahead = lookup(arcs.select("src", "dst"), frontier.toDF("dst", "origin"), "dst", "anti")
-        return materialize(lookup(ahead, frontier.toDF("src", "origin"), "src"))
-
-    arcs = open_arcs(arcs, frontier)
-    for attempt in count(2):
-        blocks, arcs = split_by_size(arcs, block_edges)
-        finished = blocks.applyInPandas(spread_origins, "vertex string, origin string, distance int")
+    edges, distance = _mark_ends(edges, frontier), 0
+    offer = F.coalesce("src_origin", "dst_origin")
+    unreached_end = F.when(F.col("src_origin").isNull(), F.col("src")).otherwise(F.col("dst")).alias("vertex")
+    for attempt in count():
+        blocks, edges = split_by_size(edges, size.at(attempt))
+        finished = blocks.applyInArrow(spread_origins, "vertex string, origin string, distance int")
         found.append(finished.withColumn("distance", F.col("distance") + distance))
-        if arcs is None or arcs.filter(F.col("origin").isNotNull()).isEmpty():
-            break
-        for _ in range(2**attempt):
-            distance += 1
-            leaving = arcs.filter(F.col("origin").isNotNull())
-            frontier = materialize(leaving.groupBy(F.col("dst").alias("vertex")).agg(F.min("origin").alias("origin")))
-            if frontier.isEmpty():
+        for _ in range(4 * 2**attempt):
+            if edges is None or (crossed := edges.filter(offer.isNotNull())).isEmpty():
                 return reduce(DataFrame.unionByName, found)
+            distance += 1
+            frontier = materialize(crossed.groupBy(unreached_end).agg(F.min(offer).alias("origin")))
             found.append(frontier.withColumn("distance", F.lit(distance)))
-            arcs = open_arcs(arcs, frontier)
-    return reduce(DataFrame.unionByName, found)
+            edges = _mark_ends(edges.filter(offer.isNull()), frontier)
+
+
+def _mark_ends(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The edges that can still lead somewhere, with the origin of the end that lies on the frontier, if any."""
+    marked = edges.select("src", "dst")
+    for end in ("src", "dst"):
+        marked = lookup(marked, frontier.toDF(end, f"{end}_origin"), end)
+    return materialize(marked.filter(F.col("src_origin").isNull() | F.col("dst_origin").isNull()))
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -126,15 +138,16 @@ def degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("vertex").agg(F.count("*").alias("degree"))
 
 
-def core_edges(edges: DataFrame, min_degree: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def core_edges(edges: DataFrame, min_degree: int, size: BlockSize = BLOCK_SIZE) -> DataFrame:
     """The edges of the largest subgraph in which every vertex keeps ``min_degree`` of the distinct, stored edges.
 
-    The first passes remove most of a sparse graph. What they leave is finished block by block.
+    The first passes remove most of a sparse graph. What they leave is finished block by block, and
+    components too large for that get ever longer series of passes.
     """
     settled = []
-    for attempt in count(1):
+    for attempt in count():
         remaining = edges.count()
-        for _ in range(2**attempt):
+        for _ in range(2 * 4**attempt):
             strong = degrees(edges).filter(F.col("degree") >= min_degree).select("vertex")
             for end in ("src", "dst"):
                 edges = lookup(edges, strong.toDF(end), end, "semi")
@@ -142,25 +155,24 @@ def core_edges(edges: DataFrame, min_degree: int, block_edges: int = BLOCK_EDGES
             before, remaining = remaining, edges.count()
             if remaining in (0, before):
                 return reduce(DataFrame.unionByName, settled, edges)
-        blocks, edges = split_by_size(edges, block_edges)
-        settled.append(blocks.applyInPandas(lambda block: peel_edges(block, min_degree), "src string, dst string"))
+        blocks, edges = split_by_size(edges, size.at(attempt))
+        settled.append(blocks.applyInArrow(lambda block: peel_edges(block, min_degree), "src string, dst string"))
         if edges is None:
-            break
-    return reduce(DataFrame.unionByName, settled)
+            return reduce(DataFrame.unionByName, settled)
 
 
-def bounded_communities(ties: DataFrame, max_size: int, block_edges: int = BLOCK_EDGES) -> DataFrame:
+def bounded_communities(ties: DataFrame, max_size: int, size: BlockSize = BLOCK_SIZE) -> DataFrame:
     """Cut ties of least ``strength`` until no group exceeds ``max_size``; give each ``vertex`` its ``community``.
 
     Within a block, ties are cut one at a time. Components too large for a block first lose their weakest
-    tenth in one go, as often as it takes, so there the result depends on ``block_edges``. A vertex that
+    tenth in one go, as often as it takes, so there the result depends on the block size. A vertex that
     loses all its ties that way gets no row.
     """
     ties = materialize(ties.withColumn("tie_break", F.xxhash64("src", "dst")))
     found = []
-    while True:
-        blocks, ties = split_by_size(ties, block_edges)
-        cut = blocks.applyInPandas(lambda block: cut_weakest(block, max_size), "vertex string, community string")
+    for attempt in count():
+        blocks, ties = split_by_size(ties, size.at(attempt))
+        cut = blocks.applyInArrow(lambda block: cut_weakest(block, max_size), "vertex string, community string")
         found.append(cut)
         if ties is None:
             return reduce(DataFrame.unionByName, found)

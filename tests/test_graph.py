@@ -15,6 +15,7 @@ from tests.support import rows, settings
 
 EDGE_LIST = layout(src=TEXT, dst=TEXT)
 SEEDS = layout(vertex=TEXT, origin=TEXT)
+SIZES = [graph.BLOCK_SIZE, graph.BlockSize(60, 60), graph.BlockSize(60, 1000)]
 
 
 @pytest.fixture
@@ -63,8 +64,8 @@ def test_a_task_cuts_its_edges_into_blocks_without_losing_connections(monkeypatc
     }
 
 
-@pytest.mark.parametrize("block_edges", [graph.BLOCK_EDGES, 60])
-def test_nearest_seeds(spark, block_edges):
+@pytest.mark.parametrize("size", SIZES, ids=str)
+def test_nearest_seeds(spark, size):
     edges = mixed_graph(chain=36)
     origins = {"mesh5": "b", "mesh9": "a", "mesh70": "c", "pair3": "📱", "": "📱", "￮": "￮", "alone": "z"}
     neighbours = defaultdict(set)
@@ -72,15 +73,15 @@ def test_nearest_seeds(spark, block_edges):
         neighbours[a].add(b)
         neighbours[b].add(a)
     frames = metadata_frame(spark, edges, EDGE_LIST), metadata_frame(spark, origins.items(), SEEDS)
-    found = rows(graph.nearest_seeds(*frames, block_edges), "vertex", "distance", "origin")
+    found = rows(graph.nearest_seeds(*frames, size), "vertex", "distance", "origin")
     assert found == sorted((vertex, *answer) for vertex, answer in brute_force.nearest(neighbours, origins).items())
 
 
-@pytest.mark.parametrize("block_edges", [graph.BLOCK_EDGES, 60])
+@pytest.mark.parametrize("size", SIZES, ids=str)
 @pytest.mark.parametrize("min_degree", [2, 3])
-def test_core_edges(spark, min_degree, block_edges):
+def test_core_edges(spark, min_degree, size):
     edges = mixed_graph(chain=12)
-    found = rows(graph.core_edges(metadata_frame(spark, edges, EDGE_LIST), min_degree, block_edges))
+    found = rows(graph.core_edges(metadata_frame(spark, edges, EDGE_LIST), min_degree, size))
     assert found == brute_force.core(edges, min_degree) != []
 
 
@@ -99,5 +100,5 @@ def test_a_giant_with_equally_weak_bridges_falls_apart_into_its_families(spark):
     families = [[f"{n}{member}" for member in "abc"] for n in range(60)]
     ties = [(family[a], family[b], 9.0) for family in families for a, b in ((0, 1), (1, 2), (0, 2))]
     ties += [(one[2], other[0], 1.0) for one, other in zip(families, families[1:])]
-    found = groups(rows(graph.bounded_communities(tie_frame(spark, ties), max_size=4, block_edges=30)))
+    found = groups(rows(graph.bounded_communities(tie_frame(spark, ties), max_size=4, size=graph.BlockSize(30, 30))))
     assert found == set(map(frozenset, families))
