@@ -112,6 +112,13 @@ def backfill(job: NightlyJob, run_date: date | None = None) -> None:
     _print(catch_up.backfill_staged(job, _or_today(run_date)))
 
 
+@scratch_scope()
+def repair(job: NightlyJob, snapshots: str = table_export.REFRESH_PREFIX) -> None:
+    """Append the merges and opt-outs of the newest snapshot that the store missed."""
+    rows = full_refresh.read_newest_snapshot(StagingArea(job.spark, job.staging.root, snapshots))
+    print(f"{full_refresh.repair(rows, job.store, job.destination, job.trail).count()} edges appended")
+
+
 def compact(job: NightlyJob, since: date | None = None) -> None:
     """Remove repeated rows from the store and bring its files to the target size."""
     _print(maintenance.compact(job.store, job.archive, since))
@@ -181,7 +188,7 @@ def shelve(job: NightlyJob, table: str) -> None:
 
 INGESTION = [nightly, deliveries, backlog, stream, refresh]
 INSPECTION = [manifest, validate, counts, runs, failures]
-UPKEEP = [close_abandoned, backfill, compact, retain, erase, purge, shelve]
+UPKEEP = [close_abandoned, backfill, repair, compact, retain, erase, purge, shelve]
 PUBLICATION = [suppress, export_graph, load_graph, load_clusters, export_tables]
 MONITORING = [new_links, screen, relink_alerts]
 COMMANDS = [*INGESTION, *INSPECTION, *UPKEEP, *PUBLICATION, *MONITORING]

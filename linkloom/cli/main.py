@@ -81,7 +81,7 @@ def _bucket_options() -> ArgumentParser:
     bucket.add_argument("--archive", default="archive/", help="where consumed and replaced files are kept")
     bucket.add_argument("--quarantine", help="leave out false nodes, and keep the rows without a real one here")
     bucket.add_argument("--target-file-mb", type=int, default=TARGET_FILE_BYTES // MEBIBYTE, help="size of store files")
-    bucket.add_argument("--max-detach-files", type=int, default=MAX_DETACH_FILES, help="opt-out files per date and run")
+    bucket.add_argument("--max-detach-files", type=int, default=MAX_DETACH_FILES, help="per date; 0 for no limit")
     return bucket
 
 

@@ -53,7 +53,8 @@ def _cluster(points: DataFrame, segments: int, restarts: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform(points)
-    kmeans = KMeans(k=segments, weightCol="individuals", predictionCol="segment", maxIter=100, tol=1e-9)
+    # The block solver fails when there are fewer distinct points than segments.
+    kmeans = KMeans(k=segments, weightCol="individuals", predictionCol="segment", maxIter=100, tol=1e-9, solver="row")
     with ThreadPoolExecutor(restarts) as pool:
         fits = list(pool.map(lambda seed: kmeans.fit(vectors, {kmeans.seed: seed}), range(restarts)))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(vectors).drop("features")

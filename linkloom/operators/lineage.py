@@ -5,11 +5,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.audit import ENTRY, START, STATUS
 from linkloom.operators.skew import lookup
-from linkloom.schema import Status
+from linkloom.schema import Process, Status
 from linkloom.sources.workspace import materialize
 
-ENTRY = "process_log_id"
 JUMP = ["ancestor", "depth", "failures", "at_root"]
 
 
@@ -42,8 +42,30 @@ def trace_lineage(entries: DataFrame) -> DataFrame:
     return rooted.unionByName(pending.select(ENTRY), allowMissingColumns=True)
 
 
+def unloaded_files(entries: DataFrame) -> DataFrame:
+    """The successfully ingested files from which no successful graph load stems, however many retries later.
+
+    ``load_attempts`` counts the loads that were tried for the file, and is 0 if it was never picked up.
+    """
+    is_load = F.col("process_id").isin(Process.FULL_GRAPH_LOAD, Process.INCREMENTAL_GRAPH_LOAD)
+    is_ingestion = F.col("process_id").isin(Process.FULL_REFRESH, Process.INCREMENTAL)
+    succeeded = F.col(STATUS) == Status.SUCCESS
+    return (
+        entries.join(trace_lineage(entries), ENTRY)
+        .filter(F.col("root_source") != "")
+        .groupBy(F.col("root_source").alias("source_location"))
+        .agg(
+            F.min(F.when(is_ingestion & succeeded, F.col(START))).alias("ingested_at"),
+            F.count_if(is_load).alias("load_attempts"),
+            F.bool_or(is_load & succeeded).alias("loaded"),
+        )
+        .filter(F.col("ingested_at").isNotNull() & ~F.col("loaded"))
+        .drop("loaded")
+    )
+
+
 def _first_jumps(entries: DataFrame) -> DataFrame:
-    failed = (F.col("process_status_id") == Status.FAILURE).cast("long")
+    failed = (F.col(STATUS) == Status.FAILURE).cast("long")
     parents = entries.filter(F.col(ENTRY) != 0).select(F.col(ENTRY).alias("parent"), failed.alias("failed"))
     is_root = F.col("failed").isNull()
     return lookup(entries.select(ENTRY, F.col("parent_process_log_id").alias("parent")), parents, "parent").select(

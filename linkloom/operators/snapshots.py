@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import paths
 from linkloom.functions.columns import first_label
-from linkloom.operators.edges import dated_rows, device_links, merges, up_to
+from linkloom.operators.edges import dated_rows, derive_edges, detaches, device_links, merges, up_to
 from linkloom.operators.links import last_detaches, outlives_detach
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import absent_from, lookup
 from linkloom.schema import EDGE_DATE, LINK, NODE, OPTED_OUT
+from linkloom.sources.workspace import materialize
 
 
 def newest_dates(rows: DataFrame, number: int) -> list[date | None]:
@@ -72,3 +73,15 @@ def store_drift(rows: DataFrame, edges: DataFrame) -> DataFrame:
         .filter(live != F.col("reported"))
         .select(*LINK, first_label(causes, "missing_in_store").alias("drift"))
     )
+
+
+def repair_edges(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges of the newest snapshot that the store missed, as it does when a daily file never arrives.
+
+    Those are the detaches and merges of nodes that the store had not detached by the snapshot's date,
+    without the links it had merged by then. So a repair never undoes an opt-out.
+    """
+    (day,) = newest_dates(rows, 1)
+    history = up_to(edges, day)
+    allowed = materialize(lookup(derive_edges(snapshot_rows(rows, day)), last_detaches(history), NODE, "anti"))
+    return detaches(allowed).unionByName(absent_from(merges(allowed), merges(history), LINK))

@@ -138,7 +138,7 @@ def _rewrite(
     edges: DataFrame,
     retirement: Retirement,
 ) -> None:
-    store.append(edges, by_size_alone=True)
+    store.append(edges)
     retirement.retire(store.root, [name for partition in partitions for name in files.get(partition, [])])
 
 

@@ -79,7 +79,8 @@ class NightlyJob:
     """The places that a nightly run works with. ``destination`` is how the trail names the store.
 
     With a ``quarantine`` table, missing ids and damaged households give no nodes, and the rows that are
-    left without any are added to that table.
+    left without any are added to that table. ``max_detach_files`` bounds the files, and so the tasks,
+    that write a day's opt-outs. For a very large feed set it to 0, which sizes them like merges.
     """
 
     staging: StagingArea
@@ -88,6 +89,7 @@ class NightlyJob:
     archive: Retirement
     destination: str
     quarantine: AppendTable | None = None
+    max_detach_files: int = MAX_DETACH_FILES
 
     @classmethod
     def at(
@@ -103,18 +105,23 @@ class NightlyJob:
         max_detach_files: int = MAX_DETACH_FILES,
     ) -> "NightlyJob":
         """The job for a bucket. ``staging`` lies below ``root``; so do the other folders, unless absolute."""
+        area = StagingArea(spark, root, staging)
 
         def locate(folder: str) -> str:
-            return folder if folder.startswith("/") or ":/" in folder else filesystem.join(root, folder)
+            absolute = folder.startswith("/") or ":/" in folder
+            path = filesystem.qualified(spark, folder if absolute else filesystem.join(root, folder))
+            if f"{path}/".startswith(f"{area.folder}/"):
+                raise ValueError(f"{folder} lies inside the staging folder, where runs would take it for input")
+            return path
 
-        store = filesystem.join(locate(destination), INCREMENTAL_FOLDER)
         return cls(
-            StagingArea(spark, root, staging),
-            EdgeStore(spark, store, target_file_bytes, max_detach_files),
+            area,
+            EdgeStore(spark, filesystem.join(locate(destination), INCREMENTAL_FOLDER), target_file_bytes),
             AuditTrail(spark, locate(audit)),
             Archive(spark, locate(archive)),
             destination,
             AppendTable(spark, locate(quarantine), UNUSABLE_ROWS) if quarantine else None,
+            max_detach_files,
         )
 
     @property
@@ -174,7 +181,8 @@ class NightlyJob:
         edges = materialize(self.derive(rows, run_id))
         if retrying:
             edges = missing_edges(self.store, edges)
-        self.store.append(widen(edges), max_merge_files=math.ceil(taken_bytes / self.store.target_file_bytes))
+        max_merge_files = math.ceil(taken_bytes / self.store.target_file_bytes)
+        self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
         return edges
 
     def derive(self, rows: DataFrame, run_id: str) -> DataFrame:
@@ -203,4 +211,5 @@ def run_nightly(
 ) -> RunReport:
     """Run the job on a staging folder, with the ``audit`` and ``archive`` folders beside that folder."""
     root, _, name = filesystem.qualified(spark, staging).rpartition("/")
+    destination = filesystem.qualified(spark, destination)
     return NightlyJob.at(spark, root, name, destination, target_file_bytes=target_file_bytes).run(run_date)

@@ -1,10 +1,12 @@
-"""The full refresh: a complete edge set from the vendor's newest snapshot."""
+"""Jobs on the vendor's newest snapshot: the full refresh, and the repair of the incremental store."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.columns import instant
 from linkloom.operators.edges import derive_edges, widen
-from linkloom.operators.snapshots import newest_dates, snapshot_rows
+from linkloom.operators.snapshots import newest_dates, repair_edges, snapshot_rows
 from linkloom.schema import EDGES, Process
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, utc_now
@@ -34,7 +36,7 @@ def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_by
     (day,) = newest_dates(rows, 1)
     if day is None:
         return
-    files = snapshot_rows(rows.select("file_path").distinct(), day).withColumn("started_at", instant(utc_now()))
+    files = _files_to_log(rows, day)
     refreshes = Commits(spark, filesystem.join(destination, FULL_FOLDER))
     with trail.logged(Process.FULL_REFRESH, files, destination), refreshes.create() as folder:
         edges = materialize(derive_edges(snapshot_rows(rows, day)))
@@ -45,3 +47,18 @@ def refreshed_edges(spark: SparkSession, destination: str) -> DataFrame:
     """The edges of the refresh that is in force."""
     folder = Commits(spark, filesystem.join(destination, FULL_FOLDER)).latest()
     return EdgeStore(spark, folder).read() if folder else empty_frame(spark, EDGES)
+
+
+def repair(rows: DataFrame, store: EdgeStore, destination: str, trail: AuditTrail) -> DataFrame:
+    """Append and return the edges of the newest snapshot that the store missed. A second call adds nothing.
+
+    The snapshot's files are logged like those of a nightly run, which is how graph loads learn of the edges.
+    """
+    with trail.logged(Process.INCREMENTAL, _files_to_log(rows, *newest_dates(rows, 1)), destination):
+        missed = materialize(repair_edges(rows, store.read()))
+        store.append(widen(missed))
+    return missed
+
+
+def _files_to_log(rows: DataFrame, day: date | None) -> DataFrame:
+    return snapshot_rows(rows.select("file_path").distinct(), day).withColumn("started_at", instant(utc_now()))

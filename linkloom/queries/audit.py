@@ -8,7 +8,7 @@ from linkloom.functions.columns import instant
 from linkloom.operators import audit
 from linkloom.operators.deliveries import RUN_TIME, is_taken
 from linkloom.operators.edges import dated_rows
-from linkloom.operators.lineage import trace_lineage
+from linkloom.operators.lineage import trace_lineage, unloaded_files
 from linkloom.plans.audit_upkeep import ABANDONED, close_abandoned, consolidate
 from linkloom.queries.common import RUN_DATE, RUN_START, TAKEN_SQL, provenance_sql
 from linkloom.schema import PROCESS_LOG, Process
@@ -233,3 +233,17 @@ WITH RECURSIVE traced AS (
 SELECT process_log_id, root_log_id, depth, root_source, failed_ancestors
 FROM process_log LEFT JOIN traced USING (process_log_id)
 """
+
+
+def graph_load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingested files that never reached the graph, with the loads that were tried for each."""
+    return unloaded_files(read_table(spark, data_dir, "process_log"))
+
+
+GRAPH_LOAD_BACKLOG_SQL = f"""
+SELECT root_source AS source_location,
+       min(start_time_utc) FILTER (process_id IN (1, 2) AND process_status_id = 2) AS ingested_at,
+       count(*) FILTER (process_id IN (3, 4)) AS load_attempts
+FROM process_log JOIN ({AUDIT_LINEAGE_SQL}) USING (process_log_id) WHERE root_source <> '' GROUP BY root_source
+HAVING ingested_at IS NOT NULL AND count(*) FILTER (process_id IN (3, 4) AND process_status_id = 2) = 0
+"""

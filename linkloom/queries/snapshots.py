@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import snapshots
 from linkloom.plans.refresh import refresh, refreshed_edges
-from linkloom.queries.common import edges_sql, live_sql, provenance_sql
+from linkloom.queries.common import EDGE_KEY_SQL, edges_sql, live_sql, provenance_sql
 from linkloom.schema import LINK, NODE_TYPE, PARTITION
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail
@@ -64,3 +64,18 @@ UNION ALL
 SELECT *, if(node_y_id_val IN (FROM detached), 'opted_out_in_store', 'missing_in_store')
 FROM (FROM reported EXCEPT FROM live)
 """
+
+
+def refresh_repair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merges and opt-outs of the newest snapshot that the store missed, ready to be appended to it."""
+    rows, edges = read_table(spark, data_dir, "refresh_rows"), read_table(spark, data_dir, "stored_edges")
+    return snapshots.repair_edges(rows, edges)
+
+
+REFRESH_REPAIR_EDGES_SQL = f"""
+SELECT {EDGE_KEY_SQL} FROM ({SOR_FULL_REFRESH_SQL}) r
+WHERE NOT EXISTS (
+    SELECT 1 FROM stored_edges s
+    WHERE s.node_y_id_val = r.node_y_id_val AND s.edge_date <= r.edge_date
+      AND (s.edge_type = 'detach' OR (s.edge_type = r.edge_type AND s.node_x_id_val = r.node_x_id_val)))
+"""

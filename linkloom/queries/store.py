@@ -10,7 +10,7 @@ from linkloom.operators.optouts import retained_edges
 from linkloom.plans import maintenance
 from linkloom.queries.common import EDGE_KEY_SQL, FALSE_NODE_SQL, RUN_DATE, SETTLED_SQL, days_sql, edges_sql
 from linkloom.schema import EDGE_KEY
-from linkloom.sources.edge_store import INCREMENTAL_FOLDER, TARGET_FILE_BYTES, EdgeStore
+from linkloom.sources.edge_store import INCREMENTAL_FOLDER, MAX_DETACH_FILES, TARGET_FILE_BYTES, EdgeStore
 from linkloom.sources.tables import read_table
 from linkloom.sources.workspace import Workspace, materialize
 
@@ -30,7 +30,8 @@ def _tonights_edges(spark: SparkSession, data_dir: str, run_date: date) -> DataF
 
 def sor_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the edges in the store's partitioned CSV layout and read them back, every value unchanged."""
-    store, _ = _working_copy(read_table(spark, data_dir, "stored_edges"))
+    store = EdgeStore(spark, Workspace(spark, "store").path(INCREMENTAL_FOLDER))
+    store.append(read_table(spark, data_dir, "stored_edges"), max_detach_files=MAX_DETACH_FILES)
     return store.read()
 
 

@@ -1,5 +1,7 @@
 """The CSV dialect of every file the library writes: a header, doubled quotes and no trimming."""
 
+import secrets
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -18,7 +20,10 @@ DIALECT = {
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer under which commas, quotes, backslashes and outer spaces survive."""
-    return rows.write.format("csv").options(**DIALECT)
+    # Hadoop commits all that lies in an attempt's working folder. Under the usual attempt number 0, an
+    # append would publish what the finished tasks of a killed earlier write left there.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    return rows.write.format("csv").options(**DIALECT, **attempt)
 
 
 def load_csv(

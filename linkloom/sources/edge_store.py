@@ -60,7 +60,7 @@ class Load(NamedTuple):
     def files(self, target_file_bytes: int, at_most: int | None = None) -> int:
         """The number of files to write it as."""
         needed = math.ceil(self.size_bytes / target_file_bytes)
-        return needed if at_most is None else min(needed, at_most)
+        return min(needed, at_most) if at_most else needed
 
 
 def load_columns() -> list[Column]:
@@ -86,25 +86,14 @@ def within(partitions: Iterable[Partition]) -> Column:
 
 
 class EdgeStore:
-    """A tree of edge files. One application writes to it at a time; threads of that application take turns.
-
-    ``max_detach_files`` bounds the files that one append adds to a detach folder. It also bounds the tasks
-    that write a day's opt-outs, so a very large feed should raise it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        target_file_bytes: int = TARGET_FILE_BYTES,
-        max_detach_files: int = MAX_DETACH_FILES,
-    ):
-        if min(target_file_bytes, max_detach_files) <= 0:
-            raise ValueError("the target file size and the number of detach files must be positive")
+    """A tree of edge files. One application writes to it at a time; threads of that application take turns."""
+
+    def __init__(self, spark: SparkSession, root: str, target_file_bytes: int = TARGET_FILE_BYTES):
+        if target_file_bytes <= 0:
+            raise ValueError("the target file size must be positive")
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.target_file_bytes = target_file_bytes
-        self.max_detach_files = max_detach_files
         self._turn = threading.Lock()
 
     def read(self) -> DataFrame:
@@ -129,17 +118,16 @@ class EdgeStore:
             found.setdefault(partition, []).append("/".join(names))
         return found
 
-    def append(self, edges: DataFrame, max_merge_files: int | None = None, by_size_alone: bool = False) -> None:
+    def append(self, edges: DataFrame, max_merge_files: int | None = None, max_detach_files: int | None = None) -> None:
         """Add edges, merges first and detaches second. A branch without rows is skipped.
 
-        Each partition gets as many files as its bytes need at the target size, up to the limit for its branch;
-        ``by_size_alone`` lifts that of detaches. ``edges`` is read several times, so pass a stored frame.
+        Each partition gets as many files as its bytes need at the target size, up to the limit for its branch.
+        ``edges`` is read several times, so pass a stored frame.
         """
         filesystem.make_folder(self.spark, self.root)
         loads = measure(edges)
         if any(load.has_line_breaks for load in loads.values()):
             filesystem.touch(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER))
-        max_detach_files = None if by_size_alone else self.max_detach_files
         for detaching, max_files in ((False, max_merge_files), (True, max_detach_files)):
             branch = {part: load for part, load in loads.items() if (part.edge_type == DETACH) == detaching}
             if branch:

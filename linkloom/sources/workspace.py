@@ -40,11 +40,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = filesystem.join(shared_folder(spark), f"step-{uuid4().hex}")
     storage, location = filesystem.resolve(spark, path)
-    frame.write.parquet(path)
-    if cleanup := _cleanup.get():
-        cleanup.callback(storage.delete, location, True)
-    else:
-        storage.deleteOnExit(location)
+    try:
+        frame.write.parquet(path)
+    finally:
+        if cleanup := _cleanup.get():
+            cleanup.callback(storage.delete, location, True)
+        else:
+            storage.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
 
 

@@ -8,12 +8,13 @@ from linkloom.operators.deliveries import run_start
 from linkloom.operators.edges import device_links, merges, with_provenance
 from linkloom.operators.optouts import opted_out_nodes, screen_rows
 from linkloom.operators.skew import absent_from
-from linkloom.schema import FEED_ROWS, ID_FIELDS, LINK, LONG, NODE, NODE_TYPE, OPTED_OUT, TEXT, TIME, layout
+from linkloom.schema import FEED_ROWS, ID_FIELDS, LINK, LONG, NODE, NODE_TYPE, OPTED_OUT, TEXT, TIME, extended, layout
 from linkloom.sources.result_tables import AppendTable, KeyedTable
 from linkloom.sources.workspace import materialize
 from linkloom.streaming.job import StreamJob
 
-NEW_LINKS = layout(node_x_id_val=TEXT, node_y_id_val=TEXT, node_y_id_type=TEXT)
+STORED_LINKS = layout(node_x_id_val=TEXT, node_y_id_val=TEXT)
+NEW_LINKS = extended(STORED_LINKS, node_y_id_type=TEXT)
 ARRIVALS = layout(
     window_start=TIME, dataset=TEXT, row_count=LONG, optout_rows=LONG, incomplete_rows=LONG, late_rows=LONG
 )
@@ -23,12 +24,14 @@ class NewLinks(StreamJob):
     """Append each link to ``new_links`` when it first arrives, unless ``stored_edges`` ever merged it.
 
     The output doubles as the memory of what was emitted. Unlike a state store, that lets each batch drop
-    its own repeats before the shuffle, and keeps no second copy of every link.
+    its own repeats before the shuffle, and keeps no second copy of every link. The store's history is
+    reduced to its distinct links once, by the first batch, and is not read again even after a restart.
     """
 
     def __init__(self, folder: str, stored_edges: DataFrame):
         super().__init__(stored_edges.sparkSession, folder)
         self.stored_edges = stored_edges
+        self.stored_links = AppendTable(self.spark, self.path("stored_links"), STORED_LINKS)
         self.new_links = AppendTable(self.spark, self.path("new_links"), NEW_LINKS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -37,7 +40,8 @@ class NewLinks(StreamJob):
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
         """Append the links that neither the store nor an earlier batch has."""
-        known = merges(self.stored_edges).select(*LINK).union(self.new_links.read().select(*LINK))
+        self.stored_links.append(merges(self.stored_edges).select(*LINK).distinct(), "store")
+        known = self.stored_links.read().union(self.new_links.read().select(*LINK))
         fresh = absent_from(materialize(batch.distinct()), known, LINK)
         self.new_links.append(fresh.withColumn(NODE_TYPE, ids.device_type(F.col(NODE))), f"batch-{number}")
 

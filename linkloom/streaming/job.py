@@ -1,6 +1,8 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,24 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.sources import filesystem
 from linkloom.sources.workspace import scratch_scope
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+MIN_STATE_STORES = 8
+
+
+@contextmanager
+def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Narrow the shuffle while a stateful stream starts, which takes its own copy of the settings.
+
+    Every state partition is opened and committed in every batch, and none is ever coalesced, so the
+    width that suits large batch jobs would cost far more than the work itself.
+    """
+    width = spark.conf.get(SHUFFLE_SETTING)
+    spark.conf.set(SHUFFLE_SETTING, min(int(width), max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_SETTING, width)
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and outputs lie in one folder.
@@ -17,6 +37,7 @@ class StreamJob(ABC):
     No job uses a watermark: dates in the rows decide, and no row is dropped for arriving late.
     """
 
+    # Jobs that keep running aggregates in Spark's state use "update" or "complete".
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,7 +60,8 @@ class StreamJob(ABC):
         """Run a batch every ``interval``, such as ``"5 minutes"``; without one, stop when nothing is waiting."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         paced = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return paced.option("checkpointLocation", self.path("checkpoint")).start()
+        with nullcontext() if self.output_mode == "append" else _one_state_store_per_core(self.spark):
+            return paced.option("checkpointLocation", self.path("checkpoint")).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Resume from the checkpoint, process everything that has arrived, and stop."""

@@ -11,7 +11,13 @@ from tests.odd_tables import odd_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs need neither large memory pages nor a long history of their plans.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "10",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

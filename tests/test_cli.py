@@ -50,6 +50,7 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, run, stage):
     deliver(bucket / "refresh/m_Full_Cookie_20240204_1.tsv", "an older snapshot is never opened")
     deliver(bucket / "refresh/m_Full_Cookie_20240304_1.tsv", "b\tXY1\tUNMATCHED")
     run("refresh")
+    assert run("repair") == "0 edges appended\n"
     assert rows(refreshed_edges(spark, str(bucket / "sor")), *LINK) == live[:1]
     run("load-graph", "--state", str(tmp_path / "links"))
     assert rows(LinkTable(spark, str(tmp_path / "links")).read(), *LINK) == live

@@ -13,7 +13,7 @@ from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.result_tables import read_recorded
 from linkloom.sources.tables import metadata_frame, read_table
 from tests.odd_tables import stored_edge
-from tests.support import day, edge_frame, rows, visible_files
+from tests.support import day, deliver, edge_frame, rows, visible_files
 
 HEADER = (
     "NodeXProvider,NodeXIdVal,NodeXIdType,LinkProvider,LinkProviderType,LinkProviderCustomVal,"
@@ -49,6 +49,15 @@ def test_every_short_mix_of_awkward_characters_survives_the_round_trip(spark, st
     assert rows(store.read()) == rows(edges)
 
 
+def test_an_append_does_not_commit_what_the_tasks_of_a_killed_write_left(spark, store, tmp_path):
+    finished_task = tmp_path / "store/_temporary/0/task_202403010200_0001_m_000000"
+    leftover = finished_task / "date=2024-03-01/type=merge/part-00000.csv"
+    deliver(leftover, "LV,LVa,INDL,LV,DT,a,NM,NMa,COOKIE", header=HEADER)
+    edges = edge_frame(spark, [("LVa", "NMa", 1)])
+    maintenance.append_missing(store, edges.select(*EDGE_KEY))
+    assert rows(store.read()) == rows(edges)
+
+
 def test_appending_what_is_missing_twice_adds_it_once(spark, store):
     store.append(edge_frame(spark, [("LVa", "NMa", 1), ("LVa", "NMa", 1)]))
     tonight = edge_frame(spark, [("LVa", "NMa", 1), ("LVa", "NMa", 2), ("LV0", "NMa", 1)]).select(*EDGE_KEY)

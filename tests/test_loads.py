@@ -10,7 +10,7 @@ from linkloom.operators.links import resolve_events
 from linkloom.plans.audit_upkeep import consolidate
 from linkloom.plans.graph_load import LinkTable, check_ends, export_graph, load_increment, load_ingested
 from linkloom.plans.nightly import NightlyJob
-from linkloom.plans.refresh import refresh, refreshed_edges
+from linkloom.plans.refresh import refresh, refreshed_edges, repair
 from linkloom.plans.side_outputs import colocate, quarantine_lines
 from linkloom.queries.deliveries import JUDGED_LINES_SQL
 from linkloom.queries.individuals import CROSS_DEVICE_PAIRS_SQL
@@ -52,6 +52,17 @@ def test_a_refresh_replaces_the_earlier_one_only_if_it_succeeds(spark, tmp_path,
     assert not (tmp_path / "sor/LV/incr").exists()
 
 
+def test_a_repair_adds_what_was_missed_once_and_undoes_no_optout(spark, tmp_path, trail):
+    store = EdgeStore(spark, str(tmp_path / "store"))
+    store.append(edge_frame(spark, [("LVXY1", "NMknown", 1), ("LV0", "NMout", 1)]))
+    reported = [("known", "XY1"), ("missed", "XY1"), ("out", "XY1"), ("out", "0"), ("known", "0")]
+    snapshot = feed_frame(spark, [(NEW, *ids, "UNMATCHED") for ids in reported])
+    added = [("LV0", "NMknown", day(8), "detach"), ("LVXY1", "NMmissed", day(8), "merge")]
+    assert rows(repair(snapshot, store, "sor/", trail)) == added
+    assert rows(repair(snapshot, store, "sor/", trail)) == []
+    assert logged(trail) == [(NEW, 2, 2)] * 2
+
+
 def test_an_export_replaces_the_earlier_one_and_is_checked(spark, tmp_path, trail):
     destination = str(tmp_path / "graph")
     export_graph(edge_frame(spark, [("LVa", "NMgone", 1)]), "sor/", destination, trail)

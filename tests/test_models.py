@@ -111,6 +111,13 @@ def test_segments_cover_every_merged_individual(spark, data_dir):
     assert len({row[1:] for row in result}) == len({row[1:4] for row in result})
 
 
+@pytest.mark.parametrize("footprints", [1, 2, 4])
+def test_fewer_footprints_than_segments_get_a_segment_each(spark, tmp_path, footprints):
+    edges = [(f"LV{twin}{n}", f"NM{node}", 1) for twin in "ab" for n in range(footprints) for node in range(n + 1)]
+    placed = rows(segments.segment_individuals(edge_frame(spark, edges), str(tmp_path)), "cookies", "segment")
+    assert len(set(placed)) == len({segment for _, segment in placed}) == footprints
+
+
 def test_segments_are_tight_and_their_centres_saved(spark, large_dir, tmp_path):
     people = segments.segment_individuals(read_table(spark, large_dir, "stored_edges"), str(tmp_path)).toPandas()
     points = np.log1p(people[segments.MEASURES])

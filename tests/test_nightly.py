@@ -65,6 +65,12 @@ def test_a_second_run_the_same_night_changes_nothing(job, tmp_path):
     assert visible_files(tmp_path) == before
 
 
+@pytest.mark.parametrize("folder", ["destination", "audit", "archive", "quarantine"])
+def test_no_output_may_lie_where_it_would_be_taken_for_a_delivery(spark, tmp_path, folder):
+    with pytest.raises(ValueError, match="inside the staging folder"):
+        NightlyJob.at(spark, str(tmp_path), **{folder: "staging/out"})
+
+
 def test_nothing_staged_leaves_no_trace(spark, tmp_path):
     assert run_nightly(spark, str(tmp_path / "in"), str(tmp_path / "out"), RUN_DATE).outcome == Outcome.NOTHING_TO_DO
     assert visible_files(tmp_path) == []

@@ -15,7 +15,7 @@ from linkloom.streaming.feed import ArrivalMonitor, NewLinks, OptOutScreen
 from linkloom.streaming.ingest import StreamingIngest
 from linkloom.streaming.inputs import file_stream
 from linkloom.streaming.job import StreamJob
-from tests.support import day, deliver, edge_frame, feed_frame, rows, visible_files
+from tests.support import day, deliver, edge_frame, feed_frame, rows, settings, visible_files
 
 COOKIES, PHONES = "staging/m_Incr_Cookie_20240310_1.tsv", "staging/m_Incr_Mobile_20240310_1.tsv"
 
@@ -162,6 +162,16 @@ def test_a_late_older_status_never_replaces_a_newer_one(spark, tmp_path):
     assert rows(job.states.read()) == [(1, 3, late, "disk", True), (2, 2, late, None, False)]
 
 
+def test_state_is_not_spread_as_wide_as_batch_shuffles(spark, tmp_path):
+    metadata_frame(spark, [(1, 2, datetime(2024, 3, 1), None)], STATUS_UPDATES).write.parquet(str(tmp_path / "inbox"))
+    stream = file_stream(spark, STATUS_UPDATES).parquet(str(tmp_path / "inbox"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        query = AuditState(spark, str(tmp_path / "job")).start(stream)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_batches_run_with_adaptive_execution_which_hot_keys_rely_on(spark, tmp_path):
     class Probe(StreamJob):
         def write_batch(self, batch, number):
