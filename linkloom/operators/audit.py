@@ -88,10 +88,10 @@ def abandoned_entries(entries: DataFrame, now: datetime) -> DataFrame:
     return entries.filter(_has(Status.IN_PROGRESS) & _overdue(now))
 
 
-def last_success(entries: DataFrame, process: Process, destination: str) -> datetime | None:
-    """When the process last started a run into the destination that went on to succeed."""
+def complete_up_to(entries: DataFrame, process: Process, destination: str) -> datetime | None:
+    """When the process last started a run into the destination, provided that this run succeeded."""
     runs = entries.filter((F.col("process_id") == process) & (F.col("destination_location") == destination))
-    return runs.filter(_has(Status.SUCCESS)).agg(F.max(START)).first()[0]
+    return runs.agg(F.max_by(F.when(_has(Status.SUCCESS), F.col(START)), START)).first()[0]
 
 
 def dates_ingested_since(entries: DataFrame, moment: datetime) -> list[date]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.audit import dates_ingested_since, last_success
+from linkloom.operators.audit import complete_up_to, dates_ingested_since
 from linkloom.operators.clusters import assign_clusters, cluster_changes
 from linkloom.operators.graph_stats import vertices
 from linkloom.operators.links import last_detaches, link_changes, live_links, with_changes
@@ -61,7 +61,7 @@ class LinkTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+        self.root = filesystem.qualified(spark, root)
         self.links = KeyedTable(spark, filesystem.join(root, "links"), LINKS, LINK)
         self.cutoffs = KeyedTable(spark, filesystem.join(root, "detaches"), CUTOFFS, [NODE])
 
@@ -102,7 +102,7 @@ class ClusterTable:
     """Each individual's identity cluster, kept current without reading the history again."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
+        self.root = filesystem.qualified(spark, root)
         self.graph = LinkTable(spark, root)
         self.assignment = KeyedTable(spark, filesystem.join(root, "clusters"), ASSIGNMENT, [INDIVIDUAL])
         self.change_log = filesystem.join(root, "cluster_changes")
@@ -136,16 +136,15 @@ def load_increment(table: LinkTable | ClusterTable, edges: DataFrame, source: st
 
 @scratch_scope()
 def load_ingested(table: LinkTable | ClusterTable, store: EdgeStore, source: str, trail: AuditTrail) -> None:
-    """Apply what runs ingested since the table's last successful load; the first time, the whole store.
+    """Apply what runs ingested since the table's last load. Unless that one succeeded, rebuild the table.
 
     The trail names the dates to read, so a file that came weeks late is not missed. A backfill or a purge
-    takes edges away, which no increment can express: rebuild the table after those.
+    takes edges away, which no increment can express: load into a new table after those.
     """
+    loaded_at = complete_up_to(trail.entries(), Process.INCREMENTAL_GRAPH_LOAD, table.root)
     with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _load_of(store.spark, source), table.root):
-        entries = trail.entries()
-        loaded_at = last_success(entries, Process.INCREMENTAL_GRAPH_LOAD, table.root)
-        edges = store.read()
         if loaded_at is None:
-            table.rebuild(edges)
+            table.rebuild(store.read())
         else:
-            table.apply(edges.filter(F.col(EDGE_DATE).isin(dates_ingested_since(entries, loaded_at))))
+            days = dates_ingested_since(trail.entries(), loaded_at)
+            table.apply(store.read().filter(F.col(EDGE_DATE).isin(days)))

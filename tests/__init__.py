@@ -1,3 +1,5 @@
+"""The library's tests. Assertions in the shared helpers explain their failures as those in tests do."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

@@ -102,6 +102,22 @@ def test_a_load_finds_a_late_file_through_the_trail_and_reads_no_other_date(spar
     assert rows(table.links.read()) == [("LVXY1", "NMlate", day(1)), ("LVXY1", "NMnew", day(20))]
 
 
+def test_the_load_after_a_failed_one_starts_over(spark, tmp_path, trail, monkeypatch):
+    store, table = EdgeStore(spark, str(tmp_path / "store")), LinkTable(spark, str(tmp_path / "links"))
+    store.append(edge_frame(spark, [("LVa", "NMa", 1)]))
+    load_ingested(table, store, "sor/", trail)
+
+    def lose_the_links(_):
+        table.rebuild(edge_frame(spark, []))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(table, "apply", lose_the_links)
+        load_ingested(table, store, "sor/", trail)
+    load_ingested(table, store, "sor/", trail)
+    assert rows(table.read(), *LINK) == [("LVa", "NMa")]
+
+
 def test_consolidation_details_new_failures_and_sets_unknown_changes_aside(spark, tmp_path, trail):
     start, end = datetime(2024, 3, 1, 2), datetime(2024, 3, 1, 3)
     entries = [(entry, "in", "out", 7, 8, start, start, start, 2, status, 0, 9) for entry, status in ((1, 1), (2, 3))]

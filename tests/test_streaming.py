@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from linkloom.plans.nightly import NightlyJob
 from linkloom.plans.run_reports import rejections
 from linkloom.schema import EDGE_KEY, NODE, STAGED_FILES, STATUS_UPDATES
+from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.tables import metadata_frame
 from linkloom.streaming.audit import AuditState
 from linkloom.streaming.edges import LiveLinks, RelinkAlerts
 from linkloom.streaming.feed import ArrivalMonitor, NewLinks, OptOutScreen
 from linkloom.streaming.ingest import StreamingIngest
-from linkloom.streaming.inputs import file_stream
+from linkloom.streaming.inputs import appended_edges, file_stream
 from linkloom.streaming.job import StreamJob
 from tests.support import day, deliver, edge_frame, feed_frame, rows, settings, visible_files
 
@@ -114,6 +115,17 @@ def test_live_links_go_by_dates_not_by_arrival(spark, tmp_path):
     assert rows(job.table.read()) == expected
 
 
+def test_a_running_stream_follows_a_store_that_was_empty_when_it_started(spark, tmp_path):
+    store, job = EdgeStore(spark, str(tmp_path / "store")), LiveLinks(spark, str(tmp_path / "job"))
+    query = job.start(appended_edges(store), "1 second")
+    try:
+        store.append(edge_frame(spark, [("LVa", "NMa", 1), ("LVb", "NMb", 1), ("LV0", "NMb", 2)]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows(job.table.read()) == [("LVa", "NMa", day(1), None)]
+
+
 def test_the_screen_writes_each_row_to_one_output(spark, tmp_path):
     stored = edge_frame(spark, [("LV0", "NMout", 1), ("LV0", "NM", 1)])
     held = [(COOKIES, "fine::out", "XY1", None), (COOKIES, "out", None, None), (COOKIES, "out::out", "XY1", None)]
