@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.columns import first_label, newest_first
 from linkloom.operators.edges import detaches, merges
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, salted_lookup
 from linkloom.schema import DETACH, EDGE_DATE, EDGE_TYPE, INDIVIDUAL, LINK, MERGE, NODE
 
 
@@ -165,7 +165,7 @@ def ownership_timeline(edges: DataFrame) -> DataFrame:
 
 
 def resolve_events(events: DataFrame, edges: DataFrame) -> DataFrame:
-    """Attach to each event the individual who held its ``node_y_id_val`` on its ``event_date``.
+    """Attach to each stored event the individual who held its ``node_y_id_val`` on its ``event_date``.
 
     ``status`` is ``resolved``, ``opted_out`` or ``unknown``. Every event is kept, repeats included, and
     no edge dated after an event affects it.
@@ -173,6 +173,6 @@ def resolve_events(events: DataFrame, edges: DataFrame) -> DataFrame:
     day = F.col("event_date")
     held = (F.col("since") <= day) & (F.col("until").isNull() | (day < F.col("until")))
     known = {"resolved": F.col("owner_id").isNotNull(), "opted_out": F.col("since").isNotNull()}
-    return lookup(events, ownership_timeline(edges), NODE, where=held).select(
+    return salted_lookup(events, ownership_timeline(edges), NODE, where=held).select(
         *events.columns, "owner_id", first_label(known, "unknown").alias("status")
     )

@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with this share of the rows is hot, so there are at most 100. Each is spread over a bounded number of tasks.
+HOT_SHARE = 0.01
+MAX_SALTS = 256
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", where: Column | None = None
@@ -25,13 +29,29 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     twins = {name: f"_table_{name}" for name in ("_route", *keys)}
-    left, right = (side.withColumn("_route", F.hash(*keys)) for side in (rows, table))
+    # Equal numbers of different widths hash differently, so both sides hash the key in one type.
+    route = F.hash(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys])
+    left, right = (side.withColumn("_route", route) for side in (rows, table))
     match = [F.col(name) == F.col(twin) for name, twin in twins.items()]
     if where is not None:
         match.append(where)
     return left.join(right.withColumnsRenamed(twins), match, how).drop("_route", *twins.values())
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: str, where: Column | None = None) -> DataFrame:
+    """A left :func:`lookup` for rows that are nearly all alike within a hot key, as events are.
+
+    Such rows compress so well that adaptive execution, which goes by bytes, doesn't see the skew. So one
+    more pass over ``rows`` finds the hot keys, and the table's rows for just those are repeated per salt.
+    Rows are salted by position, so pass stored ones, which a retried task reads in the same order.
+    """
+    (hot_keys,) = rows.freqItems([on], HOT_SHARE).first()
+    salts = F.when(F.col(on).isin(hot_keys), min(shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
+    salted = rows.withColumn("_salt", F.monotonically_increasing_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [on, "_salt"], where=where).drop("_salt")
+
+
 def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
     """Those of the distinct ``rows`` whose key doesn't occur in ``history``, which may be far larger.
 

@@ -94,10 +94,12 @@ def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) ->
     """
     files = store.files()
     edges = store.read()
-    marked = mark_erased(merges(edges), materialize(last_detaches(edges)))
-    receipt = record(marked.filter("erased").groupBy(EDGE_DATE).agg(F.count("*").alias("erased_rows")), receipts)
+    cutoffs = materialize(last_detaches(edges))
+    erased = mark_erased(merges(edges).groupBy(NODE, EDGE_DATE).count(), cutoffs).filter("erased")
+    receipt = record(erased.groupBy(EDGE_DATE).agg(F.sum("count").alias("erased_rows")), receipts)
     touched = [Partition(day, MERGE) for (day,) in receipt.select(EDGE_DATE).collect()]
-    _rewrite(store, files, touched, materialize(marked.filter(within(touched) & ~F.col("erased"))), retirement)
+    kept = mark_erased(edges.filter(within(touched)), cutoffs).filter(~F.col("erased"))
+    _rewrite(store, files, touched, materialize(kept), retirement)
     return receipt
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, salted_lookup
 from linkloom.operators.snapshots import snapshot_rows
 from linkloom.queries import derivation, links
 from linkloom.schema import EDGES
@@ -71,6 +71,22 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, how):
     assert tasks.value_counts(normalize=True).max() < 0.1
 
 
+def test_keys_of_different_widths_still_match(spark):
+    narrow, wide = spark.range(3).select(F.col("id").cast("int")), spark.range(1, 2**33, 2**32)
+    assert rows(lookup(narrow, wide, "id", "semi")) == rows(lookup(wide, narrow, "id", "semi")) == [(1,)]
+
+
+def test_identical_hot_rows_are_spread_by_salting_and_matched_once(spark):
+    # The hot rows all come from the first partition, and one key is null.
+    key = F.when(F.col("id") < 10_000, -1).when(F.col("id") > 10_000, F.col("id"))
+    facts = spark.range(30_000, numPartitions=3).select(key.alias("key"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(facts, facts.groupBy("key").count(), "key")
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == 30_000 and found["count"].value_counts().to_dict() == {1: 19_999, 10_000: 10_000}
+    assert found.task.value_counts(normalize=True).max() < 0.1
+
+
 def test_copies_of_one_edge_are_dealt_over_the_files_of_their_partition(spark, tmp_path):
     (edge,) = rows(edge_frame(spark, [("LVa", "NMa", 1)]))
     copies = spark.range(6400, numPartitions=64).select(*map(F.lit, edge)).toDF(*EDGES.names)
