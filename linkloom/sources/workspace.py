@@ -2,20 +2,25 @@
 
 import logging
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.session import settings
 from linkloom.sources import filesystem
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,24 +35,44 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, codec: str = "snappy") -> DataFrame:
     """Compute the frame once, as a Parquet table in the shared folder, and continue from that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer a true
-    size to plan with. The table is removed when the enclosing :func:`scratch_scope` ends, or else when
-    the application does.
+    size to plan with. The shuffle files that led to the table are freed at once. The table itself is removed
+    by :func:`release`, when the enclosing :func:`scratch_scope` ends, or else when the application does.
     """
     spark = frame.sparkSession
     path = filesystem.join(shared_folder(spark), f"step-{uuid4().hex}")
     storage, location = filesystem.resolve(spark, path)
+    remove = partial(storage.delete, location, True)
     try:
-        frame.write.parquet(path)
+        with settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            frame.write.parquet(path, compression=codec)
     finally:
         if cleanup := _cleanup.get():
-            cleanup.callback(storage.delete, location, True)
+            cleanup.callback(remove)
         else:
             storage.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(filesystem.literal(path))
+    table = spark.read.schema(frame.schema).parquet(filesystem.literal(path))
+    _removers[table] = remove
+    return table
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables of frames that :func:`materialize` returned. Any other frame is left alone."""
+    for frame in frames:
+        if remove := _removers.pop(frame, None):
+            remove()
+
+
+@contextmanager
+def _cleaned_by(cleanup: ExitStack) -> Iterator[None]:
+    token = _cleanup.set(cleanup)
+    try:
+        yield
+    finally:
+        _cleanup.reset(token)
 
 
 @contextmanager
@@ -56,11 +81,23 @@ def scratch_scope() -> Iterator[None]:
 
     Frames built on those tables must not be used afterwards, so this suits jobs that store their result.
     """
-    with ExitStack() as cleanup:
-        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+    with ExitStack() as cleanup, _cleaned_by(cleanup):
         yield
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and then remove every table that it wrote on the way."""
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        with ExitStack() as cleanup:
+            with _cleaned_by(cleanup):
+                result = operator(*args, **options)
+            return materialize(result)
+
+    return run
+
+
 class Workspace:
     """A new folder in the shared folder, for working copies and trial outputs."""
 

@@ -7,9 +7,10 @@ import pytest
 
 from linkloom.functions.lines import HEADER
 from linkloom.schema import ID_FIELDS
+from linkloom.session import settings
 from linkloom.sources.feed_files import number_lines, scan_feed
 from linkloom.sources.staging import StagingArea, file_paths
-from tests.support import day, deliver, rows, settings
+from tests.support import day, deliver, rows
 
 
 def scan(spark, folder):

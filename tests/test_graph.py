@@ -9,9 +9,10 @@ import pytest
 from linkloom.functions import blocks
 from linkloom.operators import graph
 from linkloom.schema import TEXT, layout
+from linkloom.session import settings
 from linkloom.sources.tables import metadata_frame
 from tests import brute_force
-from tests.support import rows, settings
+from tests.support import rows
 
 EDGE_LIST = layout(src=TEXT, dst=TEXT)
 SEEDS = layout(vertex=TEXT, origin=TEXT)

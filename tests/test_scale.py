@@ -8,11 +8,12 @@ from linkloom.operators.skew import lookup, salted_lookup
 from linkloom.operators.snapshots import snapshot_rows
 from linkloom.queries import derivation, links
 from linkloom.schema import EDGES
+from linkloom.session import settings
 from linkloom.sources import feed_files
 from linkloom.sources.edge_store import EdgeStore, Partition, within
 from linkloom.sources.staging import StagingArea
 from linkloom.sources.tables import read_table
-from tests.support import day, deliver, edge_frame, rows, settings
+from tests.support import day, deliver, edge_frame, rows
 
 # Under these settings a few megabytes are planned the way terabytes are.
 AS_IF_LARGE = {

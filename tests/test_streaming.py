@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from linkloom.plans.nightly import NightlyJob
 from linkloom.plans.run_reports import rejections
 from linkloom.schema import EDGE_KEY, NODE, STAGED_FILES, STATUS_UPDATES
+from linkloom.session import settings
 from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.tables import metadata_frame
 from linkloom.streaming.audit import AuditState
@@ -16,7 +17,7 @@ from linkloom.streaming.feed import ArrivalMonitor, NewLinks, OptOutScreen
 from linkloom.streaming.ingest import StreamingIngest
 from linkloom.streaming.inputs import appended_edges, file_stream
 from linkloom.streaming.job import StreamJob
-from tests.support import day, deliver, edge_frame, feed_frame, rows, settings, visible_files
+from tests.support import day, deliver, edge_frame, feed_frame, rows, visible_files
 
 COOKIES, PHONES = "staging/m_Incr_Cookie_20240310_1.tsv", "staging/m_Incr_Mobile_20240310_1.tsv"
 
