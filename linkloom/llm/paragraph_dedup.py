@@ -96,7 +96,10 @@ def _floating_starts(words: Words, length: int, passage_words: int) -> np.ndarra
     """For every passage, the start of the run of ``length`` words in it that has the least hash."""
     hashes = words.grams(length)
     chosen = window_minima(hashes, passage_words - length + 1)[words.window_starts(passage_words)]
-    return chosen[run_heads(chosen)]
+    chosen = chosen[run_heads(chosen)]
+    # Where a few words repeat over and over, equal runs start at nearly every word. Some of them cover it as well.
+    rows = words.text_of(chosen)
+    return chosen[run_heads(rows) | run_heads(hashes[chosen]) | run_heads(2 * (chosen - words.first[rows]) // length)]
 
 
 def _passages(
