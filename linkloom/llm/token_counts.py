@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,9 @@ MAX_COMMON_BYTES = 32
 def count_tokens(docs: DataFrame, tokenizer_path: str, common_pretokens: int = 200_000) -> DataFrame:
     """Per document: ``n_bytes`` of UTF-8, and ``n_tokens`` as the tokenizer gives them, adding no special token.
 
-    The frequency of each pre-token in each document is joined to its number of pieces. The ``common_pretokens``
-    most widespread ones, which would be hot keys, are joined where the documents are; all others by a shuffle.
-    Their number doesn't change the result.
+    The frequency of each pre-token in each document is joined to its number of pieces. The most used ones,
+    which would be hot keys, are joined where the documents are, and all others by a shuffle. ``common_pretokens``
+    bounds the number of the former, and doesn't change the result.
 
     A null or empty text has no bytes and no tokens, and the strings of special tokens count as those tokens. Ids,
     long texts, other columns and empty tables follow the rules of the package.
@@ -38,17 +39,25 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pretokens: int = 2
     tallies = sightings.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
     vocabulary = materialize(tallies.mapInArrow(count_pieces, "pretoken string, uses long, pieces long"))
 
-    short = vocabulary.filter(F.octet_length("pretoken") <= MAX_COMMON_BYTES)
-    common = materialize(short.orderBy(F.desc("uses")).limit(common_pretokens).drop("uses")).toArrow()
+    common = spark.sparkContext.broadcast(_most_common(vocabulary, common_pretokens))
     layout = "doc_id long, n_bytes long, n_tokens long, rare array<struct<pretoken: string, frequency: long>>"
-    frequencies = partial(_document_frequencies, common=spark.sparkContext.broadcast(common.combine_chunks()))
-    counted = materialize(texts.mapInArrow(frequencies, layout))
+    counted = materialize(texts.mapInArrow(partial(_document_frequencies, common=common), layout))
     rare = lookup(counted.select("doc_id", F.inline("rare")), vocabulary.drop("uses"), "pretoken", "inner")
     rest = rare.select("doc_id", F.lit(0), F.col("frequency") * F.col("pieces"))
     totals = [F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")]
     return counted.drop("rare").union(rest).groupBy("doc_id").agg(*totals)
 
 
+def _most_common(vocabulary: DataFrame, at_most: int) -> pa.Table:
+    """The short pre-tokens that are used most, with their pieces. A histogram of their uses tells where to stop."""
+    short = vocabulary.filter(F.octet_length("pretoken") <= MAX_COMMON_BYTES)
+    step = F.floor(8 * F.log2("uses"))
+    histogram = sorted(short.groupBy(step).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [level for (level, _), total in zip(histogram, totals) if total <= at_most]
+    return short.filter(step.isin(fitting)).select("pretoken", "pieces").toArrow().combine_chunks()
+
+
 def _tally_pretokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = (split_pretokens(slab["text"])[0].value_counts() for slab in slabs(batches, TOKEN_SLAB_BYTES))
     for bundle in bundles(map(pa.RecordBatch.from_struct_array, counts), 16 << 20):
