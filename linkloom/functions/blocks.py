@@ -107,35 +107,3 @@ def peel_edges(edges: pa.Table, min_degree: int) -> pa.Table:
         dropped = np.unique(losers[kept[losers] & (degree[losers] < min_degree)])
         kept[dropped] = False
     return edges.select(["src", "dst"]).filter(kept[src] & kept[dst])
-
-
-def cut_weakest(ties: pa.Table, max_size: int) -> pa.Table:
-    """The groups left by cutting the weakest tie of any group above ``max_size``, again and again.
-
-    Worked from the other end: ties join groups, strongest first. A tie that would make a group too large
-    is one that gets cut, and so is every weaker tie leaving either of its groups, which are then closed.
-    A vertex that this leaves alone gets back its strongest tie to a group that has room.
-    """
-    src, dst, names = _numbered(ties.sort_by([("strength", "descending"), ("tie_break", "descending")]))
-    strongest_first = list(zip(src.tolist(), dst.tolist()))
-    group = list(range(len(names)))
-    members = [[vertex] for vertex in group]
-    closed: set[int] = set()
-
-    def join(a: int, b: int) -> bool:
-        fits = len(members[a]) + len(members[b]) <= max_size
-        if fits:
-            for vertex in members[b]:
-                group[vertex] = a
-            members[a] += members[b]
-        return fits
-
-    for one, other in strongest_first:
-        a, b = group[one], group[other]
-        if a != b and (a in closed or b in closed or not join(a, b)):
-            closed.update((a, b))
-    for one, other in strongest_first:
-        a, b = group[one], group[other]
-        if a != b and 1 in (len(members[a]), len(members[b])):
-            join(a, b)
-    return pa.table({"vertex": names, "community": names.take(group)})

@@ -4,20 +4,23 @@ An identity graph is a very large number of tiny components, some of them long c
 giant. Stepping through it one hop per shuffle would take as many passes as the longest chain is long.
 So components of bounded size are packed into blocks and finished inside tasks, and only components
 above that bound are worked on with joins, until they too fall apart.
-Every pass is written to the shared folder, so losing an executor costs at most part of one pass.
+Every pass is written to the shared folder, so losing an executor costs at most part of one pass, and is
+removed from there once nothing needs it.
 """
 
 import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.blocks import block_roots, cut_weakest, peel_edges, spread_origins
+from linkloom.functions.blocks import block_roots, peel_edges, spread_origins
 from linkloom.operators.skew import lookup, shuffle_partitions
-from linkloom.sources.workspace import materialize
+from linkloom.sources.workspace import keeping_only_result, materialize, release
 
 
 class BlockSize(NamedTuple):
@@ -34,6 +37,9 @@ class BlockSize(NamedTuple):
 # With ids of 50 characters, these are about 30 MB and 250 MB.
 BLOCK_SIZE = BlockSize(usual=250_000, largest=2_000_000)
 
+_EDGES = "src string, dst string"
+_REACHED = "vertex string, origin string, distance int"
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``vertex`` that has an edge with a ``component``, which is the id of one of its vertices.
@@ -42,18 +48,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That removes a constant share of the vertices whatever the shape, so passes are logarithmic in the
     size of the largest component, and finished components drop out. Labels are then handed back down.
     """
-    levels = []
+    levels, leader = [], F.get("roots", 0).alias("component")
     for seed in count():
         roots = materialize(_contract(edges, seed))
-        leader = F.get("roots", 0)
-        levels.append(roots.select("vertex", leader.alias("component")))
+        levels.append(roots)
         edges = roots.select(leader.alias("src"), F.explode(F.slice("roots", 2, F.size("roots"))).alias("dst"))
         if edges.isEmpty():
             break
-    labels = levels.pop()
+    above = levels.pop()
+    labels = above.select("vertex", leader)
     for level in reversed(levels):
-        joined = lookup(level, labels.toDF("component", "merged_into"), "component")
+        joined = lookup(level.select("vertex", leader), labels.toDF("component", "merged_into"), "component")
         labels = materialize(joined.select("vertex", F.coalesce("merged_into", "component").alias("component")))
+        release(level, above)
+        above = labels
     return labels
 
 
@@ -76,52 +84,78 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-class Pieces(NamedTuple):
-    """Edges by the size of their component: ``blocks`` of whole small ones, and those of the rest, if any."""
+@keeping_only_result
+def _with_components(edges: DataFrame) -> DataFrame:
+    return lookup(edges, connected_components(edges.select("src", "dst")).toDF("src", "component"), "src", "inner")
 
-    blocks: GroupedData
-    oversized: DataFrame | None
 
+def _finish_small(
+    edges: DataFrame, block_edges: int, finish: Callable[[pa.Table], pa.Table], layout: str
+) -> tuple[DataFrame, DataFrame | None]:
+    """Pack the components of up to ``block_edges`` edges into blocks, and ``finish`` each block in a task.
 
-def split_by_size(edges: DataFrame, block_edges: int) -> Pieces:
-    """Pack the components of up to ``block_edges`` stored edges into blocks of about that many edges."""
-    components = connected_components(edges.select("src", "dst")).toDF("src", "component")
-    labelled = materialize(lookup(edges, components, "src", "inner"))
+    Returns their result, and the edges of the larger components if there are any. ``edges`` is released.
+    """
+    labelled = _with_components(edges)
     sizes = labelled.groupBy("component").agg(F.count("*").alias("edges"))
     total, largest = sizes.agg(F.sum("edges"), F.max("edges")).fillna(0).first()
     small, oversized = labelled, None
     if largest > block_edges:
         giants = sizes.filter(F.col("edges") > block_edges)
         small = lookup(labelled, giants, "component", "anti")
-        oversized = materialize(lookup(labelled, giants, "component", "semi").drop("component"))
+        oversized = materialize(lookup(labelled, giants, "component", "semi").select("src", "dst"))
     blocks = max(math.ceil(total / block_edges), shuffle_partitions(edges.sparkSession))
     packed = small.select(*edges.columns, F.pmod(F.xxhash64("component"), F.lit(blocks)).alias("block"))
-    return Pieces(packed.groupBy("block"), oversized)
+    finished = materialize(packed.groupBy("block").applyInArrow(finish, layout))
+    release(edges, labelled)
+    return finished, oversized
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge from ``src`` to ``dst`` and from ``dst`` to ``src``, in one scan."""
+    ends = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    return edges.select(ends, *edges.drop("src", "dst").columns)
+
+
+def _by_ends(edges: DataFrame, vertices: DataFrame, how: str) -> DataFrame:
+    """The edges with both ends among the vertices (``semi``), or with neither (``anti``)."""
+    for end in ("src", "dst"):
+        edges = lookup(edges, vertices.select(F.col("vertex").alias(end)), end, how)
+    return edges
+
+
+def _union(frames: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, size: BlockSize = BLOCK_SIZE) -> DataFrame:
     """Each reachable ``vertex`` with its ``distance`` from the seeds and the smallest ``origin`` that near.
 
-    ``seeds`` has one row per ``vertex`` with its ``origin``. Edges are dropped once they are crossed, so a
-    giant component shrinks and breaks up; each time it is found still too large, twice as many steps are
-    taken before looking again.
+    ``seeds`` has one row per ``vertex`` with its ``origin``. In a giant component each step stores only its
+    frontier. After a series of steps the edges behind it are dropped, so the component shrinks and breaks up;
+    each time it is found still too large, the next series is twice as long.
     """
     frontier = materialize(seeds.select("vertex", "origin"))
-    found = [frontier.withColumn("distance", F.lit(0))]
-    edges, distance = _mark_ends(edges, frontier), 0
-    offer = F.coalesce("src_origin", "dst_origin")
-    unreached_end = F.when(F.col("src_origin").isNull(), F.col("src")).otherwise(F.col("dst")).alias("vertex")
+    found, distance, giant = [frontier.withColumn("distance", F.lit(0))], 0, None
     for attempt in count():
-        blocks, edges = split_by_size(edges, size.at(attempt))
-        finished = blocks.applyInArrow(spread_origins, "vertex string, origin string, distance int")
+        marked = _mark_ends(edges, frontier)
+        release(giant)
+        finished, giant = _finish_small(marked, size.at(attempt), spread_origins, _REACHED)
         found.append(finished.withColumn("distance", F.col("distance") + distance))
+        if giant is None:
+            return _union(found)
+        levels = [frontier]
         for _ in range(4 * 2**attempt):
-            if edges is None or (crossed := edges.filter(offer.isNotNull())).isEmpty():
-                return reduce(DataFrame.unionByName, found)
+            crossed = lookup(_both_ways(giant), frontier.toDF("src", "origin"), "src", "inner")
+            offers = crossed.groupBy(F.col("dst").alias("vertex")).agg(F.min("origin").alias("origin"))
+            # A neighbour that was reached before lies on one of the last two frontiers.
+            frontier = materialize(offers.join(_union(levels[-2:]), "vertex", "anti"))
+            if frontier.isEmpty():
+                return _union(found)
             distance += 1
-            frontier = materialize(crossed.groupBy(unreached_end).agg(F.min(offer).alias("origin")))
+            levels.append(frontier)
             found.append(frontier.withColumn("distance", F.lit(distance)))
-            edges = _mark_ends(edges.filter(offer.isNull()), frontier)
+        edges = _by_ends(giant, _union(levels[:-1]), "anti")
 
 
 def _mark_ends(edges: DataFrame, frontier: DataFrame) -> DataFrame:
@@ -141,42 +175,92 @@ def degrees(edges: DataFrame) -> DataFrame:
 def core_edges(edges: DataFrame, min_degree: int, size: BlockSize = BLOCK_SIZE) -> DataFrame:
     """The edges of the largest subgraph in which every vertex keeps ``min_degree`` of the distinct, stored edges.
 
-    The first passes remove most of a sparse graph. What they leave is finished block by block, and
-    components too large for that get ever longer series of passes.
+    The first steps remove most of a sparse graph. What they leave is finished block by block, and
+    components too large for that get ever longer series of steps.
     """
-    settled = []
+    settled, giant = [], edges.select("src", "dst")
     for attempt in count():
-        remaining = edges.count()
-        for _ in range(2 * 4**attempt):
-            strong = degrees(edges).filter(F.col("degree") >= min_degree).select("vertex")
-            for end in ("src", "dst"):
-                edges = lookup(edges, strong.toDF(end), end, "semi")
-            edges = materialize(edges)
-            before, remaining = remaining, edges.count()
-            if remaining in (0, before):
-                return reduce(DataFrame.unionByName, settled, edges)
-        blocks, edges = split_by_size(edges, size.at(attempt))
-        settled.append(blocks.applyInArrow(lambda block: peel_edges(block, min_degree), "src string, dst string"))
-        if edges is None:
-            return reduce(DataFrame.unionByName, settled)
-
-
-def bounded_communities(ties: DataFrame, max_size: int, size: BlockSize = BLOCK_SIZE) -> DataFrame:
+        peeled = _peel(giant, min_degree, steps=2 * 4**attempt - 1)
+        release(giant)
+        finished, giant = _finish_small(peeled, size.at(attempt), lambda block: peel_edges(block, min_degree), _EDGES)
+        settled.append(finished)
+        if giant is None:
+            return _union(settled)
+        if degrees(giant).agg(F.min("degree")).first()[0] >= min_degree:
+            return _union([*settled, giant])
+
+
+@keeping_only_result
+def _peel(edges: DataFrame, min_degree: int, steps: int) -> DataFrame:
+    """Remove the vertices of too small a degree, and those that fall with them for some steps.
+
+    A step stores only the vertices that have lost edges so far. The edges are rewritten once, at the end.
+    """
+    degree, remaining = materialize(degrees(edges)), F.col("degree") - F.col("lost")
+    strong, falling = degree.filter(F.col("degree") >= min_degree), degree.filter(F.col("degree") < min_degree)
+    worn = strong.withColumn("lost", F.lit(0)).limit(0)
+    for _ in range(steps):
+        losers = lookup(_both_ways(edges), falling.select(F.col("vertex").alias("src")), "src", "semi")
+        losses = losers.select(F.col("dst").alias("vertex"), F.lit(1).alias("lost"), F.lit(1).alias("just_lost"))
+        totals = losses.union(worn.select("vertex", "lost", F.lit(0))).groupBy("vertex").sum().toDF(*losses.columns)
+        earlier, worn = worn, materialize(totals.join(strong, "vertex"))
+        release(earlier)
+        falling = worn.filter((remaining < min_degree) & (remaining + F.col("just_lost") >= min_degree))
+        if falling.isEmpty():
+            break
+    return _by_ends(edges, strong.join(worn.filter(remaining < min_degree), "vertex", "anti"), "semi")
+
+
+@keeping_only_result
+def bounded_communities(ties: DataFrame, max_size: int) -> DataFrame:
     """Cut ties of least ``strength`` until no group exceeds ``max_size``; give each ``vertex`` its ``community``.
 
-    Within a block, ties are cut one at a time. Components too large for a block first lose their weakest
-    tenth in one go, as often as it takes, so there the result depends on the block size. A vertex that
-    loses all its ties that way gets no row.
+    Worked from the other end: in each pass every group picks its strongest outgoing tie, and two groups join
+    if they pick the same one and fit together. That ends within ``max_size - 1`` passes, with the groups that
+    cutting tie by tie would leave, whatever the size of the graph. A hash of their ends orders equal ties.
     """
-    ties = materialize(ties.withColumn("tie_break", F.xxhash64("src", "dst")))
-    found = []
-    for attempt in count():
-        blocks, ties = split_by_size(ties, size.at(attempt))
-        cut = blocks.applyInArrow(lambda block: cut_weakest(block, max_size), "vertex string, community string")
-        found.append(cut)
-        if ties is None:
-            return reduce(DataFrame.unionByName, found)
-        # The slight jitter lets a quantile fall inside a run of equally strong ties.
-        ordered = ties.withColumn("order", F.col("strength") * (1 + F.col("tie_break") / 2.0**90))
-        (weak,) = ordered.approxQuantile("order", [0.1], 0.001)
-        ties = materialize(ordered.filter(F.col("order") > weak).drop("order"))
+    order = F.struct("strength", F.xxhash64("src", "dst").alias("tie_break")).alias("order")
+    ties = materialize(ties.filter(F.col("src") != F.col("dst")).select("src", "dst", order))
+    members = degrees(ties).select("vertex", F.col("vertex").alias("community"), F.lit(1).alias("community_size"))
+    between = ties.withColumns({"src_size": F.lit(1), "dst_size": F.lit(1)})
+    for _ in range(max_size - 1):
+        joins = materialize(_mutual_choices(between, max_size))
+        if joins.isEmpty():
+            break
+        superseded = members, between, joins
+        members = materialize(_follow(members, joins, "community"))
+        between = materialize(_follow(_follow(between, joins, "src"), joins, "dst").filter("src != dst"))
+        release(*superseded)
+    return _adopt_lone_vertices(members, ties, max_size)
+
+
+def _mutual_choices(between: DataFrame, max_size: int) -> DataFrame:
+    """Each ``group`` that joins another in this pass, with the name and the size of the two together."""
+    tie = F.struct("order", "src", "dst", (F.col("src_size") + F.col("dst_size")).alias("size")).alias("tie")
+    chosen = between.select(F.explode(F.array("src", "dst")).alias("group"), tie).groupBy("group").agg(F.max("tie"))
+    fitting = chosen.toDF("group", "tie").filter(F.col("tie.size") <= max_size)
+    mutual = fitting.groupBy("tie.src", "tie.dst", "tie.size").count().filter(F.col("count") == 2)
+    return mutual.select(F.explode(F.array("src", "dst")).alias("group"), F.least("src", "dst").alias("name"), "size")
+
+
+def _follow(rows: DataFrame, joins: DataFrame, group: str) -> DataFrame:
+    """Bring the column ``group`` and its size up to date with the joins of a pass."""
+    size, joined = f"{group}_size", lookup(rows, joins.withColumnRenamed("group", group), group)
+    return joined.withColumns({group: F.coalesce("name", group), size: F.coalesce("size", size)}).select(*rows.columns)
+
+
+def _adopt_lone_vertices(members: DataFrame, ties: DataFrame, max_size: int) -> DataFrame:
+    """A vertex left alone applies to the group with room to which it is tied most; the strongest ties get the room."""
+    size = F.col("community_size")
+    lone = members.filter(size == 1).select(F.col("vertex").alias("src"))
+    hosts = members.filter(size.between(2, max_size - 1)).withColumnRenamed("vertex", "dst")
+    adopted = (
+        lookup(lookup(_both_ways(ties), lone, "src", "semi"), hosts, "dst", "inner")
+        .groupBy(F.col("src").alias("vertex"))
+        .agg(F.max(F.struct("order", F.col("community").alias("host"), (max_size - size).alias("room"))).alias("best"))
+        .select("vertex", "best.*")
+        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(F.desc("order"), "vertex")))
+        # The fixed bound lets Spark cut a long queue before the shuffle.
+        .filter((F.col("place") < max_size) & (F.col("place") <= F.col("room")))
+    )
+    return members.join(adopted, "vertex", "left").select("vertex", F.coalesce("host", "community").alias("community"))

@@ -33,10 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change session settings for the block. One that has its value already is left to whoever set it."""
+    before = {name: old for name, value in values.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, values[name])
     try:
         yield
     finally:

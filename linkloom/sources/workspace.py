@@ -59,11 +59,11 @@ def materialize(frame: DataFrame, codec: str = "snappy") -> DataFrame:
     return table
 
 
-def release(*frames: DataFrame) -> None:
-    """Remove the tables of frames that :func:`materialize` returned. Any other frame is left alone."""
+def release(*frames: DataFrame | None) -> None:
+    """Remove the tables of frames that :func:`materialize` returned. Anything else is left alone."""
     for frame in frames:
-        if remove := _removers.pop(frame, None):
-            remove()
+        if frame in _removers:
+            _removers.pop(frame)()
 
 
 @contextmanager

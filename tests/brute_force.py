@@ -59,7 +59,7 @@ def core(edges: list[tuple], min_degree: int) -> list[tuple]:
 
 
 def cut_until_small(ties: list[tuple[str, str, float]], max_size: int) -> set[frozenset]:
-    """Cut the weakest tie of an oversized group until there is none, then take back what fits of lone vertices."""
+    """Cut the weakest tie of an oversized group until there is none, then let each lone vertex try one group."""
     weakest_first = [(a, b) for a, b, _ in sorted(ties, key=lambda tie: tie[2])]
     vertices = {vertex for tie in weakest_first for vertex in tie}
 
@@ -69,7 +69,11 @@ def cut_until_small(ties: list[tuple[str, str, float]], max_size: int) -> set[fr
     kept = list(weakest_first)
     while group := oversized(kept):
         kept.remove(next(tie for tie in kept if tie[0] in group))
+    sizes = {vertex: len(group) for group in components(vertices, kept) for vertex in group}
+    lone = {vertex for vertex, size in sizes.items() if size == 1}
     for tie in reversed(weakest_first):
-        if set(tie).difference(*kept) and not oversized([*kept, tie]):
-            kept.append(tie)
+        if lone.intersection(tie) and 1 < max(map(sizes.get, tie)) < max_size:
+            lone.difference_update(tie)
+            if not oversized([*kept, tie]):
+                kept.append(tie)
     return set(map(frozenset, components(vertices, kept)))

@@ -90,10 +90,12 @@ def tie_frame(spark, ties):
     return spark.createDataFrame(pa.table(list(zip(*ties)), names=["src", "dst", "strength"]))
 
 
-def test_communities_are_what_cutting_the_weakest_tie_again_and_again_leaves(spark):
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_communities_are_what_cutting_the_weakest_tie_again_and_again_leaves(spark, scattered, partitions):
     rng = random.Random(3)
     ties = [(a, b, 1 + rng.random()) for a, b in mixed_graph(chain=40)]
-    found = groups(rows(graph.bounded_communities(tie_frame(spark, ties), max_size=6)))
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        found = groups(rows(graph.bounded_communities(tie_frame(spark, ties).repartition(partitions), max_size=6)))
     assert found == brute_force.cut_until_small(ties, max_size=6)
 
 
@@ -101,5 +103,5 @@ def test_a_giant_with_equally_weak_bridges_falls_apart_into_its_families(spark):
     families = [[f"{n}{member}" for member in "abc"] for n in range(60)]
     ties = [(family[a], family[b], 9.0) for family in families for a, b in ((0, 1), (1, 2), (0, 2))]
     ties += [(one[2], other[0], 1.0) for one, other in zip(families, families[1:])]
-    found = groups(rows(graph.bounded_communities(tie_frame(spark, ties), max_size=4, size=graph.BlockSize(30, 30))))
+    found = groups(rows(graph.bounded_communities(tie_frame(spark, ties), max_size=4)))
     assert found == set(map(frozenset, families))
