@@ -98,12 +98,12 @@ def redelivered_files(feed_rows: DataFrame) -> DataFrame:
     )
     containers = holdings.select("class", F.col("file_path").alias("contained_in"))
     candidates = (
-        files.join(containers, "class")
+        lookup(containers, files, "class", "inner")
         .filter(F.col("file_path") != F.col("contained_in"))
         .select("file_path", "contained_in", "size")
     )
     contained = (
-        holdings.join(candidates, "file_path")
+        lookup(holdings, candidates, "file_path", "inner")
         .join(containers, ["class", "contained_in"], "semi")
         .groupBy("file_path", "contained_in", "size")
         .agg(F.sum("rows").alias("shared_rows"))
@@ -137,9 +137,11 @@ def file_contribution(feed_rows: DataFrame) -> DataFrame:
 
 def novelty(feed_rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Per file date: how many merge edges the store knows, how many link a known node anew, and how many a new node."""
-    waiting = merges(derive_edges(dated_rows(feed_rows)))
-    known_links = merges(edges).select(*LINK, F.lit(True).alias("known_link")).distinct()
-    known_nodes = merges(edges).select(NODE, F.lit(True).alias("known_node")).distinct()
+    waiting = materialize(merges(derive_edges(dated_rows(feed_rows))))
+    # The store is scanned once, and only the links of waiting nodes go any further.
+    concerned = lookup(merges(edges).select(*LINK), materialize(waiting.select(NODE).distinct()), NODE, "semi")
+    known_links = materialize(concerned.distinct()).withColumn("known_link", F.lit(True))
+    known_nodes = known_links.select(NODE, F.lit(True).alias("known_node")).distinct()
     return (
         lookup(waiting.join(known_links, LINK, "left"), known_nodes, NODE)
         .groupBy(EDGE_DATE)

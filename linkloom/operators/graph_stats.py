@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from linkloom.functions import ids
 from linkloom.operators.calendar import every_day
 from linkloom.operators.edges import merges
-from linkloom.operators.links import link_days, link_periods, live_links
+from linkloom.operators.links import last_detaches, link_days, link_periods, live_links, surviving_links
 from linkloom.schema import EDGE_DATE, INDIVIDUAL, INDIVIDUAL_TYPE, LINK, NODE, NODE_TYPE
+from linkloom.sources.workspace import materialize
 
 
 def degree_distribution(edges: DataFrame) -> DataFrame:
@@ -70,11 +71,14 @@ def resend_gap_quantiles(edges: DataFrame, percentages: Sequence[int] = (50, 75,
 
     Gaps are whole days, so their histogram is smaller than a quantile sketch, merges as well, and is exact.
     """
+    return _gap_quantiles(link_days(edges, [NODE_TYPE]), percentages)
+
+
+def _gap_quantiles(merged: DataFrame, percentages: Sequence[int]) -> DataFrame:
     gaps = F.zip_with(F.slice("days", 2, F.size("days")), "days", F.datediff)
     kind = Window.partitionBy(NODE_TYPE)
     histogram = (
-        link_days(edges, [NODE_TYPE])
-        .select(NODE_TYPE, F.explode(F.array_compact(gaps)).alias("gap_days"))
+        merged.select(NODE_TYPE, F.explode(F.array_compact(gaps)).alias("gap_days"))
         .groupBy(NODE_TYPE, "gap_days")
         .agg(F.count("*").alias("gaps"))
         .withColumns({"so_far": F.sum("gaps").over(kind.orderBy("gap_days")), "gap_count": F.sum("gaps").over(kind)})
@@ -98,8 +102,11 @@ def stale_links(edges: DataFrame, percentage: int) -> DataFrame:
     gaps between confirmations last, for cookies and devices separately.
     """
     kind = ids.device_type(F.col(NODE))
-    limits = resend_gap_quantiles(edges.withColumn(NODE_TYPE, kind), [percentage])
-    links = live_links(edges).withColumns({NODE_TYPE: kind, "silent_days": F.datediff(_last_day(edges), "last_seen")})
+    (last_day,) = edges.agg(F.max(EDGE_DATE)).first()
+    merged = materialize(link_days(edges)).withColumn(NODE_TYPE, kind)
+    limits = _gap_quantiles(merged, [percentage])
+    silence = F.datediff(F.lit(last_day), "last_seen")
+    links = surviving_links(merged, last_detaches(edges)).withColumns({NODE_TYPE: kind, "silent_days": silence})
     # There are at most two limits: one for cookies and one for devices.
     return (
         links.join(F.broadcast(limits), NODE_TYPE)

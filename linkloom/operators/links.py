@@ -39,9 +39,14 @@ def outlives_detach(merged_on: Column) -> Column:
 
 def live_links(edges: DataFrame) -> DataFrame:
     """The links that hold now, with the first, last and number of merge days since the node's last detach."""
+    return surviving_links(link_days(edges), last_detaches(edges))
+
+
+def surviving_links(merged: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The :func:`live_links` from the results of :func:`link_days` and :func:`last_detaches`."""
     counted = F.filter("days", outlives_detach)
     return (
-        lookup(link_days(edges), last_detaches(edges), NODE)
+        lookup(merged, cutoffs, NODE)
         .filter(outlives_detach(F.col("last_seen")))
         .select(
             *LINK,
@@ -105,6 +110,11 @@ def with_changes(links: DataFrame, changes: DataFrame) -> DataFrame:
     return links.select(*LINK).join(deleted, LINK, "anti").unionByName(inserted)
 
 
+def with_previous_dates(links: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The live links with their ``previous_last_seen``, which is null for those that weren't live earlier."""
+    return links.join(earlier.select(*LINK, F.col("last_seen").alias("previous_last_seen")), LINK, "left")
+
+
 def current_owners(edges: DataFrame) -> DataFrame:
     """Resolve each node with a live link to one individual.
 

@@ -76,10 +76,10 @@ def retained_edges(edges: DataFrame, keep_from: date) -> DataFrame:
 
 def attribute_optouts(edges: DataFrame) -> DataFrame:
     """For each node and detach day: the links it cut, the last individual among them, and the next merge."""
-    concerned = lookup(merges(edges).select(*EDGE_KEY), opted_out_nodes(edges), NODE, "semi")
+    concerned = materialize(lookup(edges.select(*EDGE_KEY).distinct(), opted_out_nodes(edges), NODE, "semi"))
     last_link = F.min(F.struct(newest_first(F.col("last_seen")), INDIVIDUAL))
     endings = (
-        link_periods(concerned.unionByName(detaches(edges).select(*EDGE_KEY)))
+        link_periods(concerned)
         .groupBy(NODE, F.col("valid_to").alias("optout_date"))
         .agg(
             F.count("*").alias("links_cut"),
@@ -88,7 +88,7 @@ def attribute_optouts(edges: DataFrame) -> DataFrame:
             F.min("valid_from").alias("first_linked_on"),
         )
     )
-    optouts = detaches(edges).select(NODE, F.col(EDGE_DATE).alias("optout_date")).distinct()
+    optouts = detaches(concerned).select(NODE, F.col(EDGE_DATE).alias("optout_date")).distinct()
     # Current links have no end; they sort as the latest and so count as relinks of every opt-out.
     later = (
         Window.partitionBy(NODE)
