@@ -4,26 +4,31 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.operators.audit import START, summarize_runs
 from linkloom.operators.deliveries import validate_files
-from linkloom.operators.edges import from_day
+from linkloom.operators.edges import with_provenance
 from linkloom.operators.optouts import suppression_list
 from linkloom.operators.store_quality import validation_counts
 from linkloom.plans import audit_upkeep, catch_up, graph_load, maintenance, run_reports, table_export
 from linkloom.plans import refresh as full_refresh
-from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport, find_objection
 from linkloom.schema import EDGE_DATE, NODE_TYPE, PARTITION
+from linkloom.sources import filesystem
+from linkloom.sources.archive import Archive
 from linkloom.sources.audit_trail import utc_now
 from linkloom.sources.edge_store import INCREMENTAL_FOLDER
 from linkloom.sources.feed_files import number_lines, scan_feed
-from linkloom.sources.result_tables import Commits, publish
-from linkloom.sources.staging import StagingArea
+from linkloom.sources.result_tables import Commits, publish, record
 from linkloom.sources.workspace import scratch_scope
 from linkloom.streaming.edges import RelinkAlerts
 from linkloom.streaming.feed import NewLinks, OptOutScreen
-from linkloom.streaming.ingest import StreamingIngest
-from linkloom.streaming.inputs import appended_edges, staged_rows
+from linkloom.streaming.ingest import StreamingIngest, WaitingRows
+from linkloom.streaming.inputs import appended_edges
+
+# Files that hold erased rows get a folder of their own in the archive, for a short expiry rule.
+ERASED_FOLDER = "erased"
 
 
 def _or_today(run_date: date | None) -> date:
@@ -44,9 +49,15 @@ def _announce(reports: Mapping[str, RunReport]) -> int:
     return int(any(report.outcome not in (Outcome.SUCCESS, Outcome.NOTHING_TO_DO) for report in reports.values()))
 
 
-def nightly(job: NightlyJob, run_date: date | None = None) -> int:
-    """Ingest the staged files whose path lacks the run date, by default today in UTC."""
-    return _announce({job.staging.folder: job.run(_or_today(run_date))})
+def nightly(job: NightlyJob, run_date: date | None = None, graph: str = "", receipts: str = "") -> int:
+    """Ingest the staged files whose path lacks the run date (today in UTC); on request load a graph, keep receipts."""
+    if graph:
+        report = graph_load.ingest_and_load(job, graph_load.LinkTable(job.spark, graph), _or_today(run_date))
+    else:
+        report = job.run(_or_today(run_date))
+    if receipts:
+        record(run_reports.receipt(job, report).withColumn("run_id", F.lit(report.run_id).cast("string")), receipts)
+    return _announce({job.staging.folder: report})
 
 
 def deliveries(job: NightlyJob, run_date: date | None = None) -> int:
@@ -63,14 +74,14 @@ def backlog(job: NightlyJob) -> int:
     return _announce({job.staging.folder: report.run})
 
 
-def stream(job: NightlyJob, state: str) -> None:
-    """Ingest what is staged as a stream that resumes from its checkpoint in the state folder."""
-    StreamingIngest(job, state).drain()
+def stream(job: NightlyJob, state: str, run_date: date | None = None) -> None:
+    """Ingest the files whose path lacks the run date, as a stream that resumes from the state folder."""
+    StreamingIngest(job, state, _or_today(run_date)).drain()
 
 
 def refresh(job: NightlyJob, snapshots: str = table_export.REFRESH_PREFIX) -> None:
     """Rebuild the full store from the newest of the vendor's snapshots."""
-    rows = full_refresh.read_newest_snapshot(StagingArea(job.spark, job.staging.root, snapshots))
+    rows = full_refresh.read_newest_snapshot(job.staging.beside(snapshots))
     full_refresh.refresh(rows, job.store.root.removesuffix(INCREMENTAL_FOLDER), job.trail, job.store.target_file_bytes)
 
 
@@ -87,7 +98,7 @@ def validate(job: NightlyJob) -> None:
 
 def counts(job: NightlyJob, since: date | None = None) -> None:
     """Count the store's records and nodes by date, action and node type."""
-    recent = from_day(job.store.read(), since)
+    recent = job.store.read(since and [day for day in job.store.days() if day >= since])
     _print(validation_counts(recent).sort(*PARTITION, NODE_TYPE))
 
 
@@ -115,7 +126,7 @@ def backfill(job: NightlyJob, run_date: date | None = None) -> None:
 @scratch_scope()
 def repair(job: NightlyJob, snapshots: str = table_export.REFRESH_PREFIX) -> None:
     """Append the merges and opt-outs of the newest snapshot that the store missed."""
-    rows = full_refresh.read_newest_snapshot(StagingArea(job.spark, job.staging.root, snapshots))
+    rows = full_refresh.read_newest_snapshot(job.staging.beside(snapshots))
     print(f"{full_refresh.repair(rows, job.store, job.destination, job.trail).count()} edges appended")
 
 
@@ -131,17 +142,23 @@ def retain(job: NightlyJob, keep_from: date) -> None:
 
 def erase(job: NightlyJob, output: str) -> None:
     """Erase the links that nodes had up to their last opt-out, and add a receipt to the output folder."""
-    _print(maintenance.erase_opted_out(job.store, output, job.archive).sort(EDGE_DATE))
+    expiring = Archive(job.spark, filesystem.join(job.archive.root, ERASED_FOLDER))
+    _print(maintenance.erase_opted_out(job.store, output, expiring).sort(EDGE_DATE))
+    print(f"the erasure is complete once the files below {expiring.root} have expired")
 
 
-def purge(job: NightlyJob, output: str) -> None:
-    """Move the edges of placeholders and stray households from the store to the output folder."""
-    print(f"{maintenance.purge_false_nodes(job.store, output, job.archive).count()} edges purged")
+def purge(job: NightlyJob, output: str, snapshots: str = table_export.REFRESH_PREFIX) -> None:
+    """Move the edges of placeholders, and of nodes that delivered files show to be households, to the output folder."""
+    evidence = scan_feed(job.staging.listing().union(job.staging.beside(snapshots).listing())).all_rows()
+    print(f"{maintenance.purge_false_nodes(job.store, evidence, output, job.archive).count()} edges purged")
 
 
 def suppress(job: NightlyJob, output: str) -> None:
-    """Publish every cookie and device that opted out, in the store or in a staged file."""
-    publish(suppression_list(job.store.read(), scan_feed(job.staging.listing()).rows), output)
+    """Publish every cookie and device that opted out, in the store or in a staged file; fail if a file is unusable."""
+    scan = scan_feed(with_provenance(job.staging.listing()))
+    if objection := find_objection(scan):
+        raise ValueError(objection[1])
+    publish(suppression_list(job.store.read(), scan.rows), output)
 
 
 def export_graph(job: NightlyJob, output: str) -> None:
@@ -154,6 +171,12 @@ def load_graph(job: NightlyJob, state: str) -> None:
     graph_load.load_ingested(graph_load.LinkTable(job.spark, state), job.store, job.destination, job.trail)
 
 
+def rebase(job: NightlyJob, state: str) -> None:
+    """Rebuild the table of live links in the state folder from the last refresh and the increments since."""
+    snapshot = full_refresh.refreshed_edges(job.spark, job.store.root.removesuffix(INCREMENTAL_FOLDER))
+    graph_load.rebase_on_store(graph_load.LinkTable(job.spark, state), snapshot, job.store, job.destination, job.trail)
+
+
 def load_clusters(job: NightlyJob, state: str) -> None:
     """Bring the identity clusters in the state folder up to date with what was ingested."""
     graph_load.load_ingested(graph_load.ClusterTable(job.spark, state), job.store, job.destination, job.trail)
@@ -164,15 +187,15 @@ def export_tables(job: NightlyJob, output: str) -> None:
     table_export.export_tables(job, output)
 
 
-def new_links(job: NightlyJob, state: str) -> None:
+def new_links(job: NightlyJob, state: str, run_date: date | None = None) -> None:
     """Add to the state folder the links in staged files that neither the store nor an earlier file had."""
-    NewLinks(state, job.store.read()).catch_up(staged_rows(job.staging))
+    WaitingRows(NewLinks(state, job.store.read()), job.staging, _or_today(run_date)).drain()
 
 
-def screen(job: NightlyJob, state: str) -> None:
+def screen(job: NightlyJob, state: str, run_date: date | None = None) -> None:
     """Sort the rows of staged files into those that would link an opted-out node again, and all others."""
     screening = OptOutScreen(state, job.store.read())
-    screening.catch_up(staged_rows(job.staging))
+    WaitingRows(screening, job.staging, _or_today(run_date)).drain()
     _print(screening.file_counts().sort("file_path"))
 
 
@@ -189,6 +212,6 @@ def shelve(job: NightlyJob, table: str) -> None:
 INGESTION = [nightly, deliveries, backlog, stream, refresh]
 INSPECTION = [manifest, validate, counts, runs, failures]
 UPKEEP = [close_abandoned, backfill, repair, compact, retain, erase, purge, shelve]
-PUBLICATION = [suppress, export_graph, load_graph, load_clusters, export_tables]
+PUBLICATION = [suppress, export_graph, load_graph, rebase, load_clusters, export_tables]
 MONITORING = [new_links, screen, relink_alerts]
 COMMANDS = [*INGESTION, *INSPECTION, *UPKEEP, *PUBLICATION, *MONITORING]

@@ -16,6 +16,7 @@ from linkloom.plans.nightly import NightlyJob
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
 from linkloom.sources.edge_store import MAX_DETACH_FILES, TARGET_FILE_BYTES
+from linkloom.sources.staging import NUMBERED_PARTS
 
 MEBIBYTE = 1024 * 1024
 # The parameters that the command line fills in itself. All others become options.
@@ -30,13 +31,14 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 def _add_options(parser: ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
-        required = parameter.default is parameter.empty
+        # A fixed day is never a sensible default for someone else's data.
+        required = parameter.default is parameter.empty or isinstance(parameter.default, date)
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=CONVERTERS.get(kind, kind),
             required=required,
             default=parameter.default,
-            help=None if required or parameter.default is None else "default: %(default)s",
+            help=None if required or parameter.default in (None, "") else "default: %(default)s",
         )
 
 
@@ -55,6 +57,7 @@ def _run_job(options: Namespace) -> int | None:
         quarantine=options.quarantine,
         target_file_bytes=options.target_file_mb * MEBIBYTE,
         max_detach_files=options.max_detach_files,
+        part_suffix=NUMBERED_PARTS if options.join_parts else "",
     )
     return options.function(job, **_arguments(options))
 
@@ -82,6 +85,7 @@ def _bucket_options() -> ArgumentParser:
     bucket.add_argument("--quarantine", help="leave out false nodes, and keep the rows without a real one here")
     bucket.add_argument("--target-file-mb", type=int, default=TARGET_FILE_BYTES // MEBIBYTE, help="size of store files")
     bucket.add_argument("--max-detach-files", type=int, default=MAX_DETACH_FILES, help="per date; 0 for no limit")
+    bucket.add_argument("--join-parts", action="store_true", help="take NAME.part-00000 and so on as the file NAME")
     return bucket
 
 

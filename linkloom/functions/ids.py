@@ -101,14 +101,14 @@ def is_placeholder(node: Column) -> Column:
     return bare_id(node).rlike(rf"\A({MISSING_ID}|[0-]*)\z")
 
 
-def is_stray_household(node: Column) -> Column:
-    """Whether a stored node is really a damaged household id, or a misspelled marker for having none."""
-    return bare_id(node).rlike(rf"(?i)\A({HOUSEHOLD_PREFIX}|{NO_HOUSEHOLD})")
+def starts_like_household(value: Column) -> Column:
+    """Whether a value starts, in any case, like a household id or the marker for none. Some real devices do."""
+    return value.rlike(rf"(?i)\A({HOUSEHOLD_PREFIX}|{NO_HOUSEHOLD})")
 
 
 def is_false_node(node: Column) -> Column:
-    """Whether a stored node is no cookie or device, for either of those reasons."""
-    return is_placeholder(node) | is_stray_household(node)
+    """Whether its spelling alone shows a stored node to be no device: a placeholder or the marker for no household."""
+    return is_placeholder(node) | bare_id(node).rlike(rf"(?i)\A *{NO_HOUSEHOLD} *\z")
 
 
 def is_misspelled_optout(individual: Column) -> Column:

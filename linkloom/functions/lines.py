@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 
 from linkloom.functions.columns import occurrences
-from linkloom.schema import ID_FIELDS
+from linkloom.schema import ID_FIELDS, OPTED_OUT
 
 SEPARATOR = "\t"
 HEADER = SEPARATOR.join(ID_FIELDS)
@@ -24,6 +24,11 @@ def is_malformed(line: Column) -> Column:
     return (field_count(line) != len(ID_FIELDS)) & ~is_blank(line)
 
 
+def is_optout(line: Column) -> Column:
+    """Whether a line of three fields has the opt-out marker for its individual."""
+    return line.contains(SEPARATOR + OPTED_OUT + SEPARATOR)
+
+
 def is_header(line: Column) -> Column:
     """Whether the line is the expected header, ignoring ASCII case and one byte order mark."""
     return line.rlike(rf"(?i)\A\x{{FEFF}}?{HEADER}\z")

@@ -1,6 +1,6 @@
 """Reading the audit trail: current states, summaries and checks."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,16 +88,21 @@ def abandoned_entries(entries: DataFrame, now: datetime) -> DataFrame:
     return entries.filter(_has(Status.IN_PROGRESS) & _overdue(now))
 
 
-def complete_up_to(entries: DataFrame, process: Process, destination: str) -> datetime | None:
-    """When the process last started a run into the destination, provided that this run succeeded."""
-    runs = entries.filter((F.col("process_id") == process) & (F.col("destination_location") == destination))
-    return runs.agg(F.max_by(F.when(_has(Status.SUCCESS), F.col(START)), START)).first()[0]
+def _graph_loads(entries: DataFrame, destination: str) -> DataFrame:
+    is_load = F.col("process_id").isin(Process.FULL_GRAPH_LOAD, Process.INCREMENTAL_GRAPH_LOAD)
+    return entries.filter(is_load & (F.col("destination_location") == destination))
 
 
-def dates_ingested_since(entries: DataFrame, moment: datetime) -> list[date]:
-    """The dates of the files whose ingestion succeeded at or after the moment."""
-    recent = file_entries(entries).filter(_has(Status.SUCCESS) & (F.col(END) >= instant(moment)))
-    return [day for (day,) in recent.select(F.col("effective_date_utc").cast("date")).dropna().distinct().collect()]
+def last_load_broke_off(entries: DataFrame, destination: str) -> bool:
+    """Whether the latest graph load into the destination failed or never ended."""
+    return bool(_graph_loads(entries, destination).agg(F.max_by(~_has(Status.SUCCESS), START)).first()[0])
+
+
+def awaiting_load(entries: DataFrame, destination: str, *processes: Process) -> DataFrame:
+    """The successful entries of these processes that no successful graph load into the destination follows."""
+    loads = _graph_loads(entries, destination).filter(_has(Status.SUCCESS))
+    followed = loads.select(F.col("parent_process_log_id").alias(ENTRY)).distinct()
+    return entries.filter(F.col("process_id").isin(*processes) & _has(Status.SUCCESS)).join(followed, ENTRY, "anti")
 
 
 def summarize_runs(entries: DataFrame, now: datetime) -> DataFrame:

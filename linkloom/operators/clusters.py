@@ -128,6 +128,20 @@ def carry_person_ids(previous: DataFrame, assignment: DataFrame, edition: str) -
     return lookup(members, inherited, "cluster_id").select(INDIVIDUAL, "cluster_id", person_id, "previous_person_id")
 
 
+def reassign(assignment: DataFrame, moves: DataFrame, edition: str) -> DataFrame:
+    """The rows of an assignment that :func:`cluster_changes` alters, with null ids for those who left.
+
+    Person ids are carried over within the clusters that someone left or joined, so they can change for
+    individuals who didn't move themselves.
+    """
+    stirred = moves.select(F.explode(F.array("old_cluster_id", "new_cluster_id")).alias("cluster_id")).distinct()
+    before = materialize(lookup(assignment, stirred, "cluster_id", "semi"))
+    moved = moves.select(INDIVIDUAL, F.col("new_cluster_id").alias("cluster_id"))
+    after = before.join(moved, INDIVIDUAL, "anti").select(*moved.columns).union(moved.dropna())
+    altered = carry_person_ids(before, after, edition).join(before, before.columns, "anti").select(*before.columns)
+    return altered.unionByName(moved.filter(F.col("cluster_id").isNull()), allowMissingColumns=True)
+
+
 def household_clusters(feed_rows: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:
     """One row per group of individuals joined by valid households or private devices, with its three sizes."""
     household, device = F.col("household_id"), F.col("device_id")
@@ -191,8 +205,8 @@ def split_oversized(links: DataFrame, max_individuals: int, max_holders: int = M
     oversized = lookup(members, sizes.filter(F.col("cluster_individuals") > max_individuals), "cluster_id", "inner")
     inside = lookup(ties, oversized.withColumnRenamed("member", "src"), "src", "semi")
     communities = bounded_communities(inside, max_individuals).withColumnRenamed("vertex", "member")
-    community = Window.partitionBy(F.coalesce("community", "member"))
-    return oversized.join(communities, "member", "left").select(
+    community = Window.partitionBy("community")
+    return oversized.join(communities, "member").select(
         F.col("member").alias(INDIVIDUAL),
         "cluster_id",
         "cluster_individuals",

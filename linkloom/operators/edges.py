@@ -132,11 +132,6 @@ def up_to(edges: DataFrame, last_day: date | None) -> DataFrame:
     return edges.filter(F.col(EDGE_DATE) <= F.lit(last_day))
 
 
-def from_day(edges: DataFrame, first_day: date | None) -> DataFrame:
-    """The edges dated on or after ``first_day``; all of them if no day is given."""
-    return edges.filter(F.col(EDGE_DATE) >= first_day) if first_day else edges
-
-
 def clean_edges(rows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The distinct edges of dated rows with provenance, without false nodes.
 

@@ -78,10 +78,35 @@ def store_drift(rows: DataFrame, edges: DataFrame) -> DataFrame:
 def repair_edges(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges of the newest snapshot that the store missed, as it does when a daily file never arrives.
 
-    Those are the detaches and merges of nodes that the store had not detached by the snapshot's date,
-    without the links it had merged by then. So a repair never undoes an opt-out.
+    As of the snapshot's date, a merge is missed if the store has neither that link nor a detach of its node, so
+    a repair never undoes an opt-out. A detach is missed unless the store's last word on the node is a detach
+    already, so no node that the snapshot opts out stays linked.
     """
     (day,) = newest_dates(rows, 1)
-    history = up_to(edges, day)
-    allowed = materialize(lookup(derive_edges(snapshot_rows(rows, day)), last_detaches(history), NODE, "anti"))
-    return detaches(allowed).unionByName(absent_from(merges(allowed), merges(history), LINK))
+    history, reported = up_to(edges, day), materialize(derive_edges(snapshot_rows(rows, day)))
+    cutoffs = materialize(last_detaches(history))
+    allowed = materialize(lookup(merges(reported), cutoffs, NODE, "anti"))
+    relinked = lookup(merges(history), cutoffs, NODE, "semi", where=outlives_detach(F.col(EDGE_DATE)))
+    settled = cutoffs.join(relinked.select(NODE).distinct(), NODE, "anti")
+    return lookup(detaches(reported), settled, NODE, "anti").unionByName(absent_from(allowed, merges(history), LINK))
+
+
+def rebased_links(snapshot: DataFrame, day: date | None, increments: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The links that the ``snapshot`` of ``day`` or a later increment merges, with ``in_snapshot`` and ``last_seen``.
+
+    So a link that the vendor has dropped expires. A snapshot may lag behind an opt-out, so only an increment can
+    link a node again after its ``last_detach`` in ``cutoffs``. Without a ``day`` every increment counts.
+    """
+    merged = (
+        merges(increments)
+        .select(*LINK, EDGE_DATE, F.col(EDGE_DATE).alias("incremented"))
+        .union(merges(snapshot).select(*LINK, EDGE_DATE, F.lit(None)))
+        .groupBy(*LINK)
+        .agg(
+            F.bool_or(F.col("incremented").isNull()).alias("in_snapshot"),
+            F.max(EDGE_DATE).alias("last_seen"),
+            F.max("incremented").alias("incremented"),
+        )
+    )
+    current = merged.filter(F.col("in_snapshot") | (F.col("incremented") > day)) if day else merged
+    return lookup(current, cutoffs, NODE, "anti", where=~outlives_detach(F.col("incremented"))).drop("incremented")

@@ -1,11 +1,16 @@
 """Checks on what the edge store holds."""
 
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import ids
-from linkloom.functions.columns import each_label, first_label
+from linkloom.functions.columns import ascii_lower, each_label, first_label
 from linkloom.operators.calendar import fill_days
+from linkloom.operators.skew import lookup
 from linkloom.schema import (
     COOKIE_PROVIDER,
     DEVICE_PROVIDER,
@@ -22,6 +27,8 @@ from linkloom.schema import (
 from linkloom.sources.workspace import materialize
 
 BASELINE_DAYS = 7
+# No two unrelated ids agree on this many characters, and a cut household id usually keeps more.
+HOUSEHOLD_STEM = 20
 
 
 def validation_counts(edges: DataFrame) -> DataFrame:
@@ -61,6 +68,31 @@ def edge_copies(edges: DataFrame) -> DataFrame:
     return edges.groupBy(*EDGE_KEY).agg(F.count("*").alias("copies"))
 
 
+def first_stored(edges_after_run: Mapping[date, DataFrame]) -> DataFrame:
+    """Each distinct edge with ``first_run``, given the store as it stood after each run."""
+    stamped = (edges.withColumn("run", F.lit(run_date)) for run_date, edges in edges_after_run.items())
+    return reduce(DataFrame.union, stamped).groupBy(*EDGE_KEY).agg(F.min("run").alias("first_run"))
+
+
+def false_nodes(edges: DataFrame, feed_rows: DataFrame) -> DataFrame:
+    """The distinct stored nodes that are no cookie or device: placeholders, and damaged household ids.
+
+    Starting like a household proves nothing. The node must also agree, but for case, in its first characters
+    with a value from the household field of ``feed_rows``, and must never stand in their device field.
+    """
+    node, value = F.col(NODE), F.col("value")
+    stem = ascii_lower(F.left(value, F.lit(HOUSEHOLD_STEM))).alias("stem")
+    households, devices = (
+        feed_rows.select(F.explode(ids.split_ids(F.col(field))).alias("value")).filter(ids.starts_like_household(value))
+        for field in ("household_id", "device_id")
+    )
+    suspects = edges.filter(ids.is_false_node(node) | ids.starts_like_household(ids.bare_id(node)))
+    suspects = materialize(suspects.select(NODE, ids.bare_id(node).alias("value")).distinct())
+    housed = lookup(suspects.select("*", stem), households.select(stem).distinct(), "stem", "semi")
+    strays = housed.join(devices.distinct(), "value", "anti")
+    return suspects.filter(ids.is_false_node(node)).select(NODE).union(strays.select(NODE)).distinct()
+
+
 def rule_violations(edges: DataFrame) -> DataFrame:
     """One row per distinct edge and rule it breaks, with the number of its stored ``copies``."""
     individual, node = F.col(INDIVIDUAL), F.col(NODE)
@@ -68,7 +100,7 @@ def rule_violations(edges: DataFrame) -> DataFrame:
     known_provider = ids.provider_of(node).isin(COOKIE_PROVIDER, DEVICE_PROVIDER)
     rules = {
         "placeholder_node": ids.is_placeholder(node),
-        "household_as_node": ids.is_stray_household(node),
+        "household_as_node": ids.starts_like_household(bare),
         "padded_id": (F.trim(bare) != bare) | (F.trim(individual) != individual),
         "wrong_prefix": ~individual.startswith(VENDOR_PROVIDER) | ~known_provider,
         "wrong_type": F.col(EDGE_TYPE) != ids.edge_type(individual),

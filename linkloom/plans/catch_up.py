@@ -1,11 +1,10 @@
 """The nightly job beyond one ordinary night: backlogs, separate deliveries and redelivered dates."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +13,9 @@ from linkloom.functions.columns import instant
 from linkloom.operators.deliveries import with_due_run
 from linkloom.operators.edges import dated_rows, settled_rows, with_provenance
 from linkloom.plans.maintenance import backfill
-from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport, as_run_inputs, find_objection
 from linkloom.schema import Process
-from linkloom.sources.audit_trail import utc_now
+from linkloom.sources.audit_trail import delivery_run_id, describe, utc_now
 from linkloom.sources.feed_files import FeedScan, scan_feed
 from linkloom.sources.staging import file_paths
 from linkloom.sources.tables import pin
@@ -40,7 +39,7 @@ def replay_backlog(job: NightlyJob, until: datetime | None = None) -> BacklogRep
     and repeats are removed within a run only. All nights share one scan and one append, with the run as
     a column. Undated and malformed files stay staged and don't hold up the rest.
     """
-    listing = with_due_run(with_provenance(job.staging.listing()))
+    listing = with_due_run(with_provenance(job.staging.listing())).withColumn("run_date", F.to_date("started_at"))
     undated = file_paths(listing.filter(F.col("file_date").isNull()))
     for path in undated:
         log.warning("leaving %s staged: no valid date in the name", path)
@@ -51,23 +50,47 @@ def replay_backlog(job: NightlyJob, until: datetime | None = None) -> BacklogRep
     return BacklogReport(run, undated, file_paths(scan.refused))
 
 
-def run_deliveries(
-    job: NightlyJob, run_date: date, started_at: datetime | None = None, concurrency: int = 4
-) -> dict[str, RunReport]:
+def run_deliveries(job: NightlyJob, run_date: date, started_at: datetime | None = None) -> dict[str, RunReport]:
     """Give each folder of staging a run of its own, so that one bad delivery can't hold up the others.
 
-    Returns the report of every folder. The runs overlap, and take turns only for appending to the store.
+    Returns the report of every folder. The runs share one scan and one append, with the folder as a column.
     """
-    listing = job.staging.listing()
-    folder = paths.parent_folder(F.col("file_path"))
-    folders = sorted({name for (name,) in listing.select(folder).collect()})
-
-    @inheritable_thread_target(job.spark)
-    def run_folder(name: str) -> RunReport:
-        return job.run(run_date, started_at, listing.filter(folder == name))
-
-    with ThreadPoolExecutor(concurrency) as pool:
-        return dict(zip(folders, pool.map(run_folder, folders)))
+    started_at = started_at or utc_now()
+    listing = job.staging.listing().withColumn("delivery", paths.parent_folder(F.col("file_path")))
+    idle = dict.fromkeys(sorted(_files_by_delivery(listing)), RunReport(Outcome.NOTHING_TO_DO))
+    return idle | _run_together(job, as_run_inputs(settled_rows(listing, run_date), started_at), run_date, started_at)
+
+
+def _files_by_delivery(files: DataFrame) -> Counter[str]:
+    return Counter(folder for (folder,) in files.select("delivery").collect())
+
+
+def _run_together(job: NightlyJob, files: DataFrame, run_date: date, started_at: datetime) -> dict[str, RunReport]:
+    taken, delivery, reports = _files_by_delivery(files), F.col("delivery"), {}
+    try:
+        scan = scan_feed(files)
+        faulty = _files_by_delivery(scan.refused) | _files_by_delivery(scan.with_rows.filter("file_date IS NULL"))
+        objections = {folder: find_objection(scan.where(delivery == folder)) for folder in faulty}
+    except Exception as error:
+        if len(taken) > 1:
+            # A file that can't be read fails the scan of all. Halving finds its folder in a few more scans.
+            half = delivery.isin(list(taken)[::2])
+            one, other = (_run_together(job, files.filter(part), run_date, started_at) for part in (half, ~half))
+            return one | other
+        objections = dict.fromkeys(taken, (Outcome.UNREADABLE, describe(error)))
+    if objections:
+        messages = {folder: message for folder, (_, message) in objections.items()}
+        run_id = job.trail.reject(Process.INCREMENTAL, run_date, started_at, messages)
+        for folder, (outcome, message) in objections.items():
+            log.error("delivery %s rejected: %s", folder, message)
+            reports[folder] = RunReport(outcome, taken[folder], delivery_run_id(run_id, folder), error=message)
+    if accepted := taken.keys() - objections.keys():
+        joint = job.ingest(scan.where(~delivery.isin(list(objections))), per="delivery")
+        for folder in accepted:
+            appended = tuple(part for part in joint.appended if part.run == folder)
+            run_id = delivery_run_id(joint.run_id, folder)
+            reports[folder] = RunReport(joint.outcome, taken[folder], run_id, appended, joint.error)
+    return reports
 
 
 def backfill_staged(job: NightlyJob, run_date: date) -> DataFrame:
@@ -77,7 +100,7 @@ def backfill_staged(job: NightlyJob, run_date: date) -> DataFrame:
     raises before anything changes. Returns the replaced partitions with their rows before and after.
     """
     files = pin(dated_rows(settled_rows(job.staging.listing(), run_date)))
-    scan = scan_feed(files.withColumn("started_at", instant(utc_now())))
+    scan = scan_feed(as_run_inputs(files, utc_now()))
     rows = scan.all_rows()
     with job.trail.logged(Process.INCREMENTAL, scan.with_rows, job.destination) as run:
         replaced = backfill(job.store, job.derive(rows, run.run_id), job.archive)

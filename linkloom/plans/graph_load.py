@@ -1,25 +1,33 @@
 """Loading the identity graph from the edge store: in full as files, or incrementally into stored tables."""
 
+from datetime import date, datetime
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators.audit import complete_up_to, dates_ingested_since
-from linkloom.operators.clusters import assign_clusters, cluster_changes
+from linkloom.functions.columns import instant
+from linkloom.operators.audit import ENTRY, awaiting_load, last_load_broke_off
+from linkloom.operators.clusters import assign_clusters, carry_person_ids, cluster_changes, new_person_id, reassign
 from linkloom.operators.graph_stats import vertices
 from linkloom.operators.links import last_detaches, link_changes, live_links, with_changes
 from linkloom.operators.skew import lookup
-from linkloom.schema import DATE, EDGE_DATE, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, layout
+from linkloom.operators.snapshots import rebased_links
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail, single_input, utc_now
 from linkloom.sources.csv_files import csv_writer, read_csv
 from linkloom.sources.edge_store import EdgeStore
-from linkloom.sources.result_tables import DELETED, Commits, KeyedTable, record
+from linkloom.sources.result_tables import DELETED, Commits, KeyedTable, publish, record
+from linkloom.sources.tables import metadata_frame
 from linkloom.sources.workspace import materialize, scratch_scope
 
 VERTICES = layout(side=TEXT, vertex_id=TEXT, vertex_type=TEXT, degree=LONG)
 LINKS = layout(node_x_id_val=TEXT, node_y_id_val=TEXT, last_seen=DATE)
 CUTOFFS = layout(node_y_id_val=TEXT, last_detach=DATE)
-ASSIGNMENT = layout(node_x_id_val=TEXT, cluster_id=TEXT)
+ASSIGNMENT = layout(node_x_id_val=TEXT, cluster_id=TEXT, person_id=TEXT)
+STORE_FILES = layout(file=TEXT)
 
 
 def _load_of(spark: SparkSession, source: str) -> DataFrame:
@@ -58,12 +66,14 @@ class LinkTable:
     """The live links with their latest merge date, kept current from new edges alone.
 
     Each node's latest detach is stored beside them, so that a merge which arrives late can't revive a link.
+    ``loaded_files`` names the files of the edge store that the table has taken in.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = filesystem.qualified(spark, root)
         self.links = KeyedTable(spark, filesystem.join(root, "links"), LINKS, LINK)
         self.cutoffs = KeyedTable(spark, filesystem.join(root, "detaches"), CUTOFFS, [NODE])
+        self.loaded_files = KeyedTable(spark, filesystem.join(root, "loaded_files"), STORE_FILES, ["file"])
 
     def read(self) -> DataFrame:
         """The live links with ``last_seen`` and their node's ``last_detach``."""
@@ -74,6 +84,11 @@ class LinkTable:
         self.cutoffs.replace(last_detaches(edges))
         self.links.replace(live_links(edges))
 
+    def rebase(self, snapshot: DataFrame, day: date | None, increments: DataFrame) -> DataFrame:
+        """Start over from the snapshot of ``day`` and the increments; return the links as stored."""
+        self.cutoffs.replace(last_detaches(increments.select(*EDGE_KEY).union(snapshot.select(*EDGE_KEY))))
+        return publish(rebased_links(snapshot, day, increments, self.cutoffs.read()), self.links.commits.root)
+
     def apply(self, edges: DataFrame) -> DataFrame:
         """Apply edges of any dates and return the inserts, updates and deletes they caused.
 
@@ -99,19 +114,28 @@ class LinkTable:
 
 
 class ClusterTable:
-    """Each individual's identity cluster, kept current without reading the history again."""
+    """Each individual's identity cluster, kept current without reading the history again.
+
+    A cluster's ``person_id`` is stored with it, and is carried through every update and rebuild.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = filesystem.qualified(spark, root)
         self.graph = LinkTable(spark, root)
         self.assignment = KeyedTable(spark, filesystem.join(root, "clusters"), ASSIGNMENT, [INDIVIDUAL])
+        self.loaded_files = self.graph.loaded_files
         self.change_log = filesystem.join(root, "cluster_changes")
 
     @scratch_scope()
     def rebuild(self, edges: DataFrame) -> None:
         """Start over from a whole history."""
         self.graph.rebuild(edges)
-        self.assignment.replace(assign_clusters(self.graph.links.read()))
+        clusters = assign_clusters(self.graph.links.read())
+        if self.assignment.commits.latest():
+            self.assignment.replace(carry_person_ids(self.assignment.read(), clusters, self._edition()))
+        else:
+            issued = new_person_id(F.col("cluster_id"), self._edition())
+            self.assignment.replace(clusters.withColumn("person_id", issued))
 
     @scratch_scope()
     def apply(self, edges: DataFrame) -> DataFrame:
@@ -121,12 +145,16 @@ class ClusterTable:
         """
         altered = self.graph.begin(edges)
         links = with_changes(self.graph.links.read(), altered)
-        moves = record(cluster_changes(self.assignment.read(), links, altered), self.change_log)
-        cluster = F.col("new_cluster_id")
-        self.assignment.merge(moves.withColumns({"cluster_id": cluster, DELETED: cluster.isNull()}))
+        before = self.assignment.read()
+        moves = record(cluster_changes(before, links, altered), self.change_log)
+        changes = reassign(before, moves, self._edition())
+        self.assignment.merge(changes.withColumn(DELETED, F.col("cluster_id").isNull()))
         self.graph.finish(altered)
         return moves
 
+    def _edition(self) -> str:
+        return str(self.assignment.commits.next_number())
+
 
 def load_increment(table: LinkTable | ClusterTable, edges: DataFrame, source: str, trail: AuditTrail) -> DataFrame:
     """Apply new edges to the table as an audited load, and return the changes."""
@@ -134,17 +162,73 @@ def load_increment(table: LinkTable | ClusterTable, edges: DataFrame, source: st
         return table.apply(edges)
 
 
+def load_store(table: LinkTable | ClusterTable, store: EdgeStore) -> None:
+    """Build the table from the whole store."""
+    files = _files_in(store)
+    table.rebuild(store.read())
+    table.loaded_files.replace(files)
+
+
 @scratch_scope()
 def load_ingested(table: LinkTable | ClusterTable, store: EdgeStore, source: str, trail: AuditTrail) -> None:
-    """Apply what runs ingested since the table's last load. Unless that one succeeded, rebuild the table.
+    """Apply the edges that runs have appended since the table's last load, and log a child of each of their entries.
 
-    The trail names the dates to read, so a file that came weeks late is not missed. A backfill or a purge
-    takes edges away, which no increment can express: load into a new table after those.
+    The trail names the dates to look at, so a file that came weeks late is not missed, and within them only the
+    store's new files are read. A new table, or one whose last load broke off, is built from the whole store.
+    A backfill or a purge takes edges away, which no increment can express: load into a new table after those.
     """
-    loaded_at = complete_up_to(trail.entries(), Process.INCREMENTAL_GRAPH_LOAD, table.root)
-    with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _load_of(store.spark, source), table.root):
-        if loaded_at is None:
-            table.rebuild(store.read())
+    entries = trail.entries()
+    waiting = materialize(awaiting_load(entries, table.root, Process.INCREMENTAL))
+    days = [day for (day,) in waiting.select(F.to_date("effective_date_utc")).dropna().distinct().collect()]
+    from_scratch = table.loaded_files.commits.latest() is None or last_load_broke_off(entries, table.root)
+    if not days and not from_scratch:
+        return
+    with trail.logged(Process.INCREMENTAL_GRAPH_LOAD, _loads_after(waiting, source), table.root):
+        if from_scratch:
+            load_store(table, store)
         else:
-            days = dates_ingested_since(trail.entries(), loaded_at)
-            table.apply(store.read().filter(F.col(EDGE_DATE).isin(days)))
+            unread = materialize(_files_in(store, days).join(table.loaded_files.read(), "file", "anti"))
+            table.apply(store.read_files([name for (name,) in unread.collect()]))
+            table.loaded_files.merge(unread)
+
+
+def ingest_and_load(
+    job: NightlyJob, table: LinkTable | ClusterTable, run_date: date, started_at: datetime | None = None
+) -> RunReport:
+    """The whole night: run the nightly job and, unless it failed, bring the table up to date."""
+    report = job.run(run_date, started_at)
+    if report.outcome in (Outcome.SUCCESS, Outcome.NOTHING_TO_DO):
+        load_ingested(table, job.store, job.destination, job.trail)
+    return report
+
+
+def load_rebased(
+    table: LinkTable, snapshot: DataFrame, day: date | None, increments: DataFrame, source: str, trail: AuditTrail
+) -> DataFrame:
+    """Apply :meth:`LinkTable.rebase` as an audited full load, which follows every ingestion not yet loaded."""
+    waiting = awaiting_load(trail.entries(), table.root, Process.FULL_REFRESH, Process.INCREMENTAL)
+    with trail.logged(Process.FULL_GRAPH_LOAD, _loads_after(waiting, source), table.root):
+        return table.rebase(snapshot, day, increments)
+
+
+def rebase_on_store(table: LinkTable, snapshot: DataFrame, store: EdgeStore, source: str, trail: AuditTrail) -> None:
+    """Rebase the table on the edges of a full refresh and the store. Later loads carry on from there."""
+    files, (day,) = _files_in(store), snapshot.agg(F.max(EDGE_DATE)).first()
+    load_rebased(table, snapshot, day, store.read(), source, trail)
+    table.loaded_files.replace(files)
+
+
+def _files_in(store: EdgeStore, days: list[date] | None = None) -> DataFrame:
+    return metadata_frame(store.spark, zip(chain(*store.files(days).values())), STORE_FILES)
+
+
+def _loads_after(ingestions: DataFrame, source: str) -> DataFrame:
+    """The inputs of a load: one for each ingestion entry that it follows, or else just its source."""
+    if ingestions.isEmpty():
+        return _load_of(ingestions.sparkSession, source)
+    return ingestions.select(
+        F.col("source_location").alias("file_path"),
+        F.to_date("effective_date_utc").alias("file_date"),
+        instant(utc_now()).alias("started_at"),
+        F.col(ENTRY).alias("parent_process_log_id"),
+    )

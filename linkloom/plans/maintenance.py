@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions import ids
-from linkloom.operators.edges import from_day, merges, widen
+from linkloom.operators.edges import merges, widen
 from linkloom.operators.links import last_detaches
 from linkloom.operators.optouts import mark_erased, retained_edges
-from linkloom.operators.skew import absent_from
+from linkloom.operators.skew import absent_from, lookup
+from linkloom.operators.store_quality import false_nodes
 from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, LONG, MERGE, NODE, PARTITION, TEXT, layout
 from linkloom.sources.archive import Retirement
 from linkloom.sources.edge_store import FILE_HEADER, EdgeStore, Load, Partition, load_columns, within
@@ -27,7 +27,7 @@ ROW_COUNTS = layout(edge_date=DATE, edge_type=TEXT, rows_before=LONG, rows_after
 
 def missing_edges(store: EdgeStore, edges: DataFrame) -> DataFrame:
     """Those of the distinct ``edges`` that the store lacks. Only the partitions they fall in are read."""
-    return materialize(absent_from(edges, store.read().filter(within(_row_counts(edges))), EDGE_KEY))
+    return materialize(absent_from(edges, store.read_partitions(_row_counts(edges)), EDGE_KEY))
 
 
 def append_missing(store: EdgeStore, edges: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def backfill(store: EdgeStore, edges: DataFrame, retirement: Retirement) -> Data
     """
     edges = materialize(edges)
     covered = _row_counts(edges)
-    before = _row_counts(store.read().filter(within(covered)))
-    _rewrite(store, store.files(), covered, widen(edges), retirement)
+    before = _row_counts(store.read_partitions(covered))
+    _rewrite(store, covered, widen(edges), retirement)
     return _compare(store, before, covered)
 
 
@@ -70,8 +70,8 @@ def compact(store: EdgeStore, retirement: Retirement, since: date | None = None)
 
     Returns each partition's rows before and after, and their difference.
     """
-    files = store.files()
-    edges = from_day(store.read(), since)
+    days = since and [day for day in store.days() if day >= since]
+    files, edges = store.files(days), store.read(days)
     before, untidy = {}, []
     for row in edges.groupBy(*PARTITION).agg(*load_columns(), F.count_distinct(F.xxhash64(*FILE_HEADER))).collect():
         partition, load, distinct_hashes = Partition(*row[:2]), Load(*row[2:-1]), row[-1]
@@ -79,8 +79,8 @@ def compact(store: EdgeStore, retirement: Retirement, since: date | None = None)
         if distinct_hashes < load.rows or load.files(store.target_file_bytes) != len(files[partition]):
             untidy.append(partition)
     unique = materialize(edges.filter(within(untidy)).distinct())
-    _rewrite(store, files, untidy, unique, retirement)
-    counts = _compare(store, before, before | _row_counts(store.read().filter(within(untidy))))
+    _rewrite(store, untidy, unique, retirement)
+    counts = _compare(store, before, before | _row_counts(store.read_partitions(untidy)))
     return counts.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
@@ -92,14 +92,13 @@ def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) ->
     unrecorded. The old files leave the store even where nothing of a partition remains. They still hold
     the erased rows, so an archive that takes them must expire within the time allowed for an erasure.
     """
-    files = store.files()
     edges = store.read()
     cutoffs = materialize(last_detaches(edges))
     erased = mark_erased(merges(edges).groupBy(NODE, EDGE_DATE).count(), cutoffs).filter("erased")
     receipt = record(erased.groupBy(EDGE_DATE).agg(F.sum("count").alias("erased_rows")), receipts)
     touched = [Partition(day, MERGE) for (day,) in receipt.select(EDGE_DATE).collect()]
     kept = mark_erased(edges.filter(within(touched)), cutoffs).filter(~F.col("erased"))
-    _rewrite(store, files, touched, materialize(kept), retirement)
+    _rewrite(store, touched, materialize(kept), retirement)
     return receipt
 
 
@@ -110,36 +109,31 @@ def apply_retention(store: EdgeStore, keep_from: date, retirement: Retirement) -
     Later partitions aren't read, and old ones that lose nothing aren't rewritten. Returns each old
     partition's rows before and after.
     """
-    files = store.files()
-    old = store.read().filter(F.col(EDGE_DATE) < keep_from)
+    old = store.read(day for day in store.days() if day < keep_from)
     kept = materialize(retained_edges(old, keep_from))
     before, after = _row_counts(old), _row_counts(kept)
     thinned = [partition for partition, rows in before.items() if after.get(partition) != rows]
-    _rewrite(store, files, thinned, kept.filter(within(thinned)), retirement)
+    _rewrite(store, thinned, kept.filter(within(thinned)), retirement)
     return _compare(store, before, after)
 
 
-def purge_false_nodes(store: EdgeStore, quarantine: str, retirement: Retirement) -> DataFrame:
+@scratch_scope()
+def purge_false_nodes(store: EdgeStore, feed_rows: DataFrame, quarantine: str, retirement: Retirement) -> DataFrame:
     """Take out the edges of placeholders and stray households, which tie unrelated individuals together.
 
-    They are added to the table at ``quarantine`` before the store changes, and returned as stored there.
+    ``feed_rows`` are the evidence of what is a household. The edges are added to the table at ``quarantine``
+    before the store changes, and returned as stored there.
     """
-    files = store.files()
     edges = store.read()
-    false_node = ids.is_false_node(F.col(NODE))
-    purged = record(edges.filter(false_node).hint("rebalance"), quarantine)
+    false = materialize(false_nodes(edges, feed_rows))
+    purged = record(lookup(edges, false, NODE, "semi").hint("rebalance"), quarantine)
     touched = _row_counts(purged)
-    _rewrite(store, files, touched, edges.filter(within(touched) & ~false_node), retirement)
+    _rewrite(store, touched, materialize(lookup(edges.filter(within(touched)), false, NODE, "anti")), retirement)
     return purged
 
 
-def _rewrite(
-    store: EdgeStore,
-    files: Mapping[Partition, list[str]],
-    partitions: Collection[Partition],
-    edges: DataFrame,
-    retirement: Retirement,
-) -> None:
+def _rewrite(store: EdgeStore, partitions: Collection[Partition], edges: DataFrame, retirement: Retirement) -> None:
+    files = store.files(day for day, _ in partitions)
     store.append(edges)
     retirement.retire(store.root, [name for partition in partitions for name in files.get(partition, [])])
 

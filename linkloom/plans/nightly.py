@@ -13,7 +13,7 @@ error while archiving      success turns into failure     appended       partly
 =========================  =============================  =============  ===============
 
 A run that takes a file which an earlier run opened adds only the edges that the store still lacks, so
-retrying never repeats an edge.
+retrying never repeats an edge. A file that changes during a run stays staged, and the next run takes it again.
 """
 
 import logging
@@ -55,9 +55,9 @@ class Outcome(StrEnum):
 
 
 class Appended(NamedTuple):
-    """The edges that one run added to one partition."""
+    """The edges that one run, known by its date or its delivery, added to one partition."""
 
-    run_date: date
+    run: date | str
     edge_date: date
     edge_type: str
     edge_count: int
@@ -65,13 +65,14 @@ class Appended(NamedTuple):
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a run did. ``run_id`` finds its entries on the audit trail."""
+    """What a run did. ``run_id`` finds its entries on the audit trail, and ``files`` lists what it took."""
 
     outcome: Outcome
     files_taken: int = 0
     run_id: str | None = None
     appended: tuple[Appended, ...] = ()
     error: str | None = None
+    files: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -103,9 +104,10 @@ class NightlyJob:
         quarantine: str | None = None,
         target_file_bytes: int = TARGET_FILE_BYTES,
         max_detach_files: int = MAX_DETACH_FILES,
+        part_suffix: str = "",
     ) -> "NightlyJob":
         """The job for a bucket. ``staging`` lies below ``root``; so do the other folders, unless absolute."""
-        area = StagingArea(spark, root, staging)
+        area = StagingArea(spark, root, staging, part_suffix)
 
         def locate(folder: str) -> str:
             absolute = folder.startswith("/") or ":/" in folder
@@ -129,20 +131,17 @@ class NightlyJob:
         """The session that the job runs on."""
         return self.staging.spark
 
-    def run(self, run_date: date, started_at: datetime | None = None, files: DataFrame | None = None) -> RunReport:
-        """Ingest the staged files whose path lacks ``run_date``. Failures are logged and reported, not raised.
-
-        ``files`` narrows the run to some rows of the staging listing.
-        """
+    def run(self, run_date: date, started_at: datetime | None = None) -> RunReport:
+        """Ingest the staged files whose path lacks ``run_date``. Failures are logged and reported, not raised."""
         started_at = started_at or utc_now()
-        taken = 0
+        eligible, taken = None, 0
         try:
-            eligible = settled_rows(self.staging.listing() if files is None else files, run_date)
+            eligible = settled_rows(self.staging.listing(), run_date)
             taken = len(file_paths(eligible))
             if not taken:
                 log.info("no eligible file in %s", self.staging.folder)
                 return RunReport(Outcome.NOTHING_TO_DO)
-            scan = scan_feed(with_provenance(eligible).withColumn("started_at", instant(started_at)))
+            scan = scan_feed(as_run_inputs(eligible, started_at))
             objection = find_objection(scan)
         except Exception as error:
             objection = Outcome.UNREADABLE, describe(error)
@@ -150,48 +149,52 @@ class NightlyJob:
             return self.ingest(scan)
         outcome, message = objection
         log.error("run of %s rejected: %s", run_date, message)
-        entry = self.trail.reject(Process.INCREMENTAL, run_date, started_at, message)
-        return RunReport(outcome, taken, entry.run_id, error=message)
+        run_id = self.trail.reject(Process.INCREMENTAL, run_date, started_at, {None: message})
+        return RunReport(outcome, taken, run_id, error=message, files=eligible)
 
     @scratch_scope()
-    def ingest(self, scan: FeedScan) -> RunReport:
-        """Log, append and archive sound files. Files with the same ``started_at`` count as one run."""
+    def ingest(self, scan: FeedScan, run_id: str | None = None, per: str = "run_date") -> RunReport:
+        """Log, append and archive sound files. Those with the same value in the column ``per`` count as one run."""
         taken = len(file_paths(scan.files))
         retrying = self.trail.has_attempted(scan.with_rows)
-        entries = self.trail.open(Process.INCREMENTAL, scan.with_rows, self.destination)
+        entries = self.trail.open(Process.INCREMENTAL, scan.with_rows, self.destination, run_id)
         try:
-            edges = self.append(scan.rows, total_bytes(scan.files), entries.run_id, retrying)
-            appended = sorted(Appended(*row) for row in edges.groupBy("run_date", *PARTITION).count().collect())
+            appended = self._append(scan, entries.run_id, per, retrying)
             entries.succeed()
             self.staging.release(scan.files, self.archive)
         except Exception as error:
             message = describe(error)
             log.error("run %s failed: %s", entries.run_id, message)
             entries.fail(message)
-            return RunReport(Outcome.FAILED, taken, entries.run_id, error=message)
-        return RunReport(Outcome.SUCCESS, taken, entries.run_id, tuple(appended))
-
-    def append(self, rows: DataFrame, taken_bytes: int, run_id: str, retrying: bool) -> DataFrame:
-        """Append the edges of dated rows with provenance and ``started_at``, and return them with their ``run_date``.
+            return RunReport(Outcome.FAILED, taken, entries.run_id, error=message, files=scan.files)
+        return RunReport(Outcome.SUCCESS, taken, entries.run_id, tuple(sorted(appended)), files=scan.files)
 
-        When ``retrying``, edges that the store already holds are left out.
-        """
+    def _append(self, scan: FeedScan, run_id: str, per: str, retrying: bool) -> list[Appended]:
+        """Append the edges of the scanned rows. When ``retrying``, those that the store holds are left out."""
         # A destination that can't be written should show before the expensive part.
         filesystem.make_folder(self.spark, self.store.root)
-        edges = materialize(self.derive(rows, run_id))
+        edges = materialize(self.derive(scan.rows, run_id, per))
         if retrying:
             edges = missing_edges(self.store, edges)
-        max_merge_files = math.ceil(taken_bytes / self.store.target_file_bytes)
-        self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
-        return edges
-
-    def derive(self, rows: DataFrame, run_id: str) -> DataFrame:
+        max_merge_files = math.ceil(total_bytes(scan.files) / self.store.target_file_bytes)
+        loads = self.store.append(widen(edges), max_merge_files=max_merge_files, max_detach_files=self.max_detach_files)
+        runs = {run for (run,) in scan.with_rows.select(per).collect()}
+        if len(runs) > 1:
+            return [Appended(*row) for row in edges.groupBy(per, *PARTITION).count().collect()]
+        return [Appended(*runs, *partition, load.rows) for partition, load in loads.items()]
+
+    def derive(self, rows: DataFrame, run_id: str, per: str = "run_date") -> DataFrame:
         """The distinct edges of each run in the rows. With a quarantine, the unusable rows are stored there now."""
-        rows = rows.withColumn("run_date", F.to_date("started_at"))
         if self.quarantine is None:
-            return derive_edges(rows, ["run_date"])
+            return derive_edges(rows, [per])
         self.quarantine.append(unusable_rows(rows).hint("rebalance"), run_id)
-        return clean_edges(rows, ["run_date"])
+        return clean_edges(rows, [per])
+
+
+def as_run_inputs(listing: DataFrame, started_at: datetime) -> DataFrame:
+    """Listed files with their provenance, and the ``started_at`` and ``run_date`` of the run that takes them."""
+    run = {"started_at": instant(started_at), "run_date": F.lit(started_at.date())}
+    return with_provenance(listing).withColumns(run)
 
 
 def find_objection(scan: FeedScan) -> tuple[Outcome, str] | None:
@@ -207,9 +210,15 @@ def find_objection(scan: FeedScan) -> tuple[Outcome, str] | None:
 
 
 def run_nightly(
-    spark: SparkSession, staging: str, destination: str, run_date: date, target_file_bytes: int = TARGET_FILE_BYTES
+    spark: SparkSession,
+    staging: str,
+    destination: str,
+    run_date: date,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    part_suffix: str = "",
 ) -> RunReport:
     """Run the job on a staging folder, with the ``audit`` and ``archive`` folders beside that folder."""
     root, _, name = filesystem.qualified(spark, staging).rpartition("/")
     destination = filesystem.qualified(spark, destination)
-    return NightlyJob.at(spark, root, name, destination, target_file_bytes=target_file_bytes).run(run_date)
+    job = NightlyJob.at(spark, root, name, destination, target_file_bytes=target_file_bytes, part_suffix=part_suffix)
+    return job.run(run_date)

@@ -3,9 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.functions.columns import instant
-from linkloom.operators.edges import derive_edges, widen
+from linkloom.operators.edges import dated_rows, derive_edges, widen
 from linkloom.operators.snapshots import newest_dates, repair_edges, snapshot_rows
 from linkloom.schema import EDGES, Process
 from linkloom.sources import filesystem
@@ -33,10 +34,9 @@ def refresh(rows: DataFrame, destination: str, trail: AuditTrail, target_file_by
     row there is no snapshot, and nothing changes.
     """
     spark = rows.sparkSession
-    (day,) = newest_dates(rows, 1)
+    day, files = _newest_files(rows)
     if day is None:
         return
-    files = _files_to_log(rows, day)
     refreshes = Commits(spark, filesystem.join(destination, FULL_FOLDER))
     with trail.logged(Process.FULL_REFRESH, files, destination), refreshes.create() as folder:
         edges = materialize(derive_edges(snapshot_rows(rows, day)))
@@ -54,11 +54,15 @@ def repair(rows: DataFrame, store: EdgeStore, destination: str, trail: AuditTrai
 
     The snapshot's files are logged like those of a nightly run, which is how graph loads learn of the edges.
     """
-    with trail.logged(Process.INCREMENTAL, _files_to_log(rows, *newest_dates(rows, 1)), destination):
+    _, files = _newest_files(rows)
+    with trail.logged(Process.INCREMENTAL, files, destination):
         missed = materialize(repair_edges(rows, store.read()))
         store.append(widen(missed))
     return missed
 
 
-def _files_to_log(rows: DataFrame, day: date | None) -> DataFrame:
-    return snapshot_rows(rows.select("file_path").distinct(), day).withColumn("started_at", instant(utc_now()))
+def _newest_files(rows: DataFrame) -> tuple[date | None, DataFrame]:
+    """The date of the newest snapshot and its files, ready to be logged, from one scan of the paths."""
+    files = pin(dated_rows(rows.select("file_path").distinct()))
+    day = max((day for (day,) in files.select("file_date").collect()), default=None)
+    return day, files.filter(F.col("file_date") == F.lit(day)).withColumn("started_at", instant(utc_now()))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import paths
+from linkloom.functions.columns import first_label
 from linkloom.operators.audit import ENTRY, STATUS, file_entries
-from linkloom.plans.nightly import NightlyJob, RunReport
+from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
 from linkloom.schema import LONG, TEXT, Status, layout
-from linkloom.sources.tables import metadata_frame
+from linkloom.sources.tables import empty_frame, metadata_frame
 
+TAKEN_FILES = layout(file_path=TEXT, data_rows=LONG, optout_rows=LONG)
 DELIVERY_RUNS = layout(folder=TEXT, outcome=TEXT, files_taken=LONG, run_id=TEXT)
 
 
@@ -25,6 +27,30 @@ def consumption(job: NightlyJob, files: DataFrame) -> DataFrame:
     return _with_still_staged(files, "file_path", job).join(logged, "file_path", "left").fillna(0, "log_entries")
 
 
+def receipt(job: NightlyJob, report: RunReport) -> DataFrame:
+    """One row for every object that a run took or left, so that no delivery goes unaccounted for.
+
+    The ``outcome`` is ``waiting``, ``rejected``, ``failed``, ``empty`` or ``ingested``. The counts are those of
+    the run's own reading, and ``still_staged`` comes from the folder as it is now.
+    """
+    taken = empty_frame(job.spark, TAKEN_FILES) if report.files is None else report.files.to(TAKEN_FILES)
+    staged = job.staging.listing().select("file_path", F.lit(True).alias("still_staged"))
+    outcomes = {
+        "waiting": F.col("taken").isNull(),
+        "failed": F.lit(report.outcome == Outcome.FAILED),
+        "rejected": F.lit(report.outcome != Outcome.SUCCESS),
+        "empty": F.col("data_rows") == 0,
+    }
+    outcome = first_label(outcomes, "ingested")
+    return taken.withColumn("taken", F.lit(True)).join(staged, "file_path", "full").select(
+        F.col("file_path").alias("object_path"),
+        outcome.alias("outcome"),
+        F.when(outcome == "ingested", F.col("data_rows")).otherwise(0).alias("rows_ingested"),
+        F.when(outcome == "ingested", F.col("optout_rows")).otherwise(0).alias("optout_rows"),
+        F.col("still_staged").isNotNull().alias("still_staged"),
+    )
+
+
 def failed_files(job: NightlyJob) -> DataFrame:
     """Every failed attempt at a file with its error, and whether the file is still there to be retried."""
     failures = file_entries(job.trail.entries()).filter(F.col(STATUS) == Status.FAILURE)

@@ -3,7 +3,6 @@
 from linkloom.plans.nightly import NightlyJob
 from linkloom.sources import filesystem
 from linkloom.sources.feed_files import number_lines, scan_feed
-from linkloom.sources.staging import StagingArea
 from linkloom.sources.tables import TABLE_LAYOUTS
 
 REFRESH_PREFIX = "refresh/"
@@ -13,15 +12,15 @@ INBOX_PREFIX = "inbox/"
 def export_tables(job: NightlyJob, data_dir: str) -> None:
     """Write the listing, the waiting and snapshot rows, the inbox's lines, the store and the trail to a new folder.
 
-    Text is parsed once here, so that every query after it reads only the columns it needs.
+    Text is parsed once here, so that every query after it reads only the columns it needs. A malformed row
+    in a waiting file or a snapshot raises before any table is written.
     """
-    spark, root = job.spark, job.staging.root
     staged = job.staging.listing()
-    snapshots, inbox = (StagingArea(spark, root, prefix).listing() for prefix in (REFRESH_PREFIX, INBOX_PREFIX))
+    snapshots, inbox = (job.staging.beside(prefix).listing() for prefix in (REFRESH_PREFIX, INBOX_PREFIX))
     tables = {
         "staged_files": staged.union(snapshots).union(inbox),
-        "feed_rows": scan_feed(staged).rows,
-        "refresh_rows": scan_feed(snapshots).rows,
+        "feed_rows": scan_feed(staged).all_rows(),
+        "refresh_rows": scan_feed(snapshots).all_rows(),
         "raw_lines": number_lines(inbox),
         "stored_edges": job.store.read(),
         "process_log": job.trail.entries(),

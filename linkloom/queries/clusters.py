@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.operators import clusters, links
+from linkloom.operators import clusters
 from linkloom.operators.edges import up_to
 from linkloom.plans.graph_load import ClusterTable
 from linkloom.queries.links import LAST_LOADED, live_links
-from linkloom.schema import EDGE_DATE, LINK
+from linkloom.schema import EDGE_DATE, INDIVIDUAL
 from linkloom.sources.tables import read_table
-from linkloom.sources.workspace import Workspace, materialize
+from linkloom.sources.workspace import Workspace
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,15 +27,18 @@ def identity_cluster_changes(spark: SparkSession, data_dir: str, last_loaded: da
     return table.apply(edges.filter(F.col(EDGE_DATE) > last_loaded))
 
 
-def stable_person_ids(spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED) -> DataFrame:
-    """Issue person ids for the clusters as of ``last_loaded``, and carry them over to today's clusters."""
+def stable_person_ids(
+    spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED, folder: str | None = None
+) -> DataFrame:
+    """Bring the person ids stored in ``folder`` up to date; a new folder starts with the edges to ``last_loaded``."""
     edges = read_table(spark, data_dir, "stored_edges")
-    old, new = (
-        clusters.assign_clusters(materialize(links.live_links(history).select(*LINK)))
-        for history in (up_to(edges, last_loaded), edges)
-    )
-    issued = old.withColumn("person_id", clusters.new_person_id(F.col("cluster_id"), f"up to {last_loaded}"))
-    return clusters.carry_person_ids(issued, new, f"after {last_loaded}")
+    table = ClusterTable(spark, folder or Workspace(spark, "clusters").root)
+    if table.assignment.commits.latest() is None:
+        table.rebuild(up_to(edges, last_loaded))
+        edges = edges.filter(F.col(EDGE_DATE) > last_loaded)
+    previous = table.assignment.read().select(INDIVIDUAL, F.col("person_id").alias("previous_person_id"))
+    table.apply(edges)
+    return table.assignment.read().join(previous, INDIVIDUAL, "left")
 
 
 def household_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ HOUSED_SQL = "(length(household_id) = 49 AND starts_with(household_id, 'hY'))"
 EDGE_KEY_SQL = "node_x_id_val, node_y_id_val, edge_date, edge_type"
 FALSE_NODE_SQL = """(
     substr(node_y_id_val, 3) = 'null' OR trim(substr(node_y_id_val, 3), '0-') = ''
-    OR substr(node_y_id_val, 3) ILIKE 'hy%' OR substr(node_y_id_val, 3) ILIKE 'unmatched%')"""
+    OR trim(substr(node_y_id_val, 3), ' ') ILIKE 'unmatched')"""
 
 
 def provenance_sql(table: str) -> str:
@@ -52,10 +52,10 @@ def edges_sql(table: str, condition: str = "true") -> str:
     WHERE node_y_id_type <> 'HOUSEH' AND node_x_id_val IS NOT NULL AND file_date IS NOT NULL AND {condition})"""
 
 
-def live_sql(condition: str = "true") -> str:
+def live_sql(condition: str = "true", table: str = "stored_edges") -> str:
     """A subquery of the live links among the stored edges that meet the condition."""
     return f"""(
-    WITH history AS (SELECT * FROM stored_edges WHERE {condition})
+    WITH history AS (SELECT * FROM {table} WHERE {condition})
     SELECT node_x_id_val, node_y_id_val, min(edge_date) AS first_seen, max(edge_date) AS last_seen,
            count(DISTINCT edge_date) AS days_seen
     FROM history m

@@ -1,11 +1,15 @@
 """The vendor's full snapshots."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import snapshots
+from linkloom.operators.edges import as_edges, dated_rows, device_links, settled_rows
+from linkloom.plans.graph_load import LinkTable, load_rebased
 from linkloom.plans.refresh import refresh, refreshed_edges
-from linkloom.queries.common import EDGE_KEY_SQL, edges_sql, live_sql, provenance_sql
-from linkloom.schema import LINK, NODE_TYPE, PARTITION
+from linkloom.queries.common import EDGE_KEY_SQL, RUN_DATE, SETTLED_SQL, edges_sql, live_sql, provenance_sql
+from linkloom.schema import EDGE_KEY, LINK, NODE_TYPE, PARTITION
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.tables import read_table
@@ -73,9 +77,37 @@ def refresh_repair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_REPAIR_EDGES_SQL = f"""
-SELECT {EDGE_KEY_SQL} FROM ({SOR_FULL_REFRESH_SQL}) r
-WHERE NOT EXISTS (
-    SELECT 1 FROM stored_edges s
-    WHERE s.node_y_id_val = r.node_y_id_val AND s.edge_date <= r.edge_date
-      AND (s.edge_type = 'detach' OR (s.edge_type = r.edge_type AND s.node_x_id_val = r.node_x_id_val)))
+WITH history AS (SELECT * FROM stored_edges WHERE edge_date <= {NEWEST_DATE_SQL}),
+detached AS (SELECT node_y_id_val FROM history WHERE edge_type = 'detach'),
+linked AS (SELECT node_y_id_val FROM {live_sql(f"edge_date <= {NEWEST_DATE_SQL}")})
+SELECT {EDGE_KEY_SQL} FROM ({SOR_FULL_REFRESH_SQL})
+ANTI JOIN (FROM history WHERE edge_type = 'merge') USING (node_x_id_val, node_y_id_val, edge_type)
+WHERE node_y_id_val NOT IN (FROM detached) OR (edge_type = 'detach' AND node_y_id_val IN (FROM linked))
+"""
+
+
+def graph_rebase_on_refresh(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, folder: str | None = None
+) -> DataFrame:
+    """Replace the link table by the newest snapshot and the increments since, as an audited load, and show it."""
+    folder = folder or Workspace(spark, "graph-rebase").root
+    rows, feed = read_table(spark, data_dir, "refresh_rows"), read_table(spark, data_dir, "feed_rows")
+    (day,) = snapshots.newest_dates(rows, 1)
+    snapshot = as_edges(device_links(snapshots.snapshot_rows(rows, day)))
+    waiting = as_edges(device_links(dated_rows(settled_rows(feed, run_date))))
+    increments = read_table(spark, data_dir, "stored_edges").select(*EDGE_KEY).unionByName(waiting)
+    table, trail = LinkTable(spark, f"{folder}/graph"), AuditTrail(spark, f"{folder}/audit")
+    return load_rebased(table, snapshot, day, increments, data_dir, trail)
+
+
+GRAPH_REBASE_ON_REFRESH_SQL = f"""
+WITH known AS (
+    SELECT {EDGE_KEY_SQL}, true AS reported FROM ({SOR_FULL_REFRESH_SQL})
+    UNION ALL SELECT {EDGE_KEY_SQL}, false FROM stored_edges
+    UNION ALL SELECT {EDGE_KEY_SQL}, false FROM {edges_sql("feed_rows", SETTLED_SQL)}),
+cuts AS (SELECT node_y_id_val, max(edge_date) AS cut FROM known WHERE edge_type = 'detach' GROUP BY ALL)
+SELECT node_x_id_val, node_y_id_val, bool_or(reported) AS in_snapshot, max(edge_date) AS last_seen
+FROM known LEFT JOIN cuts USING (node_y_id_val) WHERE edge_type = 'merge' GROUP BY node_x_id_val, node_y_id_val
+HAVING bool_or(reported OR coalesce(edge_date > {NEWEST_DATE_SQL}, true))
+   AND bool_or(cut IS NULL OR (NOT reported AND edge_date > cut))
 """

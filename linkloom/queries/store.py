@@ -98,11 +98,20 @@ WHERE rule_name IS NOT NULL
 def sor_purge_false_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the edges of placeholders and stray households from the store to a quarantine; show the rows left."""
     store, workspace = _working_copy(read_table(spark, data_dir, "stored_edges"))
-    maintenance.purge_false_nodes(store, workspace.path("quarantine"), workspace)
+    evidence = read_table(spark, data_dir, "feed_rows").union(read_table(spark, data_dir, "refresh_rows"))
+    maintenance.purge_false_nodes(store, evidence, workspace.path("quarantine"), workspace)
     return store.read().select(*EDGE_KEY)
 
 
-SOR_PURGE_FALSE_NODES_SQL = f"SELECT {EDGE_KEY_SQL} FROM stored_edges WHERE NOT {FALSE_NODE_SQL}"
+SOR_PURGE_FALSE_NODES_SQL = f"""
+WITH sent AS (FROM feed_rows UNION ALL FROM refresh_rows),
+stems AS (SELECT lower(left(unnest(string_split(household_id, '::')), 20)) FROM sent),
+devices AS (SELECT unnest(string_split(device_id, '::')) FROM sent)
+SELECT {EDGE_KEY_SQL} FROM (SELECT *, substr(node_y_id_val, 3) AS bare FROM stored_edges)
+WHERE NOT {FALSE_NODE_SQL} AND NOT (
+    (bare ILIKE 'hy%' OR bare ILIKE 'unmatched%') AND lower(left(bare, 20)) IN (FROM stems)
+    AND bare NOT IN (FROM devices))
+"""
 
 
 def sor_append_idempotent(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -1,6 +1,6 @@
 """The audit trail: which run took which file, how it ended, and why it failed."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -29,6 +29,7 @@ from linkloom.sources.result_tables import AppendTable
 from linkloom.sources.tables import metadata_frame
 
 RUN_INPUTS = layout(file_path=TEXT, file_date=DATE, started_at=TIME)
+REJECTIONS = extended(RUN_INPUTS, delivery=TEXT, log_description=TEXT)
 OPENED_ENTRIES = extended(PROCESS_LOG, run_id=TEXT)
 
 
@@ -52,11 +53,38 @@ def single_input(spark: SparkSession, location: str, effective_date: date, start
     return metadata_frame(spark, [(location, effective_date, started_at)], RUN_INPUTS)
 
 
+def delivery_run_id(run_id: str, delivery: str | None) -> str:
+    """The id of one of several runs that were logged together."""
+    return run_id if delivery is None else f"{run_id}/{delivery}"
+
+
 def _new_id(*identity: Column) -> Column:
     """An id from 62 bits of hash, above any serial number, so that writers need no shared counter."""
     return F.shiftrightunsigned(F.xxhash64(*identity), 2) + (1 << 62)
 
 
+def _new_entries(process: Process, inputs: DataFrame, destination: str, status: Status, run_id: str) -> DataFrame:
+    """The inputs with the columns of their entries."""
+    defaults = {"delivery": F.lit(None), "parent_process_log_id": F.lit(0)}
+    complete = inputs.withColumns({name: value for name, value in defaults.items() if name not in inputs.columns})
+    run = F.concat_ws("/", F.lit(run_id), "delivery")
+    columns = {
+        "process_log_id": _new_id(run, F.col("file_path"), F.col("parent_process_log_id")),
+        "source_location": F.col("file_path"),
+        "destination_location": F.lit(destination),
+        "source_record_count": F.lit(0),
+        "destination_record_count": F.lit(0),
+        "effective_date_utc": F.col("file_date").cast(TIME),
+        "start_time_utc": F.col("started_at"),
+        "end_time_utc": F.col("started_at"),
+        "process_id": F.lit(process),
+        "process_status_id": F.lit(status),
+        "process_instance_id": F.lit(0),
+        "run_id": run,
+    }
+    return complete.withColumns(columns).hint("rebalance")
+
+
 class AuditTrail:
     """Three append-only tables: entries as they were opened, their status changes, and messages.
 
@@ -72,7 +100,10 @@ class AuditTrail:
 
     def entries(self, run_id: str | None = None) -> DataFrame:
         """The current state of all entries, or of those that one run opened."""
-        return current_entries(self.opened.read(run_id), self.updates.read()).select(*PROCESS_LOG.names)
+        opened = self.opened.read(run_id and run_id.partition("/")[0])
+        if run_id is not None:
+            opened = opened.filter(F.col("run_id") == run_id)
+        return current_entries(opened, self.updates.read()).select(*PROCESS_LOG.names)
 
     def details(self) -> DataFrame:
         """All messages."""
@@ -115,9 +146,13 @@ class AuditTrail:
     def open(self, process: Process, inputs: DataFrame, destination: str, run_id: str | None = None) -> "AuditedRun":
         """Log each of ``inputs`` (``file_path``, ``file_date``, ``started_at``) as in progress.
 
-        Opening the same ``run_id`` again adds nothing and continues with the entries it has.
+        Opening the same ``run_id`` again adds nothing and continues with the entries it has. Inputs may name
+        the entry they follow as ``parent_process_log_id``. With a ``delivery``, those of each are a run of their
+        own, under the id that :func:`delivery_run_id` gives.
         """
-        return self._enter(process, inputs, destination, Status.IN_PROGRESS, run_id or uuid4().hex)
+        run_id = run_id or uuid4().hex
+        self.opened.append(_new_entries(process, inputs, destination, Status.IN_PROGRESS, run_id), run_id)
+        return AuditedRun(self, run_id)
 
     @contextmanager
     def logged(
@@ -132,32 +167,17 @@ class AuditTrail:
             raise
         run.succeed()
 
-    def reject(self, process: Process, run_date: date, started_at: datetime, message: str) -> "AuditedRun":
-        """Log a run that failed as a whole, before it opened any file: one failed entry without locations."""
-        run = self._enter(process, single_input(self.spark, "", run_date, started_at), "", Status.FAILURE, uuid4().hex)
-        self.add_messages(run.opened().withColumn("log_description", F.lit(message)), LogType.ERROR)
-        return run
-
-    def _enter(
-        self, process: Process, inputs: DataFrame, destination: str, status: Status, run_id: str
-    ) -> "AuditedRun":
-        entries = inputs.select(
-            _new_id(F.lit(run_id), F.col("file_path")).alias("process_log_id"),
-            F.col("file_path").alias("source_location"),
-            F.lit(destination).alias("destination_location"),
-            F.lit(0).alias("source_record_count"),
-            F.lit(0).alias("destination_record_count"),
-            F.col("file_date").cast(TIME).alias("effective_date_utc"),
-            F.col("started_at").alias("start_time_utc"),
-            F.col("started_at").alias("end_time_utc"),
-            F.lit(process).alias("process_id"),
-            F.lit(status).alias("process_status_id"),
-            F.lit(0).alias("parent_process_log_id"),
-            F.lit(0).alias("process_instance_id"),
-            F.lit(run_id).alias("run_id"),
-        )
-        self.opened.append(entries.hint("rebalance"), run_id)
-        return AuditedRun(self, run_id)
+    def reject(self, process: Process, run_date: date, started_at: datetime, messages: Mapping[str | None, str]) -> str:
+        """Log runs that failed as a whole, before opening any file: one failed entry each, without locations.
+
+        ``messages`` has the error of each delivery, or of ``None`` for an ordinary run. Returns the run id.
+        """
+        run_id = uuid4().hex
+        inputs = metadata_frame(self.spark, [("", run_date, started_at, *run) for run in messages.items()], REJECTIONS)
+        entries = _new_entries(process, inputs, "", Status.FAILURE, run_id)
+        self.opened.append(entries, run_id)
+        self.add_messages(entries, LogType.ERROR)
+        return run_id
 
 
 @dataclass(frozen=True)

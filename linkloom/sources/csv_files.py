@@ -27,11 +27,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def load_csv(
-    reader: DataFrameReader | DataStreamReader, folder: str, layout: StructType, whole_files: bool
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], layout: StructType, whole_files: bool
 ) -> DataFrame:
     """Read such files strictly. ``whole_files`` allows line breaks in values, at the price of one task per file."""
     strict = reader.format("csv").schema(layout).options(mode="FAILFAST", multiLine=whole_files, **DIALECT)
-    return strict.load(filesystem.literal(folder))
+    return strict.load(filesystem.literal(paths) if isinstance(paths, str) else list(map(filesystem.literal, paths)))
 
 
 def read_csv(spark: SparkSession, folder: str, layout: StructType) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 import threading
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
@@ -85,6 +85,10 @@ def within(partitions: Iterable[Partition]) -> Column:
     return wanted
 
 
+def _edges_in(reader: DataFrameReader | DataStreamReader, paths: str | list[str], whole_files: bool) -> DataFrame:
+    return load_csv(reader, paths, STORED_LAYOUT, whole_files).toDF(*STORED_NAMES).fillna("", REQUIRED_TEXT)
+
+
 class EdgeStore:
     """A tree of edge files. One application writes to it at a time; threads of that application take turns."""
 
@@ -96,42 +100,79 @@ class EdgeStore:
         self.target_file_bytes = target_file_bytes
         self._turn = threading.Lock()
 
-    def read(self) -> DataFrame:
-        """All eleven columns of the edges stored now; later appends don't show in the returned frame."""
-        if not filesystem.is_folder(self.spark, self.root):
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All eleven columns of the edges stored now; later appends don't show in the returned frame.
+
+        With ``days``, the folders of other dates aren't even listed.
+        """
+        if days is None:
+            return self.read_files([""] if filesystem.is_folder(self.spark, self.root) else [])
+        return self.read_files([f"date={day}" for day in sorted(set(days).intersection(self.days()))])
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The edges of just these partitions."""
+        return self.read(day for day, _ in partitions).filter(within(partitions))
+
+    def read_files(self, names: Collection[str]) -> DataFrame:
+        """The edges in these files or folders, named relative to the root."""
+        if not names:
             return empty_frame(self.spark, EDGES)
-        return self.read_with(self.spark.read)
+        paths = [filesystem.join(self.root, name) for name in names]
+
+        def load(whole_files: bool) -> DataFrame:
+            return _edges_in(self.spark.read.option("basePath", self.root), paths, whole_files)
+
+        # Files are cut into splits at line ends, except on the days where some value holds a line break itself.
+        if not (marked := self._days_with_line_breaks()):
+            return load(False)
+        unsplittable = F.col(EDGE_DATE).isin(marked)
+        return load(False).filter(~unsplittable).union(load(True).filter(unsplittable))
+
+    def stream_with(self, reader: DataStreamReader) -> DataFrame:
+        """The edges through a stream reader, which reads whole files if any day needs that."""
+        return _edges_in(reader, self.root, bool(self._days_with_line_breaks()))
+
+    def days(self) -> list[date]:
+        """The dates that have a folder."""
+        return self._days_named("date=")
+
+    def _days_with_line_breaks(self) -> list[date]:
+        # A marker without a date, as older stores have it, stands for every day.
+        if filesystem.exists(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER)):
+            return self.days()
+        return self._days_named(f"{LINE_BREAK_MARKER}-")
 
-    def read_with(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The edges through a batch or a stream reader."""
-        # Files are cut into splits at line ends, unless some stored value holds a line break itself.
-        whole_files = filesystem.exists(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER))
-        return load_csv(reader, self.root, STORED_LAYOUT, whole_files).toDF(*STORED_NAMES).fillna("", REQUIRED_TEXT)
+    def _days_named(self, prefix: str) -> list[date]:
+        names = filesystem.names_in(self.spark, self.root)
+        return sorted(date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
-    def files(self) -> dict[Partition, list[str]]:
-        """The data files of each partition, relative to the root."""
+    def files(self, days: Iterable[date] | None = None) -> dict[Partition, list[str]]:
+        """The data files of each partition, or of those of some days, relative to the root."""
         found: dict[Partition, list[str]] = {}
-        for uri in self.read().inputFiles():
+        for uri in sorted(self.read(days).inputFiles()):
             names = unquote(uri).split("/")[-3:]
             day, edge_type = (unquote(folder.partition("=")[2]) for folder in names[:2])
             partition = Partition(date.fromisoformat(day), "" if edge_type == UNNAMED_FOLDER else edge_type)
             found.setdefault(partition, []).append("/".join(names))
         return found
 
-    def append(self, edges: DataFrame, max_merge_files: int | None = None, max_detach_files: int | None = None) -> None:
-        """Add edges, merges first and detaches second. A branch without rows is skipped.
+    def append(
+        self, edges: DataFrame, max_merge_files: int | None = None, max_detach_files: int | None = None
+    ) -> dict[Partition, Load]:
+        """Add edges, merges first and detaches second, and return their loads. A branch without rows is skipped.
 
         Each partition gets as many files as its bytes need at the target size, up to the limit for its branch.
         ``edges`` is read several times, so pass a stored frame.
         """
         filesystem.make_folder(self.spark, self.root)
         loads = measure(edges)
-        if any(load.has_line_breaks for load in loads.values()):
-            filesystem.touch(self.spark, filesystem.join(self.root, LINE_BREAK_MARKER))
+        for day in {partition.edge_date for partition, load in loads.items() if load.has_line_breaks}:
+            filesystem.touch(self.spark, filesystem.join(self.root, f"{LINE_BREAK_MARKER}-{day}"))
         for detaching, max_files in ((False, max_merge_files), (True, max_detach_files)):
             branch = {part: load for part, load in loads.items() if (part.edge_type == DETACH) == detaching}
             if branch:
                 self.write_branch(edges.filter((F.col(EDGE_TYPE) == DETACH) == detaching), branch, max_files)
+        return loads
 
     def write_branch(self, edges: DataFrame, loads: dict[Partition, Load], max_files: int | None) -> None:
         """Write one branch with a single shuffle that deals each partition's rows evenly over its files."""

@@ -1,11 +1,22 @@
 """File metadata through Hadoop's file system layer, so that paths may name any storage Spark can read."""
 
 import re
+from collections.abc import Iterator
+from contextlib import closing
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class StoredObject(NamedTuple):
+    """A file as the storage reports it. The ``uri`` is spelled as in the metadata of a Spark scan."""
+
+    uri: str
+    size_bytes: int
+    modified_millis: int
+
+
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``. Empty names are skipped."""
     return "/".join([folder.rstrip("/"), *filter(None, (name.strip("/") for name in names))])
@@ -46,16 +57,47 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When the file was last written, in milliseconds since the epoch."""
+def objects_below(spark: SparkSession, folder: str) -> Iterator[StoredObject]:
+    """Every file at any depth, also those that Spark's readers hide; none if there is no such folder."""
+    storage, location = resolve(spark, folder)
+    pending = [location] if storage.isDirectory(location) else []
+    while pending:
+        for status in storage.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                uri = status.getPath().toUri().toString().replace(":///", ":/", 1)
+                yield StoredObject(uri, status.getLen(), status.getModificationTime())
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly in a folder, fetched in one call however many they are; none if there is no such folder."""
+    storage, location = resolve(spark, folder)
+    if not storage.isDirectory(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(storage.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    """The size of all files at any depth of a folder."""
+    storage, location = resolve(spark, folder)
+    return storage.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     storage, location = resolve(spark, path)
-    return storage.getFileStatus(location).getModificationTime()
+    with closing(storage.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def folders_holding(spark: SparkSession, root: str, name: str) -> list[str]:
-    """The folders directly below ``root`` that hold a file called ``name``."""
-    storage, pattern = resolve(spark, join(literal(root), "*", name))
-    return [status.getPath().getParent().toString() for status in storage.globStatus(pattern) or []]
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file at an unused path."""
+    storage, location = resolve(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,11 +2,14 @@
 
 Each write goes to a new folder, which readers ignore until a marker file commits it. No write touches an
 earlier one. That gives plain Parquet and CSV the three things the jobs need: appends that happen once,
-replacement without a gap, and upserts.
+replacement without a gap, and upserts. Small writes are folded into larger ones as they gather, so a read
+opens a bounded number of folders however many writes there were.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -21,16 +24,27 @@ from linkloom.sources.archive import Archive
 from linkloom.sources.tables import empty_frame
 
 COMMIT_MARKER = "_COMMITTED"
+FOLDED_LIST = "_FOLDED"
 SNAPSHOT = "snapshot"
+FOLD = "fold"
 DELETED = "deleted"
+MAX_FOLDERS = 16
+
+_FOLDER_NAME = re.compile(r"([0-9]+)-[0-9a-f]+-(.+)")
 
 
 class Commit(NamedTuple):
-    """One complete write."""
+    """One complete write. A fold holds the rows of the folders that it names as ``folded``, and replaces them."""
 
     number: int
     name: str
     path: str
+    folded: frozenset[str] = frozenset()
+
+    @property
+    def folder(self) -> str:
+        """The name of its folder."""
+        return self.path.rpartition("/")[2]
 
 
 class Commits:
@@ -40,42 +54,80 @@ class Commits:
         self.spark = spark
         self.root = root
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
-        commits = []
-        for path in filesystem.folders_holding(self.spark, self.root, COMMIT_MARKER):
-            number, _attempt, name = path.rsplit("/", 1)[1].split("-", 2)
-            commits.append(Commit(int(number), name, path))
-        return sorted(commits)
+    def _attempts(self) -> list[Commit]:
+        found = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.names_in(self.spark, self.root)))
+        return sorted(Commit(int(name[1]), name[2], filesystem.join(self.root, name[0])) for name in found)
+
+    def _is_complete(self, attempt: Commit) -> bool:
+        return filesystem.exists(self.spark, filesystem.join(attempt.path, COMMIT_MARKER))
+
+    def history(self, name: str | None = None) -> list[Commit]:
+        """Every commit, or those of one name, oldest first."""
+        return [attempt for attempt in self._attempts() if name in (None, attempt.name) and self._is_complete(attempt)]
+
+    def in_force(self) -> list[Commit]:
+        """The commits from the newest snapshot on that no fold has replaced, oldest first. No other is opened."""
+        commits, replaced = [], set()
+        for commit in reversed(self._attempts()):
+            if commit.folder in replaced or not self._is_complete(commit):
+                continue
+            if commit.name == FOLD:
+                listed = filesystem.read_text(self.spark, filesystem.join(commit.path, FOLDED_LIST))
+                commit = commit._replace(folded=frozenset(listed.splitlines()))
+            # If two writers folded the same folders at once, only the later fold counts.
+            if replaced.isdisjoint(commit.folded):
+                replaced |= commit.folded
+                commits.append(commit)
+            if commit.name == SNAPSHOT:
+                break
+        return commits[::-1]
 
     def latest(self) -> str | None:
         """The folder of the newest commit, if there is one."""
-        commits = self.history()
-        return commits[-1].path if commits else None
+        return next((attempt.path for attempt in reversed(self._attempts()) if self._is_complete(attempt)), None)
+
+    def next_number(self) -> int:
+        """The number that the next commit gets."""
+        return max((attempt.number for attempt in self._attempts()), default=0) + 1
 
     @contextmanager
     def create(self, name: str = SNAPSHOT) -> Iterator[str]:
         """Yield a new folder to write to, and commit it unless the block raises."""
-        number = max((commit.number for commit in self.history()), default=0) + 1
-        path = filesystem.join(self.root, f"{number:08d}-{uuid4().hex[:8]}-{name}")
+        path = filesystem.join(self.root, f"{self.next_number():08d}-{uuid4().hex[:8]}-{name}")
         yield path
         filesystem.touch(self.spark, filesystem.join(path, COMMIT_MARKER))
 
-    def in_force(self) -> list[Commit]:
-        """The newest snapshot and the commits after it; all commits if none is a snapshot."""
-        commits = self.history()
-        return commits[max((index for index, commit in enumerate(commits) if commit.name == SNAPSHOT), default=0) :]
+    @contextmanager
+    def fold(self, commits: Iterable[Commit]) -> Iterator[str]:
+        """Like :meth:`create`, for a folder that takes the place of these commits."""
+        with self.create(FOLD) as path:
+            yield path
+            folders = sorted(folder for commit in commits for folder in (commit.folder, *commit.folded))
+            filesystem.write_text(self.spark, filesystem.join(path, FOLDED_LIST), "\n".join(folders))
+
+    def due_for_folding(self, max_folders: int) -> list[Commit]:
+        """The newest commits, once more than ``max_folders`` are in force.
+
+        An older one joins them only if it is at most twice their size, so a large folder is rarely rewritten.
+        """
+        commits, due, total = self.in_force(), [], 0
+        for commit in reversed(commits) if len(commits) > max_folders else ():
+            size = filesystem.bytes_below(self.spark, commit.path)
+            if len(due) > 1 and size > 2 * total:
+                break
+            due, total = [commit, *due], total + size
+        return due
 
     def retire_superseded(self, archive: Archive) -> None:
-        """Archive the commits that a later snapshot replaced. Do so when no reader is still using them."""
-        history, needed = self.history(), set(self.in_force())
-        archive.retire(self.root, [commit.path.rsplit("/", 1)[1] for commit in history if commit not in needed])
+        """Archive the commits that a snapshot or a fold replaced. Do so when no job is using the table."""
+        needed = {commit.folder for commit in self.in_force()}
+        archive.retire(self.root, [commit.folder for commit in self.history() if commit.folder not in needed])
 
 
 def _read(spark: SparkSession, layout: StructType, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return empty_frame(spark, layout)
-    return spark.read.schema(layout).parquet(*map(filesystem.literal, paths))
+    return spark.read.schema(layout).parquet(*map(filesystem.literal, paths), recursiveFileLookup=True)
 
 
 def publish(table: DataFrame, root: str) -> DataFrame:
@@ -99,26 +151,48 @@ def read_published(spark: SparkSession, root: str) -> DataFrame:
 
 
 class AppendTable:
-    """A table that only grows. Appends are named, and a name that is already stored is not written again."""
+    """A table that only grows. Appends are named, and a name that is already stored is not written again.
+
+    With the date column ``by_day``, every write has a folder for each day, so that days can be read alone.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, layout: StructType):
+    def __init__(self, spark: SparkSession, root: str, layout: StructType, by_day: str | None = None):
         self.spark = spark
         self.layout = layout
+        self.by_day = by_day
         self.commits = Commits(spark, root)
 
     def has(self, name: str) -> bool:
         """Whether the named append is stored."""
-        return any(commit.name == name for commit in self.commits.history())
+        folders = (folder for commit in self.commits.in_force() for folder in (commit.folder, *commit.folded))
+        return any(_FOLDER_NAME.fullmatch(folder)[2] == name for folder in folders)
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Add the rows, unless an earlier attempt did. Writers with different names may run at once."""
-        if not self.has(name):
-            with self.commits.create(name) as path:
-                rows.to(self.layout).write.parquet(path)
+        if self.has(name):
+            return
+        with self.commits.create(name) as path:
+            self._write(rows.to(self.layout), path)
+        if due := self.commits.due_for_folding(MAX_FOLDERS):
+            gathered = _read(self.spark, self.layout, [commit.path for commit in due])
+            with self.commits.fold(due) as path:
+                self._write(gathered.hint("rebalance", *filter(None, [self.by_day])), path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.withColumn("day", F.col(self.by_day)).write.partitionBy("day") if self.by_day else rows.write
+        writer.parquet(path)
 
     def read(self, name: str | None = None) -> DataFrame:
         """All rows, or those of one named append."""
-        paths = [commit.path for commit in self.commits.history() if name in (None, commit.name)]
+        commits = self.commits.in_force() if name is None else self.commits.history(name)
+        return _read(self.spark, self.layout, [commit.path for commit in commits])
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of these days, without listing the files of any other."""
+        wanted, paths = {f"day={day}" for day in days}, []
+        for commit in self.commits.in_force():
+            present = wanted.intersection(filesystem.names_in(self.spark, commit.path))
+            paths += [filesystem.join(commit.path, name) for name in sorted(present)]
         return _read(self.spark, self.layout, paths)
 
 
@@ -131,24 +205,26 @@ def record(rows: DataFrame, root: str) -> DataFrame:
 
 def read_recorded(spark: SparkSession, root: str) -> DataFrame:
     """Everything that was added to the growing table at ``root``."""
-    paths = [filesystem.literal(commit.path) for commit in Commits(spark, root).history()]
+    paths = [filesystem.literal(commit.path) for commit in Commits(spark, root).in_force()]
     if not paths:
         raise FileNotFoundError(f"nothing is recorded at {root}")
-    return spark.read.parquet(*paths)
+    return spark.read.parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes from a single writer.
 
-    A merge writes only the changed rows, and reads lay them over the last snapshot. The whole table is
-    rewritten only once ``max_pending`` merges have gathered, so small batches stay cheap on a large table.
+    A merge writes only the changed rows, and reads lay them over the last snapshot. Once ``max_pending``
+    have gathered they are folded together. The whole table is rewritten only when they reach half its size.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: StructType, key: Sequence[str], max_pending: int = 16):
+    def __init__(
+        self, spark: SparkSession, root: str, layout: StructType, key: Sequence[str], max_pending: int | None = None
+    ):
         self.spark = spark
         self.layout = layout
         self.key = list(key)
-        self.max_pending = max_pending
+        self.max_pending = max_pending or MAX_FOLDERS
         self.commits = Commits(spark, root)
         self._change_layout = extended(layout, deleted=BooleanType())
 
@@ -165,8 +241,12 @@ class KeyedTable:
             return
         with self.commits.create("changes") as path:
             flagged.to(self._change_layout).write.parquet(path)
-        if len(self.commits.in_force()) > self.max_pending:
+        due = self.commits.due_for_folding(self.max_pending)
+        if due and due[0].name == SNAPSHOT:
             self.replace(self.read())
+        elif due:
+            with self.commits.fold(due) as path:
+                self._newest_changes([commit.path for commit in due]).write.parquet(path)
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,12 +1,11 @@
 """The folder where the vendor's files wait, listed as a table."""
 
+import logging
 import re
-from collections.abc import Iterable
 from datetime import date, datetime, timedelta
-from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,26 +15,13 @@ from linkloom.sources import filesystem
 from linkloom.sources.archive import Retirement
 from linkloom.sources.tables import metadata_frame
 
-PART_SUFFIX = re.compile(r"\.part-[0-9]{5,}\Z")
+log = logging.getLogger(__name__)
+
+NUMBERED_PARTS = r"\.part-[0-9]{5,}"
 LISTING = extended(STAGED_FILES, uris=ArrayType(TEXT))
 EPOCH = datetime(1970, 1, 1)
 
 
-class StoredObject(NamedTuple):
-    """A delivered file, or one part of it, as the storage reports it."""
-
-    uri: str
-    size_bytes: int
-    modified_millis: int
-
-
-def object_columns() -> list[Column]:
-    """The fields of :class:`StoredObject` for each row of a file scan or file stream."""
-    source = F.col("_metadata")
-    fields = source.file_path, source.file_size, F.unix_millis(source.file_modification_time)
-    return [field.alias(name) for field, name in zip(fields, StoredObject._fields)]
-
-
 def file_paths(files: DataFrame) -> list[str]:
     """The names in a listing, sorted."""
     return sorted(path for (path,) in files.select("file_path").collect())
@@ -55,62 +41,57 @@ class StagingArea:
     """The files at any depth below ``root/prefix``, named by their path relative to ``root``.
 
     Only that relative path is ever interpreted, so a date or an underscore in the root means nothing.
-    A large file may be delivered as ``<name>.part-00000``, ``<name>.part-00001`` and so on, each part
-    with a header of its own; the parts count as the one file ``<name>``. As everywhere in Spark, names
-    that start with ``.`` or ``_`` are hidden, which lets an upload in progress stay unseen.
+    Every object is listed under its own name, also one that starts with ``.`` or ``_``. For a vendor who
+    delivers large files in parts, each with a header of its own, pass the pattern that ends their names as
+    ``part_suffix``; the parts then count as one file without that ending.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", part_suffix: str = ""):
         self.spark = spark
         self.root = filesystem.qualified(spark, root).rstrip("/")
         self.folder = filesystem.join(self.root, prefix)
+        self.part_suffix = part_suffix
         self._root_path = filesystem.without_scheme(spark, self.root + "/").rstrip("/") + "/"
 
+    def beside(self, prefix: str) -> "StagingArea":
+        """Another folder that the same vendor delivers to."""
+        return StagingArea(self.spark, self.root, prefix, self.part_suffix)
+
     def listing(self) -> DataFrame:
         """One row per file as of now: ``file_path``, ``size_bytes``, ``modified_at`` (UTC) and ``uris``.
 
         Like the file index of any Spark scan it is held in memory, and stays the same while files come and go.
         """
-        return self.listing_of(self._objects())
-
-    def listing_of(self, objects: Iterable[StoredObject]) -> DataFrame:
-        """The listing of the files that these objects make up."""
-        parts_by_path: dict[str, list[StoredObject]] = {}
-        for stored in objects:
-            parts_by_path.setdefault(PART_SUFFIX.sub("", self._relative(stored.uri)), []).append(stored)
-        files = []
-        for path, parts in parts_by_path.items():
-            uris, sizes, times = zip(*parts)
-            files.append((path, sum(sizes), EPOCH + timedelta(milliseconds=max(times)), sorted(uris)))
-        return metadata_frame(self.spark, files, LISTING)
+        return metadata_frame(self.spark, self._files().values(), LISTING)
 
     def manifest(self, run_date: date) -> DataFrame:
         """Each file's path and size, and whether the run of ``run_date`` may take it."""
         eligible = paths.is_settled(F.col("file_path"), run_date)
         return self.listing().select("file_path", "size_bytes", eligible.alias("eligible"))
 
-    def file_path(self, uri: Column) -> Column:
-        """The name that the listing gives the file at a URI, for the rows of a stream, which has no listing."""
-        encoded = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.regexp_replace(F.substr(decoded, F.lit(len(self._root_path) + 1)), PART_SUFFIX.pattern, "")
+    def unchanged(self, files: DataFrame) -> DataFrame:
+        """The rows of an earlier listing whose files are still there, with the same size, time and parts."""
+        now = self._files()
+        same = [file for file in files.collect() if now.get(file.file_path) == [file[name] for name in LISTING.names]]
+        return metadata_frame(self.spark, same, files.schema)
 
     def release(self, files: DataFrame, retirement: Retirement) -> None:
-        """Take these rows of the listing out of staging."""
-        retirement.retire(self.root, [self._relative(uri) for uri in object_uris(files)])
+        """Take these rows of the listing out of staging. A file that has changed since may hold more, and stays."""
+        consumed = self.unchanged(files)
+        if changed := sorted(set(file_paths(files)).difference(file_paths(consumed))):
+            log.warning("not archiving what changed after it was listed: %s", ", ".join(changed))
+        retirement.retire(self.root, [self._relative(uri) for uri in object_uris(consumed)])
 
     def _relative(self, uri: str) -> str:
         return unquote(urlsplit(uri).path).removeprefix(self._root_path)
 
-    def _objects(self) -> list[StoredObject]:
-        if not filesystem.is_folder(self.spark, self.folder):
-            return []
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load(filesystem.literal(self.folder))
-        # No content is read, so a few tasks do, however many bytes the files hold.
-        described = found.select(*object_columns()).coalesce(self.spark.sparkContext.defaultParallelism)
-        objects = [StoredObject(*row) for row in described.collect()]
-        # A scan skips files of zero bytes, but they are in its index and must leave staging too.
-        scanned = {urlsplit(stored.uri).path for stored in objects}
-        empty = [uri for uri in found.inputFiles() if urlsplit(uri).path not in scanned]
-        return objects + [StoredObject(uri, 0, filesystem.modified_millis(self.spark, unquote(uri))) for uri in empty]
+    def _files(self) -> dict[str, list]:
+        parts_by_path: dict[str, list[filesystem.StoredObject]] = {}
+        for stored in filesystem.objects_below(self.spark, self.folder):
+            path = re.sub(rf"({self.part_suffix})\Z", "", self._relative(stored.uri))
+            parts_by_path.setdefault(path, []).append(stored)
+        files = {}
+        for path, parts in parts_by_path.items():
+            uris, sizes, times = zip(*parts)
+            files[path] = [path, sum(sizes), EPOCH + timedelta(milliseconds=max(times)), sorted(uris)]
+        return files

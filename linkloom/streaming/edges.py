@@ -3,7 +3,6 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.operators.edges import detaches, merges
 from linkloom.operators.optouts import relinks
@@ -35,8 +34,8 @@ class LiveLinks(StreamJob):
 class RelinkAlerts(StreamJob):
     """Append to ``alerts`` whenever a node is merged from 1 to ``within_days`` days after a detach.
 
-    Either edge may come first, by any margin, so all edges are remembered in a table ordered by date. A
-    batch reads just the days near its own. Its merges meet all detaches of those days, and the remembered
+    Either edge may come first, by any margin, so all edges are remembered with a folder for each day. A
+    batch opens just the days near its own. Its merges meet all detaches of those days, and the remembered
     merges, which are the bulk, meet only its detaches. Repeats are removed from the few alerts, which is
     far cheaper than removing them from the edges.
     """
@@ -44,8 +43,8 @@ class RelinkAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_days: int = 7):
         super().__init__(spark, folder)
         self.within_days = within_days
-        self.alerts = AppendTable(spark, self.path("alerts"), ALERTS)
-        self.seen = AppendTable(spark, self.path("seen_edges"), SEEN_EDGES)
+        self.alerts = AppendTable(spark, self.path("alerts"), ALERTS, by_day="relinked_on")
+        self.seen = AppendTable(spark, self.path("seen_edges"), SEEN_EDGES, by_day=EDGE_DATE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Only the four columns that decide an alert are read."""
@@ -56,10 +55,10 @@ class RelinkAlerts(StreamJob):
         days = [day for (day,) in batch.select(EDGE_DATE).distinct().collect()]
         offsets = range(-self.within_days, self.within_days + 1)
         near = sorted({day + timedelta(offset) for day in days for offset in offsets})
-        earlier = self.seen.read().filter(F.col(EDGE_DATE).isin(near))
+        earlier = self.seen.read_days(near)
         by_merges = relinks(merges(batch), detaches(earlier.unionByName(batch)), self.within_days)
         by_detaches = relinks(merges(earlier), detaches(batch), self.within_days)
-        raised = self.alerts.read().filter(F.col("relinked_on").isin(near))
+        raised = self.alerts.read_days(near)
         fresh = by_merges.unionByName(by_detaches).distinct().join(raised, ALERTS.names, "anti")
-        self.alerts.append(fresh, f"batch-{number}")
-        self.seen.append(batch.sortWithinPartitions(*PARTITION), f"batch-{number}")
+        self.alerts.append(fresh.hint("rebalance", "relinked_on"), f"batch-{number}")
+        self.seen.append(batch.hint("rebalance", *PARTITION), f"batch-{number}")

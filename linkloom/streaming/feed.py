@@ -15,6 +15,7 @@ from linkloom.streaming.job import StreamJob
 
 STORED_LINKS = layout(node_x_id_val=TEXT, node_y_id_val=TEXT)
 NEW_LINKS = extended(STORED_LINKS, node_y_id_type=TEXT)
+WINDOW = ["window_start", "dataset"]
 ARRIVALS = layout(
     window_start=TIME, dataset=TEXT, row_count=LONG, optout_rows=LONG, incomplete_rows=LONG, late_rows=LONG
 )
@@ -90,13 +91,14 @@ class ArrivalMonitor(StreamJob):
     counts per file, so only files, never rows, are joined to the listing.
     """
 
-    output_mode = "complete"
+    output_mode = "update"
 
     def __init__(self, folder: str, staged_files: DataFrame, window: str = "6 hours"):
         super().__init__(staged_files.sparkSession, folder)
         self.staged_files = staged_files
         self.window = window
-        self.windows = KeyedTable(self.spark, self.path("windows"), ARRIVALS, ["window_start", "dataset"])
+        self.files = KeyedTable(self.spark, self.path("files"), extended(ARRIVALS, file_path=TEXT), ["file_path"])
+        self.windows = KeyedTable(self.spark, self.path("windows"), ARRIVALS, WINDOW)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Running counts per file."""
@@ -108,13 +110,16 @@ class ArrivalMonitor(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, number: int) -> None:
-        """Roll the running counts up to windows. They are totals, so writing them twice counts nothing twice."""
+        """Store the totals of the batch's files and add up just their windows, so a repeat counts nothing twice."""
         path = F.col("file_path")
         late = F.col("modified_at") > run_start(F.date_add(paths.file_date(path), 1))
-        totals = (
-            batch.join(self.staged_files, "file_path")
-            .withColumn("late_rows", F.when(late, F.col("row_count")).otherwise(0))
-            .groupBy(F.window("modified_at", self.window), paths.dataset_or_blank(path).alias("dataset"))
-            .agg(*[F.sum(name).alias(name) for name in ARRIVALS.names[2:]])
-        )
-        self.windows.replace(totals.withColumn("window_start", F.col("window.start")))
+        placing = {
+            "window_start": F.window("modified_at", self.window)["start"],
+            "dataset": paths.dataset_or_blank(path),
+            "late_rows": F.when(late, F.col("row_count")).otherwise(0),
+        }
+        # The batch is stored first, since a join with an empty listing would skip it and leave its state unsaved.
+        touched = materialize(batch).join(self.staged_files, "file_path").withColumns(placing)
+        self.files.merge(touched)
+        fellows = self.files.read().join(touched.select(*WINDOW), WINDOW, "semi")
+        self.windows.merge(fellows.groupBy(*WINDOW).agg(*[F.sum(name).alias(name) for name in ARRIVALS.names[2:]]))

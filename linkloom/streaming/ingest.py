@@ -1,87 +1,95 @@
-"""The nightly job as a stream over the staging folder."""
+"""Streams over the staging folder: the nightly job itself, and jobs that only look at the waiting rows."""
 
 import hashlib
 import logging
+from abc import abstractmethod
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.columns import instant
-from linkloom.operators.edges import with_provenance
-from linkloom.plans.nightly import NightlyJob
-from linkloom.schema import ID_FIELDS, TEXT, Process, layout
+from linkloom.plans.nightly import NightlyJob, Outcome, as_run_inputs
+from linkloom.schema import FEED_ROWS, TEXT, Process, layout
 from linkloom.sources import filesystem
 from linkloom.sources.audit_trail import describe, utc_now
-from linkloom.sources.feed_files import scan_feed, with_origin
+from linkloom.sources.feed_files import FeedScan, scan_feed
 from linkloom.sources.result_tables import AppendTable
-from linkloom.sources.staging import StoredObject, file_paths, total_bytes
-from linkloom.sources.tables import pin
-from linkloom.streaming.inputs import staged_rows
+from linkloom.sources.staging import StagingArea, file_paths
+from linkloom.streaming.inputs import StagedArrivals
 from linkloom.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
 
-class StreamingIngest(StreamJob):
-    """Ingest each staged file once, as it arrives, into the store and trail of a nightly job.
+class StagingStream(StreamJob):
+    """A stream whose batches are staged files. Those whose path holds ``run_date`` wait for a later run.
 
-    Spark knows a file by its path, so the stream can't take a second delivery under a used name. Such a
-    file stays staged for a nightly run. So do undated files, which are listed in ``undated_files``. A
-    malformed row stops the stream before its batch writes any edge, and is logged as it is by a nightly
-    run; the stream resumes once the file is repaired.
+    A file that grows, or comes again under a used name, is a new delivery.
     """
 
-    def __init__(self, nightly: NightlyJob, folder: str):
-        super().__init__(nightly.spark, folder)
-        self.nightly = nightly
-        self.undated_files = AppendTable(self.spark, self.path("undated_files"), layout(file_path=TEXT))
-        digest = hashlib.sha256(filesystem.qualified(self.spark, folder).encode()).hexdigest()
-        self._run_prefix = f"stream-{digest[:16]}-"
+    def __init__(self, staging: StagingArea, folder: str, run_date: date):
+        super().__init__(staging.spark, folder)
+        self.staging = staging
+        self.run_date = run_date
 
     def drain(self, max_batch_bytes: int | None = None) -> None:
-        """Ingest whatever is staged, stop, and archive the consumed files.
+        """Resume from the checkpoint, take the files that have settled since, and stop."""
+        arrivals = StagedArrivals(self.staging, self.path("arrivals"))
+        arrivals.announce(self.run_date, max_batch_bytes)
+        self.catch_up(arrivals.stream())
 
-        Files leave staging only once the checkpoint holds their batch, because Spark reads them again to
-        repeat an unfinished one.
-        """
-        waiting = self.nightly.staging.listing()
-        if file_paths(waiting):
-            self.catch_up(staged_rows(self.nightly.staging, max_batch_bytes))
-            self._archive_consumed(waiting)
+    def write_batch(self, batch: DataFrame, number: int) -> None:
+        """Skip the files that were consumed or changed meanwhile; a changed one comes again in a later batch."""
+        files = self.staging.unchanged(batch)
+        if file_paths(files):
+            self.take_files(files, number)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """Paths are read once per file in each batch, so the rows don't need theirs."""
-        return stream.drop("file_path")
+    @abstractmethod
+    def take_files(self, files: DataFrame, number: int) -> None:
+        """Bring the outputs up to date with the listed files."""
 
-    def write_batch(self, batch: DataFrame, number: int) -> None:
-        """Log the batch's files and append their edges. A file tried before adds only what the store lacks."""
-        job, run_id = self.nightly, f"{self._run_prefix}{number}"
-        files = self._checked_files(batch)
-        dated, undated = files.filter(F.col("file_date").isNotNull()), files.filter(F.col("file_date").isNull())
-        if names := file_paths(undated):
-            log.warning("no valid date in the name of %s", ", ".join(names))
-            self.undated_files.append(undated, run_id)
 
-        retrying = job.trail.has_attempted(dated)
-        with job.trail.logged(Process.INCREMENTAL, dated, job.destination, run_id):
-            job.append(with_origin(batch.select("uri", *ID_FIELDS), dated), total_bytes(dated), run_id, retrying)
+class StreamingIngest(StagingStream):
+    """Ingest each staged file once, as it arrives, by the steps and into the store and trail of a nightly job.
 
-    def _checked_files(self, batch: DataFrame) -> DataFrame:
-        """The listing of the batch's files with rows. Finding them parses every row, and so checks it."""
-        now = utc_now()
+    Undated files with rows stay staged, and are listed in ``undated_files``. A malformed row stops the stream
+    before its batch writes any edge, and is logged as it is by a nightly run; the stream resumes once the file
+    is repaired or taken away.
+    """
+
+    def __init__(self, nightly: NightlyJob, folder: str, run_date: date, started_at: datetime | None = None):
+        super().__init__(nightly.staging, folder, run_date)
+        self.nightly = nightly
+        self.started_at = started_at
+        self.undated_files = AppendTable(self.spark, self.path("undated_files"), layout(file_path=TEXT))
+        digest = hashlib.sha256(filesystem.qualified(self.spark, folder).encode()).hexdigest()
+        self._run_prefix = f"stream-{digest[:16]}-"
+
+    def take_files(self, files: DataFrame, number: int) -> None:
+        """Check, log, append and archive the files. One that was tried before adds only what the store lacks."""
+        job, run_id, started_at = self.nightly, f"{self._run_prefix}{number}", self.started_at or utc_now()
         try:
-            objects = [StoredObject(*row) for row in batch.select(*StoredObject._fields).distinct().collect()]
+            scan = scan_feed(as_run_inputs(files, started_at))
+            rows = scan.all_rows()
         except Exception as error:
-            self.nightly.trail.reject(Process.INCREMENTAL, now.date(), now, describe(error))
+            job.trail.reject(Process.INCREMENTAL, self.run_date, started_at, {None: describe(error)})
             raise
-        return with_provenance(self.nightly.staging.listing_of(objects)).withColumn("started_at", instant(now))
-
-    def _archive_consumed(self, waiting: DataFrame) -> None:
-        """Archive the files that the stream logged after they landed, and those that hold no row to log."""
-        job = self.nightly
-        logged = job.trail.opened.read().filter(F.col("run_id").startswith(self._run_prefix))
-        seen = (F.col("file_path") == F.col("source_location")) & (F.col("modified_at") <= F.col("start_time_utc"))
-        job.staging.release(waiting.join(logged, seen, "semi"), job.archive)
-        unlogged = pin(waiting.join(logged, seen, "anti").join(self.undated_files.read(), "file_path", "anti"))
-        if file_paths(unlogged):
-            job.staging.release(scan_feed(unlogged).files.filter(F.col("data_rows") == 0), job.archive)
+        dated = F.col("file_date").isNotNull()
+        if names := file_paths(undated := scan.with_rows.filter(~dated)):
+            log.warning("no valid date in the name of %s", ", ".join(names))
+            self.undated_files.append(undated, run_id)
+        report = job.ingest(FeedScan(scan.files.filter(dated | (F.col("data_rows") == 0)), rows.filter(dated)), run_id)
+        if report.outcome != Outcome.SUCCESS:
+            raise RuntimeError(report.error)
+
+
+class WaitingRows(StagingStream):
+    """Feed the rows of staged files to a job that keeps no state in Spark, and leave the files where they are."""
+
+    def __init__(self, job: StreamJob, staging: StagingArea, run_date: date):
+        super().__init__(staging, job.folder, run_date)
+        self.job = job
+
+    def take_files(self, files: DataFrame, number: int) -> None:
+        """Read the files strictly; a malformed row stops the stream."""
+        self.job.write_batch(self.job.prepare(scan_feed(files).all_rows().select(*FEED_ROWS.names)), number)

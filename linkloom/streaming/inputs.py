@@ -1,15 +1,21 @@
 """Folders as streams: staged feed files, the edge store, and any other files that arrive over time."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from datetime import date
+from itertools import accumulate, groupby
+from operator import itemgetter
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
-from linkloom.schema import FEED_FILE, ID_FIELDS
+from linkloom.operators.edges import settled_rows
+from linkloom.schema import extended
 from linkloom.sources import filesystem
 from linkloom.sources.edge_store import EdgeStore
-from linkloom.sources.feed_files import TSV_OPTIONS
-from linkloom.sources.staging import StagingArea, object_columns
+from linkloom.sources.staging import LISTING, StagingArea
+from linkloom.sources.tables import metadata_frame
+
+NOTICE = extended(LISTING, fresh=BooleanType())
 
 
 def _reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
@@ -23,14 +29,49 @@ def file_stream(spark: SparkSession, layout: StructType, max_batch_bytes: int |
     return _reader(spark, max_batch_bytes).schema(layout).option("recursiveFileLookup", True)
 
 
-def staged_rows(staging: StagingArea, max_batch_bytes: int | None = None) -> DataFrame:
-    """The rows of the staged files as they arrive, each with its ``file_path`` and the object it was read from."""
-    reader = file_stream(staging.spark, FEED_FILE, max_batch_bytes).options(header=True, **TSV_OPTIONS)
-    rows = reader.csv(filesystem.literal(staging.folder)).select(*object_columns(), *ID_FIELDS)
-    return rows.withColumn("file_path", staging.file_path(F.col("uri")))
+class StagedArrivals:
+    """The staged files as a stream, which hands over each version of a file once.
+
+    Pointed at staging itself, Spark's file source would take a file that is still being delivered, never look
+    at it again, and overlook names that start with ``.`` or ``_``. So it follows a folder of notices instead.
+    Each notice lists the settled files, and marks as ``fresh`` those that differ from the notice before.
+    """
+
+    def __init__(self, staging: StagingArea, folder: str):
+        self.spark, self.staging, self.folder = staging.spark, staging, folder
+
+    def announce(self, run_date: date, max_batch_bytes: int | None = None) -> None:
+        """Give notice of the new and changed files whose path lacks ``run_date``, in batches of about that size."""
+        number, known = self._last_notice()
+        settled = sorted(settled_rows(self.staging.listing(), run_date).collect())
+        listed = [file for file in settled if known.get(file.file_path) == file]
+        fresh = [file for file in settled if known.get(file.file_path) != file]
+        starts = accumulate((file.size_bytes for file in fresh), initial=0)
+        batch_numbers = (start // max_batch_bytes if max_batch_bytes else 0 for start in starts)
+        for _, members in groupby(zip(batch_numbers, fresh), itemgetter(0)):
+            number, batch = number + 1, [file for _, file in members]
+            notice = [(*file, False) for file in listed] + [(*file, True) for file in batch]
+            metadata_frame(self.spark, notice, NOTICE).coalesce(1).write.parquet(self._path(number))
+            listed += batch
+
+    def stream(self) -> DataFrame:
+        """The listing of the fresh files, one notice in each batch."""
+        filesystem.make_folder(self.spark, self.folder)
+        reader = file_stream(self.spark, NOTICE).option("maxFilesPerTrigger", 1)
+        return reader.parquet(filesystem.literal(self.folder)).filter("fresh").drop("fresh")
+
+    def _path(self, number: int) -> str:
+        return filesystem.join(self.folder, f"{number:010d}")
+
+    def _last_notice(self) -> tuple[int, dict[str, Row]]:
+        """The highest number in use, and the files of the last notice whose writing was not cut short."""
+        numbers = sorted(map(int, filesystem.names_in(self.spark, self.folder)), reverse=True)
+        notices = (self.spark.read.schema(LISTING).parquet(filesystem.literal(self._path(n))) for n in numbers)
+        files = next(filter(None, (notice.collect() for notice in notices)), [])
+        return max(numbers, default=0), {file.file_path: file for file in files}
 
 
 def appended_edges(store: EdgeStore, max_batch_bytes: int | None = None) -> DataFrame:
     """The edges of the store, and then those that runs append. A rewritten partition's edges come again."""
     filesystem.make_folder(store.spark, store.root)
-    return store.read_with(_reader(store.spark, max_batch_bytes))
+    return store.stream_with(_reader(store.spark, max_batch_bytes))

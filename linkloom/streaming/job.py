@@ -1,12 +1,12 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkloom.session import settings
 from linkloom.sources import filesystem
 from linkloom.sources.workspace import scratch_scope
 
@@ -14,19 +14,14 @@ SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 MIN_STATE_STORES = 8
 
 
-@contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
+def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
     """Narrow the shuffle while a stateful stream starts, which takes its own copy of the settings.
 
     Every state partition is opened and committed in every batch, and none is ever coalesced, so the
     width that suits large batch jobs would cost far more than the work itself.
     """
-    width = spark.conf.get(SHUFFLE_SETTING)
-    spark.conf.set(SHUFFLE_SETTING, min(int(width), max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES)))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_SETTING, width)
+    width = min(int(spark.conf.get(SHUFFLE_SETTING)), max(spark.sparkContext.defaultParallelism, MIN_STATE_STORES))
+    return settings(spark, {SHUFFLE_SETTING: str(width)})
 
 
 class StreamJob(ABC):
@@ -37,7 +32,7 @@ class StreamJob(ABC):
     No job uses a watermark: dates in the rows decide, and no row is dropped for arriving late.
     """
 
-    # Jobs that keep running aggregates in Spark's state use "update" or "complete".
+    # Jobs that keep running aggregates in Spark's state use "update".
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

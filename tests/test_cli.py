@@ -43,6 +43,7 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, run, stage):
     assert "nothing_to_do" in run("backlog")
     run("compact")
     assert "2024-03-01" in run("erase", "--output", str(tmp_path / "receipts"))
+    assert len(visible_files(bucket / "archive/erased")) == 1
     assert "2024-03-01" not in run("counts", "--since", "2024-03-02")
     live = [("LVXY1", "NMb"), ("LVXY2", "NMc")]
     assert rows(EdgeStore(spark, str(bucket / "sor/LV/incr")).read(), *LINK) == [("LV0", "NMa"), *live]
@@ -54,9 +55,12 @@ def test_ingest_maintain_export_and_query(spark, tmp_path, run, stage):
     assert rows(refreshed_edges(spark, str(bucket / "sor")), *LINK) == live[:1]
     run("load-graph", "--state", str(tmp_path / "links"))
     assert rows(LinkTable(spark, str(tmp_path / "links")).read(), *LINK) == live
+    run("rebase", "--state", str(tmp_path / "links"))
+    assert rows(LinkTable(spark, str(tmp_path / "links")).read(), *LINK) == live[:1]
     run("export-graph", "--output", str(tmp_path / "graph"))
     assert {name.split("/")[1] for name in visible_files(tmp_path / "graph")} == {"relationships", "vertices"}
 
+    deliver(bucket / "refresh/m_Full_Cookie_20240204_1.tsv", "mended\tXY1\tUNMATCHED")
     run("export-tables", "--output", str(tmp_path / "tables"))
     assert main(["query", "refresh_store_drift", str(tmp_path / "tables"), "--output", str(tmp_path / "drift")]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "drift"))) == [(*live[1], "stale_in_store")]
@@ -89,7 +93,7 @@ def test_streams_follow_staging_and_the_store(spark, tmp_path, run, stage):
     run("nightly")
     name = "staging/m_Incr_Cookie_20240302_a b+%41é.tsv"
     deliver(tmp_path / f"bucket/{name}.part-00000", "gone\tXY2\tUNMATCHED", "known\tXY1\tUNMATCHED")
-    assert run("screen", "--state", str(tmp_path / "screen")).endswith(f"\n{name}\t0\t1\t1\n")
+    assert run("screen", "--state", str(tmp_path / "screen"), "--join-parts").endswith(f"\n{name}\t0\t1\t1\n")
     run("new-links", "--state", str(tmp_path / "new"))
     assert rows(read_recorded(spark, str(tmp_path / "new/new_links"))) == [("LVXY2", "NMgone", "COOKIE")]
     run("nightly")
@@ -110,6 +114,20 @@ def test_a_rejected_run_ends_with_status_one_and_can_be_explained(tmp_path, run,
     assert dict(zip(*map(str.split, run("validate").splitlines())))["first_malformed_line"] == "3"
 
 
+@pytest.mark.parametrize("command", ["suppress", "export-tables"])
+def test_nothing_is_published_from_part_of_the_input(tmp_path, run, stage, command):
+    stage(1, "a\t0\tUNMATCHED", "cut")
+    with pytest.raises(ValueError, match="20240301"):
+        run(command, "--output", str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_query_that_depends_on_a_date_must_be_given_one(odd_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "eligible_files", odd_dir])
+    assert "required: --run-date" in capsys.readouterr().err
+
+
 def test_a_query_takes_its_parameters_from_options_or_a_file(spark, odd_dir, tmp_path):
     (tmp_path / "options").write_text("--run-date=2024-03-11\n")
     assert main(["query", "eligible_files", odd_dir, f"@{tmp_path / 'options'}", f"--output={tmp_path / 'out'}"]) == 0

@@ -8,7 +8,7 @@ import pytest
 
 from linkloom.operators.clusters import carry_person_ids, split_oversized
 from linkloom.operators.links import live_links
-from linkloom.plans.graph_load import ASSIGNMENT, ClusterTable
+from linkloom.plans.graph_load import ClusterTable
 from linkloom.queries import clusters, optouts
 from linkloom.queries.common import HOUSED_SQL, PERSON_SQL, live_sql
 from linkloom.queries.links import LAST_LOADED
@@ -17,6 +17,8 @@ from linkloom.sources.tables import metadata_frame
 from tests import brute_force
 from tests.support import edge_frame, rows, sql_rows
 
+CLUSTERED = [INDIVIDUAL, "cluster_id"]
+
 
 def live(data_dir: str, condition: str = "true") -> list[tuple]:
     return sql_rows(data_dir, f"SELECT node_x_id_val, node_y_id_val FROM {live_sql(condition)}")
@@ -53,8 +55,8 @@ def test_updated_clusters_equal_a_rebuild_as_a_node_turns_public_and_private_aga
         history += arriving
         table.apply(edge_frame(spark, arriving))
         rebuilt.rebuild(edge_frame(spark, history))
-        assert rows(table.assignment.read()) == rows(rebuilt.assignment.read())
-    assert rows(table.assignment.read()) == [("LVb", "LVb"), ("LVj", "LVb"), ("LVz", "LVb")]
+        assert rows(table.assignment.read(), *CLUSTERED) == rows(rebuilt.assignment.read(), *CLUSTERED)
+    assert rows(table.assignment.read(), *CLUSTERED) == [("LVb", "LVb"), ("LVj", "LVb"), ("LVz", "LVb")]
 
 
 @pytest.mark.parametrize("stopped_at", ["assignment", "graph.links"])
@@ -69,7 +71,7 @@ def test_an_update_that_was_cut_short_is_finished_by_repeating_it(spark, tmp_pat
         patch.setattr(attrgetter(stopped_at)(table), "merge", stop)
         table.apply(arriving)
     table.apply(arriving)
-    assert rows(table.assignment.read()) == [("LVb", "LVb"), ("LVc", "LVb")]
+    assert rows(table.assignment.read(), *CLUSTERED) == [("LVb", "LVb"), ("LVc", "LVb")]
     assert rows(table.graph.links.read(), *LINK) == [("LVb", "NMc"), ("LVc", "NMc")]
 
 
@@ -77,12 +79,32 @@ def test_the_larger_part_keeps_the_person_id_through_a_split_or_a_join(spark):
     before = dict(a="split", b="split", c="split", d="small", e="large", f="large", gone="gone")
     after = dict(a="a", b="b", c="b", d="d", e="d", f="d", new="new")
     previous = metadata_frame(spark, before.items(), layout(node_x_id_val=TEXT, person_id=TEXT))
-    carried = carry_person_ids(previous, metadata_frame(spark, after.items(), ASSIGNMENT), "second")
+    assignment = metadata_frame(spark, after.items(), layout(node_x_id_val=TEXT, cluster_id=TEXT))
+    carried = carry_person_ids(previous, assignment, "second")
     person = dict(rows(carried, INDIVIDUAL, "person_id"))
     assert [person[name] for name in "bcdef"] == ["split", "split", "large", "large", "large"]
     assert len({person["a"], person["new"]} - set(before.values())) == 2
 
 
+def test_stored_person_ids_survive_three_loads_and_a_rebuild(spark, tmp_path):
+    def people() -> dict[str, str]:
+        return dict(rows(ClusterTable(spark, str(tmp_path)).assignment.read(), INDIVIDUAL, "person_id"))
+
+    history = [("LVc", "NMcd", 1), ("LVd", "NMcd", 1), ("LVb", "NMb", 1), ("LVz", "NMz", 1)]
+    ClusterTable(spark, str(tmp_path)).rebuild(edge_frame(spark, history))
+    first = people()
+    couple = {"LVc": first["LVc"], "LVd": first["LVc"], "LVz": first["LVz"]}
+    # A smaller cluster joins the couple, then a new smallest member does, and then both are split off.
+    loads = {("LVc", "NMb", 2): ["LVb"], ("LVa", "NMb", 3): ["LVa", "LVb"], ("LV0", "NMb", 4): []}
+    for arriving, joined in loads.items():
+        history.append(arriving)
+        ClusterTable(spark, str(tmp_path)).apply(edge_frame(spark, [arriving]))
+        assert people() == couple | dict.fromkeys(joined, first["LVc"])
+    ClusterTable(spark, str(tmp_path)).rebuild(edge_frame(spark, [*history, ("LVb", "NMb", 5)]))
+    last = people()
+    assert last.pop("LVb") not in first.values() and last == couple
+
+
 def test_person_ids_match_clusters_one_to_one_and_go_to_the_main_heir(spark, data_dir):
     old = brute_force.identity_clusters(live(data_dir, f"edge_date <= DATE '{LAST_LOADED}'"))
     new = brute_force.identity_clusters(live(data_dir))

@@ -3,17 +3,19 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators.links import live_links
 from linkloom.operators.optouts import retained_edges
 from linkloom.plans import maintenance
 from linkloom.schema import EDGE_KEY, EDGES, LINK
+from linkloom.session import settings
 from linkloom.sources.archive import Archive
 from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.result_tables import read_recorded
 from linkloom.sources.tables import metadata_frame, read_table
 from tests.odd_tables import stored_edge
-from tests.support import day, deliver, edge_frame, rows, visible_files
+from tests.support import day, deliver, edge_frame, feed_frame, rows, visible_files
 
 HEADER = (
     "NodeXProvider,NodeXIdVal,NodeXIdType,LinkProvider,LinkProviderType,LinkProviderCustomVal,"
@@ -154,10 +156,31 @@ def test_retention_in_place_rewrites_only_the_partitions_that_shrink(spark, stor
     assert untouched.items() <= store.files().items()
 
 
-def test_purged_edges_gather_in_the_quarantine(spark, store, archive, tmp_path):
-    false_edges, quarantine = [("LVa", "NMnull", 1), ("LVa", "MBhYshort", 2)], str(tmp_path / "quarantine")
-    for edge in false_edges:
-        store.append(edge_frame(spark, [edge, ("LVa", "NMreal", 1)]))
-        assert rows(maintenance.purge_false_nodes(store, quarantine, archive)) == rows(edge_frame(spark, [edge]))
-    assert rows(store.read(), *LINK) == [("LVa", "NMreal")] * 2
-    assert rows(read_recorded(spark, quarantine)) == rows(edge_frame(spark, false_edges))
+def test_a_purge_needs_evidence_and_gathers_its_edges_in_the_quarantine(spark, store, archive, tmp_path):
+    home, quarantine = "hY" + "Ab1" * 15 + "xx", str(tmp_path / "quarantine")
+    evidence = feed_frame(spark, [("f", "hYboth", "XY1", household) for household in (home, "hYshort", "hYboth")])
+    real = [("LVa", node, 1) for node in ("MBHYUNDAI-tv-1", "NMHy7Qk2pZr9", "NMhYboth", "NMreal")]
+    waves = [["NMnull", "NMunmatched "], ["MBhYshort", f"MB{home[:24]}", f"MB{home.upper()}"]]
+    for nodes in waves:
+        false = edge_frame(spark, [("LVa", node, 1) for node in nodes])
+        store.append(false.union(edge_frame(spark, real)))
+        assert rows(maintenance.purge_false_nodes(store, evidence, quarantine, archive)) == rows(false)
+    assert rows(store.read()) == rows(edge_frame(spark, real * 2))
+    assert rows(read_recorded(spark, quarantine), *LINK) == sorted(("LVa", node) for nodes in waves for node in nodes)
+
+
+def test_work_on_some_dates_does_not_list_the_others(spark, store, archive, tmp_path):
+    store.append(edge_frame(spark, [("LVa", "NMa", 1)]))
+    # A made-up stray folder, on which any listing of the whole store would fail.
+    deliver(tmp_path / "store/date=2024-02-01/stray=1/file.csv")
+    tonight = edge_frame(spark, [("LVa", "NMa", 1), ("LVb", "NMb", 2)]).select(*EDGE_KEY)
+    assert rows(maintenance.append_missing(store, tonight), *LINK) == [("LVb", "NMb")]
+    assert rows(maintenance.backfill(store, tonight, archive), "rows_before") == [(1,), (1,)]
+    assert rows(maintenance.compact(store, archive, since=day(1)), "rows_removed") == [(0,), (0,)]
+
+
+def test_a_line_break_makes_only_its_own_day_unsplittable(spark, store):
+    store.append(edge_frame(spark, [("LVa", "NMtwo\nlines", 1), *((f"LVa{n}", "NMa", 2) for n in range(200))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        by_day = store.read().withColumn("task", F.spark_partition_id()).groupBy("edge_date")
+        assert rows(by_day.agg(F.count("*"), F.count_distinct("task"))) == [(day(1), 1, 1), (day(2), 200, 4)]

@@ -1,5 +1,6 @@
 """Listing and reading delivered files. Their content, broken lines included, is made up."""
 
+import gzip
 import os
 from datetime import UTC, datetime
 
@@ -9,7 +10,7 @@ from linkloom.functions.lines import HEADER
 from linkloom.schema import ID_FIELDS
 from linkloom.session import settings
 from linkloom.sources.feed_files import number_lines, scan_feed
-from linkloom.sources.staging import StagingArea, file_paths
+from linkloom.sources.staging import NUMBERED_PARTS, StagingArea, file_paths
 from tests.support import day, deliver, rows
 
 
@@ -25,7 +26,7 @@ def test_manifest_lists_every_depth_and_ignores_the_name_of_the_root(spark, tmp_
     (root / "empty").touch()
     (root / ".uploading").write_text("half")
     size = len(HEADER) + 8
-    expected = [(names[0], size, True), ("empty", 0, True), (names[1], size, False)]
+    expected = [(".uploading", 4, True), (names[0], size, True), ("empty", 0, True), (names[1], size, False)]
     assert rows(StagingArea(spark, str(root)).manifest(day(25))) == expected
 
 
@@ -69,14 +70,27 @@ def test_a_malformed_file_is_refused_whichever_columns_are_used(spark, tmp_path,
         scanned.all_rows()
 
 
-def test_splits_and_parts_of_a_large_file_count_as_one_file(spark, tmp_path):
+def test_splits_and_parts_of_a_large_file_count_as_one_file_on_request(spark, tmp_path):
     lines = [f"device{n}\tperson{n}\tUNMATCHED" for n in range(600)]
     deliver(tmp_path / "big.tsv.part-00000", *lines[:400])
     deliver(tmp_path / "big.tsv.part-00001", *lines[400:])
-    listing = StagingArea(spark, str(tmp_path)).listing()
+    listing = StagingArea(spark, str(tmp_path), part_suffix=NUMBERED_PARTS).listing()
     assert file_paths(listing) == ["big.tsv"]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         scanned = scan_feed(listing)
         assert rows(scanned.files, "data_rows") == [(600,)]
         assert rows(scanned.rows, *ID_FIELDS) == sorted(tuple(line.split("\t")) for line in lines)
         assert rows(number_lines(listing)) == [("big.tsv", n, line) for n, line in enumerate([HEADER, *lines], 1)]
+
+
+def test_every_object_is_listed_and_read_under_its_own_name(spark, tmp_path):
+    names = [".a b+%41[é].tsv", "_Incr_1.tsv", "_late/b.tsv", "c.tsv.part-00001", "c.tsv.part-00002", "d._COPYING_"]
+    for name in names:
+        deliver(tmp_path / name, *[f"{name}\t0\tUNMATCHED"] * 200)
+    (tmp_path / "e").mkdir()
+    (tmp_path / "e/_packed.gz").write_bytes(gzip.compress(f"{HEADER}\npacked\tXY1\t\n".encode()))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        scanned = scan(spark, tmp_path)
+        read = rows(scanned.rows.groupBy("file_path", "device_id").count())
+    assert read == [*((name, name, 200) for name in names), ("e/_packed.gz", "packed", 1)]
+    assert rows(scanned.files, "file_path", "optout_rows") == [*((name, 200) for name in names), ("e/_packed.gz", 0)]

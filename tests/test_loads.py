@@ -5,16 +5,27 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators.edges import derive_edges, detaches, up_to
 from linkloom.operators.individuals import cross_device_pairs
-from linkloom.operators.links import resolve_events
+from linkloom.operators.lineage import unloaded_files
+from linkloom.operators.links import live_links, resolve_events
+from linkloom.operators.snapshots import newest_dates, repair_edges, snapshot_rows
 from linkloom.plans.audit_upkeep import consolidate
-from linkloom.plans.graph_load import LinkTable, check_ends, export_graph, load_increment, load_ingested
+from linkloom.plans.graph_load import (
+    LinkTable,
+    check_ends,
+    export_graph,
+    ingest_and_load,
+    load_increment,
+    load_ingested,
+    load_rebased,
+)
 from linkloom.plans.nightly import NightlyJob
 from linkloom.plans.refresh import refresh, refreshed_edges, repair
 from linkloom.plans.side_outputs import colocate, quarantine_lines
 from linkloom.queries.deliveries import JUDGED_LINES_SQL
 from linkloom.queries.individuals import CROSS_DEVICE_PAIRS_SQL
-from linkloom.schema import DATE, EDGE_DATE, FEED_ROWS, LINK, PROCESS_LOG, STATUS_UPDATES, TEXT, layout
+from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, FEED_ROWS, LINK, NODE, PROCESS_LOG, STATUS_UPDATES, TEXT, layout
 from linkloom.sources.audit_trail import AuditTrail
 from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.result_tables import published_folder, read_published
@@ -63,6 +74,56 @@ def test_a_repair_adds_what_was_missed_once_and_undoes_no_optout(spark, tmp_path
     assert logged(trail) == [(NEW, 2, 2)] * 2
 
 
+def test_a_repair_detaches_a_node_that_was_linked_again_after_an_earlier_optout(spark):
+    history = edge_frame(spark, [("LV0", "NMback", 1), ("LVa", "NMback", 2), ("LV0", "NMout", 2), ("LVa", "NMout", 2)])
+    snapshot = feed_frame(spark, [(NEW, device, "0", "UNMATCHED") for device in ("back", "out")])
+    assert rows(repair_edges(snapshot, history)) == [("LV0", "NMback", day(8), "detach")]
+
+
+def test_after_a_repair_no_node_that_the_snapshot_opts_out_is_live(spark, large_dir):
+    reported, edges = read_table(spark, large_dir, "refresh_rows"), read_table(spark, large_dir, "stored_edges")
+    (dated,) = newest_dates(reported, 1)
+    opted_out = detaches(derive_edges(snapshot_rows(reported, dated)))
+    repaired = edges.select(*EDGE_KEY).unionByName(repair_edges(reported, edges))
+    exposed = [live_links(up_to(store, dated)).join(opted_out, NODE, "semi").count() for store in (edges, repaired)]
+    assert exposed[0] > 0 == exposed[1]
+
+
+def test_a_rebase_lets_dropped_links_expire_and_forgets_no_optout(spark, tmp_path, trail):
+    table = LinkTable(spark, str(tmp_path / "links"))
+    table.rebuild(edge_frame(spark, [("LVa", "NMearlier", 1)]))
+    snapshot = [("LVa", node, 5) for node in ("NMkept", "NMlagging", "NMback")] + [("LV0", "NMout", 5)]
+    increments = [("LVa", "NMdropped", 5), ("LVa", "NMnew", 6), ("LVa", "NMout", 4), ("LVb", "NMout", 6)]
+    increments += [("LV0", "NMlagging", 1), ("LV0", "NMback", 1), ("LVa", "NMback", 2), ("LVa", "NMkept", 7)]
+    links = load_rebased(table, edge_frame(spark, snapshot), day(5), edge_frame(spark, increments), "sor/", trail)
+    assert rows(links) == [
+        ("LVa", "NMback", True, day(5)),
+        ("LVa", "NMkept", True, day(7)),
+        ("LVa", "NMnew", False, day(6)),
+        ("LVb", "NMout", False, day(6)),
+    ]
+    assert rows(table.links.read()) == rows(links.drop("in_snapshot"))
+    assert logged(trail) == [("sor/", 3, 2)]
+
+
+def test_every_load_is_a_child_of_its_ingestion_and_leaves_no_backlog(spark, tmp_path):
+    job, table = NightlyJob.at(spark, str(tmp_path)), LinkTable(spark, str(tmp_path / "links"))
+    deliver(tmp_path / "staging/m_Incr_Cookie_20240301_1.tsv", "a\tXY1\tUNMATCHED")
+    deliver(tmp_path / "staging/m_Incr_Cookie_20240302_1.tsv", "cut")
+    ingest_and_load(job, table, day(25))
+    assert logged(job.trail) == [("", 2, 3)]
+
+    deliver(tmp_path / "staging/m_Incr_Cookie_20240302_1.tsv", "b\tXY1\tUNMATCHED")
+    job.run(day(25))
+    assert rows(unloaded_files(job.trail.entries()), "load_attempts") == [(0,), (0,)]
+    for _ in range(2):
+        ingest_and_load(job, table, day(25))
+    ingested, loaded = (job.trail.entries().filter(f"process_id = {kind} AND process_status_id = 2") for kind in (2, 4))
+    assert rows(loaded, "parent_process_log_id") == rows(ingested, "process_log_id")
+    assert rows(ingested, "parent_process_log_id") == [(0,), (0,)]
+    assert rows(unloaded_files(job.trail.entries())) == []
+
+
 def test_an_export_replaces_the_earlier_one_and_is_checked(spark, tmp_path, trail):
     destination = str(tmp_path / "graph")
     export_graph(edge_frame(spark, [("LVa", "NMgone", 1)]), "sor/", destination, trail)
@@ -102,10 +163,13 @@ def test_a_load_finds_a_late_file_through_the_trail_and_reads_no_other_date(spar
     assert rows(table.links.read()) == [("LVXY1", "NMlate", day(1)), ("LVXY1", "NMnew", day(20))]
 
 
-def test_the_load_after_a_failed_one_starts_over(spark, tmp_path, trail, monkeypatch):
-    store, table = EdgeStore(spark, str(tmp_path / "store")), LinkTable(spark, str(tmp_path / "links"))
+def test_the_load_after_a_failed_one_starts_over(spark, tmp_path, monkeypatch):
+    job, table = NightlyJob.at(spark, str(tmp_path)), LinkTable(spark, str(tmp_path / "links"))
+    store, trail = job.store, job.trail
     store.append(edge_frame(spark, [("LVa", "NMa", 1)]))
     load_ingested(table, store, "sor/", trail)
+    deliver(tmp_path / "staging/m_Incr_Cookie_20240302_1.tsv", "other\t0\tUNMATCHED")
+    job.run(day(25))
 
     def lose_the_links(_):
         table.rebuild(edge_frame(spark, []))

@@ -150,16 +150,40 @@ def test_file_counts_follow_the_bytes_taken_and_an_empty_branch_gets_no_folder(s
 
 
 def test_one_delivery_failing_does_not_stop_the_others(spark, tmp_path):
-    for folder, line in (("a", "cut"), ("b", "c1\tXY1\tUNMATCHED"), ("b/inner", "c2\tXY1\tUNMATCHED")):
+    for folder, line in (("a", "cut"), ("b", "c1\tXY1\tUNMATCHED"), ("b/inner", "c2::c1\tXY1\tUNMATCHED")):
         deliver(tmp_path / "inbox" / folder / "m_Incr_Cookie_20240323_1.tsv", line)
+    deliver(tmp_path / "inbox/c/not_compressed.gz")
     job = NightlyJob.at(spark, str(tmp_path), staging="inbox")
-    assert rows(run_reports.delivery_outcomes(job, run_deliveries(job, RUN_DATE))) == [
+    reports = run_deliveries(job, RUN_DATE)
+    assert rows(run_reports.delivery_outcomes(job, reports)) == [
         ("inbox/a", "malformed_row", 1, 1, 1, 1),
         ("inbox/b", "success", 1, 1, 0, 0),
         ("inbox/b/inner", "success", 1, 1, 0, 0),
+        ("inbox/c", "unreadable", 1, 1, 1, 1),
     ]
-    assert rows(job.store.read(), "node_y_id_val") == [("NMc1",), ("NMc2",)]
-    assert visible_files(tmp_path / "inbox") == ["a/m_Incr_Cookie_20240323_1.tsv"]
+    assert reports["inbox/b/inner"].appended == (("inbox/b/inner", day(23), "merge", 2),)
+    assert job.trail.entries(reports["inbox/b"].run_id).count() == 1
+    assert rows(job.store.read(), "node_y_id_val") == [("NMc1",), ("NMc1",), ("NMc2",)]
+    assert visible_files(tmp_path / "inbox") == ["a/m_Incr_Cookie_20240323_1.tsv", "c/not_compressed.gz"]
+
+
+def test_the_receipt_accounts_for_every_object(job, tmp_path):
+    hidden, undated = "staging/_Incr_Cookie_20240310_2.tsv", tmp_path / "staging/.undated"
+    deliver(tmp_path / hidden, "c9\t0\tUNMATCHED")
+    deliver(undated, "c8\tXY1\tUNMATCHED")
+    rejected = run_reports.receipt(job, job.run(RUN_DATE)).drop("object_path")
+    assert rows(rejected) == [("rejected", 0, 0, True)] * 6 + [("waiting", 0, 0, True)]
+    deliver(undated)
+    assert rows(run_reports.receipt(job, job.run(RUN_DATE))) == [
+        ("staging/.undated", "empty", 0, 0, False),
+        (hidden, "ingested", 1, 1, False),
+        ("staging/delivery.done", "empty", 0, 0, False),
+        (COOKIES, "ingested", 3, 1, False),
+        (TODAY, "waiting", 0, 0, True),
+        (PHONES, "ingested", 1, 0, False),
+        ("staging/template.tsv", "empty", 0, 0, False),
+    ]
+    assert ("LV0", "NMc9", day(10), "detach") in rows(job.store.read(), *EDGE_KEY)
 
 
 def test_a_backlog_goes_to_the_runs_that_were_due(spark, tmp_path):

@@ -7,8 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from linkloom.plans.nightly import NightlyJob
 from linkloom.plans.run_reports import rejections
-from linkloom.schema import EDGE_KEY, NODE, STAGED_FILES, STATUS_UPDATES
+from linkloom.schema import EDGE_KEY, LINK, NODE, STAGED_FILES, STATUS_UPDATES
 from linkloom.session import settings
+from linkloom.sources import result_tables
 from linkloom.sources.edge_store import EdgeStore
 from linkloom.sources.tables import metadata_frame
 from linkloom.streaming.audit import AuditState
@@ -49,7 +50,7 @@ def run_with_stops(tmp_path, make_job, *arrivals):
 
 def test_ingest_takes_each_file_once_across_a_stop_and_a_crash(spark, tmp_path):
     def ingest() -> StreamingIngest:
-        return StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"))
+        return StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"), day(25))
 
     deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c1\tXY1\tUNMATCHED")
     deliver(tmp_path / "staging/export.tsv", "c9\tXY9\tUNMATCHED")
@@ -69,7 +70,7 @@ def test_ingest_takes_each_file_once_across_a_stop_and_a_crash(spark, tmp_path):
 
 
 def test_a_malformed_row_stops_the_ingest_until_its_file_is_repaired(spark, tmp_path):
-    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"))
+    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"), day(25))
     deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\tXY1")
     with pytest.raises(StreamingQueryException):
         job.drain()
@@ -81,8 +82,8 @@ def test_a_malformed_row_stops_the_ingest_until_its_file_is_repaired(spark, tmp_
     assert job.nightly.store.read().count() == 2
 
 
-def test_a_second_delivery_under_a_used_name_is_left_for_a_nightly_run(spark, tmp_path):
-    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"))
+def test_a_second_delivery_under_a_used_name_adds_what_is_new(spark, tmp_path):
+    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"), day(25))
     deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED")
     deliver(tmp_path / PHONES)
     job.drain()
@@ -90,11 +91,71 @@ def test_a_second_delivery_under_a_used_name_is_left_for_a_nightly_run(spark, tm
     deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\tXY1\tUNMATCHED")
     deliver(tmp_path / PHONES, "p1\tXY1\tUNMATCHED")
     job.drain()
-    assert len(visible_files(tmp_path / "staging")) == 2
-    job.nightly.run(day(25))
+    assert visible_files(tmp_path / "staging") == []
     assert rows(job.nightly.store.read(), NODE) == [("MBp1",), ("NMc1",), ("NMc2",)]
 
 
+def test_the_stream_reads_files_as_the_nightly_job_does(spark, tmp_path):
+    for bucket in ("streamed", "nightly"):
+        deliver(tmp_path / bucket / COOKIES, "c1\t0\tUNMATCHED", "c2\tXY1\tUNMATCHED", header="")
+        deliver(tmp_path / bucket / "staging/_Incr_Mobile_20240310_2.tsv", "p1\t0\tUNMATCHED")
+    streamed, nightly = (NightlyJob.at(spark, str(tmp_path / bucket)) for bucket in ("streamed", "nightly"))
+    StreamingIngest(streamed, str(tmp_path / "job"), day(25)).drain(max_batch_bytes=1)
+    nightly.run(day(25))
+    expected = [("MBp1", "detach"), ("NMc1", "detach"), ("NMc2", "merge")]
+    assert rows(streamed.store.read(), NODE, "edge_type") == rows(nightly.store.read(), NODE, "edge_type") == expected
+    assert len(set(rows(streamed.trail.opened.read(), "run_id"))) == 2
+
+
+def test_a_file_of_the_run_date_waits_and_is_ingested_whole_the_next_day(spark, tmp_path):
+    nightly = NightlyJob.at(spark, str(tmp_path))
+    deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "still upl")
+    StreamingIngest(nightly, str(tmp_path / "job"), day(10)).drain()
+    assert rows(nightly.trail.entries()) == rows(nightly.store.read()) == []
+    deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\t0\tUNMATCHED")
+    StreamingIngest(nightly, str(tmp_path / "job"), day(11)).drain()
+    assert rows(nightly.store.read(), NODE) == [("NMc1",), ("NMc2",)]
+    assert rows(nightly.trail.entries(), "source_location") == [(COOKIES,)]
+    assert visible_files(tmp_path / "staging") == []
+
+
+def test_a_file_that_grows_after_it_was_read_stays_until_all_of_it_is_ingested(spark, tmp_path, monkeypatch):
+    job = StreamingIngest(NightlyJob.at(spark, str(tmp_path)), str(tmp_path / "job"), day(25))
+    write_branch = EdgeStore.write_branch
+
+    def write_while_the_file_grows(*arguments):
+        write_branch(*arguments)
+        deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED", "c2\t0\tUNMATCHED")
+
+    deliver(tmp_path / COOKIES, "c1\tXY1\tUNMATCHED")
+    with monkeypatch.context() as patch:
+        patch.setattr(EdgeStore, "write_branch", write_while_the_file_grows)
+        job.drain()
+    assert (tmp_path / COOKIES).exists()
+    job.drain()
+    assert rows(job.nightly.store.read(), NODE) == [("NMc1",), ("NMc2",)]
+    assert not (tmp_path / COOKIES).exists()
+
+
+def test_the_folders_that_a_batch_opens_stay_bounded_and_late_rows_still_count(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(result_tables, "MAX_FOLDERS", 2)
+    alerts, live = RelinkAlerts(spark, str(tmp_path / "alerts")), LiveLinks(spark, str(tmp_path / "live"))
+    new = NewLinks(str(tmp_path / "new"), edge_frame(spark, []))
+    tables = [alerts.seen, alerts.alerts, live.table.links, live.table.cutoffs, new.new_links]
+    # Batches come ten days apart. The last brings an opt-out, and repeats a link, that belong with the first.
+    batches = [[(f"XY{n}", f"c{n}", 10 * n + 2)] for n in range(5)] + [[("0", "c0", 1), ("XY0", "c0", 2)]]
+    for number, batch in enumerate(batches):
+        edges = edge_frame(spark, [(f"LV{person}", f"NM{cookie}", dated) for person, cookie, dated in batch])
+        feed = feed_frame(spark, [(COOKIES, cookie, person, "UNMATCHED") for person, cookie, _ in batch])
+        for job, arriving in ((alerts, edges), (live, edges), (new, feed)):
+            job.write_batch(job.prepare(arriving), number)
+        assert max(len(table.commits.in_force()) for table in tables) <= 2
+    assert len(alerts.seen.read_days([day(2), day(3)]).inputFiles()) <= 2
+    assert rows(alerts.alerts.read()) == [("NMc0", day(1), "LVXY0", day(2), 1)]
+    links = [(f"LVXY{n}", f"NMc{n}") for n in range(5)]
+    assert rows(live.table.read(), *LINK) == rows(new.new_links.read(), *LINK) == links
+
+
 def test_new_links_are_emitted_once(spark, tmp_path):
     stored = edge_frame(spark, [("LVXY1", "NMknown", 1), ("LV0", "NMnew", 1)])
     first = [(COOKIES, "known::new", "XY1", "UNMATCHED"), (COOKIES, "gone", "0", "UNMATCHED")]

@@ -5,11 +5,18 @@ from types import SimpleNamespace
 import pytest
 
 from linkloom.schema import INT, TEXT, layout
-from linkloom.sources import filesystem
+from linkloom.sources import filesystem, result_tables
 from linkloom.sources.archive import Archive
 from linkloom.sources.result_tables import AppendTable, Commits, KeyedTable, publish, read_published
 from linkloom.sources.tables import metadata_frame
-from linkloom.sources.workspace import Workspace, materialize, scratch_scope, shared_folder
+from linkloom.sources.workspace import (
+    Workspace,
+    keeping_only_result,
+    materialize,
+    release,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support import rows
 
 PAIRS = layout(key=TEXT, value=INT)
@@ -41,6 +48,40 @@ def test_a_named_append_happens_once(spark, tmp_path):
     assert rows(table.read("batch-1")) == [("a", 1)]
 
 
+def test_many_appends_are_read_from_few_folders_and_still_happen_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(result_tables, "MAX_FOLDERS", 3)
+    table = AppendTable(spark, str(tmp_path / "table"), PAIRS)
+    for number in range(20):
+        table.append(pairs(spark, a=number), f"batch-{number}")
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert rows(table.read("batch-2")) == [("a", 2)]
+    table.commits.retire_superseded(Archive(spark, str(tmp_path / "archive")))
+    table.append(pairs(spark, again=2), "batch-2")
+    assert rows(table.read()) == [("a", number) for number in range(20)]
+
+
+def test_folds_by_two_writers_repeat_nothing_and_lose_no_slow_append(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), PAIRS)
+    with table.commits.create("slow") as slow:
+        pairs(spark, slow=1).write.parquet(slow)
+        table.append(pairs(spark, quick=2), "quick")
+        seen, content = table.commits.in_force(), table.read()
+        for _ in range(2):
+            with table.commits.fold(seen) as folder:
+                content.write.parquet(folder)
+    assert rows(table.read()) == [("quick", 2), ("slow", 1)]
+
+
+def test_small_merges_never_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_pending=2)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "0 AS value"))
+    for changes in ({"1": 1, "2": 1}, {"1": None}, {"2": 2, "3": None}, {"3": 3}):
+        table.merge(pairs(spark, **changes).selectExpr("*", "value IS NULL AS deleted"))
+    assert [commit.name for commit in table.commits.in_force()] == ["snapshot", "fold"]
+    assert len(table.commits.history("snapshot")) == 1
+    assert rows(table.read().filter("key IN ('0', '1', '2', '3')")) == [("0", 0), ("2", 2), ("3", 3)]
+
+
 def test_a_keyed_table_follows_a_dictionary_through_merges_and_rewrites(spark, tmp_path, tmp_path_factory):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_pending=3)
     expected = {}
@@ -68,6 +109,22 @@ def test_a_scope_removes_the_tables_made_in_it_and_no_other(spark):
     assert rows(outer) == [("a", 1)]
 
 
+def test_an_operator_leaves_only_its_result_and_that_can_be_released(spark):
+    steps = []
+
+    @keeping_only_result
+    def doubled(frame):
+        step = materialize(frame)
+        steps.extend(step.inputFiles())
+        return step.union(step)
+
+    result = doubled(pairs(spark, a=1))
+    release(result.select("key"), None)
+    assert steps and rows(result) == [("a", 1)] * 2
+    release(result)
+    assert not any(filesystem.exists(spark, file) for file in [*steps, *result.inputFiles()])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(conf: dict[str, str]) -> SimpleNamespace:
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
