@@ -1,18 +1,19 @@
 """From MinHash band keys to groups of similar passages, without listing the pairs of a bucket.
 
 1. Passages that share no key with another drop out before any text is moved. Equal ones become one *item*.
-2. Each bucket elects a *leader*, and its other items, the *followers*, are compared with that leader. This
-   settles a group of near copies with one comparison per copy.
-3. Followers of one leader that are still in different components are compared with each other, in tiles of
-   bounded size. So every colliding pair ends up compared or already connected, and no link is lost.
+2. Each bucket elects a *leader*, and the buckets of one leader form a *circle*, so that texts which collide on
+   many bands meet once. Circles are compared in tiles of bounded size, each giving a forest of its links.
+3. A circle of many tiles is thinned out first. Comparing everyone with the leader settles a group of near copies
+   at one comparison per copy, and counting shingles rules out the texts that only share boilerplate.
 
+So every colliding pair ends up compared, already connected or proven too far apart, and no link is lost.
 All comparisons are on the full sets of shingles, each shingle being a 64-bit hash.
 """
 
 import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -29,12 +30,14 @@ from linkloom.llm.kernels.parcels import PARCELS, pack, unpack
 from linkloom.llm.kernels.words import shingle_sets
 from linkloom.llm.shuffles import salted_join, smallest_reachable
 from linkloom.operators.skew import lookup
-from linkloom.sources.workspace import keeping_only_result, materialize
+from linkloom.sources.workspace import materialize
 
 PASSAGES = "doc_id long, start int, end int, keys array<long>"
 KEYS_PER_BUCKET = 500_000
 SLICE_BYTES = 2 << 20
 SLICE_ITEMS = 1024
+# A text goes to one tile for each slice of its circle. Beyond this many, thinning the circle out costs less.
+MAX_SLICES = 6
 
 _POSTING = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4"), ("repeated", "?")])
 
@@ -51,7 +54,6 @@ class Similarity(NamedTuple):
         return shared * least.denominator >= union * least.numerator
 
 
-@keeping_only_result
 def group_passages(
     texts: DataFrame, passages: DataFrame, expected_keys: int, similarity: Similarity, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -74,13 +76,15 @@ def group_passages(
     numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "load": F.ceil(share * SLICE_ITEMS)})
     items = materialize(numbered, "zstd")
 
-    followers = materialize(_followers(items))
-    links = materialize(_verified_links(_with_leaders(followers), items, similarity))
-    labels = smallest_reachable(links)
-    undecided = materialize(_undecided(_labelled(followers, labels)))
-    if not undecided.isEmpty():
-        more = _verified_links(_without_strangers(undecided, items, similarity), items, similarity)
-        labels = smallest_reachable(labels.union(more))
+    members = materialize(_circle_members(items)).withColumn("loose", F.lit(True))
+    circles, links = materialize(_circles(members)), []
+    crowded = circles.filter(F.col("loose_slices") > MAX_SLICES)
+    if not crowded.isEmpty():
+        crowd = salted_join(members, crowded, "leader", "size").select(*members.columns)
+        settled, undecided = _thin_out(materialize(crowd), items, similarity)
+        links = [settled, _verified_links(undecided, _circles(undecided), items, similarity)]
+    usual = _verified_links(members, circles.filter(F.col("loose_slices") <= MAX_SLICES), items, similarity)
+    labels = smallest_reachable(reduce(DataFrame.union, links, usual))
 
     linked = items.select("digest", "first_doc", F.col("item").alias("vertex")).join(labels, "vertex")
     firsts = linked.groupBy("component").agg(F.min("first_doc").alias("earliest"), F.count("*").alias("size"))
@@ -135,66 +139,48 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield passages.add_column(0, "doc_id", slab["doc_id"].take(rows)).append_column("text", cuts)
 
 
-def _followers(items: DataFrame) -> DataFrame:
+def _circle_members(items: DataFrame) -> DataFrame:
     """Each item with the leaders of its buckets. The item with most collisions leads, being likely the most central."""
-    candidate = F.struct(F.size("keys").alias("collisions"), "digest", "item", "load")
-    entries = items.select("item", "load", candidate.alias("candidate"), F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.max("candidate").alias("best"), F.count("*").alias("size"))
-    leaders = buckets.filter(F.col("size") > 1).select(
-        "key", "size", F.col("best.item").alias("leader"), F.col("best.load").alias("leader_load")
+    candidate = F.struct(F.size("keys").alias("collisions"), "item").alias("candidate")
+    entries = items.select("item", "load", candidate, F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.max("candidate")["item"].alias("leader"), F.count("*").alias("size"))
+    led = salted_join(entries.drop("candidate"), buckets.filter(F.col("size") > 1), "key", "size")
+    return led.select("leader", "item", "load").distinct()
+
+
+def _circles(members: DataFrame) -> DataFrame:
+    """Each circle's size and slices. Members that aren't ``loose`` need no comparison among themselves."""
+    loose, load = F.col("loose"), F.col("load")
+    return members.groupBy("leader").agg(
+        F.ceil(F.sum(F.when(loose, load).otherwise(0)) / SLICE_ITEMS).alias("loose_slices"),
+        F.ceil(F.sum(F.when(loose, 0).otherwise(load)) / SLICE_ITEMS).alias("other_slices"),
+        F.count("*").alias("size"),
     )
-    led = salted_join(entries.drop("candidate"), materialize(leaders), "key", "size")
-    return led.filter(F.col("item") != F.col("leader")).select("leader", "leader_load", "item", "load").distinct()
-
-
-def _with_leaders(followers: DataFrame) -> DataFrame:
-    """The members of each leader's circle, of which only the leader is loose."""
-    leaders = followers.select("leader", F.col("leader").alias("item"), "leader_load", F.lit(True)).distinct()
-    return followers.select("leader", "item", "load", F.lit(False).alias("loose")).union(leaders)
 
 
-def _labelled(followers: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = followers.join(labels.withColumnRenamed("vertex", "item"), "item", "left")
-    return joined.select("leader", "item", "load", F.coalesce("component", "item").alias("component"))
-
-
-def _undecided(followers: DataFrame) -> DataFrame:
-    """The followers of leaders who have some in several components. Those outside the largest are ``loose``."""
-    totals = [F.sum(name).alias(name) for name in ("load", "size")]
-    circles = (
-        followers.withColumn("size", F.lit(1))
-        .groupBy("leader", "component")
-        .agg(*totals)
-        .groupBy("leader")
-        .agg(F.max(F.struct("load", "component")).alias("main"), *totals)
-        .select("leader", "size", "main", (F.col("load") - F.col("main.load")).alias("loose_load"))
-        .filter(F.col("loose_load") > 0)
-    )
-    return salted_join(followers, circles, "leader", "size").select(
-        *followers.columns,
-        (F.col("component") != F.col("main.component")).alias("loose"),
-        (F.col("loose_load") > SLICE_ITEMS).alias("crowded"),
-    )
+def _thin_out(members: DataFrame, items: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The links to the leaders, and the members still in question; those outside a circle's main group are loose."""
+    led = members.withColumn("loose", F.col("item") == F.col("leader"))
+    labels = smallest_reachable(_verified_links(led, _circles(led), items, similarity))
+    labelled = members.join(labels.withColumnRenamed("vertex", "item"), "item", "left")
+    labelled = labelled.select("leader", "item", "load", F.coalesce("component", "item").alias("component"))
+    hopeful = materialize(_without_strangers(labelled, items, similarity))
+    groups = hopeful.groupBy("leader", "component").count().groupBy("leader")
+    mains = groups.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("size"))
+    loose = (F.col("component") != F.col("main.component")).alias("loose")
+    return labels, materialize(salted_join(hopeful, mains, "leader", "size").select("leader", "item", "load", loose))
 
 
 def _without_strangers(members: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop from crowded circles the items that provably link with no other component.
-
-    Boilerplate makes unrelated texts collide by the million. Such a text shares too few of its shingles with
-    all other components together, which counting shingles shows without comparing any pair.
-    """
-    crowded = members.filter("crowded")
-    if crowded.isEmpty():
-        return members
-    texts = items.select("item", "text").join(crowded.select("item", "component").distinct(), "item")
+    """Drop the items that share too few shingles with all other components together to link with any of them."""
+    texts = items.select("item", "text").join(members.select("item", "component").distinct(), "item")
     layout = "item long, component long, shingles array<long>"
     sets = materialize(texts.mapInArrow(partial(_list_shingles, size=similarity.shingle_words), layout))
     shingles = sets.select("item", "component", F.size("shingles").alias("own"), F.explode("shingles").alias("shingle"))
     spread = (F.min("component") != F.max("component")).alias("spread")
     shared = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("holders"), spread).filter("spread"))
     tallies = salted_join(shingles.drop("component"), shared, "shingle", "holders").groupBy("item", "own").count()
-    hopeful = tallies.filter(similarity.reached(F.col("count"), F.col("own").cast("long")))
-    return materialize(members.filter(~F.col("crowded")).unionByName(crowded.join(hopeful, "item", "semi")))
+    return members.join(tallies.filter(similarity.reached(F.col("count"), F.col("own").cast("long"))), "item", "semi")
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -203,26 +189,19 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         yield slab.select(["item", "component"]).append_column("shingles", list_array(shingles.view("<i8"), offsets))
 
 
-def _verified_links(members: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the ``loose`` members of each circle with all of its members; return a forest of the links.
+def _verified_links(members: DataFrame, circles: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare the ``loose`` members of these circles with all of their members; return a forest of the links.
 
     Members are dealt into slices, the loose ones first. A tile is a loose slice with any slice.
     """
     loose = F.col("loose")
-    circles = members.groupBy("leader").agg(
-        F.ceil(F.sum(F.when(loose, F.col("load"))) / SLICE_ITEMS).alias("loose_slices"),
-        F.ceil(F.sum(F.when(loose, 0).otherwise(F.col("load"))) / SLICE_ITEMS).alias("other_slices"),
-        F.count_if(loose).alias("loose_items"),
-        F.count("*").alias("size"),
-    )
     loose_slices, other_slices, dealt = F.col("loose_slices"), F.col("other_slices"), F.xxhash64("item")
     own_slice = F.when(loose, F.pmod(dealt, loose_slices)).otherwise(loose_slices + F.pmod(dealt, other_slices))
     partner_slices = F.sequence(F.lit(0), loose_slices + F.when(loose, other_slices).otherwise(0) - 1)
     own, partner = F.col("own"), F.col("partner")
     seats = (
-        salted_join(members, circles.filter(F.col("loose_items") > 0), "leader", "size")
-        .select("item", "leader", "loose_items", own_slice.alias("own"), F.explode(partner_slices).alias("partner"))
-        .filter((own != partner) | (F.col("loose_items") > 1))
+        salted_join(members, circles.filter(loose_slices > 0), "leader", "size")
+        .select("item", "leader", own_slice.alias("own"), F.explode(partner_slices).alias("partner"))
         .select("item", "leader", F.least(own, partner).alias("row"), F.greatest(own, partner).alias("column"), "own")
     )
     tile = ["leader", "row", "column"]
