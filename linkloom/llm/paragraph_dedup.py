@@ -51,7 +51,9 @@ def repeated_paragraphs(
     corpus, rule = measure(docs), Similarity(similarity, shingle_words)
     bands, texts = Bands.tuned(similarity, hashes, miss_rate), as_bytes(corpus.rows)
     sign = partial(_sign, bands=bands, shingle_words=shingle_words, min_words=min_words, passage_words=passage_words)
-    groups = group_passages(texts, texts.mapInArrow(sign, PASSAGES), corpus.parts(BYTES_PER_KEY), rule)
+    # Sorting makes a retried task send the same keys to the same places, whatever produced the documents.
+    passages = texts.sortWithinPartitions("doc_id").mapInArrow(sign, PASSAGES)
+    groups = group_passages(texts, passages, corpus.parts(BYTES_PER_KEY), rule)
     return merge_spans(groups.filter(F.col("first_doc") < F.col("doc_id")))
 
 
