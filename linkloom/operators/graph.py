@@ -151,6 +151,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, size: BlockSize = BLOCK_SI
             # A neighbour that was reached before lies on one of the last two frontiers.
             frontier = materialize(offers.join(_union(levels[-2:]), "vertex", "anti"))
             if frontier.isEmpty():
+                release(giant)
                 return _union(found)
             distance += 1
             levels.append(frontier)

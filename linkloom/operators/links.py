@@ -63,12 +63,20 @@ def link_periods(edges: DataFrame) -> DataFrame:
     A merge is ended by its node's first detach on or after it, and merges with the same end form one
     period. A period without an end is current. One that starts and ends on the same day is kept.
     """
-    cuts = detaches(edges).groupBy(NODE).agg(F.collect_set(EDGE_DATE).alias("cuts"))
+    return cut_into_periods(lookup(link_days(edges), detach_days(edges), NODE))
+
+
+def detach_days(edges: DataFrame) -> DataFrame:
+    """One row per detached node, with the distinct days of its detaches as ``cuts``."""
+    return detaches(edges).groupBy(NODE).agg(F.collect_set(EDGE_DATE).alias("cuts"))
+
+
+def cut_into_periods(merged: DataFrame) -> DataFrame:
+    """The :func:`link_periods` of links that come with their merge ``days`` and their node's ``cuts``."""
     ends = F.transform("days", lambda day: F.array_min(F.filter("cuts", lambda cut: cut >= day)))
     period = F.filter("days", lambda _, index: F.get("ends", index).eqNullSafe(F.col("valid_to")))
     return (
-        lookup(link_days(edges), cuts, NODE)
-        .select(*LINK, "days", ends.alias("ends"))
+        merged.select(*LINK, "days", ends.alias("ends"))
         .withColumn("valid_to", F.explode(F.array_distinct("ends")))
         .select(
             *LINK,

@@ -10,7 +10,14 @@ from linkloom.functions.columns import ascii_lower, first_label, newest_first
 from linkloom.operators.edges import dated_rows, detaches, device_links, merges
 from linkloom.operators.graph import nearest_seeds
 from linkloom.operators.individuals import private_links
-from linkloom.operators.links import last_detaches, link_periods, live_links, outlives_detach
+from linkloom.operators.links import (
+    cut_into_periods,
+    detach_days,
+    last_detaches,
+    link_days,
+    live_links,
+    outlives_detach,
+)
 from linkloom.operators.skew import lookup
 from linkloom.schema import (
     DETACH,
@@ -76,19 +83,9 @@ def retained_edges(edges: DataFrame, keep_from: date) -> DataFrame:
 
 def attribute_optouts(edges: DataFrame) -> DataFrame:
     """For each node and detach day: the links it cut, the last individual among them, and the next merge."""
-    concerned = materialize(lookup(edges.select(*EDGE_KEY).distinct(), opted_out_nodes(edges), NODE, "semi"))
-    last_link = F.min(F.struct(newest_first(F.col("last_seen")), INDIVIDUAL))
-    endings = (
-        link_periods(concerned)
-        .groupBy(NODE, F.col("valid_to").alias("optout_date"))
-        .agg(
-            F.count("*").alias("links_cut"),
-            last_link[INDIVIDUAL].alias("last_individual"),
-            F.max("last_seen").alias("last_linked_on"),
-            F.min("valid_from").alias("first_linked_on"),
-        )
-    )
-    optouts = detaches(concerned).select(NODE, F.col(EDGE_DATE).alias("optout_date")).distinct()
+    cuts = materialize(detach_days(edges))
+    optouts = cuts.select(NODE, F.explode("cuts").alias("valid_to"))
+    last_link = F.when(F.col(INDIVIDUAL).isNotNull(), F.struct(newest_first(F.col("last_seen")), INDIVIDUAL))
     # Current links have no end; they sort as the latest and so count as relinks of every opt-out.
     later = (
         Window.partitionBy(NODE)
@@ -96,10 +93,17 @@ def attribute_optouts(edges: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        optouts.join(endings, [NODE, "optout_date"], "full")
+        cut_into_periods(lookup(link_days(edges), cuts, NODE, "inner"))
+        .unionByName(optouts, allowMissingColumns=True)
+        .groupBy(NODE, F.col("valid_to").alias("optout_date"))
+        .agg(
+            F.count(INDIVIDUAL).alias("links_cut"),
+            F.min(last_link)[INDIVIDUAL].alias("last_individual"),
+            F.max("last_seen").alias("last_linked_on"),
+            F.min("valid_from").alias("first_linked_on"),
+        )
         .withColumn("relinked_on", F.min("first_linked_on").over(later))
         .filter(F.col("optout_date").isNotNull())
-        .fillna(0, "links_cut")
         .drop("first_linked_on")
     )
 

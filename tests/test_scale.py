@@ -1,18 +1,24 @@
 """The properties of plans that let jobs grow: few shuffles, pruned scans, and hot keys spread over tasks."""
 
+import re
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
+from linkloom.operators import graph
 from linkloom.operators.skew import lookup, salted_lookup
 from linkloom.operators.snapshots import snapshot_rows
-from linkloom.queries import derivation, links
+from linkloom.plans.catch_up import run_deliveries
+from linkloom.plans.nightly import NightlyJob
+from linkloom.queries import derivation, feed, links, optouts
 from linkloom.schema import EDGES
 from linkloom.session import settings
-from linkloom.sources import feed_files
+from linkloom.sources import feed_files, filesystem
 from linkloom.sources.edge_store import EdgeStore, Partition, within
 from linkloom.sources.staging import StagingArea
 from linkloom.sources.tables import read_table
+from linkloom.sources.workspace import shared_folder
 from tests.support import day, deliver, edge_frame, rows
 
 # Under these settings a few megabytes are planned the way terabytes are.
@@ -35,6 +41,49 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Every frame that is stored as Parquet during the test."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
+@pytest.mark.parametrize(
+    ("query", "scans", "shuffles"),
+    [(feed.feed_novelty, 1, 11), (links.stale_links, 2, 6), (optouts.optout_attribution, 2, 6)],
+)
+def test_the_history_is_reduced_once(spark, usual_dir, plan_of, written, query, scans, shuffles):
+    with settings(spark, AS_IF_LARGE):
+        plans = "".join(map(plan_of, [query(spark, usual_dir), *written]))
+    assert (plans.count("stored_edges.parquet"), len(re.findall(r"\bExchange", plans))) == (scans, shuffles)
+
+
+def test_any_number_of_deliveries_is_read_twice(spark, tmp_path, monkeypatch):
+    loads, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda reader, paths: loads.append(len(paths)) or load(reader, paths))
+    for number in range(9):
+        deliver(tmp_path / f"staging/{number}/m_Incr_Cookie_20240301_1.tsv", "c\tXY1\t" if number % 3 else "cut")
+    run_deliveries(NightlyJob.at(spark, str(tmp_path)), day(25))
+    assert loads == [9, 6]
+
+
+def test_a_search_of_a_giant_stores_frontiers_and_leaves_no_edges_behind(spark, written):
+    chain = spark.range(10).selectExpr("string(id) AS src", "string(id + 1) AS dst")
+    before = set(filesystem.names_in(spark, shared_folder(spark)))
+    reached = graph.nearest_seeds(chain, spark.sql("SELECT '0' AS vertex, 'a' AS origin"), graph.BlockSize(2, 2))
+    assert rows(reached, "distance") == [(hops,) for hops in range(11)]
+    # Eleven steps come in two series, and each series stores its giant once.
+    assert [frame.columns for frame in written].count(["src", "dst"]) == 2
+    left = set(filesystem.names_in(spark, shared_folder(spark))) - before
+    assert not any("src" in spark.read.parquet(f"{shared_folder(spark)}/{name}").columns for name in left)
+
+
 def test_edges_are_derived_in_one_scan_and_one_shuffle_without_python(spark, usual_dir, plan_of):
     plan = plan_of(derivation.link_distinct(spark, usual_dir))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("HashAggregate")) == (1, 1, 2)
