@@ -20,6 +20,10 @@ class Corpus(NamedTuple):
         """How many parts of about this size the texts make; one at least."""
         return max(1, math.ceil(self.text_bytes / part_bytes))
 
+    def tasks(self, task_bytes: int) -> int:
+        """As many tasks as there are parts of this size, but no fewer than the cluster has cores."""
+        return max(self.parts(task_bytes), self.rows.sparkSession.sparkContext.defaultParallelism)
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with the columns it has."""

@@ -14,7 +14,7 @@ from linkloom.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, ra
 _WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
 # A slab of this size has few distinct pre-tokens beside its length.
-TOKEN_SLAB_BYTES = 2 << 20
+TOKEN_SLAB_BYTES = 4 << 20
 
 _PRETOKENS_PER_CALL = 256
 
@@ -30,16 +30,21 @@ def load_tokenizer(definition: str) -> Tokenizer:
 
 
 def _breaks(data: np.ndarray) -> np.ndarray:
-    """For every position up to the end, whether a space or line feed follows a character that is surely not blank."""
-    breaks = np.zeros(len(data) + 1, bool)
-    breaks[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    """For every position up to the end, whether a pre-token starts there.
+
+    One does at a space or line feed after a character that is surely not blank, and at a full stop or comma
+    after an ASCII letter.
+    """
+    before, after, breaks = data[:-1], data[1:], np.zeros(len(data) + 1, bool)
+    breaks[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > ord(" "))
     after_wide = np.flatnonzero(breaks[1:] & (data >= 0x80)) + 1
     breaks[after_wide] = ~_WIDE_SPACE_MARKS[data[after_wide - 2]]
+    breaks[1:-1] |= ((after == ord(".")) | (after == ord(","))) & ((before | 0x20) - ord("a") < 26)
     return breaks
 
 
 def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pre-tokens of all texts, each a word with the white space before it, and the offsets of each text's."""
+    """The pre-tokens of all texts, mostly words with the white space before them, and the offsets of each text's."""
     data, offsets = flat_bytes(texts)
     breaks = _breaks(data)
     breaks[offsets] = True
@@ -50,7 +55,7 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class Encoder:
     """Gives the ids of a byte-level tokenizer, asking it only about the pre-tokens that are new to this task."""
 
-    def __init__(self, definition: str, remembered: int = 600_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         self._tokenizer, self._remembered = load_tokenizer(definition), remembered
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -64,11 +69,13 @@ class Encoder:
         """The ids of all texts, each followed by ``end_id``, and the offsets of each text's."""
         pretokens, bounds = split_pretokens(texts)
         coded = pretokens.dictionary_encode()
-        entries = self._entries(coded.dictionary)[coded.indices.to_numpy()]
+        entries = self._entries(coded.dictionary)
         starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
+        lengths, uses = self._offsets[entries + 1] - starts, coded.indices.to_numpy()
+        # The ids of this slab's pre-tokens are few enough to be read from the cache, unlike those of the memory.
+        own_ids, starts, lengths = self._ids[ranges(starts, lengths)], offsets_of(lengths)[uses], lengths[uses]
         offsets = offsets_of(lengths)[bounds]
-        return np.insert(self._ids[ranges(starts, lengths)], offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return np.insert(own_ids[ranges(starts, lengths)], offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """The place of each pre-token in the memory, which learns those that it lacks."""
@@ -82,7 +89,7 @@ class Encoder:
         new = np.flatnonzero(entries[:-1] < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         self._learn(distinct.take(new))
-        return entries
+        return entries[:-1]
 
     def _learn(self, pretokens: pa.Array) -> None:
         """Encode pre-tokens in long strings wherever they break apart again, and divide the ids by their bytes."""

@@ -10,10 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import one_row_per_id
+from linkloom.llm.corpus import measure
 from linkloom.llm.kernels.arrays import binary_array, offsets_of, owners
 from linkloom.llm.shuffles import running_total
-from linkloom.llm.tokenizer import as_unicode, encoded_slabs, share_tokenizer
+from linkloom.llm.tokenizer import ENCODER_TASK_BYTES, as_unicode, encoded_slabs, share_tokenizer
 from linkloom.sources.workspace import materialize
 
 
@@ -45,10 +45,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path, byte_level=True)
+    corpus, definition = measure(docs), share_tokenizer(docs.sparkSession, tokenizer_path, byte_level=True)
     cut = partial(_decompose, definition=definition, end_id=end_id, max_length=max_length)
     layout = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return Packing(materialize(as_unicode(one_row_per_id(docs)).mapInArrow(cut, layout), "zstd"))
+    texts = as_unicode(corpus.rows).coalesce(corpus.tasks(ENCODER_TASK_BYTES))
+    return Packing(materialize(texts.mapInArrow(cut, layout), "zstd"))
 
 
 def _decompose(

@@ -31,13 +31,11 @@ from linkloom.llm.corpus import measure
 from linkloom.llm.kernels.arrays import binary_array, flat_bytes, offsets_of, run_heads, slabs
 from linkloom.llm.kernels.varbyte import decode, encode
 from linkloom.llm.shuffles import running_total
-from linkloom.llm.tokenizer import as_unicode, encoded_slabs, share_tokenizer
+from linkloom.llm.tokenizer import ENCODER_TASK_BYTES, as_unicode, encoded_slabs, share_tokenizer
 from linkloom.sources import filesystem
 from linkloom.sources.workspace import materialize, scratch_scope
 
 MAGIC = b"TOKS0001"
-# A task tokenizes this much text, so that it meets most of its words again.
-TASK_BYTES = 48 << 20
 FILES_PER_TASK = 8
 
 _HEADER = "<8sQQI"
@@ -59,7 +57,7 @@ def write_token_files(
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
     corpus, definition = measure(docs), share_tokenizer(spark, tokenizer_path, byte_level=True)
-    tasks = max(corpus.parts(TASK_BYTES), spark.sparkContext.defaultParallelism)
+    tasks = corpus.tasks(ENCODER_TASK_BYTES)
     ordered = as_unicode(corpus.rows).repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     tokenize = partial(_tokenize, definition=definition, end_id=end_id, file_tokens=file_tokens)
     encoded = materialize(ordered.mapInArrow(tokenize, "doc_id long, run long, ids binary"), "zstd")

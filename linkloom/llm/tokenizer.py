@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from linkloom.llm.kernels.arrays import slabs
 from linkloom.llm.kernels.pretokens import TOKEN_SLAB_BYTES, Encoder, load_tokenizer, split_pretokens
 
+# A task encodes about this much text, so that it meets most of its words again.
+ENCODER_TASK_BYTES = 96 << 20
+
 _PROBE = "It's  2024,\n\nand   Zoë's café\t(no. 7) sells   東京 maps!  "
 
 
@@ -31,11 +34,13 @@ def share_tokenizer(spark: SparkSession, path: str, byte_level: bool = False) ->
     A tokenizer is refused if it merges across pre-tokens or, with ``byte_level``, if its tokens don't spell the text.
     """
     definition = Path(path).read_text(encoding="utf-8")
-    encode = partial(load_tokenizer(definition).encode, add_special_tokens=False)
-    parts, whole = split_pretokens(pa.array([_PROBE]))[0].to_pylist(), encode(_PROBE)
-    if list(chain(*(encode(part).ids for part in parts))) != whole.ids:
+    tokenizer = load_tokenizer(definition)
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    probe = " ".join([*(added.content for added in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+    parts = split_pretokens(pa.array([probe]))[0].to_pylist()
+    if list(chain(*(encode(part).ids for part in parts))) != encode(probe).ids:
         raise ValueError(f"{path} can't be applied one pre-token at a time")
-    if byte_level and len("".join(whole.tokens)) != len(_PROBE.encode()):
+    if byte_level and len("".join(encode(_PROBE).tokens)) != len(_PROBE.encode()):
         raise ValueError(f"{path} is not a byte-level tokenizer")
     return spark.sparkContext.broadcast(definition)
 

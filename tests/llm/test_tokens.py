@@ -25,7 +25,7 @@ from linkloom.llm.tokenizer import tokenizer_file
 from tests.llm.support import awkward, prose, stored_texts
 from tests.support import rows
 
-TRICKY = [*" \n\t\r\0\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301aeΣİ東🙂1.'", "  ", "'s", "the", "<|endoftext|>"]
+TRICKY = [*" \n\t\r\0\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301aeΣİ東🙂1.,'", "  ", "'s", "the", "<|endoftext|>"]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=14).map("".join)
 TEXTS = {7: "Hello  world,\n\nit's 2024 ", -2: "".join(TRICKY), 3: None, 4: "", 8: " "}
 TEXTS |= {5: prose(1, 30_000), 9: "=" * 5000}
