@@ -8,13 +8,13 @@ from linkloom.llm.language_id import fit_language_model, keep_languages
 from linkloom.llm.near_dedup import drop_near_duplicates
 from linkloom.llm.queries import held_out, sequence_index
 from linkloom.llm.suffix_dedup import remove_repeated_substrings
-from linkloom.sources.workspace import materialize, release
+from linkloom.sources.workspace import keeping_only_result, release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that are null, have no letter or are in none of them.
 
-    A document without a ``lang`` is judged like any other. If there is no labelled text to learn from, all go.
+    A document without a ``lang`` is judged like any other. With no label to learn from, all texts with letters stay.
     """
     return keep_languages(docs, fit_language_model(docs.filter(~held_out())))
 
@@ -56,6 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, keeping_only_result(stage)(spark, docs, sf_dir)
         release(previous)
     return docs

@@ -39,8 +39,8 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     only trades the number of fingerprints against the number of false hits.
 
     Null and empty texts have no words, on either side. Items may repeat or share an id; one without an id hits
-    words but isn't listed. Document ids, long texts, other columns and empty tables follow the rules of the
-    package.
+    words but isn't listed. Long texts are read whole, documents that share an id count once, those without one are
+    left out, other columns are ignored, and an empty table gives an empty result.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     winnow = partial(_winnow_items, window_words=window_words, gram_words=gram_words)

@@ -104,8 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``lang_pred``, and its ``score`` from 0 to 1, pooled over every byte of the text.
 
     Only the text is looked at. One that is null, empty or without a letter is ``und`` with score 0, as is every
-    text if the model knows no language. Ids, long texts, other columns and empty tables follow the rules of
-    the package.
+    text if the model knows no language. Long texts are read whole, rows that share an id count once, rows without
+    one are left out, other columns are ignored, and an empty table gives an empty result.
     """
     predicted = one_row_per_id(docs).select(F.col("doc_id").cast("long"), model.predict(F.col("text")).alias("guess"))
     return predicted.select("doc_id", "guess.*")
@@ -116,8 +116,11 @@ def keep_languages(
 ) -> DataFrame:
     """The documents, with all their columns, that are in one of the ``languages`` with ``min_score`` or more.
 
-    By default these are all that the model knows, so only undetermined and doubtful texts go.
+    By default these are all that the model knows, so only undetermined and doubtful texts go. If it knows none,
+    it has nothing against any text that has a letter.
     """
+    if languages is None and not model.languages:
+        return one_row_per_id(docs).filter(_has_letter(F.col("text")))
     name = unused_name(docs, "guess")
     wanted = F.col(name)["lang_pred"].isin(model.languages if languages is None else languages)
     predicted = one_row_per_id(docs).withColumn(name, model.predict(F.col("text")))

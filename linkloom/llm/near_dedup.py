@@ -31,8 +31,9 @@ def near_duplicate_groups(
     shingles have a Jaccard ``similarity`` or more; a tie links. No link is false, and the bands are tuned so
     that a pair just at the threshold is overlooked with a chance of ``miss_rate``, closer pairs far more rarely.
 
-    A text with fewer than ``shingle_words`` words is one shingle. A null, empty or blank text has none, links
-    with nothing and is kept. Ids, long texts, other columns and empty tables follow the rules of the package.
+    A text with fewer than ``shingle_words`` words is one shingle. A null, empty or blank text has none, links with
+    nothing and is kept. Long texts are read whole, rows that share an id count once, rows without one are left out,
+    other columns are ignored, and an empty table gives an empty result.
     """
     texts, bands = as_bytes(one_row_per_id(docs)), Bands.tuned(similarity, hashes, miss_rate)
     layout = "doc_id long, end int, n_shingles long, keys array<long>"

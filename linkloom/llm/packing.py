@@ -40,8 +40,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_length
     """Encode every text with a byte-level tokenizer, append ``end_id``, and cut the ids into pieces.
 
     A document gives as many pieces of ``max_length`` as fit, then one for each binary digit of the rest, longest
-    first. So every id lies in exactly one piece. A null or empty text is one piece, the end id. Ids, long texts,
-    other columns and empty tables follow the rules of the package.
+    first. So every id lies in exactly one piece. A null or empty text is one piece, the end id. Long texts are read
+    whole, rows that share an id count once, rows without one are left out, other columns are ignored, and an empty
+    table gives an empty result.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")

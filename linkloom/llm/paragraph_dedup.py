@@ -43,8 +43,9 @@ def repeated_paragraphs(
     A verbatim passage of ``passage_words`` always holds a floating paragraph, so it stays whole in one document
     at most. Two lines just at the threshold are overlooked with a chance of ``miss_rate``.
 
-    Words are split at ASCII white space, with A-Z in lower case. A null, empty or short text has no paragraph.
-    Ids, long texts, other columns and empty tables follow the rules of the package.
+    Words are split at ASCII white space, with A-Z in lower case. A null, empty or short text has no paragraph. Long
+    texts are read whole, rows that share an id count once, rows without one are left out, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if not 0 < min_words <= passage_words:
         raise ValueError("min_words must lie between 1 and passage_words")

@@ -34,7 +34,8 @@ def assign_shards(
     counts are at most one apart; with ``bytes`` none is further from the mean than the size of the largest document.
 
     A size is the UTF-8 bytes of the text plus 1, so 1 for a null or empty text. With fewer documents than shards,
-    some shards stay empty. Ids, other columns and empty tables follow the rules of the package.
+    some shards stay empty. Long texts are read whole, rows that share an id count once, rows without one are left
+    out, other columns are ignored, and an empty table gives an empty result.
     """
     if balance not in ("bytes", "rows") or not 0 < shards <= MAX_SHARDS:
         raise ValueError(f"balance 1 to {MAX_SHARDS} shards by bytes or by rows")

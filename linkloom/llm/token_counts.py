@@ -30,8 +30,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pretokens: int = 2
     which would be hot keys, are joined where the documents are, and all others by a shuffle. ``common_pretokens``
     bounds the number of the former, and doesn't change the result.
 
-    A null or empty text has no bytes and no tokens, and the strings of special tokens count as those tokens. Ids,
-    long texts, other columns and empty tables follow the rules of the package.
+    A null or empty text has no bytes and no tokens, and the strings of special tokens count as those tokens. Long
+    texts are read whole, rows that share an id count once, rows without one are left out, other columns are
+    ignored, and an empty table gives an empty result.
     """
     spark, texts = docs.sparkSession, as_unicode(one_row_per_id(docs))
     count_pieces = partial(_count_pieces, definition=share_tokenizer(spark, tokenizer_path))

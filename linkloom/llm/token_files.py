@@ -49,8 +49,8 @@ def write_token_files(
     """Encode every text with a byte-level tokenizer, append ``end_id``, and write the files into a new ``folder``.
 
     A file holds whole documents and up to about ``file_tokens`` tokens. A null or empty text is the end id alone.
-    Equally frequent ids are ranked by their value. Ids, long texts, other columns and empty tables follow the
-    rules of the package.
+    Equally frequent ids are ranked by their value. Long texts are read whole, rows that share an id count once,
+    rows without one are left out, other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)

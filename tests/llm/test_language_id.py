@@ -63,6 +63,7 @@ def test_without_labelled_text_everything_is_undetermined(spark, no_docs):
     ignorant = fit_language_model(no_docs)
     assert rows(identify_languages(no_docs, ignorant)) == []
     assert rows(identify_languages(frame(spark, [(1, "word")]), ignorant)) == [(1, "und", 0)]
+    assert rows(keep_languages(frame(spark, [(1, "word"), (2, "42"), (3, None)]), ignorant)) == [(1, "word")]
 
 
 def test_held_out_documents_are_recognised_though_their_labels_are_hidden(spark, usual_dir, tmp_path):
