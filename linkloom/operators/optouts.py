@@ -18,7 +18,7 @@ from linkloom.operators.links import (
     live_links,
     outlives_detach,
 )
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, salted_lookup
 from linkloom.schema import (
     DETACH,
     EDGE_DATE,
@@ -57,8 +57,8 @@ def suppression_list(edges: DataFrame, feed_rows: DataFrame) -> DataFrame:
 
 
 def mark_erased(merge_rows: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Flag as ``erased`` each merge row that is dated on or before its node's ``last_detach`` in ``cutoffs``."""
-    marked = lookup(merge_rows, cutoffs, NODE)
+    """Flag as ``erased`` each stored merge row dated on or before its node's ``last_detach`` in ``cutoffs``."""
+    marked = salted_lookup(merge_rows, cutoffs, NODE)
     return marked.select(*merge_rows.columns, (~outlives_detach(F.col(EDGE_DATE))).alias("erased"))
 
 
@@ -139,7 +139,7 @@ def misspelled_markers(edges: DataFrame) -> DataFrame:
     """
     misspelled = ids.is_misspelled_optout(F.col(INDIVIDUAL))
     meant = materialize(merges(edges).filter(misspelled).groupBy(NODE).agg(F.max(EDGE_DATE).alias("optout_date")))
-    links = live_links(lookup(edges.select(*EDGE_KEY), meant, NODE, "semi")).filter(~misspelled)
+    links = live_links(salted_lookup(edges.select(*EDGE_KEY), meant, NODE, "semi")).filter(~misspelled)
     exposed = lookup(links, meant, NODE, "semi", where=F.col("last_seen") <= F.col("optout_date"))
     return meant.join(exposed.groupBy(NODE).agg(F.count("*").alias("exposed_links")), NODE, "left").fillna(0)
 
@@ -149,7 +149,7 @@ def relinks(merge_rows: DataFrame, detach_rows: DataFrame, within_days: int) ->
     merged = merge_rows.select(*LINK, F.col(EDGE_DATE).alias("relinked_on"))
     optouts = detach_rows.select(NODE, F.col(EDGE_DATE).alias("optout_date")).distinct()
     gap = F.datediff("relinked_on", "optout_date")
-    return lookup(merged, optouts, NODE, "inner", where=gap.between(1, within_days)).withColumn("days_after", gap)
+    return salted_lookup(merged, optouts, NODE, "inner", gap.between(1, within_days)).withColumn("days_after", gap)
 
 
 def screen_rows(feed_rows: DataFrame, opted_out: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ def screen_rows(feed_rows: DataFrame, opted_out: DataFrame) -> DataFrame:
         .withColumn("held", F.lit(True))
     )
     verdict = first_label({"optout": F.col("individual_id") == OPTED_OUT, "held": F.col("held")}, "passed")
-    return lookup(rows, blocked, "named").select(*feed_rows.columns, verdict.alias("verdict"))
+    return salted_lookup(rows, blocked, "named").select(*feed_rows.columns, verdict.alias("verdict"))
 
 
 def optout_reach(edges: DataFrame, max_holders: int = MAX_PRIVATE_HOLDERS) -> DataFrame:

@@ -38,8 +38,10 @@ def lookup(
     return left.join(right.withColumnsRenamed(twins), match, how).drop("_route", *twins.values())
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: str, where: Column | None = None) -> DataFrame:
-    """A left :func:`lookup` for rows that are nearly all alike within a hot key, as events are.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: str, how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """A :func:`lookup` for rows that are nearly all alike within a hot key, as events are.
 
     Such rows compress so well that adaptive execution, which goes by bytes, doesn't see the skew. So one
     more pass over ``rows`` finds the hot keys, and the table's rows for just those are repeated per salt.
@@ -49,7 +51,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: str, where: Column | No
     salts = F.when(F.col(on).isin(hot_keys), min(shuffle_partitions(rows.sparkSession), MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.monotonically_increasing_id() % salts)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, repeated, [on, "_salt"], where=where).drop("_salt")
+    return lookup(salted, repeated, [on, "_salt"], how, where).drop("_salt")
 
 
 def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:

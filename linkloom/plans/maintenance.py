@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import merges, widen
-from linkloom.operators.links import last_detaches
+from linkloom.operators.links import last_detaches, outlives_detach
 from linkloom.operators.optouts import mark_erased, retained_edges
 from linkloom.operators.skew import absent_from, lookup
 from linkloom.operators.store_quality import false_nodes
@@ -94,7 +94,8 @@ def erase_opted_out(store: EdgeStore, receipts: str, retirement: Retirement) ->
     """
     edges = store.read()
     cutoffs = materialize(last_detaches(edges))
-    erased = mark_erased(merges(edges).groupBy(NODE, EDGE_DATE).count(), cutoffs).filter("erased")
+    per_day = merges(edges).groupBy(NODE, EDGE_DATE).count()
+    erased = lookup(per_day, cutoffs, NODE, "semi", where=~outlives_detach(F.col(EDGE_DATE)))
     receipt = record(erased.groupBy(EDGE_DATE).agg(F.sum("count").alias("erased_rows")), receipts)
     touched = [Partition(day, MERGE) for (day,) in receipt.select(EDGE_DATE).collect()]
     kept = mark_erased(edges.filter(within(touched)), cutoffs).filter(~F.col("erased"))
