@@ -2,7 +2,7 @@
 
 A *window* is a string of ``min_bytes`` bytes. For shards to be sorted apart, equal windows must meet in one:
 
-1. A window's *anchor* is its substring with the least hash, so equal windows have equal anchors. Anchors are
+1. A window's *anchor* is a long substring that its content picks, so equal windows have equal anchors. These are
    counted over the whole corpus, and windows whose anchor is in one document only are known to be unique.
 2. Every other anchor gets a *route*, that of one text which holds it. Neighbouring windows mostly get the same,
    so they travel together as a *piece* of text. Equal pieces travel once.
@@ -12,7 +12,7 @@ A *window* is a string of ``min_bytes`` bytes. For shards to be sorted apart, eq
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,7 @@ from linkloom.sources.workspace import keeping_only_result, materialize, shared_
 
 # One anchor in so many starts a new piece, at the same place in every copy, so that near copies share most pieces.
 ANCHORS_PER_PIECE = 16
-MAX_PIECE_BYTES = 2048
+LONG_PIECE_BYTES = 1024
 
 # The lowest bit of a route says that the anchor was seen in two documents.
 _SIGHTING = np.dtype([("anchor", "<u4"), ("route", "<u4")])
@@ -81,9 +81,10 @@ def repeated_substrings(
     """The documents that repeat earlier ones, with the sorted, maximal ``spans`` of their repeated UTF-8 bytes.
 
     A byte is repeated if it lies in a string of ``min_bytes`` bytes that also occurs in a document with a smaller
-    ``doc_id``. Strings never cross documents and are judged on the input. So of equal texts the first stays
-    whole, and so do repeats within one document. A null, empty or shorter text has no span. Ids, long texts,
-    other columns and empty tables follow the rules of the package.
+    ``doc_id``. Strings never cross documents and are judged on the input. So of equal texts the first stays whole,
+    and so do repeats within one document. A null, empty or shorter text has no span. Long texts are read whole,
+    rows that share an id count once, rows without one are left out, other columns are ignored, and an empty table
+    gives an empty result.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
@@ -167,22 +168,37 @@ class _Anchored(NamedTuple):
     anchor: np.ndarray
 
 
+def _anchor_starts(eights: np.ndarray, min_bytes: int, step: int) -> np.ndarray:
+    """Where the anchor of each window starts, by mod-sampling (Groot Koerkamp and Pibiri, 2024).
+
+    From the short string with the least hash in the window, go back by whole steps as far as the window reaches.
+    An anchor can then be all but one step of the window long, and is still shared by nearly a step of windows.
+    """
+    short = min_bytes + 1 - 3 * step
+    hashes = (eights[: len(eights) - short + 1] << (64 - 8 * short)) * seeds(1)
+    least = window_minima(hashes, 3 * step)
+    return least - (least - np.arange(len(least))) // step * step
+
+
 def _anchor_windows(chunks: pa.Table, min_bytes: int, buckets: int) -> _Anchored:
-    """Anchors are about half a window long. The upper half of their number is the bucket that counts them."""
-    words, found, done = max(1, min_bytes // 16), [], 0
+    """Anchors are 64-bit numbers: the bucket that counts them, and below it 32 bits of their hash."""
+    step, found, done = (min_bytes - 5) // 3, [], 0
+    last_eight = min_bytes + 1 - step - 8
+    parts = [*range(0, last_eight, 8), last_eight]
     for slab in slabs(chunks.to_batches(), 1 << 16):
         data, offsets = flat_bytes(slab["text"])
-        scrambled = sliding_integers(data, "<u8") * np.uint64(0x9E3779B97F4A7C15)
-        scrambled ^= scrambled >> 32
-        count = len(data) - 8 * words + 1
-        hashes = sum(scrambled[8 * word :][:count] * factor for word, factor in enumerate(seeds(words)))
-        chosen = window_minima(hashes, min_bytes - 8 * words + 1)
+        eights = sliding_integers(data, "<u8").copy()
+        chosen = _anchor_starts(eights, min_bytes, step)
         chosen[ranges(offsets[1:-1] - min_bytes + 1, np.full(len(slab) - 1, min_bytes - 1))] = -1
         bounds = np.append(np.flatnonzero(run_heads(chosen)), len(chosen))
         whole = np.flatnonzero(chosen[bounds[:-1]] >= 0)
         first, last = bounds[whole], bounds[whole + 1] - 1
-        row = owners(np.diff(np.searchsorted(first, offsets)))
-        found.append((done + row, first - offsets[row], last - offsets[row], mix(hashes[chosen[first]])))
+        row, starts = owners(np.diff(np.searchsorted(first, offsets))), chosen[first]
+        hashes = reduce(lambda so_far, part: mix(so_far + eights[part:][starts]), parts, 0)
+        # Where a few bytes repeat over and over, the same anchor moves on with nearly every window.
+        heads = run_heads(hashes) | run_heads(row) | run_heads(first // LONG_PIECE_BYTES)
+        row, first, last = row[heads], first[heads], last[np.roll(heads, -1)]
+        found.append((done + row, first - offsets[row], last - offsets[row], hashes[heads]))
         done += len(slab)
     row, first, last, anchor = map(np.concatenate, zip(*found))
     return _Anchored(row, first, last, ((anchor >> 32) * buckets & ~LOW_HALF) | (anchor & LOW_HALF))
@@ -220,8 +236,8 @@ def _cut_pieces(chunks: pa.Table, answers: pa.Table, min_bytes: int, buckets: in
     shared, senders = unpack(answers, _SIGHTING)
     place = pc.index_in(anchor, pa.array(senders.view(np.uint64) << 32 | shared["anchor"]))
     route = np.append(shared["route"], 0)[place.fill_null(-1).to_numpy()]
-    heads = run_heads(route) | run_heads(row) | (run_heads(anchor) & (anchor % ANCHORS_PER_PIECE == 0))
-    heads |= run_heads((first - first[heads][heads.cumsum() - 1]) // MAX_PIECE_BYTES)
+    heads = run_heads(route) | run_heads(row) | (anchor % ANCHORS_PER_PIECE == 0)
+    heads |= run_heads((first - first[heads][heads.cumsum() - 1]) // LONG_PIECE_BYTES)
     opening, closing = (np.flatnonzero(marks & (route > 0)) for marks in (heads, np.roll(heads, -1)))
     row, starts = row[opening], first[opening]
     lengths = last[closing] + min_bytes - starts
