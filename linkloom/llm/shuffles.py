@@ -23,16 +23,20 @@ BLOCK_EDGES = 1_000_000
 def salted_join(rows: DataFrame, table: DataFrame, on: str, count: str) -> DataFrame:
     """Inner-join ``rows`` to a ``table`` of one row per key, whose column ``count`` says how many rows have the key.
 
-    The rows of frequent keys are dealt over as many salts as they need. Only the list of those keys, which is
-    of bounded length, is broadcast.
+    The rows of frequent keys are dealt over as many salts as they need. Only the hashes of those keys, a list of
+    bounded length, are broadcast.
     """
-    frequent = table.filter(F.col(count) > ROWS_PER_SALT).orderBy(F.desc(count), on).limit(SALTED_KEYS)
-    needed = F.least(F.ceil(F.col(count) / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(frequent.select(on, needed.alias("_salts")))
+    frequent = table.filter(F.col(count) > ROWS_PER_SALT).select(F.xxhash64(on).alias("_hot"), count)
+    needed = F.least(F.ceil(F.max(count) / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts")
+    hot = F.broadcast(frequent.orderBy(F.desc(count), "_hot").limit(SALTED_KEYS).groupBy("_hot").agg(needed))
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted.drop("_salts"), repeated.drop("_salts"), [on, "_salt"], "inner").drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(on) == F.col("_hot"), "left").select(*side.columns, salt.alias("_salt"))
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [on, "_salt"], "inner").drop("_salt")
 
 
 def running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
