@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import ids, paths
 from linkloom.functions.columns import first_label
 from linkloom.operators.edges import dated_rows, derive_edges, device_links, merges
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, sieve_of
 from linkloom.schema import DETACH, EDGE_DATE, ID_FIELDS, ID_SEPARATOR, INDIVIDUAL, LINK, NO_HOUSEHOLD, NODE, OPTED_OUT
 from linkloom.sources.workspace import materialize
 
@@ -138,8 +138,8 @@ def file_contribution(feed_rows: DataFrame) -> DataFrame:
 def novelty(feed_rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Per file date: how many merge edges the store knows, how many link a known node anew, and how many a new node."""
     waiting = materialize(merges(derive_edges(dated_rows(feed_rows))))
-    # The store is scanned once, and only the links of waiting nodes go any further.
-    concerned = lookup(merges(edges).select(*LINK), materialize(waiting.select(NODE).distinct()), NODE, "semi")
+    # The store is scanned once, and little but the links of waiting nodes is shuffled.
+    concerned = merges(edges).select(*LINK).transform(sieve_of(waiting, [NODE]))
     known_links = materialize(concerned.distinct()).withColumn("known_link", F.lit(True))
     known_nodes = known_links.select(NODE, F.lit(True).alias("known_node")).distinct()
     return (

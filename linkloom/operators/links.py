@@ -92,10 +92,10 @@ def link_changes(links: DataFrame, cutoffs: DataFrame, edges: DataFrame) -> Data
     """What new edges do to a table of live links: one ``insert``, ``update`` or ``delete`` per changed link.
 
     ``links`` holds each live link's ``last_seen``, and ``cutoffs`` the ``last_detach`` of the nodes, the
-    new edges included. Only dates decide, so edges may come late or twice. Links of nodes that the new
-    edges don't mention take no part beyond the first join.
+    new edges included. Only dates decide, so edges may come late or twice. Nodes that the new
+    edges don't mention can't change, and are best left out of both.
     """
-    stored = lookup(links, edges.select(NODE).distinct(), NODE, "semi").withColumn("stored", F.col("last_seen"))
+    stored = links.withColumn("stored", F.col("last_seen"))
     arriving = merges(edges).select(*LINK, F.col(EDGE_DATE).alias("last_seen"))
     combined = (
         stored.unionByName(arriving, allowMissingColumns=True)

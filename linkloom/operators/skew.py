@@ -4,7 +4,7 @@ The feed is skewed by nature: the opt-out marker, placeholder devices and public
 a sizeable part of all rows. Aggregations absorb that on the map side; joins need :func:`lookup`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # A key with this share of the rows is hot, so there are at most 100. Each is spread over a bounded number of tasks.
 HOT_SHARE = 0.01
 MAX_SALTS = 256
+# A sieve has at most this many rows of two longs. With 20 million keys it still holds back six other rows in seven.
+SIEVE_CELLS = 1 << 21
 
 
 def lookup(
@@ -54,15 +56,24 @@ def salted_lookup(
     return lookup(salted, repeated, [on, "_salt"], how, where).drop("_salt")
 
 
-def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Those of the distinct ``rows`` whose key doesn't occur in ``history``, which may be far larger.
+def sieve_of(rows: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps every row whose key occurs in ``rows``, and few others, without shuffling any.
 
-    A plain anti join has to shuffle all of the history. Narrowing it to the keys of ``rows`` first lets
-    Spark broadcast those when they are under the threshold, and then the history is only scanned. Above
-    the threshold both joins share one shuffle of the history, with repeats removed on the map side.
+    The keys are broadcast as a bitmap of bounded size, however many they are. So a long history is only scanned,
+    and what goes on to be joined follows the size of the batch.
     """
+    code = F.xxhash64(*on)
+    cell = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda history: history.join(bitmap, is_set, "semi")
+
+
+def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of the distinct ``rows`` whose key doesn't occur in ``history``, which may be far larger."""
     keys = list(on)
-    return rows.join(history.select(*keys).distinct().join(rows, keys, "semi"), keys, "anti")
+    return rows.join(history.select(*keys).transform(sieve_of(rows, keys)).distinct(), keys, "anti")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from linkloom.operators.audit import ENTRY, awaiting_load, last_load_broke_off
 from linkloom.operators.clusters import assign_clusters, carry_person_ids, cluster_changes, new_person_id, reassign
 from linkloom.operators.graph_stats import vertices
 from linkloom.operators.links import last_detaches, link_changes, live_links, with_changes
-from linkloom.operators.skew import lookup
+from linkloom.operators.skew import lookup, sieve_of
 from linkloom.operators.snapshots import rebased_links
 from linkloom.plans.nightly import NightlyJob, Outcome, RunReport
 from linkloom.schema import DATE, EDGE_DATE, EDGE_KEY, INDIVIDUAL, LINK, LONG, NODE, TEXT, Process, layout
@@ -100,18 +100,17 @@ class LinkTable:
 
     def begin(self, edges: DataFrame) -> DataFrame:
         """Store the edges' detaches and work out the changes to the links, without making them yet."""
-        self.cutoffs.merge(self._later_cutoffs(edges))
-        return materialize(link_changes(self.links.read(), self.cutoffs.read(), edges))
+        concerned = sieve_of(edges, [NODE])
+        known = self.cutoffs.read(concerned).withColumnRenamed("last_detach", "known_detach")
+        is_stale = F.col("known_detach") >= F.col("last_detach")
+        self.cutoffs.merge(lookup(last_detaches(edges), known, NODE, "anti", where=is_stale))
+        return materialize(link_changes(self.links.read(concerned), self.cutoffs.read(concerned), edges))
 
     def finish(self, changes: DataFrame) -> None:
         """Make the changes that :meth:`begin` returned."""
         last_seen = F.col("new_last_seen")
         self.links.merge(changes.withColumns({"last_seen": last_seen, DELETED: last_seen.isNull()}))
 
-    def _later_cutoffs(self, edges: DataFrame) -> DataFrame:
-        known = self.cutoffs.read().withColumnRenamed("last_detach", "known_detach")
-        return lookup(last_detaches(edges), known, NODE, "anti", where=F.col("known_detach") >= F.col("last_detach"))
-
 
 class ClusterTable:
     """Each individual's identity cluster, kept current without reading the history again.

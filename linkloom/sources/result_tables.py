@@ -7,7 +7,7 @@ opens a bounded number of folders however many writes there were.
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
@@ -30,6 +30,8 @@ FOLD = "fold"
 DELETED = "deleted"
 MAX_FOLDERS = 16
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _FOLDER_NAME = re.compile(r"([0-9]+)-[0-9a-f]+-(.+)")
 
 
@@ -211,6 +213,10 @@ def read_recorded(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*paths, recursiveFileLookup=True)
 
 
+def _everything(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class KeyedTable:
     """A table with one row per key that takes inserts, updates and deletes from a single writer.
 
@@ -248,18 +254,18 @@ class KeyedTable:
             with self.commits.fold(due) as path:
                 self._newest_changes([commit.path for commit in due]).write.parquet(path)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, narrow: Narrowing = _everything) -> DataFrame:
+        """The current rows. ``narrow`` is a filter on the key, which is applied before anything is shuffled."""
         paths = [commit.path for commit in self.commits.in_force()]
-        rows, pending = _read(self.spark, self.layout, paths[:1]), paths[1:]
+        rows, pending = narrow(_read(self.spark, self.layout, paths[:1])), paths[1:]
         if not pending:
             return rows
-        changes = self._newest_changes(pending)
+        changes = self._newest_changes(pending, narrow)
         upserts = changes.filter(~F.col(DELETED)).drop(DELETED)
         return rows.join(changes, self.key, "anti").unionByName(upserts).select(*self.layout.names)
 
-    def _newest_changes(self, pending: Sequence[str]) -> DataFrame:
-        merges = [_read(self.spark, self._change_layout, [path]) for path in pending]
+    def _newest_changes(self, pending: Sequence[str], narrow: Narrowing = _everything) -> DataFrame:
+        merges = [narrow(_read(self.spark, self._change_layout, [path])) for path in pending]
         if len(merges) == 1:
             return merges[0]
         values = [name for name in self._change_layout.names if name not in self.key]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from linkloom.operators import graph
-from linkloom.operators.skew import lookup, salted_lookup
+from linkloom.operators.skew import lookup, salted_lookup, sieve_of
 from linkloom.operators.snapshots import snapshot_rows
 from linkloom.plans.catch_up import run_deliveries
 from linkloom.plans.nightly import NightlyJob
@@ -56,7 +56,7 @@ def written(monkeypatch) -> list[DataFrame]:
 
 @pytest.mark.parametrize(
     ("query", "scans", "shuffles"),
-    [(feed.feed_novelty, 1, 11), (links.stale_links, 2, 6), (optouts.optout_attribution, 2, 6)],
+    [(feed.feed_novelty, 1, 9), (links.stale_links, 2, 6), (optouts.optout_attribution, 2, 6)],
 )
 def test_the_history_is_reduced_once(spark, usual_dir, plan_of, written, query, scans, shuffles):
     with settings(spark, AS_IF_LARGE):
@@ -64,6 +64,16 @@ def test_the_history_is_reduced_once(spark, usual_dir, plan_of, written, query,
     assert (plans.count("stored_edges.parquet"), len(re.findall(r"\bExchange", plans))) == (scans, shuffles)
 
 
+def test_a_sieve_passes_the_keys_of_a_batch_and_hardly_any_other_without_a_shuffle(spark, plan_of):
+    history, batch = spark.range(200_000), spark.range(0, 200_000, 100)
+    with settings(spark, AS_IF_LARGE):
+        narrowed = history.transform(sieve_of(batch, ["id"]))
+        # The one shuffle is that of the batch's bitmap.
+        assert len(re.findall(r"\bExchange", plan_of(narrowed))) == 1
+        passed = set(rows(narrowed))
+    assert set(rows(batch)) <= passed and len(passed) < 2020
+
+
 def test_any_number_of_deliveries_is_read_twice(spark, tmp_path, monkeypatch):
     loads, load = [], DataFrameReader.load
     monkeypatch.setattr(DataFrameReader, "load", lambda reader, paths: loads.append(len(paths)) or load(reader, paths))
