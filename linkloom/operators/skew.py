@@ -56,18 +56,18 @@ def salted_lookup(
     return lookup(salted, repeated, [on, "_salt"], how, where).drop("_salt")
 
 
-def sieve_of(rows: DataFrame, on: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+def sieve_of(rows: DataFrame, on: Sequence[str], how: str = "semi") -> Callable[[DataFrame], DataFrame]:
     """A filter that keeps every row whose key occurs in ``rows``, and few others, without shuffling any.
 
     The keys are broadcast as a bitmap of bounded size, however many they are. So a long history is only scanned,
-    and what goes on to be joined follows the size of the batch.
+    and what goes on to be joined follows the size of the batch. With ``anti`` the filter keeps just the other rows.
     """
     code = F.xxhash64(*on)
     cell = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_CELLS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
     bitmap = F.broadcast(rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
     is_set = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return lambda history: history.join(bitmap, is_set, "semi")
+    return lambda history: history.join(bitmap, is_set, how)
 
 
 def absent_from(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
