@@ -1,6 +1,6 @@
 """From MinHash band keys to groups of similar passages, without listing the pairs of a bucket.
 
-1. Passages that share no key with another drop out before any text is moved. Equal ones become one *item*.
+1. Passages that share no key with another drop out. Of the others, equal ones become one *item*.
 2. Each bucket elects a *leader*, and the buckets of one leader form a *circle*, so that texts which collide on
    many bands meet once. Circles are compared in tiles of bounded size, each giving a forest of its links.
 3. A circle of many tiles is thinned out first. Comparing everyone with the leader settles a group of near copies
@@ -65,17 +65,26 @@ def group_passages(
     wanted = materialize(_colliding(passages, max(1, math.ceil(expected_keys / KEYS_PER_BUCKET))))
     cut = texts.join(wanted, "doc_id").mapInArrow(_cut_passages, f"{PASSAGES}, text binary")
     copies = materialize(cut.withColumn("digest", F.unhex(F.substring(F.sha2("text", 256), 1, 32))), "zstd")
+    items = materialize(_items(copies, slice_bytes), "zstd")
+    firsts = materialize(_first_documents(items, _components(items, similarity)))
+    located = salted_join(copies.select("doc_id", "start", "end", "digest"), firsts, "digest", "copies")
+    return located.select("doc_id", "start", "end", "first_doc")
+
+
+def _items(copies: DataFrame, slice_bytes: int) -> DataFrame:
+    """One numbered row for each distinct text. Its ``load`` is its share of a slice, in parts of ``SLICE_ITEMS``."""
     distinct = copies.groupBy("digest").agg(
         F.first("text").alias("text"),
         F.max_by("keys", F.size("keys")).alias("keys"),
         F.min("doc_id").alias("first_doc"),
         F.count("*").alias("copies"),
     )
-    # The load of an item is its share of a slice, in parts of SLICE_ITEMS.
     share = F.least(F.greatest(F.length("text") / slice_bytes, F.lit(1 / SLICE_ITEMS)), F.lit(1))
-    numbered = distinct.withColumns({"item": F.monotonically_increasing_id(), "load": F.ceil(share * SLICE_ITEMS)})
-    items = materialize(numbered, "zstd")
+    return distinct.withColumns({"item": F.monotonically_increasing_id(), "load": F.ceil(share * SLICE_ITEMS)})
+
 
+def _components(items: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each item that has a link, as ``vertex``, with its ``component``."""
     members = materialize(_circle_members(items)).withColumn("loose", F.lit(True))
     circles, links = materialize(_circles(members)), []
     crowded = circles.filter(F.col("loose_slices") > MAX_SLICES)
@@ -84,16 +93,16 @@ def group_passages(
         settled, undecided = _thin_out(materialize(crowd), items, similarity)
         links = [settled, _verified_links(undecided, _circles(undecided), items, similarity)]
     usual = _verified_links(members, circles.filter(F.col("loose_slices") <= MAX_SLICES), items, similarity)
-    labels = smallest_reachable(reduce(DataFrame.union, links, usual))
+    return smallest_reachable(reduce(DataFrame.union, links, usual))
 
+
+def _first_documents(items: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each item's ``digest`` and ``copies``, with the ``first_doc`` of its whole component."""
     linked = items.select("digest", "first_doc", F.col("item").alias("vertex")).join(labels, "vertex")
     firsts = linked.groupBy("component").agg(F.min("first_doc").alias("earliest"), F.count("*").alias("size"))
     moved = salted_join(linked.select("digest", "component"), firsts, "component", "size")
-    verdicts = items.join(moved, "digest", "left").select(
-        "digest", "copies", F.coalesce("earliest", "first_doc").alias("first_doc")
-    )
-    located = salted_join(copies.select("doc_id", "start", "end", "digest"), materialize(verdicts), "digest", "copies")
-    return located.select("doc_id", "start", "end", "first_doc")
+    first_doc = F.coalesce("earliest", "first_doc").alias("first_doc")
+    return items.join(moved, "digest", "left").select("digest", "copies", first_doc)
 
 
 def _colliding(passages: DataFrame, buckets: int) -> DataFrame:
