@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.skew import sieve_of
 from linkloom.sources import filesystem
 
 
@@ -71,6 +72,11 @@ def _distinct(rows: DataFrame, key: str, content: str, size: Column) -> tuple[Da
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``dropped``, with their columns in the same order."""
+    """The documents whose ``doc_id`` is not in ``dropped``, with their columns in the same order.
+
+    A bitmap of bounded size clears most documents where they are. Only those that it suspects are shuffled.
+    """
     name = unused_name(docs, "dropped_id")
-    return docs.join(dropped.select(F.col("doc_id").alias(name)), F.col("doc_id") == F.col(name), "anti")
+    keyed, ids = docs.withColumn(name, F.col("doc_id").cast("long")), dropped.select(F.col("doc_id").alias(name))
+    cleared, suspects = (keyed.transform(sieve_of(ids, [name], how)) for how in ("anti", "semi"))
+    return cleared.drop(name).union(suspects.join(ids, name, "anti").drop(name))

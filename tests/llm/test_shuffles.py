@@ -6,7 +6,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.llm.corpus import without
 from linkloom.llm.shuffles import running_total, salted_join, smallest_reachable
+from linkloom.operators import skew
 from linkloom.session import settings
 from tests.llm import plain
 from tests.llm.support import frame
@@ -34,3 +36,10 @@ def test_components_are_the_same_in_one_block_and_in_many(spark, block_edges):
     links = [tuple(chance.sample(range(-150, 150), 2)) for _ in range(170)]
     found = rows(smallest_reachable(frame(spark, links, "a long, b long"), block_edges))
     assert found == sorted(plain.smallest_linked({end for link in links for end in link}, links).items())
+
+
+def test_documents_that_a_full_sieve_wrongly_suspects_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SIEVE_CELLS", 2)
+    docs = spark.range(500).selectExpr("'text' AS text", "int(id) AS doc_id")
+    kept = without(docs, spark.range(0, 500, 5).toDF("doc_id"))
+    assert rows(kept) == [("text", number) for number in range(500) if number % 5]
