@@ -65,8 +65,8 @@ def sieve_of(rows: DataFrame, on: Sequence[str], how: str = "semi") -> Callable[
     code = F.xxhash64(*on)
     cell = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_CELLS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (cell == F.col("_cell")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    bitmap = F.broadcast(rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))).alias("_sieve")
+    is_set = (cell == F.col("_sieve._cell")) & (bit.bitwiseAND(F.col("_sieve._bits")) != 0)
     return lambda history: history.join(bitmap, is_set, how)
 
 

@@ -74,6 +74,11 @@ def test_a_sieve_passes_the_keys_of_a_batch_and_hardly_any_other_without_a_shuff
     assert set(rows(batch)) <= passed and len(passed) < 2020
 
 
+def test_a_sieve_ignores_columns_that_are_named_like_its_own(spark):
+    history = spark.range(4).selectExpr("id", "'own' AS _cell", "0 AS _bits")
+    assert rows(history.transform(sieve_of(history.filter("id = 2"), ["id"]))) == [(2, "own", 0)]
+
+
 def test_any_number_of_deliveries_is_read_twice(spark, tmp_path, monkeypatch):
     loads, load = [], DataFrameReader.load
     monkeypatch.setattr(DataFrameReader, "load", lambda reader, paths: loads.append(len(paths)) or load(reader, paths))
