@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.skew import sieve_of
 from linkloom.sources import filesystem
+from linkloom.sources.workspace import materialize
 
 
 class Corpus(NamedTuple):
@@ -57,7 +58,7 @@ def measure(docs: DataFrame) -> Corpus:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """The rows with an id; of those that share one, the row with the greatest content.
 
-    Only the ids are shuffled to find out whether any repeats.
+    Only the ids are shuffled to find those that repeat. A few of them don't cost a shuffle of all the content.
     """
     return _distinct(rows, key, content, F.lit(0))[0]
 
@@ -66,11 +67,18 @@ def _distinct(rows: DataFrame, key: str, content: str, size: Column) -> tuple[Da
     rows = rows.filter(F.col(key).isNotNull())
     count, distinct, total = rows.agg(F.count("*"), F.count_distinct(key), F.sum(size)).first()
     if distinct < count:
-        greatest = F.max_by("row", F.struct(F.col("row")[content], F.col("row").cast("string")))
-        rows = rows.select(key, F.struct("*").alias("row")).groupBy(key).agg(greatest.alias("row")).select("row.*")
+        repeated = materialize(rows.groupBy(key).count().filter(F.col("count") > 1))
+        single, suspects = _sifted(rows, repeated, key)
+        greatest = F.max_by("row", F.struct(F.col("row")[content], F.col("row").cast("string"))).alias("row")
+        rows = single.union(suspects.select(key, F.struct("*").alias("row")).groupBy(key).agg(greatest).select("row.*"))
     return rows, distinct, total or 0
 
 
+def _sifted(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is surely not among ``keys``, and the others. No row is shuffled."""
+    return rows.transform(sieve_of(keys, [on], "anti")), rows.transform(sieve_of(keys, [on], "semi"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``dropped``, with their columns in the same order.
 
@@ -78,5 +86,5 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """
     name = unused_name(docs, "dropped_id")
     keyed, ids = docs.withColumn(name, F.col("doc_id").cast("long")), dropped.select(F.col("doc_id").alias(name))
-    cleared, suspects = (keyed.transform(sieve_of(ids, [name], how)) for how in ("anti", "semi"))
+    cleared, suspects = _sifted(keyed, ids, name)
     return cleared.drop(name).union(suspects.join(ids, name, "anti").drop(name))

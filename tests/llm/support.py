@@ -11,7 +11,7 @@ from linkloom.sources.tables import metadata_frame
 from tests.llm.plain import Texts
 
 # Names that the operators use for columns of their own.
-CLASHING = ["start", "end", "spans", "keys", "guess", "cuts", "dropped_id", "size", "shard", "ids", "kept", "a.b"]
+CLASHING = "start end spans keys guess cuts dropped_id size shard ids kept a.b row count _cell".split()
 
 
 def words(seed: int, count: int, syllables: str = "ka lo mi ne pu ra si to vé za") -> list[str]:

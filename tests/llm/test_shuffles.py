@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import without
+from linkloom.llm.corpus import one_row_per_id, without
 from linkloom.llm.shuffles import running_total, salted_join, smallest_reachable
 from linkloom.operators import skew
 from linkloom.session import settings
@@ -43,3 +43,12 @@ def test_documents_that_a_full_sieve_wrongly_suspects_are_kept(spark, monkeypatc
     docs = spark.range(500).selectExpr("'text' AS text", "int(id) AS doc_id")
     kept = without(docs, spark.range(0, 500, 5).toDF("doc_id"))
     assert rows(kept) == [("text", number) for number in range(500) if number % 5]
+
+
+@pytest.mark.parametrize("cells", [1, skew.SIEVE_CELLS])
+def test_a_few_repeated_ids_leave_most_rows_where_they_are(spark, monkeypatch, cells):
+    monkeypatch.setattr(skew, "SIEVE_CELLS", cells)
+    docs = spark.range(0, 1003, 1, 5).selectExpr("id % 1000 AS doc_id", "id AS text", "spark_partition_id() AS home")
+    found = rows(one_row_per_id(docs).select("doc_id", "text", F.spark_partition_id() == F.col("home")))
+    assert [row[:2] for row in found] == [(key, key + 1000 * (key < 3)) for key in range(1000)]
+    assert sum(stayed for *_, stayed in found) > 900
