@@ -4,10 +4,13 @@ The vectors of a label are ordered so that close ones tend to be neighbours, and
 each with its own cover tree. The roots of those trees are balls, which are cut into cells and indexed in the same
 way, until one cell is left. Traversing a level's trees gives the pairs of cells to traverse on the level below,
 so whole cells are ruled out by their covering radii just as nodes are, and no label has to fit into one task.
+Neighbouring pairs of cells form a *tile*, to which each of their trees is sent once.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,12 @@ from linkloom.llm.corpus import one_row_per_id
 from linkloom.llm.kernels.arrays import bundles
 from linkloom.llm.kernels.cover_tree import CoverTree, chord, close_pairs
 from linkloom.llm.shuffles import running_total, salted_join, smallest_reachable
-from linkloom.operators.skew import lookup, shuffle_partitions
+from linkloom.operators.skew import shuffle_partitions
 from linkloom.sources.workspace import keeping_only_result, materialize
 
+# A tile pairs two runs of this many cells, so a task holds at most twice as many trees at a time.
+TILE_CELLS = 8
+
 _CELLS = "family string, place long, vector array<double>, extent double, tree binary, members binary"
 _SIGN_BITS = 62
 
@@ -46,8 +52,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.93, cell_size:
     distinct = vectors.groupBy("digest").agg(*content, F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     points = materialize(distinct.withColumn("sides", F.arrow_udf(_sides, "long")("vector")))
     balls = running_total(points.drop("digest"), ["family", "sides", "id"], F.lit(1), "place")
-    pairs = _cell_pairs(balls.withColumn("extent", F.lit(0.0)), points.count(), chord(min_cosine), cell_size)
-    found = materialize(pairs.mapInArrow(partial(_link_cells, min_cosine=min_cosine), "id long, links long, root long"))
+    tiles = _tiles(balls.withColumn("extent", F.lit(0.0)), points.count(), chord(min_cosine), cell_size)
+    found = materialize(tiles.mapInArrow(partial(_link_cells, min_cosine=min_cosine), "id long, links long, root long"))
 
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     labels = smallest_reachable(found.select("id", "root")).withColumnRenamed("vertex", "id")
@@ -90,20 +96,30 @@ def _sides(vectors: pa.Array) -> pa.Array:
     return pa.array(bits)
 
 
-def _cell_pairs(balls: DataFrame, places: int, reach: float, cell_size: int) -> DataFrame:
-    """Index balls, whose ``place`` is below ``places``, in cells; return the pairs of cells that may be in reach."""
+def _tiles(balls: DataFrame, places: int, reach: float, cell_size: int) -> DataFrame:
+    """Index balls, whose ``place`` is below ``places``, in cells, and bring together those that may be in reach.
+
+    The cells of a ``tile`` are consecutive rows, each with the ``partners`` that it is to be traversed with.
+    """
     grouped = balls.withColumn("cell", F.expr(f"place div {cell_size:d}")).groupBy("family", "cell")
     cells = materialize(grouped.applyInArrow(_index_cell, _CELLS))
-    own = cells.select("family", "place", "tree", "members")
-    others = {name: f"other_{name}" for name in own.columns[1:]}
+    trees = cells.select("family", "place", "tree", "members")
     if places <= cell_size:
-        return own.withColumns({other: F.col(name) for name, other in others.items()})
+        return trees.withColumns(dict.fromkeys(["tile", "partners"], F.array("place")))
     roots = cells.drop("tree", "members").withColumns({"id": F.col("place"), "copies": F.lit(1)})
-    above = _cell_pairs(roots, -(-places // cell_size), reach, cell_size)
-    pairs = above.mapInArrow(partial(_pair_cells, reach=reach), "family string, place long, other_place long")
-    # The pairs are few bytes and much work, so they must not be coalesced.
-    pairs = pairs.repartition(shuffle_partitions(balls.sparkSession), "family", "place").join(own, ["family", "place"])
-    return lookup(pairs, own.withColumnsRenamed(others), ["family", "other_place"], "inner")
+    above = _tiles(roots, -(-places // cell_size), reach, cell_size)
+    pairs = above.mapInArrow(partial(_pair_cells, reach=reach), "family string, place long, partner long")
+    # A seat is a few bytes until it gets its tree, so seats must not be coalesced.
+    seats = _seats(pairs).repartition(shuffle_partitions(balls.sparkSession), "family", "place")
+    return seats.join(trees, ["family", "place"]).repartition("family", "tile").sortWithinPartitions("family", "tile")
+
+
+def _seats(pairs: DataFrame) -> DataFrame:
+    """One row for each cell in each ``tile`` that needs it. Every pair is among the ``partners`` of one of its ends."""
+    tile = F.sort_array(F.array(*[F.expr(f"{end} div {TILE_CELLS}") for end in ("place", "partner")]))
+    far_end = F.struct(F.col("partner").alias("place"), F.lit(None).cast("long").alias("partner"))
+    ends = pairs.select("family", tile.alias("tile"), F.inline(F.array(F.struct("place", "partner"), far_end)))
+    return ends.groupBy("family", "tile", "place").agg(F.collect_list("partner").alias("partners"))
 
 
 def _index_cell(balls: pa.Table) -> pa.Table:
@@ -118,23 +134,26 @@ def _index_cell(balls: pa.Table) -> pa.Table:
 
 def _traversals(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[tuple]:
     """For each pair of cells: its family, the members of both, and the two ends and the cosine of each close pair."""
-    for batch in batches:
-        for row in range(len(batch)):
-            (pair,) = batch.slice(row, 1).to_pylist()
-            trees = [CoverTree.from_bytes(pair[name]) for name in ("tree", "other_tree")]
-            members = [np.frombuffer(pair[name], np.int64).reshape(2, -1) for name in ("members", "other_members")]
-            left, right, cosines = close_pairs(*trees, reach)
-            if pair["place"] == pair["other_place"]:
+    seats = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for (family, _), tile in groupby(seats, itemgetter("family", "tile")):
+        trees, members, pairs = {}, {}, []
+        for seat in tile:
+            trees[seat["place"]] = CoverTree.from_bytes(seat["tree"])
+            members[seat["place"]] = np.frombuffer(seat["members"], np.int64).reshape(2, -1)
+            pairs.extend((seat["place"], partner) for partner in seat["partners"])
+        for one, other in pairs:
+            left, right, cosines = close_pairs(trees[one], trees[other], reach)
+            if one == other:
                 once = left <= right
-                yield pair["family"], members[0], left[once], right[once], cosines[once]
+                yield family, members[one], left[once], right[once], cosines[once]
             else:
-                yield pair["family"], np.hstack(members), left, right + len(trees[0].points), cosines
+                yield family, np.hstack([members[one], members[other]]), left, right + len(trees[one].points), cosines
 
 
 def _pair_cells(batches: Iterator[pa.RecordBatch], reach: float) -> Iterator[pa.RecordBatch]:
     for family, (places, _), left, right, _ in _traversals(batches, reach):
         families = pa.repeat(family, len(left))
-        yield pa.record_batch({"family": families, "place": places[left], "other_place": places[right]})
+        yield pa.record_batch({"family": families, "place": places[left], "partner": places[right]})
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,11 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def _cosine(distance: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`chord`; below -1 for a distance that no two unit vectors have."""
+    return np.square(distance) * -0.5 + 1
+
+
 class CoverTree(NamedTuple):
     """Node 0 is the root. Everything below a node lies within its ``radius`` of the point that is its ``centre``.
 
@@ -88,12 +93,17 @@ def close_pairs(one: CoverTree, other: CoverTree, reach: float) -> tuple[np.ndar
     root = np.zeros(1, np.int64)
     pending, found = [(root, root)], []
     while pending:
-        node, partners = pending.pop()
-        mine, theirs = one.children(node), other.children(partners)
+        nodes, partners = pending.pop()
+        mine, theirs = one.children(nodes), other.children(partners)
         cosines = one.points[one.centre[mine]] @ other.points[other.centre[theirs]].T
-        near = chord(cosines) <= (reach + _BLUR + one.radius[mine, None]) + other.radius[theirs]
-        rows, columns = np.nonzero(near & (one.fanout[mine, None] == 1) & (other.fanout[theirs] == 1))
+        near = cosines >= _cosine(np.add.outer(reach + _BLUR + one.radius[mine], other.radius[theirs]))
+        leaves = one.fanout[mine] == 1
+        rows, columns = np.nonzero(near & leaves[:, None] & (other.fanout[theirs] == 1))
         found.append((one.centre[mine[rows]], other.centre[theirs[columns]], cosines[rows, columns]))
         near[rows, columns] = False
-        pending.extend((mine[[row]], theirs[near[row]]) for row in np.flatnonzero(near.any(axis=1)))
+        unsettled = near.any(axis=1)
+        pending.extend((mine[[row]], theirs[near[row]]) for row in np.flatnonzero(unsettled & ~leaves))
+        # Sibling leaves go on together: one product of matrices costs less than a step for each.
+        if (waiting := unsettled & leaves).any():
+            pending.append((mine[waiting], theirs[near[waiting].any(axis=0)]))
     return tuple(map(np.concatenate, zip(*found)))
