@@ -67,7 +67,7 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray
 
 
 def fit_language_model(
-    docs: DataFrame, sample_documents: int = 4000, excerpt_bytes: int = 1024, units: int = 8, updates: int = 200
+    docs: DataFrame, sample_documents: int = 4000, excerpt_bytes: int = 1024, units: int = 8, updates: int = 600
 ) -> LanguageModel:
     """Learn from the documents that have a ``lang`` and a letter in their ``text``.
 
