@@ -2,16 +2,17 @@
 
 Of the k-grams in every window of words, the one with the least hash is a fingerprint. A window that a document
 shares with a benchmark item thus has the same fingerprint, at the same place, in both. Fingerprints are joined,
-and each hit is extended to the left and the right by comparing the words themselves, so the result is exact.
+and each hit is extended to the windows that chose it. Their very words are compared, so the result is exact.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import as_bytes, one_row_per_id, without
@@ -26,7 +27,7 @@ from linkloom.sources.workspace import keeping_only_result, materialize
 SIEVE_BITS = (1 << 23, 1 << 28)
 BITS_PER_FINGERPRINT = 64
 
-_PRINT = "fingerprint: long, window: long, position: long, lead: long, context: array<binary>"
+_PRINT = "fingerprint: long, window: long, position: long, context: array<binary>"
 
 
 @keeping_only_result
@@ -82,33 +83,29 @@ def _sieve(tests: DataFrame, fingerprints: int) -> np.ndarray:
 def _matches(hits: DataFrame, tests: DataFrame) -> DataFrame:
     """The spans, from ``start`` to ``end``, of a window or more that documents share with lists of ``items``.
 
-    Each distinct context of a fingerprint is extended once, however many documents or items have it.
+    Each distinct context of a fingerprint is extended once, however many documents have it. The two sides are
+    extended apart and meet on their words, so a stock phrase doesn't pair all its documents with all its items.
     """
-    hits = hits.select("doc_id", "position", F.struct("fingerprint", "window", "lead", "context").alias("site"))
+    site, position = F.struct("fingerprint", "window", "context").alias("site"), F.col("position")
+    hits = hits.select("doc_id", "position", site)
     sites = hits.groupBy("site").agg(F.count("*").alias("copies")).withColumn("fingerprint", F.col("site.fingerprint"))
-    targets = tests.groupBy("fingerprint", "window", "lead", "context").agg(F.collect_set("item_id").alias("items"))
-    extended = (
-        lookup(sites, targets, "fingerprint", "inner")
-        .withColumns({"left": _agreeing_words(-1, -1), "right": _agreeing_words(0, 1)})
-        .filter(F.col("left") + F.col("right") >= F.col("window"))
+    shared = lookup(sites, tests.select("fingerprint").distinct(), "fingerprint", "semi")
+    targets = _extended(tests.select("fingerprint", site, "item_id")).groupBy("fingerprint", "words")
+    matched = (
+        lookup(_extended(shared), targets.agg(F.collect_set("item_id").alias("ids")), ["fingerprint", "words"], "inner")
         .groupBy("site", "copies")
-        .agg(F.max("left").alias("left"), F.max("right").alias("right"), F.collect_list("items").alias("items"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list("ids").alias("items"))
     )
-    position = F.col("position")
-    return salted_join(hits, materialize(extended), "site", "copies").select(
-        "doc_id", (position - F.col("left")).alias("start"), (position + F.col("right")).alias("end"), "items"
+    return salted_join(hits, materialize(matched), "site", "copies").select(
+        "doc_id", (position + F.col("start")).alias("start"), (position + F.col("end")).alias("end"), "items"
     )
 
 
-def _agreeing_words(start: int, step: int) -> Column:
-    """How many words in a row agree between a site and a target, going from this distance to the fingerprint."""
-
-    def differs(steps: Column) -> Column:
-        here = F.get("site.context", (F.col("site.lead") + start + step * steps).cast("int"))
-        there = F.get("context", (F.col("lead") + start + step * steps).cast("int"))
-        return F.coalesce(here != there, F.lit(True))
-
-    return F.array_min(F.filter(F.sequence(F.lit(0), "window"), differs))
+def _extended(sites: DataFrame) -> DataFrame:
+    """The ``words`` of each window of a site, from ``start`` to ``end`` of its context. All overlap in the k-gram."""
+    window, start = F.col("site.window").cast("int"), F.col("start")
+    starts = sites.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("site.context") - window)))
+    return starts.withColumns({"end": start + window, "words": F.slice("site.context", start + 1, window)})
 
 
 def _winnow_items(batches: Iterator[pa.RecordBatch], window_words: int, gram_words: int) -> Iterator[pa.RecordBatch]:
@@ -116,10 +113,10 @@ def _winnow_items(batches: Iterator[pa.RecordBatch], window_words: int, gram_wor
         words = Words(slab["text"], ALPHANUMERIC)
         windows = np.minimum(words.counts, window_words)
         for window in np.unique(windows[windows > 0]).tolist():
-            at, fingerprints = _winnow(words, window, gram_words)
-            own = windows[words.text_of(at)] == window
-            prints = pa.RecordBatch.from_struct_array(_with_context(words, at[own], fingerprints[own], window))
-            yield prints.append_column("item_id", slab["item_id"].take(words.text_of(at[own])))
+            runs = _winnow(words, window, gram_words)
+            own = runs.where(windows[words.text_of(runs.first)] == window)
+            prints = pa.RecordBatch.from_struct_array(_with_context(words, own, window))
+            yield prints.append_column("item_id", slab["item_id"].take(words.text_of(own.first)))
 
 
 def _winnow_documents(
@@ -129,38 +126,46 @@ def _winnow_documents(
     for slab in slabs(batches):
         words, rows, prints = Words(slab["text"], ALPHANUMERIC), [], []
         for window in windows:
-            at, fingerprints = _winnow(words, window, gram_words)
-            passing = cells[(fingerprints >> 6) & (len(cells) - 1)] >> (fingerprints & 63) & 1 == 1
-            rows.append(words.text_of(at[passing]))
-            prints.append(_with_context(words, at[passing], fingerprints[passing], window))
+            runs = _winnow(words, window, gram_words)
+            passing = runs.where(cells[(runs.fingerprint >> 6) & (len(cells) - 1)] >> (runs.fingerprint & 63) & 1 == 1)
+            rows.append(words.text_of(passing.first))
+            prints.append(_with_context(words, passing, window))
         rows = np.concatenate(rows)
         by_text = pa.concat_arrays(prints).take(np.argsort(rows))
         lists = list_array(by_text, offsets_of(np.bincount(rows, minlength=len(slab))))
         yield pa.record_batch({"doc_id": slab["doc_id"], "n_words": words.counts, "prints": lists})
 
 
-def _winnow(words: Words, window: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words at which the least k-gram of some window starts, and the fingerprint of each."""
+class _Runs(NamedTuple):
+    """Runs of consecutive windows that choose the same k-gram: their first word, their number and its fingerprint."""
+
+    first: np.ndarray
+    windows: np.ndarray
+    fingerprint: np.ndarray
+
+    def where(self, wanted: np.ndarray) -> "_Runs":
+        return _Runs(*(field[wanted] for field in self))
+
+
+def _winnow(words: Words, window: int, gram_words: int) -> _Runs:
+    """Let every window choose its least k-gram."""
     gram_words = min(gram_words, window)
-    hashes = words.grams(gram_words)
-    chosen = window_minima(hashes, window - gram_words + 1)[words.window_starts(window)]
-    chosen = chosen[run_heads(chosen)]
-    return chosen, (hashes[chosen] + window).view(np.int64)
-
-
-def _with_context(words: Words, at: np.ndarray, fingerprints: np.ndarray, window: int) -> pa.StructArray:
-    """Fingerprints with the words of every window that can hold them; ``lead`` of these come before them."""
-    rows = words.text_of(at)
-    first = np.maximum(at - window + 1, words.first[rows])
-    lengths = np.minimum(at + window, words.first[rows] + words.counts[rows]) - first
-    around = ranges(first, lengths)
+    hashes, starts = words.grams(gram_words), words.window_starts(window)
+    chosen = window_minima(hashes, window - gram_words + 1)[starts]
+    heads = np.flatnonzero(run_heads(chosen))
+    return _Runs(starts[heads], np.diff(heads, append=len(chosen)), (hashes[chosen[heads]] + window).view(np.int64))
+
+
+def _with_context(words: Words, runs: _Runs, window: int) -> pa.StructArray:
+    """Fingerprints with the words of the windows that chose them, and the ``position`` of the first in its text."""
+    lengths = runs.windows + window - 1
+    around = ranges(runs.first, lengths)
     sizes = words.ends[around] - words.starts[around]
     spelled = binary_array(np.frombuffer(words.data, np.uint8)[ranges(words.starts[around], sizes)], offsets_of(sizes))
     fields = {
-        "fingerprint": fingerprints,
-        "window": np.full(len(at), window),
-        "position": at - words.first[rows],
-        "lead": at - first,
+        "fingerprint": runs.fingerprint,
+        "window": np.full(len(lengths), window),
+        "position": runs.first - words.first[words.text_of(runs.first)],
         "context": list_array(spelled, offsets_of(lengths)),
     }
     return pa.record_batch(fields).to_struct_array()

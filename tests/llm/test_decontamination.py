@@ -54,6 +54,15 @@ def test_no_window_is_missed_where_hashes_tie_all_the_time(spark, gram_words):
     }
 
 
+def test_a_stock_phrase_in_thousands_of_items_and_documents_hits_only_true_copies(spark):
+    phrase = "which one of the following statements is most true"
+    items = [(number, f"q{number} {phrase} a{number}") for number in range(5000)]
+    texts = {number: f"d{number} {phrase} {'e' if number % 1000 else 'a'}{number}" for number in range(5000)}
+    assert found_overlap(spark, frame(spark, texts.items()), items) == {
+        number: (11, 0, [], []) if number % 1000 else (11, 10, [(1, 11)], [str(number)]) for number in texts
+    }
+
+
 def test_only_contaminated_documents_are_dropped(spark):
     docs = awkward(spark, {1: LONG, 2: "clean", 3: None})
     kept = drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS))
