@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.corpus import one_row_per_id
 from linkloom.llm.kernels.arrays import bundles, list_array, offsets_of, owners, slabs
 from linkloom.llm.kernels.pretokens import TOKEN_SLAB_BYTES, load_tokenizer, split_pretokens
-from linkloom.llm.tokenizer import as_unicode, share_tokenizer
+from linkloom.llm.tokenizer import as_unicode, share_tokenizer, slab_sized_batches
 from linkloom.operators.skew import lookup
 from linkloom.sources.workspace import keeping_only_result, materialize
 
@@ -38,11 +38,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_pretokens: int = 2
     count_pieces = partial(_count_pieces, definition=share_tokenizer(spark, tokenizer_path))
     sightings = texts.mapInArrow(_tally_pretokens, "pretoken string, uses long")
     tallies = sightings.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
-    vocabulary = materialize(tallies.mapInArrow(count_pieces, "pretoken string, uses long, pieces long"))
-
-    common = spark.sparkContext.broadcast(_most_common(vocabulary, common_pretokens))
     layout = "doc_id long, n_bytes long, n_tokens long, rare array<struct<pretoken: string, frequency: long>>"
-    counted = materialize(texts.mapInArrow(partial(_document_frequencies, common=common), layout))
+    with slab_sized_batches(spark):
+        vocabulary = materialize(tallies.mapInArrow(count_pieces, "pretoken string, uses long, pieces long"))
+        common = spark.sparkContext.broadcast(_most_common(vocabulary, common_pretokens))
+        counted = materialize(texts.mapInArrow(partial(_document_frequencies, common=common), layout))
+
     rare = lookup(counted.select("doc_id", F.inline("rare")), vocabulary.drop("uses"), "pretoken", "inner")
     rest = rare.select("doc_id", F.lit(0), F.col("frequency") * F.col("pieces"))
     totals = [F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")]

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.kernels.arrays import slabs
 from linkloom.llm.kernels.pretokens import TOKEN_SLAB_BYTES, Encoder, load_tokenizer, split_pretokens
+from linkloom.session import settings
 
 # A task encodes about this much text, so that it meets most of its words again.
 ENCODER_TASK_BYTES = 96 << 20
@@ -50,6 +52,11 @@ def as_unicode(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
 
 
+def slab_sized_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block Spark hands tasks a slab of text at a time, so neither side buffers more than it works on."""
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(TOKEN_SLAB_BYTES)})
+
+
 def encoded_slabs(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
