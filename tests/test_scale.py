@@ -14,11 +14,10 @@ from linkloom.plans.nightly import NightlyJob
 from linkloom.queries import derivation, feed, links, optouts
 from linkloom.schema import EDGES
 from linkloom.session import settings
-from linkloom.sources import feed_files, filesystem
+from linkloom.sources import feed_files, filesystem, workspace
 from linkloom.sources.edge_store import EdgeStore, Partition, within
 from linkloom.sources.staging import StagingArea
 from linkloom.sources.tables import read_table
-from linkloom.sources.workspace import shared_folder
 from tests.support import day, deliver, edge_frame, rows
 
 # Under these settings a few megabytes are planned the way terabytes are.
@@ -88,15 +87,15 @@ def test_any_number_of_deliveries_is_read_twice(spark, tmp_path, monkeypatch):
     assert loads == [9, 6]
 
 
-def test_a_search_of_a_giant_stores_frontiers_and_leaves_no_edges_behind(spark, written):
+def test_a_search_of_a_giant_stores_frontiers_and_leaves_no_edges_behind(spark, written, tmp_path, monkeypatch):
     chain = spark.range(10).selectExpr("string(id) AS src", "string(id + 1) AS dst")
-    before = set(filesystem.names_in(spark, shared_folder(spark)))
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     reached = graph.nearest_seeds(chain, spark.sql("SELECT '0' AS vertex, 'a' AS origin"), graph.BlockSize(2, 2))
     assert rows(reached, "distance") == [(hops,) for hops in range(11)]
     # Eleven steps come in two series, and each series stores its giant once.
     assert [frame.columns for frame in written].count(["src", "dst"]) == 2
-    left = set(filesystem.names_in(spark, shared_folder(spark))) - before
-    assert not any("src" in spark.read.parquet(f"{shared_folder(spark)}/{name}").columns for name in left)
+    left = filesystem.names_in(spark, str(tmp_path))
+    assert left and not any("src" in spark.read.parquet(f"{tmp_path}/{name}").columns for name in left)
 
 
 def test_edges_are_derived_in_one_scan_and_one_shuffle_without_python(spark, usual_dir, plan_of):
