@@ -105,12 +105,16 @@ def _first_documents(items: DataFrame, labels: DataFrame) -> DataFrame:
     return items.join(moved, "digest", "left").select("digest", "copies", first_doc)
 
 
+def shared_postings(passages: DataFrame, buckets: int) -> DataFrame:
+    """One row for each ``key`` that a passage shares with another."""
+    parcels = passages.mapInArrow(partial(_post_keys, buckets=buckets), PARCELS)
+    return parcels.groupBy("destination").applyInArrow(_shared_keys, "key long, doc_id long, start int, end int")
+
+
 def _colliding(passages: DataFrame, buckets: int) -> DataFrame:
     """Per document, the ``passages`` that share a key with another, with the keys that they share."""
     return (
-        passages.mapInArrow(partial(_post_keys, buckets=buckets), PARCELS)
-        .groupBy("destination")
-        .applyInArrow(_shared_keys, "key long, doc_id long, start int, end int")
+        shared_postings(passages, buckets)
         .repartition("doc_id")
         .groupBy("doc_id", "start", "end")
         .agg(F.collect_list("key").alias("keys"))

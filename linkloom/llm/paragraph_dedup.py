@@ -1,9 +1,7 @@
 """Repeated passages by MinHash banding of paragraphs, exact Jaccard verification and connected components.
 
-Every line is a paragraph. A passage that was pasted into the middle of a line, or that runs over several short
-lines, would match none of those, so the text also yields *floating* paragraphs: runs of words that start where
-the content says, and hence at the same word in every copy. These overlap their neighbours, so they get one key,
-for their exact words. Both kinds are then joined, verified and grouped together.
+Every line is a paragraph, and so is a block of consecutive short lines, as in hard-wrapped text. A passage that was
+pasted into the middle of a line or block would match none of those, and is found by :mod:`linkloom.llm.passages`.
 """
 
 from collections.abc import Iterator
@@ -18,7 +16,8 @@ from linkloom.llm.corpus import as_bytes, measure, one_row_per_id, text_size
 from linkloom.llm.kernels.arrays import list_array, run_heads, slabs, window_minima
 from linkloom.llm.kernels.minhash import Bands, minhash
 from linkloom.llm.kernels.words import Words
-from linkloom.llm.linking import PASSAGES, Similarity, group_passages
+from linkloom.llm.linking import KEYS_PER_BUCKET, PASSAGES, Similarity, group_passages
+from linkloom.llm.passages import byte_spans, edited_passages, shared_seeds, unedited_words
 from linkloom.llm.spans import bytes_outside, covered, merge_spans, or_none
 from linkloom.sources.workspace import keeping_only_result
 
@@ -31,17 +30,20 @@ def repeated_paragraphs(
     docs: DataFrame,
     similarity: float = 0.8,
     shingle_words: int = 5,
-    min_words: int = 35,
+    min_words: int = 20,
     passage_words: int = 50,
     hashes: int = 72,
     miss_rate: float = 1e-4,
+    verbatim_words: int = 35,
 ) -> DataFrame:
     """The documents that repeat earlier ones, with the byte ``spans`` of their repeated paragraphs.
 
     Paragraphs of ``min_words`` or more are linked if their shingles have a Jaccard ``similarity`` or more; a tie
     links. Of each connected group, the paragraphs in its smallest document stay, even if there are several.
-    A verbatim passage of ``passage_words`` always holds a floating paragraph, so it stays whole in one document
-    at most. Two lines just at the threshold are overlooked with a chance of ``miss_rate``.
+    Two paragraphs just at the threshold are overlooked with a chance of ``miss_rate``.
+
+    Wherever it starts, a passage of ``passage_words`` or more goes if it is as similar to one in the document that
+    first had a part of it. Sampled runs of ``verbatim_words`` go if an earlier document has them.
 
     Words are split at ASCII white space, with A-Z in lower case. A null, empty or short text has no paragraph. Long
     texts are read whole, rows that share an id count once, rows without one are left out, other columns are
@@ -51,11 +53,14 @@ def repeated_paragraphs(
         raise ValueError("min_words must lie between 1 and passage_words")
     corpus, rule = measure(docs), Similarity(similarity, shingle_words)
     bands, texts = Bands.tuned(similarity, hashes, miss_rate), as_bytes(corpus.rows)
-    sign = partial(_sign, bands=bands, shingle_words=shingle_words, min_words=min_words, passage_words=passage_words)
+    verbatim_words, buckets = min(verbatim_words, passage_words), corpus.parts(BYTES_PER_KEY * KEYS_PER_BUCKET)
+    floating = verbatim_words, passage_words
+    sign = partial(_sign, bands=bands, shingle_words=shingle_words, min_words=min_words, floating=floating)
     # Sorting makes a retried task send the same keys to the same places, whatever produced the documents.
-    passages = texts.sortWithinPartitions("doc_id").mapInArrow(sign, PASSAGES)
-    groups = group_passages(texts, passages, corpus.parts(BYTES_PER_KEY), rule)
-    return merge_spans(groups.filter(F.col("first_doc") < F.col("doc_id")))
+    paragraphs = texts.sortWithinPartitions("doc_id").mapInArrow(sign, PASSAGES)
+    spans = _later_copies(texts, paragraphs, corpus.parts(BYTES_PER_KEY), rule)
+    seeds, holders = shared_seeds(texts, min(unedited_words(passage_words, rule), verbatim_words), buckets)
+    return merge_spans(spans.union(edited_passages(seeds, holders, passage_words, rule)))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
@@ -75,22 +80,34 @@ def remove_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     )
 
 
+@keeping_only_result
+def _later_copies(texts: DataFrame, paragraphs: DataFrame, expected_keys: int, rule: Similarity) -> DataFrame:
+    groups = group_passages(texts, paragraphs, expected_keys, rule)
+    return groups.filter(F.col("first_doc") < F.col("doc_id")).drop("first_doc")
+
+
 def _sign(
-    batches: Iterator[pa.RecordBatch], bands: Bands, shingle_words: int, min_words: int, passage_words: int
+    batches: Iterator[pa.RecordBatch], bands: Bands, shingle_words: int, min_words: int, floating: tuple[int, int]
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         words = Words(slab["text"])
-        first, counts = _lines(words, min_words)
+        first, counts = _paragraphs(words, min_words)
         keys = bands.keys(minhash(*words.shingles(first, counts, shingle_words), bands.hashes))
         yield _passages(slab, words, first, counts, np.column_stack([keys, words.hashes(first, counts)]))
-        first = _floating_starts(words, min_words, passage_words)
-        yield _passages(slab, words, first, min_words, words.hashes(first, min_words)[:, None])
+        first = _floating_starts(words, *floating)
+        yield _passages(slab, words, first, floating[0], words.hashes(first, floating[0])[:, None])
 
 
-def _lines(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the number of words of each line that is long enough."""
-    breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
-    first = np.union1d(words.first, np.searchsorted(words.starts, breaks))
+def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the number of words of each paragraph that is long enough.
+
+    Consecutive short lines are joined up to the next blank line, and what is still short then, across blank lines.
+    """
+    breaks = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
+    first = np.union1d(words.first, breaks)
+    for barriers in (np.union1d(words.first, breaks[~run_heads(breaks)]), words.first):
+        short = np.diff(first, append=len(words)) < min_words
+        first = first[~(short & np.roll(short, 1)) | np.isin(first, barriers)]
     counts = np.diff(first, append=len(words))
     return first[counts >= min_words], counts[counts >= min_words]
 
@@ -108,12 +125,5 @@ def _floating_starts(words: Words, length: int, passage_words: int) -> np.ndarra
 def _passages(
     slab: pa.RecordBatch, words: Words, first: np.ndarray, counts: np.ndarray | int, keys: np.ndarray
 ) -> pa.RecordBatch:
-    rows = words.text_of(first)
-    return pa.record_batch(
-        {
-            "doc_id": slab["doc_id"].take(rows),
-            "start": (words.starts[first] - words.text_starts[rows]).astype(np.int32),
-            "end": (words.ends[first + counts - 1] - words.text_starts[rows]).astype(np.int32),
-            "keys": list_array(keys.ravel().view("<i8"), np.arange(len(keys) + 1) * keys.shape[1]),
-        }
-    )
+    lists = list_array(keys.ravel().view("<i8"), np.arange(len(keys) + 1) * keys.shape[1])
+    return byte_spans(slab, words, first, counts).append_column("keys", lists)

@@ -22,6 +22,17 @@ def shingles(text: str | None, size: int = 5) -> set[tuple]:
     return set(windows(re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text)), size))
 
 
+def paragraphs(text: str, min_words: int = 20) -> list[str]:
+    """The long lines, and the blocks that short lines make: first between blank lines, then across them."""
+
+    def joined(parts: list[str], separator: str) -> list[str]:
+        groups = groupby(parts, lambda part: len(part.split()) < min_words)
+        return [part for short, group in groups for part in ([separator.join(group)] if short else group)]
+
+    blocks = [part for block in re.split(r"\n\s*\n", text) for part in joined(block.split("\n"), "\n")]
+    return [part for part in joined(blocks, "\n\n") if len(part.split()) >= min_words]
+
+
 def runs(positions: Iterable[int]) -> list[tuple[int, int]]:
     """The maximal ranges that the positions fill."""
     groups = (list(run) for _, run in groupby(enumerate(sorted(positions)), lambda pair: pair[1] - pair[0]))

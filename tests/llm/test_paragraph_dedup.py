@@ -1,13 +1,14 @@
 """Repeated paragraphs: hand-worked cases, all pairs of lines, and the promise about pasted passages."""
 
 from collections import Counter
+from textwrap import fill
 
 import pytest
 
 from linkloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from linkloom.llm.queries import paragraph_repeats
 from tests.llm import plain
-from tests.llm.support import awkward, edited, prose, stored_texts
+from tests.llm.support import awkward, edited, frame, prose, stored_texts
 from tests.support import rows
 
 PARAGRAPH, PASSAGE, FILLER = prose(1, 100), prose(2, 50), prose(3, 120_000)
@@ -23,6 +24,20 @@ TEXTS = {
     6: f"{FILLER} {PASSAGE.replace('a ', 'a' + chr(10))} end",
     **{7: "a short line", 8: "a short line", 9: None, 10: ""},
 }
+# Made up for the test: originals, and ten ids later their edited, wrapped or pasted copies.
+PASTED = {
+    **{1: prose(11, 20), 11: f"{prose(11, 20)}\nown words"},
+    **dict.fromkeys([2, 12], f"{prose(12, 9)}\n{prose(13, 9)}\n\n{prose(14, 9)}"),
+    **{3: fill(PARAGRAPH, 60), 13: f"{fill(NEAR, 75)}\n\n{fill(prose(15, 25), 75)}"},
+    **{4: f"{prose(16, 70)} {PASSAGE} {prose(17, 70)}", 14: f"{prose(18, 33)} {edited(PASSAGE, 25)} {prose(19, 41)}"},
+    **{5: f"{prose(20, 300)}\n{prose(21, 300)}", 15: f"{prose(20, 300)}\n{prose(22, 12)}\n{prose(21, 300)}"},
+    **{6: f"{prose(23, 30)} dropped {prose(24, 30)}", 16: f"{prose(25, 40)} {prose(23, 30)}\n{prose(24, 30)} end"},
+}
+
+
+@pytest.fixture(scope="module")
+def pasted(spark):
+    return dict(rows(remove_repeated_paragraphs(frame(spark, PASTED.items())), "doc_id", "text"))
 
 
 @pytest.fixture(scope="module")
@@ -52,13 +67,31 @@ def test_first_copies_and_unlike_short_or_missing_texts_are_left_alone(cleaned):
         assert (cleaned[doc_id].text, cleaned[doc_id].n_removed, cleaned[doc_id].spans) == (TEXTS[doc_id], 0, [])
 
 
+def test_short_paragraphs_and_copies_made_of_short_lines_go(pasted):
+    assert (pasted[11], pasted[12]) == ("\nown words", "")
+
+
+def test_a_near_copy_goes_however_it_is_wrapped(pasted):
+    assert pasted[13] == f"\n\n{fill(prose(15, 25), 75)}"
+
+
+def test_an_edited_passage_goes_from_the_middle_of_a_line(pasted):
+    assert pasted[14] == f"{prose(18, 33)}  {prose(19, 41)}"
+    assert pasted[16] == f"{prose(25, 40)}  end"
+
+
+def test_originals_and_new_text_between_repeats_stay(pasted):
+    assert all(pasted[doc_id] == text for doc_id, text in PASTED.items() if doc_id < 10)
+    assert pasted[15] == f"\n{prose(22, 12)}\n"
+
+
 def test_an_empty_table(no_docs):
     assert rows(remove_repeated_paragraphs(no_docs)) == []
 
 
 def test_the_stored_corpus_loses_its_repeats_and_nothing_else(spark, small_dir):
     texts, left = stored_texts(small_dir), dict(rows(paragraph_repeats(spark, small_dir), "doc_id", "text"))
-    lines = [(doc_id, line) for doc_id, text in texts.items() for line in text.split("\n") if len(line.split()) >= 35]
+    lines = [(doc_id, line) for doc_id, text in texts.items() for line in plain.paragraphs(text)]
     groups = plain.similar_groups({line: plain.shingles(line[1]) for line in lines}, 80)
     later = [line for line, first in groups.items() if first[0] < line[0]]
     assert later and not any(line in left[doc_id] for doc_id, line in later)
