@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import as_bytes, measure, one_row_per_id, text_size
-from linkloom.llm.kernels.arrays import list_array, run_heads, slabs, window_minima
+from linkloom.llm.kernels.arrays import list_array, run_heads, slabs
 from linkloom.llm.kernels.minhash import Bands, minhash
 from linkloom.llm.kernels.words import Words
 from linkloom.llm.linking import KEYS_PER_BUCKET, PASSAGES, Similarity, group_passages
-from linkloom.llm.passages import byte_spans, edited_passages, shared_seeds, unedited_words
+from linkloom.llm.passages import byte_spans, edited_passages, shared_seeds, unedited_words, verbatim_passages
 from linkloom.llm.spans import bytes_outside, covered, merge_spans, or_none
 from linkloom.sources.workspace import keeping_only_result
 
@@ -43,7 +43,8 @@ def repeated_paragraphs(
     Two paragraphs just at the threshold are overlooked with a chance of ``miss_rate``.
 
     Wherever it starts, a passage of ``passage_words`` or more goes if it is as similar to one in the document that
-    first had a part of it. Sampled runs of ``verbatim_words`` go if an earlier document has them.
+    first had a part of it. Every run of ``verbatim_words`` that an earlier document has goes, so a verbatim
+    passage of that length is removed from its first word to its last.
 
     Words are split at ASCII white space, with A-Z in lower case. A null, empty or short text has no paragraph. Long
     texts are read whole, rows that share an id count once, rows without one are left out, other columns are
@@ -51,15 +52,18 @@ def repeated_paragraphs(
     """
     if not 0 < min_words <= passage_words:
         raise ValueError("min_words must lie between 1 and passage_words")
+    if verbatim_words < 1:
+        raise ValueError("verbatim_words must be at least 1")
     corpus, rule = measure(docs), Similarity(similarity, shingle_words)
     bands, texts = Bands.tuned(similarity, hashes, miss_rate), as_bytes(corpus.rows)
     verbatim_words, buckets = min(verbatim_words, passage_words), corpus.parts(BYTES_PER_KEY * KEYS_PER_BUCKET)
-    floating = verbatim_words, passage_words
-    sign = partial(_sign, bands=bands, shingle_words=shingle_words, min_words=min_words, floating=floating)
+    sign = partial(_sign, bands=bands, shingle_words=shingle_words, min_words=min_words)
     # Sorting makes a retried task send the same keys to the same places, whatever produced the documents.
     paragraphs = texts.sortWithinPartitions("doc_id").mapInArrow(sign, PASSAGES)
     spans = _later_copies(texts, paragraphs, corpus.parts(BYTES_PER_KEY), rule)
-    seeds, holders = shared_seeds(texts, min(unedited_words(passage_words, rule), verbatim_words), buckets)
+    run_words = min(unedited_words(passage_words, rule), verbatim_words)
+    seeds, holders = shared_seeds(texts, run_words, buckets)
+    spans = spans.union(verbatim_passages(holders, verbatim_words, run_words, buckets))
     return merge_spans(spans.union(edited_passages(seeds, holders, passage_words, rule)))
 
 
@@ -87,15 +91,14 @@ def _later_copies(texts: DataFrame, paragraphs: DataFrame, expected_keys: int, r
 
 
 def _sign(
-    batches: Iterator[pa.RecordBatch], bands: Bands, shingle_words: int, min_words: int, floating: tuple[int, int]
+    batches: Iterator[pa.RecordBatch], bands: Bands, shingle_words: int, min_words: int
 ) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         words = Words(slab["text"])
         first, counts = _paragraphs(words, min_words)
         keys = bands.keys(minhash(*words.shingles(first, counts, shingle_words), bands.hashes))
-        yield _passages(slab, words, first, counts, np.column_stack([keys, words.hashes(first, counts)]))
-        first = _floating_starts(words, *floating)
-        yield _passages(slab, words, first, floating[0], words.hashes(first, floating[0])[:, None])
+        lists = list_array(keys.ravel().view("<i8"), np.arange(len(keys) + 1) * bands.count)
+        yield byte_spans(slab, words, first, counts).append_column("keys", lists)
 
 
 def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,20 +113,3 @@ def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
         first = first[~(short & np.roll(short, 1)) | np.isin(first, barriers)]
     counts = np.diff(first, append=len(words))
     return first[counts >= min_words], counts[counts >= min_words]
-
-
-def _floating_starts(words: Words, length: int, passage_words: int) -> np.ndarray:
-    """For every passage, the start of the run of ``length`` words in it that has the least hash."""
-    hashes = words.grams(length)
-    chosen = window_minima(hashes, passage_words - length + 1)[words.window_starts(passage_words)]
-    chosen = chosen[run_heads(chosen)]
-    # Where a few words repeat over and over, equal runs start at nearly every word. Some of them cover it as well.
-    rows = words.text_of(chosen)
-    return chosen[run_heads(rows) | run_heads(hashes[chosen]) | run_heads(2 * (chosen - words.first[rows]) // length)]
-
-
-def _passages(
-    slab: pa.RecordBatch, words: Words, first: np.ndarray, counts: np.ndarray | int, keys: np.ndarray
-) -> pa.RecordBatch:
-    lists = list_array(keys.ravel().view("<i8"), np.arange(len(keys) + 1) * keys.shape[1])
-    return byte_spans(slab, words, first, counts).append_column("keys", lists)

@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.kernels.arrays import list_array, offsets_of, run_heads, slabs, window_minima
+from linkloom.llm.kernels.arrays import bundles, list_array, mix, offsets_of, run_heads, slabs, window_minima
+from linkloom.llm.kernels.parcels import PARCELS, pack, unpack
 from linkloom.llm.kernels.words import Words
 from linkloom.llm.linking import PASSAGES, Similarity, shared_postings
 from linkloom.llm.shuffles import salted_join
 from linkloom.sources.workspace import keeping_only_result, materialize
 
 _SPANS = "doc_id long, start int, end int"
+_RUN = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("start", "<i4"), ("end", "<i4"), ("copied", "?")])
 
 
 def unedited_words(passage_words: int, rule: Similarity) -> int:
@@ -42,9 +44,13 @@ def shared_seeds(texts: DataFrame, run_words: int, buckets: int) -> tuple[DataFr
     return seeds, materialize(holders, "zstd")
 
 
+def _seed_words(run_words: int) -> int:
+    """Shorter seeds could lie further apart, but more of them would be stock phrases."""
+    return max(2 * run_words // 3, 1)
+
+
 def _sow(batches: Iterator[pa.RecordBatch], run_words: int) -> Iterator[pa.RecordBatch]:
-    # Shorter seeds could lie further apart, but more of them would be stock phrases.
-    length = max(2 * run_words // 3, 1)
+    length = _seed_words(run_words)
     for slab in slabs(batches):
         words = Words(slab["text"])
         chosen = window_minima(words.grams(length), run_words - length + 1)[words.window_starts(run_words)]
@@ -68,6 +74,83 @@ def byte_spans(slab: pa.RecordBatch, words: Words, first: np.ndarray, counts: np
     )
 
 
+@keeping_only_result
+def verbatim_passages(holders: DataFrame, length: int, run_words: int, buckets: int) -> DataFrame:
+    """The byte spans of all runs of ``length`` words that an earlier document has; ``run_words`` is no greater."""
+    runs = partial(_post_runs, length=length, run_words=run_words, buckets=buckets)
+
+    def copied(parcels: pa.Table) -> pa.Table:
+        found = _marked(unpack(parcels, _RUN)[0])
+        found = found[found["copied"]]
+        found["key"] = _document_keys(found)
+        return pa.table(pack(found, found["key"] % buckets))
+
+    return (
+        holders.sortWithinPartitions("doc_id")
+        .mapInArrow(runs, PARCELS)
+        .groupBy("destination")
+        .applyInArrow(copied, PARCELS)
+        .groupBy("destination")
+        .applyInArrow(_run_spans, _SPANS)
+    )
+
+
+def _seeded_runs(batches: Iterator[pa.RecordBatch], length: int, run_words: int) -> Iterator[pa.RecordBatch]:
+    """The runs that have a shared seed in their first ``run_words`` and in their last, as every repeated one does."""
+    for slab in slabs(batches):
+        words = Words(slab["text"])
+        seeds = words.first[slab["seeds"].value_parent_indices().to_numpy()] + slab["seeds"].flatten().to_numpy()
+        before, reach = offsets_of(np.bincount(seeds, minlength=len(words))), run_words - _seed_words(run_words) + 1
+        seeded, first = before[reach:] > before[:-reach], words.window_starts(length)
+        first = first[seeded[first] & seeded[first + length - run_words]]
+        keys = pa.array(words.hashes(first, length).view("<i8"))
+        yield byte_spans(slab, words, first, length).append_column("key", keys)
+
+
+def _post_runs(
+    batches: Iterator[pa.RecordBatch], length: int, run_words: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """Send runs to the bucket of their key. Those that are already known to be copies may go anywhere."""
+    for batch in bundles(_seeded_runs(batches, length, run_words), 4 << 20):
+        runs = np.zeros(len(batch), _RUN)
+        for name in batch.schema.names:
+            runs[name] = batch[name].to_numpy()
+        runs = _marked(runs)
+        copies = runs[runs["copied"]]
+        copies["key"] = _document_keys(copies)
+        runs = np.concatenate([_joined(runs[~runs["copied"]]), _joined(_in_text_order(copies))])
+        yield pack(runs, runs["key"] % buckets)
+
+
+def _marked(runs: np.ndarray) -> np.ndarray:
+    """The runs by key, as ``copied`` wherever an earlier document has that key."""
+    runs = runs.take(np.argsort(runs["key"].copy(), kind="stable"))
+    heads = run_heads(runs["key"])
+    runs["copied"] |= runs["doc_id"] > np.minimum.reduceat(runs["doc_id"], np.flatnonzero(heads))[heads.cumsum() - 1]
+    return runs
+
+
+def _document_keys(runs: np.ndarray) -> np.ndarray:
+    return mix(runs["doc_id"].astype(np.uint64)).view("<i8")
+
+
+def _in_text_order(runs: np.ndarray) -> np.ndarray:
+    return runs.take(np.lexsort((runs["start"], runs["doc_id"])))
+
+
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Join each run to the one before it, if it starts within that one and has the same key and document."""
+    heads = run_heads(runs["key"]) | run_heads(runs["doc_id"]) | (runs["start"] > np.roll(runs["end"], 1))
+    joined = runs[heads]
+    joined["end"] = np.maximum.reduceat(runs["end"], np.flatnonzero(heads))
+    return joined
+
+
+def _run_spans(parcels: pa.Table) -> pa.Table:
+    runs = _joined(_in_text_order(unpack(parcels, _RUN)[0]))
+    return pa.table({name: runs[name].copy() for name in ("doc_id", "start", "end")})
+
+
 @keeping_only_result
 def edited_passages(seeds: DataFrame, holders: DataFrame, passage_words: int, rule: Similarity) -> DataFrame:
     """The byte spans of passages that are like one in the earliest document to hold any of their seeds."""

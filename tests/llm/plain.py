@@ -54,6 +54,18 @@ def similar_groups(sets: dict[Hashable, set], percent: int) -> dict:
     return smallest_linked(sets, [(a, b) for a, b, both, sizes in shared if 100 * both >= percent * (sizes - both)])
 
 
+def words_in_similar_passages(text: str, source: str, size: int = 50, percent: int = 80) -> set[int]:
+    """The numbers of the words that lie in a passage of ``size`` words or more which is like one of the source."""
+    own, theirs = (windows(lower_ascii(side).split(), 5) for side in (text, source))
+    common, found = set(own) & set(theirs), set()
+    matches = [(a, b) for a, one in enumerate(own) if one in common for b, other in enumerate(theirs) if one == other]
+    for (first, their_first), (last, their_last) in combinations(matches, 2):
+        one, other = set(own[first : last + 1]), set(theirs[their_first : their_last + 1])
+        if last + 5 - first >= size and 100 * len(one & other) >= percent * len(one | other):
+            found.update(range(first, last + 5))
+    return found
+
+
 def near_duplicates(texts: Texts, percent: int = 85) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     groups = similar_groups(sets, percent)

@@ -8,11 +8,11 @@ import pytest
 from linkloom.llm.paragraph_dedup import remove_repeated_paragraphs
 from linkloom.llm.queries import paragraph_repeats
 from tests.llm import plain
-from tests.llm.support import awkward, edited, frame, prose, stored_texts
+from tests.llm.support import awkward, edited, frame, prose, stored_texts, words
 from tests.support import rows
 
 PARAGRAPH, PASSAGE, FILLER = prose(1, 100), prose(2, 50), prose(3, 120_000)
-# No run of 35 words survives these edits, so only the MinHash bands can find them.
+# No run of 35 words survives these edits, so no verbatim match can find them.
 NEAR = edited(PARAGRAPH, 33, 66)
 FURTHER = edited(NEAR, 32, 65)
 TEXTS = {
@@ -32,6 +32,11 @@ PASTED = {
     **{4: f"{prose(16, 70)} {PASSAGE} {prose(17, 70)}", 14: f"{prose(18, 33)} {edited(PASSAGE, 25)} {prose(19, 41)}"},
     **{5: f"{prose(20, 300)}\n{prose(21, 300)}", 15: f"{prose(20, 300)}\n{prose(22, 12)}\n{prose(21, 300)}"},
     **{6: f"{prose(23, 30)} dropped {prose(24, 30)}", 16: f"{prose(25, 40)} {prose(23, 30)}\n{prose(24, 30)} end"},
+    # The middle of this passage is older than the passage, so its ends match only the second of the three texts.
+    7: f"{prose(27, 60)} {' '.join(words(26, 52)[1:-1])} {prose(28, 60)}",
+    8: f"{prose(29, 60)} {prose(30, 35)} {prose(31, 60)}",
+    **{doc_id: f"{prose(doc_id + 20, 60)} {prose(26, 52)} {prose(doc_id + 50, 60)}" for doc_id in (17, 27)},
+    18: f"{prose(32, 60)} {prose(30, 35)} {prose(33, 60)}",
 }
 
 
@@ -80,6 +85,11 @@ def test_an_edited_passage_goes_from_the_middle_of_a_line(pasted):
     assert pasted[16] == f"{prose(25, 40)}  end"
 
 
+def test_a_verbatim_passage_goes_from_its_first_word_to_its_last(pasted):
+    assert pasted[27] == f"{prose(47, 60)}  {prose(77, 60)}"
+    assert pasted[18] == f"{prose(32, 60)}  {prose(33, 60)}"
+
+
 def test_originals_and_new_text_between_repeats_stay(pasted):
     assert all(pasted[doc_id] == text for doc_id, text in PASTED.items() if doc_id < 10)
     assert pasted[15] == f"\n{prose(22, 12)}\n"
@@ -101,5 +111,10 @@ def test_the_stored_corpus_loses_its_repeats_and_nothing_else(spark, small_dir):
 
     suspects, seen = {doc_id for doc_id, _ in later}, set()
     for doc_id, text in sorted(texts.items()):
-        assert left[doc_id] == text or doc_id in suspects or seen & plain.shingles(text, 35)
-        seen |= plain.shingles(text, 35)
+        own = plain.shingles(text, 35)
+        assert not any(len(run) == 35 for run in seen & own & plain.shingles(left[doc_id], 35))
+        if left[doc_id] != text and doc_id not in suspects and not seen & own:
+            sources = (texts[earlier] for earlier in texts if earlier < doc_id)
+            alike = {at for source in sources for at in plain.words_in_similar_passages(text, source)}
+            assert alike and left[doc_id].split() == [word for at, word in enumerate(text.split()) if at not in alike]
+        seen |= own
